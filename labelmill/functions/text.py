@@ -57,6 +57,11 @@ def digit_runs(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_DIGIT_RUN), 0)
 
 
+def specification(form: Column | str) -> Column:
+    """The numbers in a ``text_form``, each with the letters after it as its unit: '2 gb' is not '2 tb'."""
+    return F.regexp_extract_all(F.regexp_replace(form, r"(?<=[0-9]) (?=\p{L})", ""), F.lit(_DIGIT_RUN + r"\p{L}*"), 0)
+
+
 def mask_numbers(text: Column | str) -> Column:
     """The text with every number replaced by '0'."""
     return F.regexp_replace(text, _DIGIT_RUN, "0")

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from labelmill.functions.text import has_text, strip
 from labelmill.operators.batching import batches_needed
 from labelmill.operators.columns import select_columns
+from labelmill.operators.frames import small_frame
 
 VALUE_KEY = ("column_name", "raw_value")
 
@@ -35,18 +36,22 @@ def text_values(
     return stacked.where(has_text("cell")).select("column_name", strip("cell").alias("raw_value"))
 
 
-def value_counts(
-    rows: DataFrame, columns: Sequence[str], any_type: bool = False, source_name: str = "the source"
-) -> DataFrame:
+def count_values(values: DataFrame) -> DataFrame:
     """The distinct ``text_values`` with ``n_rows``, the number of rows that each would label."""
-    return text_values(rows, columns, any_type, source_name).groupBy(*VALUE_KEY).agg(F.count("*").alias("n_rows"))
+    return values.groupBy(*VALUE_KEY).agg(F.count("*").alias("n_rows"))
 
 
 def column_values(rows: DataFrame, column: str) -> DataFrame:
-    """The ``value_counts`` of one column, as ``raw_value`` and ``n_rows``."""
+    """The distinct texts of one column, as ``raw_value`` and ``n_rows``."""
     return text_values(rows, [column]).groupBy("raw_value").agg(F.count("*").alias("n_rows"))
 
 
+def per_column(rows: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """Group by ``column_name``, with one extra row of nulls for each of the columns, so that none is left out."""
+    names = small_frame(rows.sparkSession, [(name,) for name in columns], "column_name string")
+    return rows.unionByName(names, allowMissingColumns=True).groupBy("column_name")
+
+
 def raw_records(rows: DataFrame, id_column: str, value_column: str, source_name: str = "the source") -> DataFrame:
     """The rows that have both an id and a value, as stripped texts ``source_event_id`` and ``raw_value``.
 

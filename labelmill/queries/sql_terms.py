@@ -93,6 +93,22 @@ def value_counts(columns: Mapping[str, Sequence[str]]) -> str:
     return f"(SELECT column_name, raw_value, count(*) AS n_rows FROM ({cells}) WHERE raw_value <> '' GROUP BY ALL)"
 
 
+def text_column_profile(tables: Sequence[str]) -> str:
+    """A subquery with one row per string column of the tables: its place, and its rows with text and with a UUID."""
+    cells = " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, column_name, {strip('cell')} AS cell "
+        f"FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE cell)"
+        for table in tables
+    )
+    uuid = "[0-9a-f]{8}-[0-9a-f]{4}-[1-5][0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
+    return f"""(
+        SELECT table_name, column_name, ordinal_position AS column_no, count(*) FILTER (cell <> '') AS text_rows,
+               count(*) FILTER (regexp_full_match(lower(cell), '{uuid}')) AS uuid_rows
+        FROM information_schema.columns LEFT JOIN ({cells}) USING (table_name, column_name)
+        WHERE data_type = 'VARCHAR' AND table_name IN {list(tables)} GROUP BY ALL
+    )"""
+
+
 def value_batches(values: str, size: int) -> str:
     """A subquery that adds ``batch_index``, and ``overlong`` if the batch holds a value of over 2000 code points."""
     return f"""(
