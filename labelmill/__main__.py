@@ -7,9 +7,10 @@ import os
 import sys
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from labelmill.errors import JobError
+from labelmill.errors import JobError, root_message
 from labelmill.plans.dispatch import run_job
 from labelmill.plans.settings import Settings
 from labelmill.session import build_session
@@ -39,8 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         settings = Settings.from_texts(os.environ, options)
         summary = run_job(build_session(), settings)
-    except (JobError, PySparkException) as error:
-        print(f"labelmill: {error}", file=sys.stderr)
+    except (JobError, PySparkException, Py4JJavaError) as error:
+        print(f"labelmill: {root_message(error)}", file=sys.stderr)
         return 1
     print(json.dumps(summary, indent=2, ensure_ascii=False))
     return 0

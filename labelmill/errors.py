@@ -27,7 +27,7 @@ class CategorizationAborted(JobError):
         self.batch_index = batch_index
         self.attempts = attempts
         self.total_batches = total_batches
-        super().__init__(f"batch {batch_index} of column '{column_name}' got no labels in {attempts} attempts: {reason}")
+        super().__init__(f"batch {batch_index} of column '{column_name}' failed {attempts} attempts: {reason}")
 
 
 class LoadAborted(JobError):
@@ -52,3 +52,13 @@ def require_text(**settings: str | None) -> None:
     missing = [name for name, value in settings.items() if not (value and value.strip())]
     if missing:
         raise SettingsError(f"missing setting: {', '.join(missing)}")
+
+
+def root_message(error: Exception) -> str:
+    """What went wrong in the first place, without the stack trace that a Java exception would print."""
+    cause = getattr(error, "java_exception", None)
+    if cause is None:
+        return str(error)
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return cause.toString()

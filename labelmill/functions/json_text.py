@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from labelmill.functions.binding import evaluated_once
+
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -41,5 +43,4 @@ def strict_json_object(text: Column | str, variant_fields: tuple[str, ...] = ())
         is_sealed = (F.array_size(parsed) == 2) & (F.get(parsed, 1)[_SEAL_FIELD] == seal.cast("string"))
         return F.when(is_sealed, F.get(parsed, 0))
 
-    # Passing the parsed items to a lambda makes Spark parse once, however often they are used.
-    return F.transform(F.array(items), first_if_sealed)[0]
+    return evaluated_once(items, first_if_sealed)

@@ -72,12 +72,3 @@ def pieces(text: Column | str) -> Column:
     spaced = F.array_join(words(text), " ")
     cut = F.regexp_replace(spaced, rf"(?i) ?(?<![^ ]){JOINER}(?![^ ]) ?", "\n")
     return F.array_remove(F.split(cut, "\n"), "")
-
-
-def phrases(word_list: Column, max_words: int) -> Column:
-    """Every run of one to ``max_words`` consecutive words, as single-spaced texts, each once."""
-
-    def starting_at(_word: Column, offset: Column) -> Column:
-        return F.array(*(F.array_join(F.slice(word_list, offset + 1, n), " ") for n in range(1, max_words + 1)))
-
-    return F.array_distinct(F.flatten(F.transform(word_list, starting_at)))

@@ -35,7 +35,8 @@ def compare_models(history: DataFrame) -> DataFrame:
     answers = latest_per_key(history.select(*keys, *RECENCY, "labels"), keys, RECENCY)
 
     def side(letter: str) -> DataFrame:
-        return answers.select(*VALUE_KEY, F.col("model_name").alias(f"model_{letter}"), label_set("labels").alias(letter))
+        model = F.col("model_name").alias(f"model_{letter}")
+        return answers.select(*VALUE_KEY, model, label_set("labels").alias(letter))
 
     overlap = F.try_divide(F.array_size(F.array_intersect("a", "b")), F.array_size(F.array_union("a", "b")))
     return (

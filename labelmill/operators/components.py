@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while n_links:
         passes.append(materialize(_lowest_within_two_steps(links)))
-        links, n_links = _save_links(_contract(links, passes[-1]))
+        links, n_links = _save_links(_merge_ends(links, passes[-1]))
 
     # Going backwards joins each pass with a smaller one. An id that was finished early is shuffled as often as the
     # others were, so that all of them stay distinct.
@@ -47,7 +47,7 @@ def _lowest_within_two_steps(links: DataFrame) -> DataFrame:
     return lookup(links, one_step, ["neighbour"], "inner").groupBy("node").agg(F.min("lowest").alias("component"))
 
 
-def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
+def _merge_ends(links: DataFrame, merged: DataFrame) -> DataFrame:
     one_end = lookup(links, merged, ["node"], "inner")
     both_ends = lookup(one_end, merged.toDF("neighbour", "other"), ["neighbour"], "inner", key_source=links)
     return both_ends.select(F.col("component").alias("node"), F.col("other").alias("neighbour"))

@@ -14,15 +14,17 @@ misspelled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.functions.binding import evaluated_once
 from labelmill.functions.labels import MAX_LABEL_WORDS, OTHER_LABEL
 from labelmill.functions.text import JOINER, lower_words
+from labelmill.operators.frames import put_together, spread, take_apart
 from labelmill.operators.joins import lookup
 from labelmill.operators.learning import PhraseModel
 from labelmill.workspace import materialize, materialize_with_count
 
 #: A word that stands first in this share of its occurrences is an opener, unless the next word sticks to it.
 OPENER_SHARE = 0.4
-#: Two words stick together if the pair makes up this share of the rarer one's occurrences.
+#: Two words stick together if, beyond chance, the pair makes up this share of the rarer one's occurrences.
 STICKY_SHARE = 0.15
 #: A head must make up this share of its rarest word's occurrences. Below it, it is the stump of a misspelled name.
 WHOLE_NAME_SHARE = 0.08
@@ -37,7 +39,7 @@ def discover_categories(values: DataFrame, min_values: int = 3, min_share: float
     found a category takes ``min_values`` values, and ``min_share`` of all.
     """
     values, total = materialize_with_count(values)
-    headed = materialize(_with_heads(values, min_values))
+    headed = materialize(_with_heads(values, total, min_values))
     needed = F.greatest(F.lit(max(min_values, min_share * total)), WHOLE_NAME_SHARE * F.col("rarest_word"))
     names = (
         headed.groupBy("head")
@@ -66,18 +68,18 @@ def _as_name(head: Column) -> Column:
     return F.concat(F.initcap(F.regexp_extract(head, "^[^0-9]*", 0)), F.regexp_extract(head, "[0-9].*", 0))
 
 
-def _with_heads(values: DataFrame, min_values: int) -> DataFrame:
+def _with_heads(values: DataFrame, total: int, min_values: int) -> DataFrame:
     """Add each value's ``head``, and as ``rarest_word`` how often the rarest word of that occurs in the column."""
-    tokens = (
-        values.withColumn("words", lower_words("raw_value"))
-        .select("*", F.posexplode_outer("words").alias("offset", "word"))
-        .withColumn("before", F.coalesce(F.get("words", F.col("offset") - 1), F.lit("")))
-        .drop("words")
-    )
-    lines = (
-        lookup(tokens, _pair_traits(tokens, min_values), ["before", "word"])
-        .groupBy("raw_value", "n_rows")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "word", "n_word", "sticks", "opens"))).alias("line"))
+
+    def with_word_before(words: Column) -> Column:
+        shifted = F.slice(F.array_prepend(words, ""), 1, F.array_size(words))
+        return F.arrays_zip(shifted, words).cast("array<struct<before: string, word: string>>")
+
+    pairs = evaluated_once(lower_words("raw_value"), with_word_before)
+    tokens = take_apart(spread(values), pairs).select("*", "item.*").drop("item")
+    lines = put_together(
+        lookup(tokens, _pair_traits(tokens, total, min_values), ["before", "word"]),
+        F.sort_array(F.collect_list(F.struct("offset", "word", "n_word", "sticks", "opens"))).alias("line"),
     )
     line = F.col("line")
 
@@ -94,15 +96,16 @@ def _with_heads(values: DataFrame, min_values: int) -> DataFrame:
     )
 
 
-def _pair_traits(tokens: DataFrame, min_values: int) -> DataFrame:
-    """Per ``word`` and the word ``before`` it: whether it ``sticks`` to that, often ``opens`` a value, and its count."""
+def _pair_traits(tokens: DataFrame, total_values: int, min_values: int) -> DataFrame:
+    """Per ``word`` and the word ``before`` it: whether it ``sticks`` to that, often ``opens`` a value; its count."""
     pairs = materialize(tokens.groupBy("before", "word").agg(F.count("*").alias("n_pair")))
     counts = pairs.groupBy("word").agg(
         F.sum("n_pair").alias("n_word"), F.sum(F.when(F.col("before") == "", F.col("n_pair"))).alias("n_first")
     )
     counts_before = counts.select(F.col("word").alias("before"), F.col("n_word").alias("n_before"))
-    # The first few sightings of a pair don't count, or any two rare words would stick.
-    is_usual_pair = F.col("n_pair") - (min_values - 1) >= STICKY_SHARE * F.least("n_word", "n_before")
+    # Chance explains a pair's first few sightings, or any two rare words would stick, and more for common words.
+    by_chance = min_values - 1 + F.col("n_word") / max(total_values, 1) * F.col("n_before")
+    is_usual_pair = F.col("n_pair") - by_chance >= STICKY_SHARE * F.least("n_word", "n_before")
     is_cut = F.col("before").isin("", JOINER) | (F.col("word") == JOINER)
     traits = lookup(lookup(pairs, counts, ["word"]), counts_before, ["before"], key_source=pairs).select(
         "before",

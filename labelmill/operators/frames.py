@@ -1,13 +1,23 @@
-"""Small helpers for building and combining DataFrames."""
+"""Small helpers for building, combining and reshaping DataFrames."""
 
 import functools
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+#: The columns that tell which row an item of ``take_apart`` is from: 96 bits of that row's hashes.
+ROW_KEY = ("_key", "_check")
+#: The row itself, as a struct, on its first item only.
+WHOLE_ROW = "_row"
+
+# Spark puts up to 4 MiB of files into one task, which suits a scan. Costly work per row is worth a task much sooner.
+_SCAN_TASK_BYTES = 4 << 20
+_COSTLY_TASK_BYTES = 96 << 10
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name."""
@@ -19,3 +29,36 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives for the rows from their files, without running a job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to more cores before costly work per row. One that fills them all is left as it is."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _COSTLY_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else rows
+
+
+def take_apart(rows: DataFrame, items: Column) -> DataFrame:
+    """Explode an array of each distinct row into ``item`` and its ``offset``, with ``ROW_KEY`` and ``WHOLE_ROW``.
+
+    A plain explode would repeat a text beside each of its words, which costs the square of its length.
+    """
+    keyed = rows.select(
+        F.xxhash64(*rows.columns).alias(ROW_KEY[0]),
+        F.hash(*rows.columns).alias(ROW_KEY[1]),
+        F.struct(rows.columns).alias(WHOLE_ROW),
+        items.alias("items"),
+    )
+    exploded = keyed.select(*ROW_KEY, WHOLE_ROW, F.posexplode_outer("items").alias("offset", "item"))
+    return exploded.withColumn(WHOLE_ROW, F.when(F.zeroifnull("offset") == 0, F.col(WHOLE_ROW)))
+
+
+def put_together(items: DataFrame, *aggregates: Column) -> DataFrame:
+    """Undo ``take_apart``: the original rows, each with these aggregates over its items."""
+    grouped = items.groupBy(*ROW_KEY).agg(F.any_value(WHOLE_ROW, ignoreNulls=True).alias(WHOLE_ROW), *aggregates)
+    return grouped.select(f"{WHOLE_ROW}.*", "*").drop(*ROW_KEY, WHOLE_ROW)

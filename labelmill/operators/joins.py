@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.operators.frames import estimated_bytes
 from labelmill.workspace import materialize
 
 #: A key with at least this share of the rows is spread over several tasks. There are at most 1 / share such keys.
@@ -16,7 +17,7 @@ _SALT = "_salt"
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, as Spark derives it from its files, is within ``autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -9,17 +9,22 @@ of any size, and the same input always gives the same answers.
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.functions.binding import evaluated_once
 from labelmill.functions.labels import MAX_LABEL_WORDS, usable_labels
-from labelmill.functions.text import phrases, text_form
+from labelmill.functions.text import text_form
+from labelmill.operators.frames import put_together, spread, take_apart
 from labelmill.operators.joins import lookup
 from labelmill.workspace import materialize
 
 #: Reliability is ``hits / (values + DOUBT)``, so that a phrase seen once or twice doesn't outrank a proven one.
 DOUBT = 2
 
+# A phrase that every text has. Its rule gives the commonest label, for texts with no other known phrase.
+_FALLBACK = 0
+
 
 @dataclass(frozen=True)
 class PhraseModel:
@@ -33,27 +38,29 @@ class PhraseModel:
         # The null label stands for the value itself, so that one count gives both a phrase's hits and its values.
         outcomes = F.array_append(usable_labels("labels"), F.lit(None).cast("string"))
         counts = (
-            _with_phrases(examples.select("raw_value", outcomes.alias("outcomes")))
-            .select("phrase", F.explode("outcomes").alias("label"))
+            spread(examples.select("raw_value", "labels"))
+            .select(_phrases("raw_value").alias("phrases"), outcomes.alias("outcomes"))
+            .select("phrases", F.explode_outer("outcomes").alias("label"))
+            .select(F.explode_outer("phrases").alias("phrase"), "label")
             .groupBy("phrase", "label")
             .agg(F.count("*").alias("hits"))
         )
         best = F.max(F.when(F.col("label").isNotNull(), F.struct("hits", "label")))
-        rules = counts.groupBy("phrase").agg(
-            best.label.alias("label"), (best.hits / (F.max("hits") + DOUBT)).alias("confidence_score")
-        )
+        confidence = F.when(F.col("phrase") == _FALLBACK, 0.0).otherwise(best.hits / (F.max("hits") + DOUBT))
+        rules = counts.groupBy("phrase").agg(best.label.alias("label"), confidence.alias("confidence_score"))
         return cls(materialize(rules))
 
     def predict(self, values: DataFrame) -> DataFrame:
-        """Add ``predicted_label`` and ``confidence_score`` to rows with distinct ``raw_value``.
+        """Add ``predicted_label`` and ``confidence_score`` to distinct rows with a ``raw_value``.
 
-        A value without any known phrase gets the commonest label, with that label's share as its low confidence.
+        A value without any known phrase gets the commonest label, with a confidence of 0.
         """
+        phrases = take_apart(spread(values), _phrases("raw_value")).withColumnRenamed("item", "phrase")
         best = F.max(F.struct("confidence_score", "label"))
-        return (
-            lookup(_with_phrases(values), self.rules, ["phrase"])
-            .groupBy(values.columns)
-            .agg(best.label.alias("predicted_label"), F.zeroifnull(best.confidence_score).alias("confidence_score"))
+        return put_together(
+            lookup(phrases, self.rules, ["phrase"]),
+            best.label.alias("predicted_label"),
+            F.zeroifnull(best.confidence_score).alias("confidence_score"),
         )
 
 
@@ -69,10 +76,16 @@ def check_predictions(model: PhraseModel, examples: DataFrame) -> DataFrame:
     return predicted.select("raw_value", "predicted_label", "confidence_score", is_hit.alias("is_hit"))
 
 
-def _with_phrases(values: DataFrame) -> DataFrame:
-    """One row per value and phrase. Every value has the empty phrase, whose rule is the fallback."""
+def _phrases(text: str) -> Column:
+    """The distinct hashes of the text's runs of one to five words, and the fallback phrase."""
     # A word before a number is marked, so that 'pipa air' without a size gets a rule apart from 'pipa air 2 inci'.
-    marked = F.regexp_replace(text_form("raw_value"), " (?=[0-9])", "# ")
-    worded = values.withColumn("_words", F.split(marked, " "))
-    spread = worded.withColumn("phrase", F.explode(F.array_append(phrases(F.col("_words"), MAX_LABEL_WORDS), "")))
-    return spread.select(*values.columns, F.xxhash64("phrase").alias("phrase"))
+    marked = F.split(F.regexp_replace(text_form(text), " (?=[0-9])", "# "), " ")
+
+    def hashed_runs(words: Column) -> Column:
+        def starting_at(word: Column, offset: Column) -> Column:
+            run = [word, *(F.get(words, offset + step) for step in range(1, MAX_LABEL_WORDS))]
+            return F.array([F.xxhash64(*run[: last + 1]) for last in range(MAX_LABEL_WORDS)])
+
+        return F.array_union(F.flatten(F.transform(words, starting_at)), F.array(F.lit(_FALLBACK)))
+
+    return evaluated_once(F.transform(marked, lambda word: F.xxhash64(word)), hashed_runs)

@@ -67,7 +67,8 @@ class Snapshot:
     def head(self, limit: int) -> DataFrame:
         """The rows numbered up to ``limit``. Parquet's statistics let the scan skip the later partitions."""
         partitions = bisect.bisect_left(self._offsets, limit)
-        return self._numbered(self._saved.where(F.col(ROW_NO) < partitions << _PLACE_BITS)).where(F.col(ROW_NO) <= limit)
+        early = self._saved.where(F.col(ROW_NO) < partitions << _PLACE_BITS)
+        return self._numbered(early).where(F.col(ROW_NO) <= limit)
 
     def _numbered(self, saved: DataFrame) -> DataFrame:
         return saved.withColumn(ROW_NO, self._row_no).withMetadata(ROW_NO, {"total": self.total})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from labelmill.functions.json_text import strict_json_object
 from labelmill.functions.names import named, normalize_key
 from labelmill.operators.columns import require_columns
+from labelmill.operators.frames import spread
 
 
 @dataclass(frozen=True)
@@ -48,15 +49,14 @@ def key_collisions(rows: DataFrame, payload_column: str) -> DataFrame:
     payload = named(payload_column)
     keys = F.when(strict_json_object(payload).isNotNull(), F.array_distinct(F.json_object_keys(payload)))
     later_keys = F.slice("normalized", F.col("place") + 2, F.array_size("normalized"))
+    lost_rows = F.when(F.array_contains(later_keys, F.col("normalized_key")), F.col("n_rows")).otherwise(0)
     return (
-        rows.groupBy(keys.alias("keys"))
+        spread(rows)
+        .groupBy(keys.alias("keys"))
         .agg(F.count("*").alias("n_rows"))
         .withColumn("normalized", F.transform("keys", normalize_key))
         .select("n_rows", "normalized", F.posexplode(F.coalesce("keys", F.array())).alias("place", "raw_key"))
         .withColumn("normalized_key", F.get("normalized", "place"))
         .groupBy("raw_key", "normalized_key")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.col("n_rows") * F.array_contains(later_keys, F.col("normalized_key")).cast("int")).alias("lost_rows"),
-        )
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum(lost_rows).alias("lost_rows"))
     )

@@ -1,7 +1,7 @@
 """Audits of the log of raw model replies, and mappings recovered from it without calling the model again.
 
-The log may hold a call several times. Replies are read where they lie, before any shuffle, so that only short
-results travel and never the reply texts.
+The log may hold a call several times. Replies are read first and their copies dropped afterwards, so that this
+shuffle moves short results and not the reply texts.
 """
 
 import functools
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from labelmill.categorizers.protocol import OK, read_reply
 from labelmill.functions.labels import MAX_LABEL_WORDS
 from labelmill.functions.text import strip, words
+from labelmill.operators.frames import spread
 from labelmill.operators.ordering import latest_per_key
 
 RUN_COLUMN_KEY = ("run_id", "column_name")
@@ -36,7 +37,7 @@ def read_replies(calls: DataFrame, keep: Sequence[str], fields: Sequence[str] =
     added = pa.schema({name: _REPLY_FIELDS[name] for name in fields})
     task = functools.partial(_read_partition, keep=list(keep), added=added)
     schema = StructType([*(calls.schema[name] for name in keep), *from_arrow_schema(added)])
-    return calls.select(*dict.fromkeys([*keep, "reply", "raw_values"])).mapInArrow(task, schema)
+    return spread(calls.select(*dict.fromkeys([*keep, "reply", "raw_values"]))).mapInArrow(task, schema)
 
 
 def reply_verdicts(calls: DataFrame, *columns: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.functions.text import digit_runs, lower_words
+from labelmill.operators.frames import spread
 from labelmill.operators.joins import lookup
 from labelmill.operators.ordering import latest_per_key
 from labelmill.workspace import materialize, materialize_with_totals
@@ -41,7 +42,7 @@ def borrow_labels(values: DataFrame, mappings: DataFrame) -> DataFrame:
         long_known=F.count_if(is_long & F.col("is_known")),
         long_new=F.count_if(is_long & ~F.col("is_known")),
     )
-    candidates = _match_by_subsets(sets.where(F.array_size("words").between(1, _MAX_SHORT_WORDS)))
+    candidates = _match_by_subsets(spread(sets).where(F.array_size("words").between(1, _MAX_SHORT_WORDS)))
     if totals["long_known"] and totals["long_new"]:
         candidates = candidates.union(_match_by_rare_words(sets.where(is_long)))
     candidates = materialize(candidates.distinct())
@@ -86,11 +87,12 @@ def _match_by_subsets(sets: DataFrame) -> DataFrame:
     )
     # Fewest words first, and the text's hash among equals: one number, which Spark aggregates without sorting.
     rank = F.shiftleft(size.cast("bigint"), 56) + F.shiftrightunsigned(F.xxhash64("raw_value"), 8)
+    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
     subsets = (
         sets.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-        .withColumns({"whole": F.aggregate(hashes, F.xxhash64("numbers"), lambda a, b: a.bitwiseXOR(b)), "rank": rank})
-        .select("id", "is_known", "rank", "whole", F.explode(left_out).alias("left_out"))
-        .withColumn("subset", F.col("whole").bitwiseXOR(F.col("left_out")))
+        .withColumns({"numbers": F.xxhash64("numbers"), "whole": whole, "left_out": left_out, "rank": rank})
+        .withColumn("left_out", F.explode_outer("left_out"))
+        .withColumn("subset", F.xxhash64("numbers", F.col("whole").bitwiseXOR(F.col("left_out"))))
     )
     best_known = subsets.where("is_known").groupBy("subset").agg(F.min_by("id", "rank").alias("known_id"))
     # There are many subsets per value, which Spark's size estimate doesn't know: they must not be broadcast.
@@ -124,17 +126,15 @@ def _match_by_rare_words(sets: DataFrame) -> DataFrame:
     )
 
     def rare_words(rows: DataFrame) -> DataFrame:
-        one_each = rows.groupBy(*shape_key, "n_rare").agg(F.min_by("id", "rank").alias("id"), F.min("rank").alias("rank"))
+        first = F.min_by("id", "rank").alias("id"), F.min("rank").alias("rank")
+        one_each = rows.groupBy(*shape_key, "n_rare").agg(*first)
         return one_each.select(*shape_key, "id", "rank", F.explode(F.slice("words", 1, F.col("n_rare"))).alias("word"))
 
     new = shapes.where(~F.col("is_known"))
     known = rare_words(shapes.where("is_known")).withColumnsRenamed(
         {name: f"known_{name}" for name in ("size", "words", "id", "rank")}
     )
-    best = (
-        rare_words(new)
-        .join(known, word_key)
-        .groupBy(shape_key)
-        .agg(F.max_by("known_id", F.struct(_similarity(F.col("size"), F.col("known_size")), "known_rank")).alias("known_id"))
-    )
+    closeness = F.struct(_similarity(F.col("size"), F.col("known_size")), "known_rank")
+    pairs = rare_words(new).join(known, word_key)
+    best = pairs.groupBy(shape_key).agg(F.max_by("known_id", closeness).alias("known_id"))
     return lookup(new, materialize(best), shape_key, "inner").select("id", "known_id")

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from labelmill.functions.text import digit_runs, text_form
 from labelmill.operators.components import connected_components
+from labelmill.operators.frames import spread
 from labelmill.operators.joins import lookup
 from labelmill.workspace import materialize
 
@@ -46,7 +47,7 @@ def one_edit_pairs(forms: DataFrame) -> DataFrame:
     a beginning or an end, the work is that of reading the texts plus writing the pairs. Comparing the texts at the
     end rules out hash collisions.
     """
-    numbered = forms.select("id", "form", F.xxhash64(digit_runs("form")).alias("numbers"))
+    numbered = spread(forms).select("id", "form", F.xxhash64(digit_runs("form")).alias("numbers"))
     keys = numbered.select("id", "numbers", F.posexplode_outer(_deletion_hashes("form")).alias("place", "hash"))
     keys = keys.select(F.xxhash64("numbers", "hash").alias("key"), "id", "place")
     same_place = (F.col("place_a") == F.col("place_b")) & (F.col("id_a") < F.col("id_b"))
@@ -70,7 +71,7 @@ def one_edit_pairs(forms: DataFrame) -> DataFrame:
 
 
 def cluster_forms(forms: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each of the ``distinct_forms`` with the commonest form, and the size, of the cluster that ``pairs`` link it to."""
+    """Each of the ``distinct_forms`` with the commonest form and the size of the cluster that ``pairs`` link it to."""
     components = connected_components(pairs.select("id_a", "id_b")).toDF("id", "component")
     members = materialize(forms.join(components, "id", "left"))
     linked = members.where(F.col("component").isNotNull())

@@ -54,7 +54,7 @@ def _usage_links(history: DataFrame, min_share: float, min_values: int) -> DataF
         history.select("raw_value", "labels")
         .distinct()
         .where(F.array_size(pieces("raw_value")) == 1)
-        .select(text_form("raw_value").alias("raw_value"), usable_labels(F.transform("labels", text_form)).alias("labels"))
+        .withColumns({"raw_value": text_form("raw_value"), "labels": usable_labels(F.transform("labels", text_form))})
         .distinct()
     )
     judged = PhraseModel.train(answers.where(F.array_size("labels") == 1)).predict(answers)

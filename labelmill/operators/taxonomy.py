@@ -69,10 +69,11 @@ def resolve_labels(mappings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
     # Of categories with one name the lowest number counts, and of its chain the one link that is in use, if any.
     final_hops = F.when(F.col("canonical_label").isNotNull(), F.col("hops")).alias("hops")
+    link = F.struct("category_no", F.isnull("canonical_label"), "canonical_label", final_hops)
     by_name = (
         lookup(follow_links(taxonomy, "replaced_by"), in_use, ["reached_no"])
         .groupBy(F.lower(strip("label")).alias("name"))
-        .agg(F.min(F.struct("category_no", F.isnull("canonical_label"), "canonical_label", final_hops)).alias("category"))
+        .agg(F.min(link).alias("category"))
     )
     items = mappings.select("mapping_id", F.posexplode("labels").alias("offset", "label")).where(has_text("label"))
     hops = F.col("category.hops")

@@ -56,7 +56,8 @@ def run_record_etl(
     Records whose value was in a failed batch are left out. An API gets the records in the order of id and value.
     """
     target = TargetColumn(extract.value_column)
-    records, total = materialize_with_count(raw_records(extract.limited(), extract.id_column, target.name, extract.name))
+    records = raw_records(extract.limited(), extract.id_column, target.name, extract.name)
+    records, total = materialize_with_count(records)
     values = records.select(F.lit(target.name).alias("column_name"), "raw_value").distinct()
     categorization = categorize_values(values, [target], categorizer, policy, on_failure)
     mappings = categorization.mappings().withColumn("model_name", F.lit(categorizer.model_name))

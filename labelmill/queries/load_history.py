@@ -16,7 +16,8 @@ from labelmill.workspace import scratch_path
 _BATCHES = """(
     SELECT load_id, batch_index, planned.n_rows, count(post_id) AS posts,
            count(*) FILTER (status_code BETWEEN 200 AND 299) AS accepted_posts,
-           CASE WHEN accepted_posts > 0 THEN 'loaded' WHEN max(attempt) >= 4 THEN 'failed' ELSE 'pending' END AS outcome,
+           CASE WHEN accepted_posts > 0 THEN 'loaded' WHEN max(attempt) >= 4 THEN 'failed'
+                ELSE 'pending' END AS outcome,
            last(status_code ORDER BY sent_at, post_id) AS last_status_code,
            last(reason ORDER BY sent_at, post_id) AS last_reason
     FROM (SELECT load_id, batch_index, count(*) AS n_rows FROM load_manifest GROUP BY ALL) planned
@@ -36,8 +37,8 @@ API_REQUEST_BODIES_SQL = f"""
 SELECT load_id, batch_index, count(*) AS n_rows,
        '{{"rows": [' || string_agg(record, ', ' ORDER BY entry_id) || ']}}' AS body, strlen(body) AS body_bytes
 FROM (
-    SELECT *, '{{"source_event_id": "' || source_event_id || '", "raw_value": ' || {sql.json_string("raw_value")} || '}}'
-              AS record
+    SELECT *, '{{"source_event_id": "' || source_event_id || '", "raw_value": '
+              || {sql.json_string("raw_value")} || '}}' AS record
     FROM load_manifest
 )
 GROUP BY load_id, batch_index
@@ -112,7 +113,8 @@ WITH source AS (
     JOIN (SELECT DISTINCT * FROM load_attempts WHERE status_code BETWEEN 200 AND 299) USING (load_id, batch_index)
     GROUP BY source_event_id
 )
-SELECT source_event_id, coalesce(len(source_values), 0) AS source_rows, coalesce(len(delivered_values), 0) AS deliveries,
+SELECT source_event_id, coalesce(len(source_values), 0) AS source_rows,
+       coalesce(len(delivered_values), 0) AS deliveries,
        CASE WHEN source_rows = 0 THEN 'orphan' WHEN deliveries = 0 THEN 'missing'
             WHEN NOT list_has_all(source_values, delivered_values) THEN 'changed'
             WHEN deliveries > 1 THEN 'repeated' ELSE 'ok' END AS finding

@@ -100,7 +100,8 @@ _CHECKED_LINES = rf"""(
                AND (coalesce(json_type(score), 'NULL') = 'NULL'
                     OR json_type(score) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND confidence_score BETWEEN 0 AND 1)
                AND list_has_all(
-                   ['source_event_id', 'raw_value', 'labels', 'confidence_score', 'model_name', 'categorized_at'], keys),
+                   ['source_event_id', 'raw_value', 'labels', 'confidence_score', 'model_name', 'categorized_at'],
+                   keys),
                false) AS is_valid
     FROM fields
 )"""

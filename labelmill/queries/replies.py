@@ -23,8 +23,8 @@ WITH parsed AS (
     FROM (SELECT call_id, unnest(entries) AS entry, generate_subscripts(entries, 1) AS mapping_no FROM calls)
 ), faults AS (
     SELECT *, CASE
-        WHEN NOT coalesce(n_keys = 2 AND raw_value <> '' AND len(labels) > 0 AND list_count(labels) = len(labels), false)
-            THEN 'bad_mapping'
+        WHEN NOT coalesce(n_keys = 2 AND raw_value <> '' AND len(labels) > 0
+                          AND list_count(labels) = len(labels), false) THEN 'bad_mapping'
         WHEN list_max([len({sql.words("label")}) FOR label IN labels]) > 5 THEN 'long_label'
         WHEN mapping_no > min(mapping_no) OVER (PARTITION BY call_id, raw_value) THEN 'repeated_value'
     END AS fault
@@ -58,7 +58,8 @@ def reply_long_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPLY_LONG_LABELS_SQL = f"""{_JUDGED_REPLIES}
-SELECT call_id, mapping_no::INT AS mapping_no, label_no::INT AS label_no, label, len({sql.words("label")})::INT AS n_words
+SELECT call_id, mapping_no::INT AS mapping_no, label_no::INT AS label_no, label,
+       len({sql.words("label")})::INT AS n_words
 FROM (SELECT call_id, mapping_no, generate_subscripts(labels, 1) AS label_no, unnest(labels) AS label FROM mappings)
 WHERE n_words > 5
 """

@@ -58,10 +58,20 @@ def source_query_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
         WITH latest AS (
             SELECT source_event_id, max(struct(ingested_at, raw_value, package_id)) AS e, count(*) AS versions
             FROM event_raw_staging WHERE source_event_id IS NOT NULL GROUP BY source_event_id
+        ),
+        -- The busiest packages, "no package" among them, are each joined in 64 parts.
+        busiest AS (
+            SELECT package_id, 64 AS parts FROM event_raw_staging
+            GROUP BY package_id ORDER BY count(*) DESC, package_id LIMIT 100
+        ), events AS (
+            SELECT source_event_id, e, versions, pmod(hash(source_event_id), coalesce(parts, 1)) AS part
+            FROM latest LEFT JOIN busiest b ON b.package_id <=> e.package_id
+        ), titles AS (
+            SELECT id, title, explode(sequence(0, coalesce(parts, 1) - 1)) AS part
+            FROM original_data LEFT JOIN busiest ON package_id = id
         )
-        -- Both sides are shuffled just for this join, so adaptive execution can split a hot package's events.
-        SELECT source_event_id, e.raw_value, e.package_id, e.ingested_at, versions, p.title
-        FROM latest LEFT JOIN original_data p ON p.id = e.package_id""")
+        SELECT source_event_id, e.raw_value, e.package_id, e.ingested_at, versions, title
+        FROM events LEFT JOIN titles ON id = e.package_id AND titles.part = events.part""")
 
 
 SOURCE_QUERY_LATEST_EVENTS_SQL = """
@@ -155,14 +165,17 @@ def suggest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = read_table(spark, data_dir, name)
         guesses = enumerate(suggest_targets(rows, id_column=rows.columns[0]), start=1)
         suggestions += [(name, no, guess.column, guess.matched_by == "keyword") for no, guess in guesses]
-    return small_frame(spark, suggestions, "table_name string, suggestion_no int, column_name string, by_keyword boolean")
+    schema = "table_name string, suggestion_no int, column_name string, by_keyword boolean"
+    return small_frame(spark, suggestions, schema)
 
 
 SUGGEST_COLUMNS_SQL = f"""
-SELECT table_name, (row_number() OVER (PARTITION BY table_name ORDER BY NOT by_keyword, column_no))::INT AS suggestion_no,
+SELECT table_name,
+       (row_number() OVER (PARTITION BY table_name ORDER BY NOT by_keyword, column_no))::INT AS suggestion_no,
        column_name, by_keyword
 FROM (
-    SELECT *, regexp_matches(lower(column_name), 'value|name|note|description|title|paket|penyedia|status') AS by_keyword
+    SELECT *,
+           regexp_matches(lower(column_name), 'value|name|note|description|title|paket|penyedia|status') AS by_keyword
     FROM {sql.text_column_profile([EVENTS, PACKAGES, AGENCIES, ATTEMPTS])}
 )
 WHERE text_rows > 0 AND (by_keyword OR column_no > 1) QUALIFY suggestion_no <= 3

@@ -28,8 +28,9 @@ def stream_record_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(deliveries.stream_records, events, mappings, output, set_aside)
 
     def read(path: str, is_mapped: bool) -> DataFrame:
-        rows = read_json_lines(spark, path, "source_event_id string, raw_value string, labels array<string>, model_name string")
-        return rows.select("source_event_id", "raw_value", F.lit(is_mapped).alias("is_mapped"), "labels", "model_name")
+        schema = "source_event_id string, raw_value string, labels array<string>, model_name string"
+        rows = read_json_lines(spark, path, schema).withColumn("is_mapped", F.lit(is_mapped))
+        return rows.select("source_event_id", "raw_value", "is_mapped", "labels", "model_name")
 
     return lists_as_text(read(output, True).union(read(set_aside, False)), "labels")
 

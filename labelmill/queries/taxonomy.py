@@ -52,7 +52,8 @@ CANONICAL_LABELS_SQL = f"""
 WITH RECURSIVE successors (category_no, canonical_label, hops) AS (
     SELECT category_no, label, 0 FROM taxonomy WHERE replaced_by IS NULL
     UNION ALL
-    SELECT t.category_no, s.canonical_label, s.hops + 1 FROM successors s JOIN taxonomy t ON t.replaced_by = s.category_no
+    SELECT t.category_no, s.canonical_label, s.hops + 1
+    FROM successors s JOIN taxonomy t ON t.replaced_by = s.category_no
 ), names AS (
     SELECT lower({sql.strip("label")}) AS name, min(category_no) AS category_no FROM taxonomy GROUP BY name
 )

@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # As in PostgreSQL, "name" in a source query is a column and 'name' is a text.
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }

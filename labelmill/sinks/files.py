@@ -48,7 +48,10 @@ class JsonLinesSink:
 
     def load_lines(self, lines: DataFrame) -> LoadResult:
         """Deliver a single column of finished lines as they are."""
-        written = _write(lines, "text", self.path, self.append, {})
+        line = F.col("line")
+        # Readers drop a byte order mark at the start of a file, so a line that begins with one must not come first.
+        protected = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+        written = _write(lines.toDF("line").select(protected), "text", self.path, self.append, {})
         return LoadResult("file", written, written, path=self.path)
 
     def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from labelmill.functions.json_text import strict_json_object
 from labelmill.functions.text import WHITE_SPACE, has_text
 from labelmill.functions.times import parse_zoned_time
+from labelmill.operators.frames import spread
 from labelmill.operators.mappings import RECORD_COLUMNS
 from labelmill.sinks.files import JsonLinesSink
 from labelmill.workspace import materialize
@@ -23,7 +24,8 @@ def check_record_lines(lines: DataFrame) -> DataFrame:
     or null. Its strings are stripped and its time is in UTC. Any other line has only its text, in ``bad_line``.
     """
     kept = lines.drop("line_text").columns
-    parsed = lines.where(has_text("line_text")).withColumn("_json", strict_json_object("line_text", RECORD_COLUMNS))
+    filled = spread(lines).where(has_text("line_text"))
+    parsed = filled.withColumn("_json", strict_json_object("line_text", RECORD_COLUMNS))
     score = F.col("_json.confidence_score")
     typed = parsed.withColumns(
         {

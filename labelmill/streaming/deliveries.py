@@ -47,7 +47,7 @@ def stream_records(
 
 def post_log_table(spark: SparkSession, path: str) -> IncrementalTable:
     """The outcome of every batch that ``stream_to_api`` has posted, one row per batch key."""
-    return IncrementalTable(spark, path, _POST_LOG_SCHEMA, lambda posts: latest_per_key(posts, ["batch_key"], [VERSION]))
+    return IncrementalTable(spark, path, _POST_LOG_SCHEMA, lambda log: latest_per_key(log, ["batch_key"], [VERSION]))
 
 
 def stream_to_api(rows: DataFrame, progress: Progress, sink: ApiSink, post_log: IncrementalTable) -> StreamingQuery:

@@ -32,7 +32,9 @@ def read_arrivals(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_increment).parquet(folder)
 
 
-def for_each_increment(stream: DataFrame, progress: Progress, handle: Callable[[DataFrame, str], object]) -> StreamingQuery:
+def for_each_increment(
+    stream: DataFrame, progress: Progress, handle: Callable[[DataFrame, str], object]
+) -> StreamingQuery:
     """Start a stream that calls ``handle`` with each increment's new or changed rows and its tag."""
 
     def handle_tagged(rows: DataFrame, number: int) -> None:

@@ -86,7 +86,8 @@ def load_health_table(spark: SparkSession, path: str) -> IncrementalTable:
     """The figures per load and minute that ``stream_health`` keeps."""
     schema = """load_id bigint, minute_start timestamp_ntz, posts bigint, failed_posts bigint, retry_posts bigint,
         accepted_rows bigint, slowest_ms int"""
-    return IncrementalTable(spark, path, schema, lambda rows: latest_per_key(rows, ["load_id", "minute_start"], [VERSION]))
+    keys = ["load_id", "minute_start"]
+    return IncrementalTable(spark, path, schema, lambda rows: latest_per_key(rows, keys, [VERSION]))
 
 
 def stream_health(
