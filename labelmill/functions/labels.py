@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from labelmill.functions.binding import evaluated_once
 from labelmill.functions.text import pieces
 
 MAX_LABEL_WORDS = 5
@@ -24,16 +25,15 @@ def usable_labels(labels: Column | str) -> Column:
 
 def labels_or_none(labels: Column | str) -> Column:
     """The usable labels, or just ``NONE_LABEL``, so that exploding the list loses no row."""
-    usable = usable_labels(labels)
-    return F.when(F.array_size(usable) > 0, usable).otherwise(F.array(F.lit(NONE_LABEL)))
+    return _or_just(usable_labels(labels), NONE_LABEL)
 
 
-def first_words(spaced_text: Column) -> Column:
-    """A single-spaced text cut down to the length of a label."""
-    return F.substring_index(spaced_text, " ", MAX_LABEL_WORDS)
+def labels_by_rule(text: Column | str) -> Column:
+    """What ``RuleCategorizer`` answers, as a plain expression: one label for each thing that the text joins."""
+    shortened = F.transform(pieces(text), lambda piece: F.substring_index(piece, " ", MAX_LABEL_WORDS))
+    return _or_just(shortened, OTHER_LABEL)
 
 
-def rule_labels(text: Column | str) -> Column:
-    """What ``RuleCategorizer`` answers, as a plain expression: one label for each thing that the text joins."""
-    labels = F.transform(pieces(text), first_words)
-    return F.coalesce(F.nullif(labels, F.array()), F.array(F.lit(OTHER_LABEL)))
+def _or_just(labels: Column, fallback: str) -> Column:
+    only_fallback = F.array(F.lit(fallback))
+    return evaluated_once(labels, lambda items: F.when(F.array_size(items) > 0, items).otherwise(only_fallback))

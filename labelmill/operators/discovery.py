@@ -107,11 +107,10 @@ def _pair_traits(tokens: DataFrame, total_values: int, min_values: int) -> DataF
     by_chance = min_values - 1 + F.col("n_word") / max(total_values, 1) * F.col("n_before")
     is_usual_pair = F.col("n_pair") - by_chance >= STICKY_SHARE * F.least("n_word", "n_before")
     is_cut = F.col("before").isin("", JOINER) | (F.col("word") == JOINER)
-    traits = lookup(lookup(pairs, counts, ["word"]), counts_before, ["before"], key_source=pairs).select(
+    return lookup(lookup(pairs, counts, ["word"]), counts_before, ["before"], key_source=pairs).select(
         "before",
         "word",
         "n_word",
         ((is_usual_pair | F.col("before").rlike("^[0-9]+$")) & ~is_cut).alias("sticks"),
         (F.zeroifnull("n_first") >= OPENER_SHARE * F.col("n_word")).alias("opens"),
     )
-    return materialize(traits)

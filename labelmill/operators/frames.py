@@ -31,14 +31,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark derives for the rows from their files, without running a job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files that the rows come from, without running a job; huge if an input's size is unknown."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to more cores before costly work per row. One that fills them all is left as it is."""
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _COSTLY_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else rows
 

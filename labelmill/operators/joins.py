@@ -5,26 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.operators.frames import estimated_bytes
-from labelmill.workspace import materialize
+from labelmill.operators.frames import input_bytes
+from labelmill.workspace import materialize_with_totals
 
 #: A key with at least this share of the rows is spread over several tasks. There are at most 1 / share such keys.
 HOT_KEY_SHARE = 0.002
+#: Spark's broadcast threshold is meant for compressed files. Rows measured as text may take this many times as much.
+TEXT_BYTES_PER_FILE_BYTE = 8
 
 _SALT = "_salt"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as Spark derives it from its files, is within ``autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """The table with a size that Spark knows: a small slice of large files is written out, so it can be broadcast."""
-    return table if fits_broadcast(table) else materialize(table)
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -34,18 +25,29 @@ def lookup(
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``table`` with few rows per key: 'left', 'inner', 'semi' or 'anti'.
 
-    A table that fits is broadcast, and the rows stay where they are. Otherwise one pass over the keys finds the hot
-    ones, null included. Their rows are salted by the partition they come from, which a retried task repeats exactly,
-    and their table rows are copied to every salt. ``key_source`` is a frame with the same keys as ``rows`` that is
-    cheaper to scan for that pass.
+    The table is broadcast if all the files that it comes from are within ``autoBroadcastJoinThreshold``. If they
+    aren't, it is saved and measured, as it may be a small part of them. A table that is still too large is joined by
+    a shuffle in which the hot keys are salted. Finding those takes one pass over the keys of ``rows``, or of
+    ``key_source`` if a frame with the same keys is cheaper to scan.
     """
-    if fits_broadcast(table):
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    fits = input_bytes(table) <= limit
+    if not fits and limit > 0:
+        table, totals = materialize_with_totals(table, text_bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+        fits = (totals["text_bytes"] or 0) <= limit * TEXT_BYTES_PER_FILE_BYTE
+    if fits:
         return rows.join(F.broadcast(table), list(keys), how)
+    return _salted_join(rows, table, keys, how, rows if key_source is None else key_source)
+
 
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, key_source: DataFrame) -> DataFrame:
+    """A shuffle join in which the table rows of hot keys, null included, are copied to every salt.
+
+    A row's salt is the partition that it comes from. That spreads even exact copies, and a retried task repeats it.
+    """
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    key_hashes = (rows if key_source is None else key_source).select(key_hash.alias("hash"))
-    is_hot = key_hash.isin(key_hashes.freqItems(["hash"], HOT_KEY_SHARE).first()[0])
+    is_hot = key_hash.isin(key_source.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0])
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return salted.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)

@@ -76,6 +76,17 @@ def check_predictions(model: PhraseModel, examples: DataFrame) -> DataFrame:
     return predicted.select("raw_value", "predicted_label", "confidence_score", is_hit.alias("is_hit"))
 
 
+def hit_rates_by_threshold(checked: DataFrame) -> DataFrame:
+    """From ``check_predictions``: per ``min_confidence`` in tenths, the values that reach it and their hit rate."""
+    tenths = F.sequence(F.lit(0), F.floor(F.col("confidence_score") * 10).cast("int"))
+    return (
+        checked.withColumn("tenths", F.explode(tenths))
+        .groupBy((F.col("tenths") / 10).alias("min_confidence"))
+        .agg(F.count("*").alias("n_values"), F.count_if("is_hit").alias("hits"))
+        .withColumn("hit_rate", F.col("hits") / F.col("n_values"))
+    )
+
+
 def _phrases(text: str) -> Column:
     """The distinct hashes of the text's runs of one to five words, and the fallback phrase."""
     # A word before a number is marked, so that 'pipa air' without a size gets a rule apart from 'pipa air 2 inci'.

@@ -11,6 +11,7 @@ from labelmill.functions.text import has_text, strip
 from labelmill.operators.batching import collect_batches
 from labelmill.operators.joins import lookup
 from labelmill.operators.ordering import top_per_key
+from labelmill.workspace import materialize
 
 LOAD_BATCH_KEY = ("load_id", "batch_index")
 #: The attempt after which a logged load gave a batch up.
@@ -53,8 +54,13 @@ def summarize_loads(
     manifest: DataFrame, attempts: DataFrame, failures_shown: int = 5, last_attempt: int = LAST_ATTEMPT
 ) -> DataFrame:
     """One row per load: its records by outcome, and its lowest failed batch numbers joined by commas."""
-    batches = _with_planned_sizes(manifest, _per_batch(attempts, _final_outcome(last_attempt)))
     is_failed = F.col("outcome") == "failed"
+    # Only failed batches are needed one by one. What is left is small, and saving it spares a second scan.
+    batches = materialize(
+        _with_planned_sizes(manifest, _per_batch(attempts, _final_outcome(last_attempt)))
+        .groupBy("load_id", "outcome", F.when(is_failed, F.col("batch_index")).alias("batch_index"))
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
     totals = batches.groupBy("load_id").agg(
         F.sum("n_rows").alias("total_records"),
         *(

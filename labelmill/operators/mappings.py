@@ -12,7 +12,7 @@ from labelmill.functions.names import named
 from labelmill.functions.text import strip
 from labelmill.functions.times import instant_literal
 from labelmill.operators.columns import require_columns, text_columns
-from labelmill.operators.joins import lookup, measured
+from labelmill.operators.joins import lookup
 from labelmill.operators.ordering import latest_per_key
 from labelmill.operators.values import VALUE_KEY
 
@@ -52,7 +52,7 @@ def label_rows(rows: DataFrame, mappings: DataFrame, columns: Sequence[str]) ->
             labelled = labelled.withColumn(name + LABELS_SUFFIX, F.lit("[]"))
             continue
         own = mappings.where((F.col("column_name") == name) & (F.col("raw_value") != ""))
-        texts = measured(own.select(F.col("raw_value").alias("_value"), json_text("labels").alias("_labels")))
+        texts = own.select(F.col("raw_value").alias("_value"), json_text("labels").alias("_labels"))
         value = strip(named(name)).alias("_value")
         labelled = (
             lookup(labelled.select("*", value), texts, ["_value"], key_source=rows.select(value))

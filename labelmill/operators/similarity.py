@@ -137,4 +137,4 @@ def _match_by_rare_words(sets: DataFrame) -> DataFrame:
     closeness = F.struct(_similarity(F.col("size"), F.col("known_size")), "known_rank")
     pairs = rare_words(new).join(known, word_key)
     best = pairs.groupBy(shape_key).agg(F.max_by("known_id", closeness).alias("known_id"))
-    return lookup(new, materialize(best), shape_key, "inner").select("id", "known_id")
+    return lookup(new, best, shape_key, "inner").select("id", "known_id")

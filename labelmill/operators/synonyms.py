@@ -43,7 +43,7 @@ def discover_synonyms(history: DataFrame, min_share: float = 0.6, min_values: in
     groups = lookup(cluster_forms(forms, pairs).select("form", "canonical_form"), spellings, ["canonical_form"])
     by_usage = F.when(F.col("form") != F.col("canonical_form"), "usage")
     evidence = by_usage.when(F.col("label") != F.col("canonical_label"), "spelling")
-    return lookup(labels, materialize(groups), ["form"]).select(
+    return lookup(labels, groups, ["form"]).select(
         "label", F.col("n_rows").alias("n_mappings"), "canonical_label", evidence.alias("evidence")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labelmill.functions.labels import label_set
 from labelmill.functions.text import has_text, lower_words, strip
 from labelmill.operators.joins import lookup
-from labelmill.workspace import materialize, materialize_with_totals
+from labelmill.workspace import materialize_with_totals
 
 
 def follow_links(taxonomy: DataFrame, link: str) -> DataFrame:
@@ -78,7 +78,7 @@ def resolve_labels(mappings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     items = mappings.select("mapping_id", F.posexplode("labels").alias("offset", "label")).where(has_text("label"))
     hops = F.col("category.hops")
     resolution = F.when(F.col("category").isNull(), "unknown").when(hops == 0, "current").when(hops > 0, "replaced")
-    return lookup(items.withColumn("name", F.lower(strip("label"))), materialize(by_name), ["name"]).select(
+    return lookup(items.withColumn("name", F.lower(strip("label"))), by_name, ["name"]).select(
         "mapping_id",
         (F.col("offset") + 1).alias("label_no"),
         "label",
@@ -96,7 +96,7 @@ def drop_broad_labels(mappings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     names = taxonomy.select(F.col("category_no").alias("reached_no"), F.col("label").alias("broader"))
     above = lookup(_label_ancestors(taxonomy), names, ["reached_no"], "inner").select("label", "broader")
     strictly_above = above.subtract(above.select("broader", "label"))
-    broader = materialize(strictly_above.groupBy("label").agg(F.collect_list("broader").alias("broader")))
+    broader = strictly_above.groupBy("label").agg(F.collect_list("broader").alias("broader"))
 
     lists = mappings.select("mapping_id", "labels")
     has_several = F.array_size("labels") > 1

@@ -19,7 +19,7 @@ from labelmill.operators.mappings import label_rows
 from labelmill.operators.ordering import ROW_NO, Snapshot, first_rows, rows_numbered, sort_rows
 from labelmill.operators.profiling import ID_NAMES, VALUE_NAMES, guess_id_column, guess_value_column
 from labelmill.sinks.base import LoadResult, Sink
-from labelmill.sinks.files import DryRunSink
+from labelmill.sinks.files import DryRunSink, JsonLinesSink
 from labelmill.sources.base import Source
 
 RAW_FLOW = "raw_to_api"
@@ -66,6 +66,11 @@ class Extract:
         options.setdefault("preview_limit", TABLE_PREVIEW_ROWS)
         return cls(sort_rows(rows, *order_by) if order_by else rows, name, columns=columns, **options)
 
+    @property
+    def can_read_twice(self) -> bool:
+        """Whether a second read gives the same rows. A limit might cut a tie, or an unordered source, elsewhere."""
+        return self.repeatable and self.row_limit is None
+
     def limited(self) -> DataFrame:
         """All columns of the rows within the limit."""
         return first_rows(select_columns(self.rows), self.row_limit)
@@ -134,7 +139,7 @@ def deliver_categorized(
     names = [target.name for target in targets]
     rows = extract.chosen(names)
     sink.encode(rows)
-    if extract.repeatable and extract.row_limit is None and not sink.keeps_order:
+    if extract.can_read_twice and not sink.keeps_order:
         head = rows.limit(extract.preview_limit).withColumn(ROW_NO, F.monotonically_increasing_id())
     else:
         snapshot = Snapshot(rows)
@@ -158,11 +163,19 @@ def categorize_only(
     policy: BatchPolicy = BatchPolicy(),
     any_type: bool = False,
     on_failure: OnFailure = OnFailure.RECORD,
+    output_path: str | None = None,
 ) -> Categorization:
-    """Build the mappings of the target columns and deliver nothing. Failed batches are recorded, not fatal."""
+    """Build the mappings of the target columns and deliver no rows. Failed batches are recorded, not fatal.
+
+    With an ``output_path``, the mappings, batches, errors and report go to subfolders of those names as JSON lines.
+    """
     targets = target_columns(targets)
     require_columns(extract.rows, [target.name for target in targets], extract.name)
-    return categorize_columns(extract.limited(), targets, categorizer, policy, on_failure, any_type, extract.name)
+    result = categorize_columns(extract.limited(), targets, categorizer, policy, on_failure, any_type, extract.name)
+    if output_path:
+        for table in (result.mappings, result.batches, result.errors, result.report):
+            JsonLinesSink(f"{output_path}/{table.__name__}").load(table())
+    return result
 
 
 def _deliver(extract: Extract, sink: Sink, rows: DataFrame, head: DataFrame) -> RunSummary:

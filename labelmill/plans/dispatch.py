@@ -103,14 +103,11 @@ def build_sink(spark: SparkSession, settings: Settings, sender: Sender | None =
 
 
 def _write_mappings(spark: SparkSession, settings: Settings, categorizer: Categorizer) -> dict:
-    """Categorize without delivering rows: mappings, batches and errors go to subfolders of the output folder."""
     folder = _dry_run_path(spark, settings) if settings.dry_run else settings.target_output_path
     require_text(target_output_path=folder)
     targets = target_columns(_targets(settings) or ())
     extract, any_type = build_extract(spark, settings), settings.table_name is not None
-    result = categorize_only(extract, targets, categorizer, _model_policy(settings), any_type)
-    for name, table in {"mappings": result.mappings(), "batches": result.batches(), "errors": result.errors()}.items():
-        JsonLinesSink(f"{folder}/{name}").load(table)
+    result = categorize_only(extract, targets, categorizer, _model_policy(settings), any_type, output_path=folder)
     report = [column.asDict() for column in result.report().orderBy("column_name").collect()]
     return {"flow": settings.flow, "dry_run": settings.dry_run, "output_path": folder, "columns": report}
 

@@ -18,7 +18,7 @@ from labelmill.operators.values import raw_records
 from labelmill.plans.delivery import Extract
 from labelmill.sinks.base import LoadResult, Sink
 from labelmill.sources.record_files import quarantine_bad_lines
-from labelmill.workspace import materialize_with_count
+from labelmill.workspace import materialize, materialize_with_totals
 
 #: Jobs over whole tables ask for more values per call than those over a query.
 TABLE_POLICY = BatchPolicy(batch_size=100)
@@ -57,14 +57,16 @@ def run_record_etl(
     """
     target = TargetColumn(extract.value_column)
     records = raw_records(extract.limited(), extract.id_column, target.name, extract.name)
-    records, total = materialize_with_count(records)
-    values = records.select(F.lit(target.name).alias("column_name"), "raw_value").distinct()
+    if not extract.can_read_twice:
+        records = materialize(records)
+    counts = records.groupBy(F.lit(target.name).alias("column_name"), "raw_value").count()
+    values, totals = materialize_with_totals(counts, records=F.zeroifnull(F.sum("count")))
     categorization = categorize_values(values, [target], categorizer, policy, on_failure)
     mappings = categorization.mappings().withColumn("model_name", F.lit(categorizer.model_name))
     categorized = label_records(records, mappings, categorized_at)
     if sink.keeps_order:
         categorized = sort_rows(categorized, "source_id", "raw_value")
-    return RecordRun(total, categorization, sink.load(categorized.select(*RECORD_COLUMNS)))
+    return RecordRun(totals["records"], categorization, sink.load(categorized.select(*RECORD_COLUMNS)))
 
 
 def replay_dead_letters(lines: DataFrame, sink: Sink, quarantine_path: str) -> LoadResult:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from labelmill.categorizers.chat import ChatCategorizer
 from labelmill.categorizers.protocol import Categorizer
 from labelmill.categorizers.rules import RuleCategorizer
+from labelmill.functions.labels import labels_by_rule
 from labelmill.operators.batching import BatchPolicy
 from labelmill.operators.categorize import Categorization, OnFailure, categorize_columns, plan_requests
 from labelmill.operators.columns import TargetColumn, parse_target_columns
-from labelmill.operators.values import text_values
+from labelmill.operators.values import column_values, text_values
 from labelmill.plans.delivery import Extract, categorize_only
 from labelmill.plans.records import TABLE_POLICY
 from labelmill.plans.resume import SavedCategorization, categorize_new_values
@@ -53,7 +54,7 @@ FROM (
 
 def categorize_only_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the packages' titles and notes with a model that fails on huge values; other batches carry on."""
-    values = _categorize_packages(spark, data_dir).values()
+    values = _categorize_packages(spark, data_dir, scratch_path(spark, "categorization")).values()
     return lists_as_text(values.select("column_name", "raw_value", "batch_index", "status", "labels"), "labels")
 
 
@@ -81,12 +82,24 @@ GROUP BY column_name, column_hint
 """
 
 
+def batch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of that same run: which batches failed all their attempts, and why."""
+    return _categorize_packages(spark, data_dir).errors()
+
+
+BATCH_ERRORS_SQL = f"""
+SELECT DISTINCT column_name, batch_index, 'OverflowError' AS error_type, 'the request is too long' AS error_message
+FROM {_PACKAGE_BATCHES} WHERE overlong
+"""
+
+
 def categorize_only_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map five columns straight from the package table, taking numbers, switches and dates as text too."""
     extract = Extract.from_table(ParquetSource(spark, data_dir), PACKAGES)
     targets = ["supplier_name", "status", "quantity", "urgent", "signed_on"]
-    mappings = categorize_only(extract, targets, RuleCategorizer(), TABLE_POLICY, any_type=True).mappings()
-    return lists_as_text(mappings, "labels")
+    folder = scratch_path(spark, "categorization")
+    result = categorize_only(extract, targets, RuleCategorizer(), TABLE_POLICY, any_type=True, output_path=folder)
+    return lists_as_text(result.mappings(), "labels")
 
 
 CATEGORIZE_ONLY_TABLE_SQL = f"""
@@ -96,6 +109,15 @@ FROM {sql.value_counts({PACKAGES: ["supplier_name", "status", "quantity", "urgen
 """
 
 
+def rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule categorizer's labels for the events' values, as one expression with no batches and no Python."""
+    values = column_values(read_table(spark, data_dir, EVENTS), "raw_value")
+    return lists_as_text(values.withColumn("labels", labels_by_rule("raw_value")), "labels")
+
+
+RULE_LABELS_SQL = f"SELECT raw_value, n_rows, {sql.rule_labels('raw_value')} AS labels FROM {sql.EVENT_VALUES}"
+
+
 def chat_model_categorize(spark: SparkSession, data_dir: str, model: Categorizer | None = None) -> DataFrame:
     """Label the events' values with a chat model: ``ChatCategorizer.connect(...)``, or by default an offline one."""
     model = model or ChatCategorizer(OfflineChatEndpoint(), "offline-chat")
@@ -188,6 +210,7 @@ FROM {sql.EVENT_VALUES} ANTI JOIN {sql.EVENT_MAPPINGS} USING (raw_value)
 """
 
 
-def _categorize_packages(spark: SparkSession, data_dir: str) -> Categorization:
+def _categorize_packages(spark: SparkSession, data_dir: str, output_path: str | None = None) -> Categorization:
     extract = Extract.from_query(ParquetSource(spark, data_dir), "SELECT * FROM original_data")
-    return categorize_only(extract, parse_target_columns(_PACKAGE_TARGETS), LimitedCategorizer())
+    targets = parse_target_columns(_PACKAGE_TARGETS)
+    return categorize_only(extract, targets, LimitedCategorizer(), output_path=output_path)

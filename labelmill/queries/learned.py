@@ -1,16 +1,19 @@
-"""Labels learned or discovered from the data itself, with no remote model."""
+"""Labels learned or discovered from the data itself, to spare calls to a remote model."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmill.categorizers.rules import RuleCategorizer
+from labelmill.operators.columns import TargetColumn
 from labelmill.operators.discovery import discover_categories
-from labelmill.operators.learning import PhraseModel, check_predictions, labelled_examples
-from labelmill.operators.mappings import current_mappings
+from labelmill.operators.learning import PhraseModel, check_predictions, hit_rates_by_threshold, labelled_examples
+from labelmill.operators.mappings import current_labels, current_mappings
 from labelmill.operators.synonyms import discover_synonyms
 from labelmill.operators.values import column_values
-from labelmill.queries.tables import EVENTS, MAPPINGS, read_table
+from labelmill.plans.cascade import label_cheapest_first
+from labelmill.queries.tables import EVENTS, MAPPINGS, lists_as_text, read_table
 from labelmill.workspace import materialize, materialize_with_totals
 
 HOLDOUT_START = "2025-10-01"
@@ -27,6 +30,11 @@ def learned_label_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.drop("confidence_score")
 
 
+def learned_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From that same trial: how many values each confidence threshold would label, and how many of those rightly."""
+    return hit_rates_by_threshold(_holdout_predictions(spark, data_dir))
+
+
 def learned_categorize_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every event value that has no stored label with a model trained on those that have, and say how surely."""
     examples = materialize(_examples(spark, data_dir))
@@ -34,6 +42,13 @@ def learned_categorize_unmapped(spark: SparkSession, data_dir: str) -> DataFrame
     return PhraseModel.train(examples).predict(values.join(examples, "raw_value", "anti"))
 
 
+def categorize_cheapest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every event value from stored, nearest or learned labels if possible, and ask the model only then."""
+    events, history = read_table(spark, data_dir, EVENTS), read_table(spark, data_dir, MAPPINGS)
+    mappings = current_labels(history, "raw_value")
+    return lists_as_text(label_cheapest_first(events, TargetColumn("raw_value"), mappings, RuleCategorizer()), "labels")
+
+
 def category_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the events' values into categories found in the values themselves, each named by up to five words."""
     return discover_categories(column_values(read_table(spark, data_dir, EVENTS), "raw_value"))

@@ -29,7 +29,7 @@ _CSV_RECORD = _RECORD_SCHEMA.format(labels="string")
 def record_etl_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the events as categorized JSON-lines records, leaving out those whose batch the model failed on."""
     sink = JsonLinesSink(scratch_path(spark, "records"))
-    extract = Extract.from_table(ParquetSource(spark, data_dir), EVENTS)
+    extract = Extract.from_table(ParquetSource(spark, data_dir), EVENTS, repeatable=True)
     run_record_etl(extract, sink, LimitedCategorizer(), categorized_at=RUN_TIME)
     return lists_as_text(sink.read(spark, _JSON_RECORD), "labels")
 
@@ -47,7 +47,8 @@ WHERE NOT overlong
 def record_etl_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the packages' notes as categorized CSV records; commas, quotes and line breaks come back unchanged."""
     sink = CsvSink(scratch_path(spark, "records"))
-    extract = Extract.from_table(ParquetSource(spark, data_dir), PACKAGES, id_column="id", value_column="note")
+    source = ParquetSource(spark, data_dir)
+    extract = Extract.from_table(source, PACKAGES, id_column="id", value_column="note", repeatable=True)
     run_record_etl(extract, sink, RuleCategorizer(), categorized_at=RUN_TIME)
     return sink.read(spark, _CSV_RECORD)
 
@@ -63,7 +64,7 @@ def record_etl_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the events as categorized records to an API that refuses long values; their batches become dead letters."""
     sender = EchoSender(refuse=holds_long_text("raw_value", 255))
     sink = ApiSink(sender, BatchPolicy(pause_seconds=0), dead_letter_path=scratch_path(spark, "dead-letters"))
-    extract = Extract.from_table(ParquetSource(spark, data_dir), EVENTS)
+    extract = Extract.from_table(ParquetSource(spark, data_dir), EVENTS, repeatable=True)
     run = run_record_etl(extract, sink, RuleCategorizer(), categorized_at=RUN_TIME)
     posted = posted_rows(run.load_result.post_log, _JSON_RECORD, "batch_index", "outcome")
     outcome = F.when(F.col("outcome") == LOADED, "loaded").otherwise("dead_letter").alias("outcome")

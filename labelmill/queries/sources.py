@@ -38,10 +38,12 @@ def source_query_agency_spend(spark: SparkSession, data_dir: str) -> DataFrame:
             FROM original_data WHERE amount IS NOT NULL GROUP BY agency_no
         ), known AS (
             SELECT agency_no, a.agency, packages, total_amount FROM spend JOIN agencies a USING (agency_no)
+        ), overall AS (
+            SELECT struct(count_if(packages > 0) AS agencies, sum(total_amount) AS amount) FROM known
         )
         -- Multiplying by the count, where a mean would divide by it, keeps the comparison exact.
-        SELECT * FROM known
-        WHERE total_amount * (SELECT count(*) FROM known) > (SELECT sum(total_amount) FROM known)""")
+        SELECT agency_no, agency, packages, total_amount FROM (SELECT *, (SELECT * FROM overall) AS overall FROM known)
+        WHERE total_amount * overall.agencies > overall.amount""")
 
 
 SOURCE_QUERY_AGENCY_SPEND_SQL = """

@@ -5,6 +5,7 @@ replacement of a lost task sends that task's batches again, with the same rows u
 """
 
 import functools
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from labelmill.errors import LoadAborted
 from labelmill.functions.encoding import json_safe
 from labelmill.functions.json_text import json_text
 from labelmill.operators.batching import BatchPolicy, collect_batches, with_batch_index
-from labelmill.operators.columns import normalize_names
+from labelmill.operators.columns import normalize_names, shadowed_names
 from labelmill.operators.ordering import ROW_NO, number_rows, rows_numbered
 from labelmill.sinks.base import LoadFailure, LoadResult
 from labelmill.sinks.files import JsonLinesSink
@@ -33,6 +34,8 @@ SKIPPED = "skipped"
 FAILURES_SHOWN = 5
 DEFAULT_LOAD_POLICY = BatchPolicy(batch_size=10, max_attempts=4, pause_seconds=2)
 
+_log = logging.getLogger(__name__)
+
 _OUTCOME = pa.schema(
     {
         "outcome": pa.string(),
@@ -64,6 +67,8 @@ class ApiSink:
         return json_safe(normalize_names(rows.drop(ROW_NO)))
 
     def load(self, rows: DataFrame) -> LoadResult:
+        if dropped := shadowed_names(rows.drop(ROW_NO).columns):
+            _log.warning("not delivered, as a later column has the same API key: %s", ", ".join(dropped))
         return self.send(self.bodies(rows))
 
     def bodies(self, rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from labelmill.errors import require_at_least
 from labelmill.stores.table import IncrementalTable
+from labelmill.workspace import short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,8 @@ def for_each_increment(
     def handle_tagged(rows: DataFrame, number: int) -> None:
         # The id lives in the checkpoint, so a stream that starts afresh isn't mistaken for a replay of an older one.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{stream_id}-{number}")
+        with short_lived_scratch(rows.sparkSession):
+            handle(rows, f"{stream_id}-{number}")
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress.checkpoint_path)

@@ -4,9 +4,12 @@ Everything lies in one new folder per application, below the folder that the clu
 ``spark.checkpoint.dir``. That new folder, and nothing else, is removed when the application ends.
 """
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +19,8 @@ from labelmill.errors import SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -31,7 +36,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the scratch space that nothing else uses."""
-    return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    parent = _short_lived_folder.get() or _scratch_root(spark.sparkContext, shared_folder(spark))
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder of its own and remove that afterwards, so that endless jobs fill no disk."""
+    folder = scratch_path(spark, "block")
+    file_system, path = _locate(spark.sparkContext, folder)
+    file_system.mkdirs(path)
+    outer = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(outer)
+        file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

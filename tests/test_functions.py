@@ -13,7 +13,7 @@ from labelmill.errors import SettingsError
 from labelmill.functions import text
 from labelmill.functions.encoding import CSV, LOAD, PREVIEW, json_safe
 from labelmill.functions.json_text import json_text, strict_json_object
-from labelmill.functions.labels import rule_labels
+from labelmill.functions.labels import labels_by_rule
 from labelmill.functions.names import normalize_key, normalize_name
 from labelmill.functions.times import parse_zoned_time
 from tests.helpers import tuples
@@ -38,7 +38,7 @@ def evaluate(spark, expression, texts):
         (text.words, str.split),
         (text.text_form, lambda item: " ".join(item.lower().split())),
         (normalize_key, normalize_name),
-        (rule_labels, RuleCategorizer.labels),
+        (labels_by_rule, RuleCategorizer.labels),
         (
             lambda item: json_text(F.struct(F.array(item, F.lit(None), item).alias("a: b"))),
             lambda item: json.dumps({"a: b": [item, None, item]}, ensure_ascii=False),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelmill.operators.frames import put_together, take_apart
-from labelmill.operators.joins import fits_broadcast, lookup, measured
+from labelmill.operators.joins import lookup
 from tests.helpers import assert_same_rows, largest_share, physical_plan, tuples
 
 
@@ -37,10 +37,16 @@ def test_only_a_table_within_the_limit_is_broadcast(set_conf, skewed, table):
     assert "Broadcast" not in physical_plan(lookup(skewed, table, ["key"]))
 
 
-def test_a_small_slice_of_a_large_table_fits_once_it_is_measured(spark):
-    few = spark.range(5_000_000).where(F.col("id") % 1_000_000 == 0)
-    assert not fits_broadcast(few)
-    assert fits_broadcast(measured(few))
+def test_a_small_part_of_a_large_table_is_broadcast_once_it_is_measured(spark, set_conf, skewed):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    few = spark.range(5_000_000).where(F.col("id") % 1_000_000 == 7).toDF("key")
+    assert "BroadcastHashJoin" in physical_plan(lookup(skewed, few, ["key"]))
+
+
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark, set_conf, skewed):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "50000")
+    bulky = spark.range(10_000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 100).alias("text"))
+    assert "Broadcast" not in physical_plan(lookup(skewed, bulky, ["key"]))
 
 
 def test_rows_come_back_whole_after_being_taken_apart(spark):

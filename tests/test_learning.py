@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from labelmill.operators.columns import TargetColumn
 from labelmill.operators.discovery import discover_categories
 from labelmill.operators.learning import PhraseModel
 from labelmill.operators.synonyms import discover_synonyms
+from labelmill.plans.cascade import label_cheapest_first
 from labelmill.queries import learned
 from labelmill.queries.sql_terms import EVENT_MAPPINGS, EVENT_VALUES
 from labelmill.queries.taxonomy import CANONICAL_LABELS_SQL, TAXONOMY_LABELS_SQL
@@ -72,6 +74,39 @@ def test_every_unmapped_value_gets_a_training_label_and_a_confidence(spark, requ
     assert len(by_case) == len(dict(by_case))
 
 
+def test_a_higher_confidence_means_fewer_values_and_more_hits(spark, generated_dir):
+    rows = sorted(learned.learned_hit_rates(spark, generated_dir).collect())
+    held_out = training_labels(generated_dir, f"categorized_at >= '{learned.HOLDOUT_START}'")
+    assert [row.min_confidence for row in rows] == [tenths / 10 for tenths in range(len(rows))]
+    assert rows[0].n_values == len(held_out) > rows[8].n_values
+    assert rows[0].hit_rate < rows[8].hit_rate
+    assert all(row.hit_rate >= row.min_confidence for row in rows[:9])
+
+
+def test_the_model_is_asked_only_for_what_nothing_cheaper_can_label(spark, calls):
+    stored = [(f"{verb} kursi lipat", ["Kursi"]) for verb in VERBS] + [("kosong", [""])]
+    rows = texts(spark, "beli kursi lipat", "KURSI LIPAT sewa", "kursi lipat biru", "kursi lipat dan meja", "kosong")
+    mappings = spark.createDataFrame(stored, ["raw_value", "labels"])
+    labelled = label_cheapest_first(rows, TargetColumn("text"), mappings, calls.categorizer())
+
+    assert sorted(tuples(labelled)) == [
+        ("KURSI LIPAT sewa", ["Kursi"], "nearest", 1.0),
+        ("beli kursi lipat", ["Kursi"], "stored", None),
+        ("kosong", ["kosong"], "model", None),
+        ("kursi lipat biru", ["Kursi"], "learned", 12 / 14),
+        ("kursi lipat dan meja", ["kursi lipat", "meja"], "model", None),
+    ]
+    assert calls.values() == ["kosong", "kursi lipat dan meja"]
+
+
+@pytest.mark.parametrize("dataset", ["odd_dir", "empty_dir"])
+def test_the_cheapest_first_job_labels_every_value_once(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    rows = learned.categorize_cheapest_first(spark, folder).collect()
+    assert sorted(row[:1] for row in rows) == sorted(run_sql(folder, f"SELECT raw_value FROM {EVENT_VALUES}")[1])
+    assert all(any(json.loads(row.labels)) for row in rows)
+
+
 def test_without_examples_there_is_no_label(spark):
     model = PhraseModel.train(spark.createDataFrame([], "raw_value string, labels array<string>"))
     assert tuples(model.predict(spark.sql("SELECT 'a' AS raw_value"))) == [("a", None, 0.0)]

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from labelmill.errors import SettingsError
 from labelmill.stores.mappings import MappingStore
 from labelmill.stores.table import VERSION, IncrementalTable
-from labelmill.workspace import materialize, shared_folder
+from labelmill.workspace import materialize, shared_folder, short_lived_scratch
 from tests.helpers import tuples
 
 
@@ -74,6 +75,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in name for name in copy.inputFiles())
 
 
+def test_a_short_lived_block_removes_its_own_scratch_files_only(spark):
+    def exists(frame):
+        return Path(urlsplit(frame.inputFiles()[0]).path).exists()
+
+    before = materialize(spark.range(1))
+    with short_lived_scratch(spark):
+        within = materialize(spark.range(1))
+        assert exists(within)
+    assert exists(before) and not exists(within) and exists(materialize(spark.range(1)))
+
+
 def test_only_a_local_session_may_go_without_a_shared_folder():
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
