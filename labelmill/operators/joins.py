@@ -30,7 +30,7 @@ def lookup(
     a shuffle in which the hot keys are salted. Finding those takes one pass over the keys of ``rows``, or of
     ``key_source`` if a frame with the same keys is cheaper to scan.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(table)
     fits = input_bytes(table) <= limit
     if not fits and limit > 0:
         table, totals = materialize_with_totals(table, text_bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
@@ -40,6 +40,17 @@ def lookup(
     return _salted_join(rows, table, keys, how, rows if key_source is None else key_source)
 
 
+def narrowed(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """A table with at least the rows for these keys. If the keys are few, a large table is scanned but not shuffled."""
+    if input_bytes(table) <= _broadcast_limit(table):
+        return table
+    return lookup(table, wanted_keys.distinct(), wanted_keys.columns, "semi")
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, key_source: DataFrame) -> DataFrame:
     """A shuffle join in which the table rows of hot keys, null included, are copied to every salt.
 

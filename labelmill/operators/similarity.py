@@ -7,7 +7,8 @@ two methods build on that:
 * Short values list every subset of their words that might be the shared part. Known values are reduced to the best
   one per subset before the join, so a subset that thousands of values share still yields one candidate.
 * Long values have too many subsets, but also rare words. Two similar ones must share one of their rarest words
-  (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+  (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Values that are alike from that word on are compared as one,
+  so thousands that fill in the same template don't meet each other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -100,41 +101,47 @@ def _match_by_subsets(sets: DataFrame) -> DataFrame:
 
 
 def _match_by_rare_words(sets: DataFrame) -> DataFrame:
-    """Pairs of ``id`` and ``known_id``: each new value's best match among the known ones that share a rare word.
+    """Pairs of ``id`` and ``known_id``: for each tail of a new value, the known value whose tail is closest to it."""
+    tails = materialize(_tails(sets))
+    tail_key = ["numbers", "size", "words"]
+    new = tails.where(~F.col("is_known"))
+    known = (
+        tails.where("is_known")
+        .groupBy("numbers", F.col("size").alias("known_size"), F.col("words").alias("known_words"))
+        .agg(F.min_by("id", "rank").alias("known_id"), F.min("rank").alias("rank"))
+        .withColumn("word", F.get("known_words", 0))
+    )
+    closeness = F.struct(_similarity(F.col("size"), F.col("known_size")), "rank")
+    closest = (
+        new.select(*tail_key, F.get("words", 0).alias("word"))
+        .distinct()
+        .join(known.hint("merge"), ["numbers", "word"])
+        .where(closeness.similarity >= MIN_SIMILARITY)
+        .groupBy(tail_key)
+        .agg(F.max_by("known_id", closeness).alias("known_id"))
+    )
+    return lookup(new, closest, tail_key, "inner").select("id", "known_id")
+
+
+def _tails(sets: DataFrame) -> DataFrame:
+    """One row per value and word that might be the rarest it shares with a match: its ``words`` from that one on.
 
-    Words that only new or only known values have can never be shared. Without them, near-copies that differ in words
-    of their own collapse into one shape, and only shapes are compared.
+    Words are ordered by the pairs of values that they would bring together. What two values share lies wholly in their
+    tails from the rarest shared word, so those tails and the values' sizes give their similarity.
     """
-    occurrences = sets.select(
-        "id",
-        "is_known",
-        F.xxhash64("raw_value").alias("rank"),
-        F.xxhash64("numbers").alias("numbers"),
-        F.array_size("words").alias("size"),
-        "words",
-    ).withColumn("word", F.explode("words"))
-    word_key = ["numbers", "word"]
+    value_columns = ["id", "is_known", "rank", "numbers", "size"]
+    occurrences = sets.withColumns(
+        {"rank": F.xxhash64("raw_value"), "numbers": F.xxhash64("numbers"), "size": F.array_size("words")}
+    ).select(*value_columns, F.explode("words").alias("word"))
     pairings = F.count_if("is_known").cast("double") * F.count_if(~F.col("is_known"))
-    shared_words = occurrences.groupBy(word_key).agg(pairings.alias("pairings")).where(F.col("pairings") > 0)
-    shape_key = ["numbers", "size", "words"]
-    shapes = materialize(
-        lookup(occurrences.drop("words"), shared_words, word_key, "inner")
-        .groupBy("id", "is_known", "rank", "numbers", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("pairings", "word"))).word.alias("words"))
-        .withColumn("n_rare", F.array_size("words") - F.col("size") + _spare_words(F.col("size")) + 1)
-        .where(F.col("n_rare") > 0)
-    )
+    shareable = occurrences.groupBy("numbers", "word").agg(pairings.alias("pairings")).where(F.col("pairings") > 0)
 
-    def rare_words(rows: DataFrame) -> DataFrame:
-        first = F.min_by("id", "rank").alias("id"), F.min("rank").alias("rank")
-        one_each = rows.groupBy(*shape_key, "n_rare").agg(*first)
-        return one_each.select(*shape_key, "id", "rank", F.explode(F.slice("words", 1, F.col("n_rare"))).alias("word"))
-
-    new = shapes.where(~F.col("is_known"))
-    known = rare_words(shapes.where("is_known")).withColumnsRenamed(
-        {name: f"known_{name}" for name in ("size", "words", "id", "rank")}
+    n_words, shortest_tail = F.array_size("words"), F.col("size") - _spare_words(F.col("size"))
+    return (
+        lookup(occurrences, shareable, ["numbers", "word"], "inner")
+        .groupBy(value_columns)
+        .agg(F.sort_array(F.collect_list(F.struct("pairings", "word"))).word.alias("words"))
+        .where(n_words >= shortest_tail)
+        .withColumn("length", F.explode(F.sequence(shortest_tail, n_words)))
+        .select(*value_columns, F.slice("words", -F.col("length"), F.col("length")).alias("words"))
     )
-    closeness = F.struct(_similarity(F.col("size"), F.col("known_size")), "known_rank")
-    pairs = rare_words(new).join(known, word_key)
-    best = pairs.groupBy(shape_key).agg(F.max_by("known_id", closeness).alias("known_id"))
-    return lookup(new, best, shape_key, "inner").select("id", "known_id")

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from labelmill.functions.text import digit_runs, text_form
 from labelmill.operators.components import connected_components
@@ -15,6 +15,7 @@ from labelmill.workspace import materialize
 # Any odd number has an inverse modulo 2**64; this one is 2**64 divided by the golden ratio.
 _HASH_BASE = 0x9E3779B97F4A7C15
 _HASH_BASE_INVERSE = pow(_HASH_BASE, -1, 2**64)
+_DELETION = pa.struct({"hash": pa.int64(), "first": pa.int64(), "last": pa.int64()})
 
 
 def commonest(text: str, weight: str = "n_rows") -> Column:
@@ -44,20 +45,22 @@ def one_edit_pairs(forms: DataFrame) -> DataFrame:
 
     Two such forms become equal when the same place is deleted from both, or one place from the longer. So each form
     is hashed whole and with each place deleted, and forms meet only where a hash is shared. However many forms share
-    a beginning or an end, the work is that of reading the texts plus writing the pairs. Comparing the texts at the
-    end rules out hash collisions.
+    a beginning or an end, the work grows with the length of the texts and the number of pairs, not with the square of
+    the forms. Comparing the texts at the end rules out hash collisions.
     """
-    numbered = spread(forms).select("id", "form", F.xxhash64(digit_runs("form")).alias("numbers"))
-    keys = numbered.select("id", "numbers", F.posexplode_outer(_deletion_hashes("form")).alias("place", "hash"))
-    keys = keys.select(F.xxhash64("numbers", "hash").alias("key"), "id", "place")
-    same_place = (F.col("place_a") == F.col("place_b")) & (F.col("id_a") < F.col("id_b"))
-    candidates = (
-        keys.toDF("key", "id_a", "place_a")
-        # There are many keys per form, which Spark's size estimate doesn't know: they must not be broadcast.
-        .join(keys.toDF("key", "id_b", "place_b").hint("merge"), "key")
-        .where((F.col("id_a") != F.col("id_b")) & (same_place | (F.col("place_b") == 0)))
+    keys = (
+        spread(forms)
+        .select("id", F.xxhash64(digit_runs("form")).alias("numbers"), _deletions("form").alias("deletions"))
+        .select("id", "numbers", F.inline_outer("deletions"))
+        .select(F.xxhash64("numbers", "hash").alias("key"), "id", "first", "last")
     )
-    candidates = materialize(candidates.drop("key"))
+    a, b = (keys.toDF("key", f"id_{side}", f"place_{side}", f"last_{side}") for side in "ab")
+    share_a_place = F.greatest("place_a", "place_b") <= F.least("last_a", "last_b")
+    is_replacement = share_a_place & (F.col("id_a") < F.col("id_b"))
+    is_insertion = (F.col("place_b") == 0) & (F.col("id_a") != F.col("id_b"))
+    # There are many keys per form, which Spark's size estimate doesn't know: they must not be broadcast.
+    met = a.join(b.hint("merge"), "key").where(is_replacement | is_insertion)
+    candidates = materialize(met.select("id_a", "place_a", "id_b", "place_b"))
 
     def remainder(side: str) -> Column:
         form, place = F.col(f"form_{side}"), F.col(f"place_{side}")
@@ -84,19 +87,27 @@ def cluster_forms(forms: DataFrame, pairs: DataFrame) -> DataFrame:
     return lookup(linked, clusters, ["component"], "inner").unionByName(alone).drop("id", "component")
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _deletion_hashes(forms: pa.Array) -> pa.Array:
-    """Per text, its hash followed by those with its first, second, ... code point deleted.
+@F.arrow_udf(from_arrow_type(pa.list_(_DELETION)))
+def _deletions(forms: pa.Array) -> pa.Array:
+    """Per text, the ``hash`` of what is left after deleting one code point, and as place 0 that of the whole.
 
-    A polynomial hash gives all of them from one running sum. Spark's own hashes would each have to read the whole
-    text, which is quadratic in its length.
+    Deleting any place of a run of equal code points leaves the same, so a run gives one entry, with its ``first`` and
+    ``last`` place from 1. A polynomial hash yields all entries from one running sum, whereas Spark's own hashes would
+    each read the whole text, which costs the square of its length.
     """
-    hashes = []
-    for form in forms.to_pylist():
-        codes = np.frombuffer(form.encode("utf-32-le"), np.uint32).astype(np.uint64) + 1
-        terms = codes * np.full(len(codes), _HASH_BASE, np.uint64).cumprod()
-        through = terms.cumsum()
-        whole = through[-1:]
-        deleted = through - terms + (whole - through) * np.uint64(_HASH_BASE_INVERSE)
-        hashes.append(np.concatenate([whole, deleted]).view(np.int64))
-    return pa.array(hashes, pa.list_(pa.int64()))
+    entries = [_deletions_of(form) for form in forms.to_pylist()]
+    offsets = np.cumsum([0, *(entry.shape[1] for entry in entries)])
+    columns = np.hstack([np.empty((3, 0), np.int64), *entries])
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(columns), fields=list(_DELETION)))
+
+
+def _deletions_of(form: str) -> np.ndarray:
+    # The leading 0 adds nothing to the sum and equals no other code: it is the run at place 0.
+    codes = np.zeros(len(form) + 1, np.uint64)
+    codes[1:] = np.frombuffer(form.encode("utf-32-le"), np.uint32) + 1
+    terms = codes * np.full(len(codes), _HASH_BASE, np.uint64).cumprod()
+    through = terms.cumsum()
+    hashes = through - terms + (through[-1:] - through) * np.uint64(_HASH_BASE_INVERSE)
+    hashes[0] = through[-1]
+    last = np.append(np.flatnonzero(codes[1:] != codes[:-1]), len(form))
+    return np.array([hashes[last].view(np.int64), np.append(0, last[:-1] + 1), last])

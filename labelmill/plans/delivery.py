@@ -15,9 +15,11 @@ from labelmill.functions.json_text import KEEP_NULLS
 from labelmill.operators.batching import BatchPolicy
 from labelmill.operators.categorize import Categorization, OnFailure, categorize_columns
 from labelmill.operators.columns import TargetColumn, require_columns, select_columns, target_columns
+from labelmill.operators.joins import narrowed
 from labelmill.operators.mappings import label_rows
 from labelmill.operators.ordering import ROW_NO, Snapshot, first_rows, rows_numbered, sort_rows
 from labelmill.operators.profiling import ID_NAMES, VALUE_NAMES, guess_id_column, guess_value_column
+from labelmill.operators.values import text_values
 from labelmill.sinks.base import LoadResult, Sink
 from labelmill.sinks.files import DryRunSink, JsonLinesSink
 from labelmill.sources.base import Source
@@ -146,7 +148,8 @@ def deliver_categorized(
         rows, head = snapshot.rows(), snapshot.head(extract.preview_limit)
     categorization = categorize_columns(rows, targets, categorizer, policy, OnFailure.ABORT)
     mappings = categorization.mappings()
-    rows, head = label_rows(rows, mappings, names), label_rows(head, mappings, names)
+    rows = label_rows(rows, mappings, names)
+    head = label_rows(head, narrowed(mappings, text_values(head, names)), names)
     return dataclasses.replace(
         _deliver(extract, sink, rows, head.orderBy(ROW_NO)),
         flow=CATEGORIZE_FLOW,

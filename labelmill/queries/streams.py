@@ -124,5 +124,5 @@ FROM (SELECT DISTINCT * FROM load_attempts) GROUP BY load_id, minute_start
 
 
 def _run(job: Callable[..., StreamingQuery], rows: DataFrame, *arguments) -> None:
-    folder = scratch_path(rows.sparkSession, "stream")
-    backfill(rows, f"{folder}/arrivals", lambda stream: job(stream, Progress(f"{folder}/progress"), *arguments))
+    progress = Progress(scratch_path(rows.sparkSession, "progress"))
+    backfill(rows, lambda stream: job(stream, progress, *arguments))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labelmill.functions.json_text import KEEP_NULLS
-from labelmill.operators.joins import lookup
+from labelmill.operators.joins import lookup, narrowed
 from labelmill.operators.mappings import label_records
 from labelmill.operators.ordering import latest_per_key, sort_rows
 from labelmill.operators.values import raw_records
@@ -16,7 +16,7 @@ from labelmill.sinks.api import ApiSink
 from labelmill.sinks.files import JsonLinesSink
 from labelmill.stores.table import VERSION, IncrementalTable
 from labelmill.streaming.increments import Progress, for_each_increment, stream_into_table
-from labelmill.workspace import materialize
+from labelmill.workspace import make_folder, materialize
 
 _POST_LOG_SCHEMA = """batch_key string, n_rows bigint, outcome string, attempts int, status_code int, response string,
     refused_body string"""
@@ -35,11 +35,14 @@ def stream_records(
     Each increment has a subfolder of its own in both places, which a replay writes again.
     """
     mappings = materialize(mappings)
+    for folder in (output_path, unmapped_path):
+        make_folder(events.sparkSession, folder)
 
     def write(rows: DataFrame, tag: str) -> None:
         records = raw_records(rows, "source_event_id", "raw_value").drop("source_id")
-        unmapped = lookup(records, mappings.select("raw_value"), ["raw_value"], "anti").select(records.columns)
-        JsonLinesSink(f"{output_path}/{tag}").load(label_records(records, mappings, categorized_at))
+        needed = narrowed(mappings, records.select("raw_value"))
+        unmapped = lookup(records, needed.select("raw_value"), ["raw_value"], "anti").select(records.columns)
+        JsonLinesSink(f"{output_path}/{tag}").load(label_records(records, needed, categorized_at))
         JsonLinesSink(f"{unmapped_path}/{tag}").load(unmapped)
 
     return for_each_increment(events, progress, write)

@@ -8,12 +8,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from labelmill.errors import require_at_least
 from labelmill.stores.table import IncrementalTable
-from labelmill.workspace import short_lived_scratch
+from labelmill.workspace import move, path_exists, scratch_path, short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,8 @@ def read_arrivals(
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder. A backlog is worked off in increments of bounded size."""
     require_at_least(1, files_per_increment=files_per_increment)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_increment).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_increment)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def for_each_increment(
@@ -67,13 +69,17 @@ def stream_into_table(
     return for_each_increment(stream, progress, add_once)
 
 
-def backfill(rows: DataFrame, folder: str, start: Callable[[DataFrame], StreamingQuery], increments: int = 3) -> None:
-    """Feed all rows of a table to a streaming job in several increments, which arrive in ``folder``.
+def backfill(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], increments: int = 3) -> None:
+    """Feed all rows of a table to a streaming job, dealt out in turn to several increments.
 
     ``start`` starts the job on a stream, without an interval. It is started anew for each increment, as a scheduler
     would, and goes on from its saved progress.
     """
     require_at_least(1, increments=increments)
-    for part in rows.randomSplit([1.0] * increments, seed=0):
-        part.write.parquet(folder, mode="append")
-        start(read_arrivals(rows.sparkSession, folder, rows.schema)).awaitTermination()
+    spark = rows.sparkSession
+    waiting, arrived = scratch_path(spark, "waiting"), scratch_path(spark, "arrived")
+    rows.withColumn("_turn", F.monotonically_increasing_id() % increments).write.partitionBy("_turn").parquet(waiting)
+    for turn in range(increments):
+        if path_exists(spark, f"{waiting}/_turn={turn}"):
+            move(spark, f"{waiting}/_turn={turn}", f"{arrived}/{turn}")
+            start(read_arrivals(spark, arrived, rows.schema)).awaitTermination()

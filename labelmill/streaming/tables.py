@@ -10,6 +10,7 @@ from labelmill.functions.times import as_instant, in_utc
 from labelmill.operators.batching import BatchPolicy
 from labelmill.operators.categorize import OnFailure, categorize_values
 from labelmill.operators.columns import TargetColumn
+from labelmill.operators.joins import narrowed
 from labelmill.operators.label_counts import daily_label_counts
 from labelmill.operators.load_log import is_accepted
 from labelmill.operators.mappings import current_mappings
@@ -57,7 +58,8 @@ def stream_values(
             .groupBy(strip("raw_value").alias("raw_value"))
             .agg(F.min("ingested_at").alias("first_ingested_at"), F.count("*").alias("n_rows"))
         )
-        unseen = sightings.join(table.unmerged().where(F.col("labels").isNotNull()), "raw_value", "anti")
+        labelled_before = table.unmerged().where(F.col("labels").isNotNull()).select("raw_value")
+        unseen = sightings.join(narrowed(labelled_before, sightings.select("raw_value")), "raw_value", "anti")
         values = unseen.withColumn("column_name", F.lit("raw_value"))
         labelled = categorize_values(values, [TargetColumn("raw_value")], categorizer, policy, on_failure).values()
         return sightings.unionByName(labelled.select("raw_value", "labels"), allowMissingColumns=True)
@@ -79,7 +81,11 @@ def stream_label_counts(
 ) -> StreamingQuery:
     """Count arriving events per day and label. Each increment's counts are added up, so late events need no state."""
     mappings = materialize(mappings)
-    return stream_into_table(events, progress, table, lambda rows, _: daily_label_counts(rows, mappings))
+
+    def counts(rows: DataFrame, _tag: str) -> DataFrame:
+        return daily_label_counts(rows, narrowed(mappings, rows.select(strip("raw_value").alias("raw_value"))))
+
+    return stream_into_table(events, progress, table, counts)
 
 
 def load_health_table(spark: SparkSession, path: str) -> IncrementalTable:

@@ -92,6 +92,20 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, path = _locate(spark.sparkContext, folder)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a file or folder to a new path on the same file system."""
+    file_system, target = _locate(spark.sparkContext, destination)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(_locate(spark.sparkContext, source)[1], target):
+        raise OSError(f"cannot move {source} to {destination}")
+
+
 @functools.cache
 def _scratch_root(context: SparkContext, parent: str) -> str:
     root = f"{parent.rstrip('/')}/labelmill-{uuid.uuid4().hex}"

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelmill.operators.frames import put_together, take_apart
-from labelmill.operators.joins import lookup
+from labelmill.operators.joins import lookup, narrowed
 from tests.helpers import assert_same_rows, largest_share, physical_plan, tuples
 
 
@@ -49,6 +49,13 @@ def test_a_table_that_only_compresses_well_is_not_broadcast(spark, set_conf, ske
     assert "Broadcast" not in physical_plan(lookup(skewed, bulky, ["key"]))
 
 
+def test_a_large_table_is_narrowed_to_a_few_keys_without_a_shuffle(spark):
+    few = narrowed(spark.range(5_000_000), spark.range(3).union(spark.range(2)))
+    assert sorted(tuples(few)) == [(0,), (1,), (2,)]
+    table_side, key_side = physical_plan(few).split("BroadcastExchange")
+    assert "Exchange" not in table_side and "5000000" not in key_side
+
+
 def test_rows_come_back_whole_after_being_taken_apart(spark):
     rows = spark.createDataFrame([("a", [1, 2, 3]), ("b", []), (None, None)], "name string, numbers array<int>")
     together = put_together(take_apart(rows, F.col("numbers")).repartition(3), F.sum("item"))

@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from labelmill.operators.components import connected_components
 from labelmill.operators.similarity import borrow_labels
@@ -96,6 +97,14 @@ def test_the_nearest_known_value_is_found_for_short_and_long_values(spark):
     assert_nearest(found, values, known)
 
 
+def test_values_that_fill_in_one_template_are_not_compared_pairwise(spark):
+    template = " ".join(f"kata{letter}" for letter in "abcdefghijklmnopqrst")
+    place = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    known = spark.range(20_000).select(F.concat_ws(" ", F.lit(template), place).alias("raw_value"), F.array(place))
+    found = borrow_labels(known.select(F.upper("raw_value").alias("raw_value")), known.toDF("raw_value", "labels"))
+    assert sum(row.raw_value.lower() == row.matched_value for row in found.collect()) == 20_000
+
+
 @pytest.mark.parametrize("dataset", ["generated_dir", "odd_dir", "empty_dir"])
 def test_nearest_mapped_values_of_the_events(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
