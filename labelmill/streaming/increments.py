@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from labelmill.errors import require_at_least
 from labelmill.stores.table import IncrementalTable
-from labelmill.workspace import move, path_exists, scratch_path, short_lived_scratch
+from labelmill.workspace import make_folder, move, path_exists, scratch_path, short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,8 @@ def backfill(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], incr
     spark = rows.sparkSession
     waiting, arrived = scratch_path(spark, "waiting"), scratch_path(spark, "arrived")
     rows.withColumn("_turn", F.monotonically_increasing_id() % increments).write.partitionBy("_turn").parquet(waiting)
+    make_folder(spark, arrived)
     for turn in range(increments):
         if path_exists(spark, f"{waiting}/_turn={turn}"):
             move(spark, f"{waiting}/_turn={turn}", f"{arrived}/{turn}")
-            start(read_arrivals(spark, arrived, rows.schema)).awaitTermination()
+        start(read_arrivals(spark, arrived, rows.schema)).awaitTermination()

@@ -101,7 +101,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Move a file or folder to a new path on the same file system."""
     file_system, target = _locate(spark.sparkContext, destination)
-    file_system.mkdirs(target.getParent())
     if not file_system.rename(_locate(spark.sparkContext, source)[1], target):
         raise OSError(f"cannot move {source} to {destination}")
 
