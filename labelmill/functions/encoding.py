@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelmill.errors import SettingsError
+from labelmill.functions.names import by_place
 from labelmill.functions.times import in_utc, iso_text
 
 _PLAIN_TYPES = (T.StringType, T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType, T.VariantType)
@@ -29,12 +30,9 @@ PREVIEW = Encoding(time_separator=" ", utc_suffix="+00:00", as_text=True)
 
 def json_safe(rows: DataFrame, encoding: Encoding = LOAD) -> DataFrame:
     """The rows with their decimals, dates and times converted. Names, order and nulls stay."""
-    places = [f"c{place}" for place in range(len(rows.columns))]
-    encoded = [
-        _encode(F.col(place), field.dataType, encoding, field.name).alias(field.name)
-        for place, field in zip(places, rows.schema)
-    ]
-    return rows.toDF(*places).select(encoded)
+    placed, fields = by_place(rows)
+    encoded = [_encode(value, field.dataType, encoding, field.name) for value, field in fields]
+    return placed.select(encoded).toDF(*rows.columns)
 
 
 def _encode(value: Column, kind: T.DataType, encoding: Encoding, column_name: str) -> Column:

@@ -2,8 +2,9 @@
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 # Applied in order to a lower-cased name. The patterns read the same in Python and in Java.
 _KEY_REWRITES = (
@@ -19,6 +20,15 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def by_place(rows: DataFrame) -> tuple[DataFrame, list[tuple[Column, StructField]]]:
+    """The rows with their columns renamed by place, and each of those columns beside the field that it was.
+
+    A source query may return any names, even the same one twice, which Spark cannot tell apart by name.
+    """
+    names = [f"c{place}" for place in range(len(rows.columns))]
+    return rows.toDF(*names), [(F.col(name), field) for name, field in zip(names, rows.schema)]
+
+
 def normalize_name(name: str) -> str:
     """The API key for a column name: '1st Amount (Rp)' becomes 'col_1st_amount_rp'."""
     key = name.lower()

@@ -215,10 +215,13 @@ def _settle(
 
     outcome = {"raw_values": values, "splits": splits, "attempts": attempt, "calls": calls}
     if reply.verdict == OK:
-        answered = dict(reply.mappings)
-        labels = [answered.pop(value) for value in values]
-        described = {"column_description": reply.column_description, "unrequested": list(answered.items())}
-        yield outcome | described | {"status": OK, "labels": labels}
+        answered, asked = dict(reply.mappings), {value.strip() for value in values}
+        yield outcome | {
+            "status": OK,
+            "column_description": reply.column_description,
+            "labels": [answered[value.strip()] for value in values],
+            "unrequested": [mapping for mapping in reply.mappings if mapping.raw_value not in asked],
+        }
     elif may_split and len(values) > 1:
         middle = (len(values) + 1) // 2
         for half in (values[:middle], values[middle:]):

@@ -6,11 +6,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from labelmill.errors import MissingColumnsError, SettingsError
-from labelmill.functions.names import normalize_name
+from labelmill.functions.names import by_place, normalize_name
 
 
 @dataclass(frozen=True)
@@ -58,9 +57,9 @@ def parse_column_list(text: str) -> tuple[str, ...]:
     return names
 
 
-def text_columns(rows: DataFrame) -> list[str]:
-    """The names of the top-level string columns, in stored order."""
-    return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+def is_text(field: StructField) -> bool:
+    """Whether a column holds plain strings."""
+    return isinstance(field.dataType, StringType)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], source_name: str = "the source") -> None:
@@ -72,11 +71,11 @@ def require_columns(rows: DataFrame, names: Iterable[str], source_name: str = "t
 
 def select_columns(rows: DataFrame, names: Sequence[str] | None = None, source_name: str = "the source") -> DataFrame:
     """The named columns, or all, each once. Where a query returned a name twice, its last column counts."""
-    names = rows.columns if names is None else names
+    names = list(dict.fromkeys(rows.columns if names is None else names))
     require_columns(rows, names, source_name)
-    places = [f"c{place}" for place in range(len(rows.columns))]
-    last_place = dict(zip(rows.columns, places))
-    return rows.toDF(*places).select([F.col(last_place[name]).alias(name) for name in dict.fromkeys(names)])
+    placed, fields = by_place(rows)
+    last_of_name = {field.name: cell for cell, field in fields}
+    return placed.select([last_of_name[name] for name in names]).toDF(*names)
 
 
 def normalize_names(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -49,12 +49,9 @@ def take_apart(rows: DataFrame, items: Column) -> DataFrame:
 
     A plain explode would repeat a text beside each of its words, which costs the square of its length.
     """
-    keyed = rows.select(
-        F.xxhash64(*rows.columns).alias(ROW_KEY[0]),
-        F.hash(*rows.columns).alias(ROW_KEY[1]),
-        F.struct(rows.columns).alias(WHOLE_ROW),
-        items.alias("items"),
-    )
+    whole = F.struct(rows.columns)
+    key, check = F.xxhash64(F.to_json(whole)), F.hash(F.to_json(whole))
+    keyed = rows.select(key, check, whole, items).toDF(*ROW_KEY, WHOLE_ROW, "items")
     exploded = keyed.select(*ROW_KEY, WHOLE_ROW, F.posexplode_outer("items").alias("offset", "item"))
     return exploded.withColumn(WHOLE_ROW, F.when(F.zeroifnull("offset") == 0, F.col(WHOLE_ROW)))
 

@@ -14,6 +14,7 @@ HOT_KEY_SHARE = 0.002
 TEXT_BYTES_PER_FILE_BYTE = 8
 
 _SALT = "_salt"
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def lookup(
@@ -26,9 +27,8 @@ def lookup(
     """Join possibly skewed ``rows`` to a ``table`` with few rows per key: 'left', 'inner', 'semi' or 'anti'.
 
     The table is broadcast if all the files that it comes from are within ``autoBroadcastJoinThreshold``. If they
-    aren't, it is saved and measured, as it may be a small part of them. A table that is still too large is joined by
-    a shuffle in which the hot keys are salted. Finding those takes one pass over the keys of ``rows``, or of
-    ``key_source`` if a frame with the same keys is cheaper to scan.
+    aren't, it is saved and measured, as it may be a small part of them. A table that is still too large goes into a
+    ``salted_join``.
     """
     limit = _broadcast_limit(table)
     fits = input_bytes(table) <= limit
@@ -37,7 +37,26 @@ def lookup(
         fits = (totals["text_bytes"] or 0) <= limit * TEXT_BYTES_PER_FILE_BYTE
     if fits:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how, rows if key_source is None else key_source)
+    return salted_join(rows, table, keys, how, key_source)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, key_source: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join in which the rows of hot keys, null included, are salted, and their table rows copied to match.
+
+    Finding the hot keys takes one pass over the keys of ``rows``, or of ``key_source`` if a frame with the same keys is
+    cheaper to scan. A row's salt is the partition that it comes from: that spreads even exact copies, and a retried
+    task gives the same.
+    """
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hashes = (rows if key_source is None else key_source).select(key_hash.alias("hash"))
+    is_hot = key_hash.isin(hashes.freqItems(["hash"], HOT_KEY_SHARE).first()[0])
+    settings = rows.sparkSession.conf
+    salts = int(settings.get(_ADAPTIVE_PARTITIONS, None) or settings.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def narrowed(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
@@ -49,16 +68,3 @@ def narrowed(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
 
 def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, key_source: DataFrame) -> DataFrame:
-    """A shuffle join in which the table rows of hot keys, null included, are copied to every salt.
-
-    A row's salt is the partition that it comes from. That spreads even exact copies, and a retried task repeats it.
-    """
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    is_hot = key_hash.isin(key_source.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)

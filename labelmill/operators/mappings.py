@@ -11,7 +11,7 @@ from labelmill.functions.json_text import json_text
 from labelmill.functions.names import named
 from labelmill.functions.text import strip
 from labelmill.functions.times import instant_literal
-from labelmill.operators.columns import require_columns, text_columns
+from labelmill.operators.columns import is_text, require_columns
 from labelmill.operators.joins import lookup
 from labelmill.operators.ordering import latest_per_key
 from labelmill.operators.values import VALUE_KEY
@@ -48,7 +48,7 @@ def label_rows(rows: DataFrame, mappings: DataFrame, columns: Sequence[str]) ->
     require_columns(rows, columns)
     labelled = rows
     for name in columns:
-        if name not in text_columns(rows):
+        if not is_text(rows.schema[name]):
             labelled = labelled.withColumn(name + LABELS_SUFFIX, F.lit("[]"))
             continue
         own = mappings.where((F.col("column_name") == name) & (F.col("raw_value") != ""))

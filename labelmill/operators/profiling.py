@@ -8,10 +8,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from labelmill.errors import SettingsError, require_at_least
+from labelmill.functions.names import by_place
 from labelmill.functions.text import has_text, is_uuid
+from labelmill.operators.columns import is_text
 
 # Usual names of id columns and of value columns, the likeliest first.
 ID_NAMES = ("source_event_id", "event_id", "source_id", "id", "uuid", "external_uuid")
@@ -32,17 +33,16 @@ def count_matches(rows: DataFrame, test: Callable[[Column], Column]) -> DataFram
 
     ``is_first`` marks the first column in which any row does.
     """
-    places = [f"c{place}" for place in range(len(rows.columns))]
+    placed, fields = by_place(rows)
     counts = [
-        F.struct(F.lit(column_no), F.lit(field.name), F.count_if(test(F.col(place))))
-        for column_no, (place, field) in enumerate(zip(places, rows.schema), start=1)
-        if isinstance(field.dataType, StringType)
+        F.struct(F.lit(column_no), F.lit(field.name), F.count_if(test(cell)))
+        for column_no, (cell, field) in enumerate(fields, start=1)
+        if is_text(field)
     ]
     profile = F.array(counts).cast("array<struct<column_no: int, column_name: string, n_rows: bigint>>")
     first = F.get(F.filter("profile", lambda column: column.n_rows > 0), 0).column_no
     return (
-        rows.toDF(*places)
-        .agg(profile.alias("profile"))
+        placed.agg(profile.alias("profile"))
         .select(F.inline("profile"), first.alias("first"))
         .select("column_no", "column_name", "n_rows", F.col("column_no").eqNullSafe(F.col("first")).alias("is_first"))
     )

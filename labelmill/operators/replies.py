@@ -68,8 +68,11 @@ def value_mismatches(calls: DataFrame) -> DataFrame:
     value = F.col("raw_value")
     times = F.array_size("given") - F.array_size(F.array_remove("given", value))
     mismatch = F.when(F.array_position("asked", value) == 0, "extra").when(times == 0, "missing")
+    # Most replies have no repeats, and then only the values that one list lacks need a closer look.
+    has_repeats = F.array_size(F.array_distinct("given")) < F.array_size("given")
+    doubtful = F.when(has_repeats, F.col("given")).otherwise(F.array_except("given", "asked"))
     return (
-        lists.withColumn("raw_value", F.explode(F.array_union("asked", "given")))
+        lists.withColumn("raw_value", F.explode(F.array_union(F.array_except("asked", "given"), doubtful)))
         .select("call_id", value, times.alias("times_returned"), mismatch.when(times > 1, "repeated").alias("mismatch"))
         .where((value != "") & F.col("mismatch").isNotNull())
         .distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labelmill.functions.text import digit_runs, lower_words
 from labelmill.operators.frames import spread
-from labelmill.operators.joins import lookup
+from labelmill.operators.joins import lookup, salted_join
 from labelmill.operators.ordering import latest_per_key
 from labelmill.workspace import materialize, materialize_with_totals
 
@@ -96,8 +96,9 @@ def _match_by_subsets(sets: DataFrame) -> DataFrame:
         .withColumn("subset", F.xxhash64("numbers", F.col("whole").bitwiseXOR(F.col("left_out"))))
     )
     best_known = subsets.where("is_known").groupBy("subset").agg(F.min_by("id", "rank").alias("known_id"))
-    # There are many subsets per value, which Spark's size estimate doesn't know: they must not be broadcast.
-    return subsets.where(~F.col("is_known")).join(best_known.hint("merge"), "subset").select("id", "known_id")
+    # There are many subsets per value, so the size of the files says nothing about whether they could be broadcast.
+    new = subsets.where(~F.col("is_known")).select("id", "subset")
+    return salted_join(new, best_known, ["subset"], "inner").select("id", "known_id")
 
 
 def _match_by_rare_words(sets: DataFrame) -> DataFrame:

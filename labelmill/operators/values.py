@@ -4,15 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from labelmill.functions.names import by_place
 from labelmill.functions.text import has_text, strip
 from labelmill.operators.batching import batches_needed
-from labelmill.operators.columns import select_columns
+from labelmill.operators.columns import is_text, select_columns
 from labelmill.operators.frames import small_frame
 
 VALUE_KEY = ("column_name", "raw_value")
 
+_CELL = "struct<column_name: string, cell: string>"
+
 
 def text_values(
     rows: DataFrame, columns: Sequence[str], any_type: bool = False, source_name: str = "the source"
@@ -21,18 +23,9 @@ def text_values(
 
     Only string columns yield values, unless ``any_type`` turns the others into text too.
     """
-    chosen = select_columns(rows, columns, source_name)
-    places = [f"c{place}" for place in range(len(chosen.columns))]
-    cells = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            (F.col(place) if any_type or isinstance(field.dataType, StringType) else F.lit(None))
-            .cast("string")
-            .alias("cell"),
-        )
-        for place, field in zip(places, chosen.schema)
-    ]
-    stacked = chosen.toDF(*places).select(F.inline(F.array(cells)))
+    chosen, fields = by_place(select_columns(rows, columns, source_name))
+    cells = [F.struct(F.lit(field.name), cell) for cell, field in fields if any_type or is_text(field)]
+    stacked = chosen.select(F.inline(F.array([cell.cast(_CELL) for cell in cells]).cast(f"array<{_CELL}>")))
     return stacked.where(has_text("cell")).select("column_name", strip("cell").alias("raw_value"))
 
 
@@ -84,11 +77,6 @@ def size_record_run(
 
 
 def _record_candidates(rows: DataFrame, id_column: str, value_column: str, source_name: str) -> DataFrame:
-    chosen = select_columns(rows, [id_column, value_column], source_name)
-    places = [f"c{place}" for place in range(len(chosen.columns))]
-    source_id, value = F.col(places[0]), F.col(places[-1])
-    return chosen.toDF(*places).select(
-        source_id.alias("source_id"),
-        strip(source_id.cast("string")).alias("source_event_id"),
-        strip(value.cast("string")).alias("raw_value"),
-    )
+    chosen, fields = by_place(select_columns(rows, [id_column, value_column], source_name))
+    texts = [strip(cell) if is_text(field) else cell.cast("string") for cell, field in fields]
+    return chosen.select(chosen[0], texts[0], texts[-1]).toDF("source_id", "source_event_id", "raw_value")

@@ -118,7 +118,7 @@ class RunSummary:
 def deliver_raw(extract: Extract, sink: Sink) -> RunSummary:
     """Deliver the rows as they are."""
     rows = extract.chosen()
-    sink.encode(rows)
+    _require_deliverable(rows, sink)
     if not sink.keeps_order:
         return _deliver(extract, sink, rows, head=rows)
     snapshot = Snapshot(rows)
@@ -140,7 +140,7 @@ def deliver_categorized(
     targets = [extract.guess_target()] if targets is None else target_columns(targets)
     names = [target.name for target in targets]
     rows = extract.chosen(names)
-    sink.encode(rows)
+    _require_deliverable(rows, sink)
     if extract.can_read_twice and not sink.keeps_order:
         head = rows.limit(extract.preview_limit).withColumn(ROW_NO, F.monotonically_increasing_id())
     else:
@@ -176,14 +176,22 @@ def categorize_only(
     require_columns(extract.rows, [target.name for target in targets], extract.name)
     result = categorize_columns(extract.limited(), targets, categorizer, policy, on_failure, any_type, extract.name)
     if output_path:
-        for table in (result.mappings, result.batches, result.errors, result.report):
-            JsonLinesSink(f"{output_path}/{table.__name__}").load(table())
+        JsonLinesSink(f"{output_path}/mappings").load(result.mappings())
+        JsonLinesSink(f"{output_path}/batches").load(result.batches())
+        JsonLinesSink(f"{output_path}/errors").load(result.errors())
+        JsonLinesSink(f"{output_path}/report").load(result.report())
     return result
 
 
+def _require_deliverable(rows: DataFrame, sink: Sink) -> None:
+    """Encoding runs no job, but raises for a type that the sink cannot carry."""
+    sink.encode(rows)
+
+
 def _deliver(extract: Extract, sink: Sink, rows: DataFrame, head: DataFrame) -> RunSummary:
+    """Load ``rows`` and summarize the run; ``head`` starts with the same rows, in order."""
+    sample = sink.encode(head.limit(extract.preview_limit)).select(F.to_json(F.struct("*"), KEEP_NULLS)).collect()
     result = sink.load(rows)
-    sample = sink.encode(head.limit(extract.preview_limit))
     dry_run = isinstance(sink, DryRunSink)
     return RunSummary(
         dry_run=dry_run,
@@ -192,7 +200,7 @@ def _deliver(extract: Extract, sink: Sink, rows: DataFrame, head: DataFrame) ->
         preview_row_limit=extract.preview_limit,
         total_input_rows=rows_numbered(rows) if ROW_NO in rows.columns else result.total_records,
         total_output_rows=result.total_records,
-        sample_rows=[json.loads(line) for (line,) in sample.select(F.to_json(F.struct("*"), KEEP_NULLS)).collect()],
+        sample_rows=[json.loads(line) for (line,) in sample],
         load_result=None if dry_run else result,
         dry_run_output_path=result.path if dry_run else None,
     )

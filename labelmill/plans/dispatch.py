@@ -95,7 +95,7 @@ def build_sink(spark: SparkSession, settings: Settings, sender: Sender | None =
             pause_seconds=settings.load_retry_delay_seconds,
             max_tasks=settings.max_parallel_calls,
         )
-        sink = ApiSink(sender or _http_sender(settings), policy, settings.dead_letter_path)
+        sink = ApiSink(sender or _http_sender(settings), policy, settings.dead_letter_path, settings.load_key)
     else:
         file_sink = CsvSink if settings.target_type == "csv" else JsonLinesSink
         sink = file_sink(settings.target_output_path, settings.target_append)

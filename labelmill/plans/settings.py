@@ -78,6 +78,7 @@ class Settings:
     load_batch_size: int | None = _setting(None, "rows per post")
     load_max_retries: int = _setting(3, "retries of a refused post")
     load_retry_delay_seconds: float = _setting(2.0, "pause before such a retry")
+    load_key: str | None = _setting(None, "start of the batch keys; reuse it so that a rerun's repeats can be dropped")
     dead_letter_path: str | None = _setting(None, "folder for refused rows; without it a refused batch aborts the load")
 
     def __post_init__(self):

@@ -66,7 +66,7 @@ FROM {_PACKAGE_BATCHES}
 
 
 def categorization_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of that same run, one row per target column: its description, and how much of it got labels."""
+    """The report of the run in ``categorize_only_query``: per target, its description and how much got labels."""
     return _categorize_packages(spark, data_dir).report()
 
 
@@ -83,7 +83,7 @@ GROUP BY column_name, column_hint
 
 
 def batch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of that same run: which batches failed all their attempts, and why."""
+    """The errors of the run in ``categorize_only_query``: which batches failed all their attempts, and why."""
     return _categorize_packages(spark, data_dir).errors()
 
 

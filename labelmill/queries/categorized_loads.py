@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from labelmill.categorizers.rules import RuleCategorizer
 from labelmill.errors import CategorizationAborted
+from labelmill.folders import path_exists
 from labelmill.operators.frames import small_frame
 from labelmill.plans.delivery import Extract, deliver_categorized
 from labelmill.plans.dispatch import run_job
@@ -16,7 +17,7 @@ from labelmill.sinks.api import ApiSink
 from labelmill.sinks.files import DryRunSink, JsonLinesSink, read_json_lines
 from labelmill.sources.record_files import read_lines
 from labelmill.sources.tables import ParquetSource
-from labelmill.workspace import path_exists, scratch_path
+from labelmill.workspace import scratch_path
 
 
 def categorize_to_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def learned_label_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From that same trial: how many values each confidence threshold would label, and how many of those rightly."""
+    """Per confidence threshold, how many held-out values the learned model would label, and how many rightly."""
     return hit_rates_by_threshold(_holdout_predictions(spark, data_dir))
 
 

@@ -91,8 +91,8 @@ def apply_labels_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events as categorized records from stored mappings; those without a mapping are dropped."""
     records = raw_records(read_table(spark, data_dir, EVENTS), "source_event_id", "raw_value")
     mappings = current_labels(read_table(spark, data_dir, MAPPINGS), "raw_value", "model_name")
-    categorized = label_records(records, mappings, RUN_TIME).select(*RECORD_COLUMNS)
-    return lists_as_text(categorized.withColumn("categorized_at", in_utc(F.col("categorized_at"))), "labels")
+    categorized = label_records(records, lists_as_text(mappings, "labels"), RUN_TIME).select(*RECORD_COLUMNS)
+    return categorized.withColumn("categorized_at", in_utc(F.col("categorized_at")))
 
 
 APPLY_LABELS_RECORDS_SQL = f"""

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from labelmill.errors import SettingsError, require_text
+from labelmill.folders import list_folder
 from labelmill.functions.encoding import CSV, PREVIEW, json_safe
 from labelmill.functions.json_text import KEEP_NULLS, json_text
 from labelmill.functions.names import named
 from labelmill.operators.ordering import ROW_NO
 from labelmill.sinks.base import LoadResult
-from labelmill.workspace import list_folder
 
 # Quotes are doubled, and with a fixed line separator the line breaks inside a field are kept as they are.
 _CSV_DIALECT = {

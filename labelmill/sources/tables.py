@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelmill.folders import list_folder, path_exists
 from labelmill.sources.base import analyze_query, as_subquery, unknown_table
-from labelmill.workspace import list_folder, path_exists
 
 _SUFFIX = ".parquet"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from labelmill.errors import SettingsError
-from labelmill.workspace import list_folder, path_exists
+from labelmill.folders import list_folder, path_exists
 
 #: The number of the increment that brought a row, from 1.
 VERSION = "version"

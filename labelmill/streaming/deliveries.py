@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from labelmill.folders import make_folder
 from labelmill.functions.json_text import KEEP_NULLS
 from labelmill.operators.joins import lookup, narrowed
 from labelmill.operators.mappings import label_records
@@ -16,7 +17,7 @@ from labelmill.sinks.api import ApiSink
 from labelmill.sinks.files import JsonLinesSink
 from labelmill.stores.table import VERSION, IncrementalTable
 from labelmill.streaming.increments import Progress, for_each_increment, stream_into_table
-from labelmill.workspace import make_folder, materialize
+from labelmill.workspace import materialize
 
 _POST_LOG_SCHEMA = """batch_key string, n_rows bigint, outcome string, attempts int, status_code int, response string,
     refused_body string"""

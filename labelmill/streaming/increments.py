@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from labelmill.errors import require_at_least
+from labelmill.folders import make_folder
 from labelmill.stores.table import IncrementalTable
-from labelmill.workspace import make_folder, move, path_exists, scratch_path, short_lived_scratch
+from labelmill.workspace import scratch_path, short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -76,11 +77,10 @@ def backfill(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], incr
     would, and goes on from its saved progress.
     """
     require_at_least(1, increments=increments)
-    spark = rows.sparkSession
-    waiting, arrived = scratch_path(spark, "waiting"), scratch_path(spark, "arrived")
-    rows.withColumn("_turn", F.monotonically_increasing_id() % increments).write.partitionBy("_turn").parquet(waiting)
-    make_folder(spark, arrived)
+    spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "backfill")
+    rows.withColumn("_turn", F.monotonically_increasing_id() % increments).write.partitionBy("_turn").parquet(folder)
     for turn in range(increments):
-        if path_exists(spark, f"{waiting}/_turn={turn}"):
-            move(spark, f"{waiting}/_turn={turn}", f"{arrived}/{turn}")
-        start(read_arrivals(spark, arrived, rows.schema)).awaitTermination()
+        make_folder(spark, f"{folder}/_turn={turn}")
+        # The pattern takes in one more subfolder each time, which to the stream is the same as new files arriving.
+        arrived = ",".join(map(str, range(turn + 1)))
+        start(read_arrivals(spark, f"{folder}/_turn={{{arrived}}}", rows.schema)).awaitTermination()

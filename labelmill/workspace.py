@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.errors import SettingsError
+from labelmill.folders import locate
+from labelmill.functions.names import by_place
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,7 +46,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Give the block a new scratch folder of its own and remove that afterwards, so that endless jobs fill no disk."""
     folder = scratch_path(spark, "block")
-    file_system, path = _locate(spark.sparkContext, folder)
+    file_system, path = locate(spark.sparkContext, folder)
     file_system.mkdirs(path)
     outer = _short_lived_folder.set(folder)
     try:
@@ -60,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Losing an executor then repeats none of the work, remote calls included, and Spark knows the copy's size.
     """
     path = scratch_path(rows.sparkSession, "stage")
-    stored = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    stored, _ = by_place(rows)
     stored.write.parquet(path)
     return rows.sparkSession.read.schema(stored.schema).parquet(path).toDF(*rows.columns)
 
@@ -78,42 +80,10 @@ def materialize_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return copy, totals["n_rows"]
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of any Hadoop file system; none if the folder doesn't exist."""
-    file_system, path = _locate(spark.sparkContext, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
-
-
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists on any Hadoop file system."""
-    file_system, path = _locate(spark.sparkContext, location)
-    return file_system.exists(path)
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless it exists."""
-    file_system, path = _locate(spark.sparkContext, folder)
-    file_system.mkdirs(path)
-
-
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Move a file or folder to a new path on the same file system."""
-    file_system, target = _locate(spark.sparkContext, destination)
-    if not file_system.rename(_locate(spark.sparkContext, source)[1], target):
-        raise OSError(f"cannot move {source} to {destination}")
-
-
 @functools.cache
 def _scratch_root(context: SparkContext, parent: str) -> str:
     root = f"{parent.rstrip('/')}/labelmill-{uuid.uuid4().hex}"
-    file_system, path = _locate(context, root)
+    file_system, path = locate(context, root)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return root
-
-
-def _locate(context: SparkContext, location: str):
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
