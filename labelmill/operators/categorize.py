@@ -26,6 +26,8 @@ from labelmill.workspace import materialize_with_totals
 ERROR = "error"
 SKIPPED = "skipped"
 BATCH_KEY = ("column_name", "batch_index")
+#: Jobs over whole tables ask for more values per call than the default policy does.
+TABLE_POLICY = BatchPolicy(batch_size=100)
 
 _LABELS = pa.list_(pa.string())
 _OUTCOME = pa.schema(
@@ -69,6 +71,13 @@ class Categorization:
     total_batches: int
     failed_batches: int
     unrequested_values: int
+    #: Column, number, attempts and error message of the lowest failed batch.
+    first_failure: tuple | None
+
+    def require_success(self) -> None:
+        """Raise ``CategorizationAborted`` if any batch has failed."""
+        if self.first_failure:
+            raise CategorizationAborted(*self.first_failure, self.total_batches)
 
     def values(self) -> DataFrame:
         """One row per requested value, with its call's outcome; ``labels`` is null if that failed."""
@@ -142,10 +151,10 @@ def categorize_values(
         unrequested_values=F.zeroifnull(F.sum(F.array_size("unrequested"))),
         first_failure=F.min(F.when(failed, F.struct(*BATCH_KEY, "attempts", "error_message"))),
     )
-    first_failure = totals.pop("first_failure")
-    if first_failure and on_failure == OnFailure.ABORT:
-        raise CategorizationAborted(*first_failure, totals["total_batches"])
-    return Categorization(outcomes, targets, **totals)
+    categorization = Categorization(outcomes, targets, **totals)
+    if on_failure == OnFailure.ABORT:
+        categorization.require_success()
+    return categorization
 
 
 def plan_requests(values: DataFrame, targets: Sequence[TargetColumn], policy: BatchPolicy) -> DataFrame:

@@ -17,6 +17,7 @@ from labelmill.functions.labels import MAX_LABEL_WORDS, usable_labels
 from labelmill.functions.text import text_form
 from labelmill.operators.frames import put_together, spread, take_apart
 from labelmill.operators.joins import lookup
+from labelmill.operators.ordering import latest_per_key
 from labelmill.workspace import materialize
 
 #: Reliability is ``hits / (values + DOUBT)``, so that a phrase seen once or twice doesn't outrank a proven one.
@@ -35,19 +36,19 @@ class PhraseModel:
     @classmethod
     def train(cls, examples: DataFrame) -> Self:
         """Learn from distinct ``raw_value`` with their ``labels``."""
-        # The null label stands for the value itself, so that one count gives both a phrase's hits and its values.
-        outcomes = F.array_append(usable_labels("labels"), F.lit(None).cast("string"))
         counts = (
             spread(examples.select("raw_value", "labels"))
-            .select(_phrases("raw_value").alias("phrases"), outcomes.alias("outcomes"))
-            .select("phrases", F.explode_outer("outcomes").alias("label"))
-            .select(F.explode_outer("phrases").alias("phrase"), "label")
+            .select(_phrases("raw_value").alias("phrases"), "labels")
+            .select("phrases", F.posexplode(usable_labels("labels")).alias("offset", "label"))
+            .withColumn("phrase", F.explode_outer("phrases"))
             .groupBy("phrase", "label")
-            .agg(F.count("*").alias("hits"))
+            # Counting a value under its first label only makes ``n_values`` add up to the phrase's values.
+            .agg(F.count("*").alias("hits"), F.count_if(F.col("offset") == 0).alias("n_values"))
         )
-        best = F.max(F.when(F.col("label").isNotNull(), F.struct("hits", "label")))
-        confidence = F.when(F.col("phrase") == _FALLBACK, 0.0).otherwise(best.hits / (F.max("hits") + DOUBT))
-        rules = counts.groupBy("phrase").agg(best.label.alias("label"), confidence.alias("confidence_score"))
+        best = latest_per_key(counts, ["phrase"], ["hits", "label"], F.sum("n_values").alias("phrase_values"))
+        reliability = F.col("hits") / (F.col("phrase_values") + DOUBT)
+        confidence = F.when(F.col("phrase") == _FALLBACK, 0.0).otherwise(reliability)
+        rules = best.select("phrase", "label", confidence.alias("confidence_score"))
         return cls(materialize(rules))
 
     def predict(self, values: DataFrame) -> DataFrame:

@@ -46,16 +46,16 @@ def label_rows(rows: DataFrame, mappings: DataFrame, columns: Sequence[str]) ->
     values get '[]'.
     """
     require_columns(rows, columns)
+    texts = mappings.where(F.col("raw_value") != "").select("column_name", "raw_value", json_text("labels"))
     labelled = rows
     for name in columns:
         if not is_text(rows.schema[name]):
             labelled = labelled.withColumn(name + LABELS_SUFFIX, F.lit("[]"))
             continue
-        own = mappings.where((F.col("column_name") == name) & (F.col("raw_value") != ""))
-        texts = own.select(F.col("raw_value").alias("_value"), json_text("labels").alias("_labels"))
+        own = texts.where(F.col("column_name") == name).drop("column_name").toDF("_value", "_labels")
         value = strip(named(name)).alias("_value")
         labelled = (
-            lookup(labelled.select("*", value), texts, ["_value"], key_source=rows.select(value))
+            lookup(labelled.select("*", value), own, ["_value"], key_source=rows.select(value))
             .withColumn(name + LABELS_SUFFIX, F.coalesce("_labels", F.lit("[]")))
             .drop("_value", "_labels")
         )

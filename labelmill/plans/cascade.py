@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from labelmill.categorizers.protocol import Categorizer
 from labelmill.functions.text import pieces
 from labelmill.operators.batching import BatchPolicy
-from labelmill.operators.categorize import OnFailure, categorize_values
+from labelmill.operators.categorize import TABLE_POLICY, OnFailure, categorize_values
 from labelmill.operators.columns import TargetColumn
 from labelmill.operators.frames import union_all
 from labelmill.operators.learning import PhraseModel, labelled_examples
 from labelmill.operators.similarity import borrow_labels
 from labelmill.operators.values import column_values
-from labelmill.plans.records import TABLE_POLICY
 from labelmill.workspace import materialize
 
 

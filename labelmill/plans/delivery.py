@@ -20,9 +20,11 @@ from labelmill.operators.mappings import label_rows
 from labelmill.operators.ordering import ROW_NO, Snapshot, first_rows, rows_numbered, sort_rows
 from labelmill.operators.profiling import ID_NAMES, VALUE_NAMES, guess_id_column, guess_value_column
 from labelmill.operators.values import text_values
+from labelmill.plans.resume import categorize_new_values
 from labelmill.sinks.base import LoadResult, Sink
 from labelmill.sinks.files import DryRunSink, JsonLinesSink
 from labelmill.sources.base import Source
+from labelmill.stores.mappings import MappingStore
 
 RAW_FLOW = "raw_to_api"
 CATEGORIZE_FLOW = "categorize_to_api"
@@ -131,11 +133,13 @@ def deliver_categorized(
     categorizer: Categorizer,
     targets: Iterable[TargetColumn | str] | None = None,
     policy: BatchPolicy = BatchPolicy(),
+    store: MappingStore | None = None,
 ) -> RunSummary:
     """Deliver the rows with ``<column>_categorized`` added for each target, or for a guessed one.
 
     Columns and types are checked before the first call. If a batch of values fails all its attempts, the job raises
-    ``CategorizationAborted`` without having touched the sink.
+    ``CategorizationAborted`` without having touched the sink. With a ``store``, only the values that it lacks are sent,
+    and their labels are kept even then, so that the next run pays for the failed batches alone.
     """
     targets = [extract.guess_target()] if targets is None else target_columns(targets)
     names = [target.name for target in targets]
@@ -146,8 +150,15 @@ def deliver_categorized(
     else:
         snapshot = Snapshot(rows)
         rows, head = snapshot.rows(), snapshot.head(extract.preview_limit)
-    categorization = categorize_columns(rows, targets, categorizer, policy, OnFailure.ABORT)
-    mappings = categorization.mappings()
+
+    if store is None:
+        categorization = categorize_columns(rows, targets, categorizer, policy, OnFailure.ABORT)
+        mappings = categorization.mappings()
+    else:
+        categorization = categorize_new_values(rows, targets, store, categorizer, policy)
+        categorization.require_success()
+        mappings = store.read()
+
     rows = label_rows(rows, mappings, names)
     head = label_rows(head, narrowed(mappings, text_values(head, names)), names)
     return dataclasses.replace(

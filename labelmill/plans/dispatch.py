@@ -23,6 +23,7 @@ from labelmill.sinks.senders import HttpSender, Sender
 from labelmill.sources.base import Source
 from labelmill.sources.database import DatabaseSource
 from labelmill.sources.tables import CatalogSource, ParquetSource
+from labelmill.stores.mappings import MappingStore
 from labelmill.workspace import shared_folder
 
 
@@ -44,8 +45,9 @@ def run_job(
 
     if settings.flow == CATEGORIZE_FLOW and settings.do_categorize:
         categorizer, targets = categorizer or build_categorizer(settings), _targets(settings)
+        store = MappingStore(spark, settings.mapping_store_path) if settings.mapping_store_path else None
         summary = deliver_categorized(
-            build_extract(spark, settings), sink, categorizer, targets, _model_policy(settings)
+            build_extract(spark, settings), sink, categorizer, targets, _model_policy(settings), store
         )
     else:
         summary = deliver_raw(build_extract(spark, settings), sink)

@@ -10,7 +10,7 @@ from labelmill.categorizers.protocol import Categorizer
 from labelmill.functions.encoding import LOAD
 from labelmill.functions.times import iso_text
 from labelmill.operators.batching import BatchPolicy
-from labelmill.operators.categorize import Categorization, OnFailure, categorize_values
+from labelmill.operators.categorize import TABLE_POLICY, Categorization, OnFailure, categorize_values
 from labelmill.operators.columns import TargetColumn
 from labelmill.operators.mappings import RECORD_COLUMNS, label_records
 from labelmill.operators.ordering import latest_per_key, sort_rows
@@ -20,9 +20,6 @@ from labelmill.sinks.base import LoadResult, Sink
 from labelmill.sources.record_files import quarantine_bad_lines
 from labelmill.workspace import materialize, materialize_with_totals
 
-#: Jobs over whole tables ask for more values per call than those over a query.
-TABLE_POLICY = BatchPolicy(batch_size=100)
-
 
 @dataclass(frozen=True)
 class RecordRun:

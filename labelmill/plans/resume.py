@@ -14,6 +14,7 @@ from labelmill.operators.batching import BatchPolicy
 from labelmill.operators.categorize import (
     BATCH_KEY,
     OUTCOME_SCHEMA,
+    TABLE_POLICY,
     Categorization,
     OnFailure,
     call_categorizer,
@@ -24,7 +25,6 @@ from labelmill.operators.categorize import (
 from labelmill.operators.columns import TargetColumn, target_columns
 from labelmill.operators.load_log import LOAD_BATCH_KEY, planned_batches, unaccepted_records
 from labelmill.operators.values import VALUE_KEY, text_values
-from labelmill.plans.records import TABLE_POLICY
 from labelmill.sinks.api import DEFAULT_LOAD_POLICY, body_columns, post_bodies, save_posts
 from labelmill.sinks.base import LoadResult
 from labelmill.sinks.senders import Sender

@@ -62,6 +62,7 @@ class Settings:
     llm_api_key: str | None = _setting(None, "key for the chat service", secret=True)
     batch_process: int = _setting(10, "values per model call, and rows per post unless set below")
     categorize_max_retries: int = _setting(3, "retries of a failed model batch")
+    mapping_store_path: str | None = _setting(None, "folder in which categorize_to_api keeps labels between runs")
     max_parallel_calls: int | None = _setting(None, "most model calls or posts in flight; by default one per core")
 
     target_type: str = _setting("json", "json, csv or api")

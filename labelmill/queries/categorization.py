@@ -8,11 +8,10 @@ from labelmill.categorizers.protocol import Categorizer
 from labelmill.categorizers.rules import RuleCategorizer
 from labelmill.functions.labels import labels_by_rule
 from labelmill.operators.batching import BatchPolicy
-from labelmill.operators.categorize import Categorization, OnFailure, categorize_columns, plan_requests
+from labelmill.operators.categorize import TABLE_POLICY, Categorization, OnFailure, categorize_columns, plan_requests
 from labelmill.operators.columns import TargetColumn, parse_target_columns
 from labelmill.operators.values import column_values, text_values
 from labelmill.plans.delivery import Extract, categorize_only
-from labelmill.plans.records import TABLE_POLICY
 from labelmill.plans.resume import SavedCategorization, categorize_new_values
 from labelmill.queries import sql_terms as sql
 from labelmill.queries.tables import EVENTS, MAPPINGS, PACKAGES, lists_as_text, read_table

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.functions.text import is_uuid
+from labelmill.operators.categorize import TABLE_POLICY
 from labelmill.operators.estimates import estimate_distinct, frequent_values
 from labelmill.operators.frames import small_frame, union_all
 from labelmill.operators.ordering import ROW_NO, number_rows
 from labelmill.operators.profiling import count_matches, guess_id_column, guess_value_column, suggest_targets
 from labelmill.operators.values import count_values, size_record_run, text_values
 from labelmill.plans.delivery import Extract
-from labelmill.plans.records import TABLE_POLICY
 from labelmill.queries import sql_terms as sql
 from labelmill.queries.tables import (
     AGENCIES,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.functions.times import in_utc
+from labelmill.operators.categorize import TABLE_POLICY
 from labelmill.operators.coverage import costliest_gaps, measure_coverage
 from labelmill.operators.label_counts import spend_by_label
 from labelmill.operators.mappings import (
@@ -15,7 +16,6 @@ from labelmill.operators.mappings import (
     merge_run_mappings,
 )
 from labelmill.operators.values import VALUE_KEY, raw_records
-from labelmill.plans.records import TABLE_POLICY
 from labelmill.queries import sql_terms as sql
 from labelmill.queries.records import RUN_TIME
 from labelmill.queries.tables import (

@@ -18,6 +18,8 @@ from labelmill.sinks.base import LoadResult
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is U+0000 to the reader, which would then drop that character from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -8,14 +8,13 @@ from labelmill.categorizers.protocol import Categorizer
 from labelmill.functions.text import has_text, strip
 from labelmill.functions.times import as_instant, in_utc
 from labelmill.operators.batching import BatchPolicy
-from labelmill.operators.categorize import OnFailure, categorize_values
+from labelmill.operators.categorize import TABLE_POLICY, OnFailure, categorize_values
 from labelmill.operators.columns import TargetColumn
 from labelmill.operators.joins import narrowed
 from labelmill.operators.label_counts import daily_label_counts
 from labelmill.operators.load_log import is_accepted
 from labelmill.operators.mappings import current_mappings
 from labelmill.operators.ordering import latest_per_key
-from labelmill.plans.records import TABLE_POLICY
 from labelmill.stores.mappings import MappingStore
 from labelmill.stores.table import VERSION, IncrementalTable
 from labelmill.streaming.increments import Progress, stream_into_table

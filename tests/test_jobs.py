@@ -17,6 +17,7 @@ from labelmill.sinks.api import ApiSink
 from labelmill.sinks.files import DryRunSink, JsonLinesSink
 from labelmill.sources.record_files import read_lines
 from labelmill.sources.tables import ParquetSource
+from labelmill.stores.mappings import MappingStore
 from tests.helpers import file_objects, run_sql
 
 
@@ -89,6 +90,17 @@ def test_a_failed_categorization_posts_nothing_and_keeps_the_earlier_output(purc
     assert file_objects(folder.path) == [row.asDict() for row in purchases.collect()]
 
 
+def test_with_a_store_the_run_after_an_abort_pays_only_for_what_failed(spark, purchases, calls, tmp_path):
+    sink, store = JsonLinesSink(str(tmp_path / "out")), MappingStore(spark, str(tmp_path / "store"))
+    with pytest.raises(CategorizationAborted):
+        deliver_categorized(Extract(purchases), sink, LimitedCategorizer(max_length=6), None, BatchPolicy(1), store)
+    deliver_categorized(Extract(purchases), sink, calls.categorizer(), store=store)
+
+    assert calls.values() == ["kertas panjang", "meja dan kursi"]
+    labels = sorted(row["raw_value_categorized"] for row in file_objects(sink.path))
+    assert labels == ['["kertas panjang"]', '["lemari"]', '["meja", "kursi"]', '["tinta"]', "[]"]
+
+
 def test_dead_letters_of_a_record_run_can_be_replayed(spark, purchases, calls, tmp_path):
     letters = str(tmp_path / "letters")
     sink = ApiSink(EchoSender(refuse=lambda post: post.batch_index == 2), BatchPolicy(1, max_attempts=1), letters)
