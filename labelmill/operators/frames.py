@@ -44,16 +44,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else rows
 
 
-def take_apart(rows: DataFrame, items: Column) -> DataFrame:
+def take_apart(rows: DataFrame, items: Column, lookahead: int = 0) -> DataFrame:
     """Explode an array of each distinct row into ``item`` and its ``offset``, with ``ROW_KEY`` and ``WHOLE_ROW``.
 
-    A plain explode would repeat a text beside each of its words, which costs the square of its length.
+    ``ahead`` holds the next ``lookahead`` items, this one first. A plain explode would instead repeat a whole text
+    beside each of its words, which costs the square of its length.
     """
     whole = F.struct(rows.columns)
     key, check = F.xxhash64(F.to_json(whole)), F.hash(F.to_json(whole))
     keyed = rows.select(key, check, whole, items).toDF(*ROW_KEY, WHOLE_ROW, "items")
-    exploded = keyed.select(*ROW_KEY, WHOLE_ROW, F.posexplode_outer("items").alias("offset", "item"))
-    return exploded.withColumn(WHOLE_ROW, F.when(F.zeroifnull("offset") == 0, F.col(WHOLE_ROW)))
+    return keyed.select("*", F.posexplode_outer("items").alias("offset", "item")).select(
+        *ROW_KEY,
+        F.when(F.zeroifnull("offset") == 0, F.col(WHOLE_ROW)).alias(WHOLE_ROW),
+        "offset",
+        "item",
+        F.slice("items", F.col("offset") + 1, lookahead).alias("ahead"),
+    )
 
 
 def put_together(items: DataFrame, *aggregates: Column) -> DataFrame:

@@ -13,7 +13,7 @@ HOT_KEY_SHARE = 0.002
 #: Spark's broadcast threshold is meant for compressed files. Rows measured as text may take this many times as much.
 TEXT_BYTES_PER_FILE_BYTE = 8
 
-_SALT = "_salt"
+_SALT = "_labelmill_salt"
 _ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 

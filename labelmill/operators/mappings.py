@@ -21,6 +21,9 @@ RECENCY = ("categorized_at", "mapping_id")
 RECORD_COLUMNS = ("source_event_id", "raw_value", "labels", "confidence_score", "model_name", "categorized_at")
 LABELS_SUFFIX = "_categorized"
 
+_VALUE = "_labelmill_value"
+_LABELS = "_labelmill_labels"
+
 
 def current_mappings(history: DataFrame, *columns: str) -> DataFrame:
     """The newest mapping of each column and value, with its ``RECENCY``, its labels and any further ``columns``."""
@@ -52,12 +55,12 @@ def label_rows(rows: DataFrame, mappings: DataFrame, columns: Sequence[str]) ->
         if not is_text(rows.schema[name]):
             labelled = labelled.withColumn(name + LABELS_SUFFIX, F.lit("[]"))
             continue
-        own = texts.where(F.col("column_name") == name).drop("column_name").toDF("_value", "_labels")
-        value = strip(named(name)).alias("_value")
+        own = texts.where(F.col("column_name") == name).drop("column_name").toDF(_VALUE, _LABELS)
+        value = strip(named(name)).alias(_VALUE)
         labelled = (
-            lookup(labelled.select("*", value), own, ["_value"], key_source=rows.select(value))
-            .withColumn(name + LABELS_SUFFIX, F.coalesce("_labels", F.lit("[]")))
-            .drop("_value", "_labels")
+            lookup(labelled.select("*", value), own, [_VALUE], key_source=rows.select(value))
+            .withColumn(name + LABELS_SUFFIX, F.coalesce(_LABELS, F.lit("[]")))
+            .drop(_VALUE, _LABELS)
         )
     return labelled
 

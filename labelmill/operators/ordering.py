@@ -13,7 +13,7 @@ from labelmill.functions.names import named
 from labelmill.workspace import materialize
 
 #: A row's place in its source's order, from 1. It survives joins; sinks follow it and never deliver it.
-ROW_NO = "_row_no"
+ROW_NO = "_labelmill_row_no"
 
 #: Spark applies a limit in one task, so larger limits go by row number instead.
 LARGEST_PLAIN_LIMIT = 100_000
@@ -21,6 +21,7 @@ LARGEST_PLAIN_LIMIT = 100_000
 # ``monotonically_increasing_id`` holds a row's place in its partition in these low bits, and the partition above.
 _PLACE_BITS = 33
 _BLOCK_ROWS = 4096
+_ORIGIN = "_labelmill_origin"
 
 
 def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -29,7 +30,7 @@ def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
     Ties go by the partition that a row comes from. That lets the sort cut a long run of equal keys into ranges.
     """
     keys = [named(key).asc_nulls_last() if isinstance(key, str) else key for key in order]
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, "_origin").drop("_origin")
+    return rows.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(*keys, _ORIGIN).drop(_ORIGIN)
 
 
 class Snapshot:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from labelmill.functions.labels import label_set
 from labelmill.functions.text import has_text, lower_words, strip
+from labelmill.operators.frames import ROW_KEY, WHOLE_ROW, take_apart
 from labelmill.operators.joins import lookup
 from labelmill.workspace import materialize_with_totals
 
@@ -41,21 +42,25 @@ def match_terms(values: DataFrame, taxonomy: DataFrame) -> DataFrame:
         .select("label", lower_words("term").alias("term"))
         .withColumn("word", F.get("term", 0))
     )
-    occurrences = (
-        values.select("raw_value", lower_words("raw_value").alias("words"))
-        .select("raw_value", "words", F.posexplode_outer("words").alias("offset", "word"))
-        .withColumn("first_word", F.col("offset") + 1)
-    )
+    longest = terms.agg(F.max(F.array_size("term"))).first()[0] or 1
+    places = take_apart(values.select("raw_value"), lower_words("raw_value"), lookahead=longest)
+    is_match = F.slice("ahead", 1, F.array_size("term")) == F.col("term")
+    span = F.struct((F.col("offset") + F.array_size("term")).alias("end"), (-F.col("offset")).alias("earliness"))
     matches = (
-        lookup(occurrences, terms, ["word"], "inner")
-        .where(F.slice("words", F.col("first_word"), F.array_size("term")) == F.col("term"))
-        .select("raw_value", "label", "first_word", (F.col("offset") + F.array_size("term")).alias("last_word"))
+        lookup(places.withColumnRenamed("item", "word"), terms, ["word"])
+        .where(is_match | F.col(WHOLE_ROW).isNotNull())
+        .select(*ROW_KEY, WHOLE_ROW, "offset", "label", F.when(is_match, span).alias("span"))
     )
     # Among the matches that start no later, a match stays only if none ends later, or as late but starts earlier.
-    span = F.struct("last_word", (-F.col("first_word")).alias("earliness"))
-    widest = F.max(span).over(Window.partitionBy("raw_value").orderBy("first_word"))
-    outermost = matches.withColumn("is_outermost", span == widest).where("is_outermost")
-    return outermost.groupBy("raw_value", "label").agg(F.min("first_word").alias("first_word"))
+    value = Window.partitionBy(*ROW_KEY)
+    is_outermost = F.col("span") == F.max("span").over(value.orderBy("offset"))
+    return (
+        matches.withColumn("label", F.when(is_outermost, F.col("label")))
+        .groupBy(*ROW_KEY, "label")
+        .agg((F.min("offset") + 1).alias("first_word"), F.max(f"{WHOLE_ROW}.raw_value").alias("raw_value"))
+        .select(F.max("raw_value").over(value).alias("raw_value"), "label", "first_word")
+        .where(F.col("label").isNotNull())
+    )
 
 
 def resolve_labels(mappings: DataFrame, taxonomy: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ class RunSummary:
 def deliver_raw(extract: Extract, sink: Sink) -> RunSummary:
     """Deliver the rows as they are."""
     rows = extract.chosen()
-    _require_deliverable(rows, sink)
+    sink.check(rows)
     if not sink.keeps_order:
         return _deliver(extract, sink, rows, head=rows)
     snapshot = Snapshot(rows)
@@ -144,7 +144,7 @@ def deliver_categorized(
     targets = [extract.guess_target()] if targets is None else target_columns(targets)
     names = [target.name for target in targets]
     rows = extract.chosen(names)
-    _require_deliverable(rows, sink)
+    sink.check(rows)
     if extract.can_read_twice and not sink.keeps_order:
         head = rows.limit(extract.preview_limit).withColumn(ROW_NO, F.monotonically_increasing_id())
     else:
@@ -194,11 +194,6 @@ def categorize_only(
     return result
 
 
-def _require_deliverable(rows: DataFrame, sink: Sink) -> None:
-    """Encoding runs no job, but raises for a type that the sink cannot carry."""
-    sink.encode(rows)
-
-
 def _deliver(extract: Extract, sink: Sink, rows: DataFrame, head: DataFrame) -> RunSummary:
     """Load ``rows`` and summarize the run; ``head`` starts with the same rows, in order."""
     sample = sink.encode(head.limit(extract.preview_limit)).select(F.to_json(F.struct("*"), KEEP_NULLS)).collect()

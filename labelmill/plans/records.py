@@ -54,6 +54,7 @@ def run_record_etl(
     """
     target = TargetColumn(extract.value_column)
     records = raw_records(extract.limited(), extract.id_column, target.name, extract.name)
+    sink.check(records.drop("source_id"))
     if not extract.can_read_twice:
         records = materialize(records)
     counts = records.groupBy(F.lit(target.name).alias("column_name"), "raw_value").count()

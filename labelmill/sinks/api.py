@@ -63,15 +63,21 @@ class ApiSink:
 
     keeps_order = True
 
+    def check(self, rows: DataFrame) -> None:
+        encoded = self.encode(rows)
+        if self.dead_letter_path:
+            JsonLinesSink(self.dead_letter_path).check(encoded)
+
     def encode(self, rows: DataFrame) -> DataFrame:
         return json_safe(normalize_names(rows.drop(ROW_NO)))
 
     def load(self, rows: DataFrame) -> LoadResult:
-        if dropped := shadowed_names(rows.drop(ROW_NO).columns):
+        self.check(rows)
+        if dropped := shadowed_names(rows.columns):
             _log.warning("not delivered, as a later column has the same API key: %s", ", ".join(dropped))
-        return self.send(self.bodies(rows))
+        return self._send(self._bodies(rows))
 
-    def bodies(self, rows: DataFrame) -> DataFrame:
+    def _bodies(self, rows: DataFrame) -> DataFrame:
         """One row per batch, dealt out to the tasks that will send them: its index, key, size and body."""
         encoded = json_safe(normalize_names(rows, keep=[ROW_NO]))
         numbered = encoded if ROW_NO in encoded.columns else number_rows(encoded)
@@ -80,9 +86,8 @@ class ApiSink:
         batches = collect_batches(with_batch_index(entries, self.policy.batch_size), ["batch_index"], ROW_NO, tasks)
         return batches.select("batch_index", *body_columns(F.lit(self.load_key or uuid.uuid4().hex)))
 
-    def send(self, bodies: DataFrame) -> LoadResult:
-        """Post prepared bodies now and save their outcomes."""
-        goes_on = self.dead_letter_path is not None
+    def _send(self, bodies: DataFrame) -> LoadResult:
+        goes_on = bool(self.dead_letter_path)
         result = save_posts(post_bodies(bodies, self.sender, self.policy, stop_at_failure=not goes_on))
         if goes_on:
             refused = F.from_json("refused_body", "rows array<string>")["rows"]

@@ -42,8 +42,11 @@ class Sink(Protocol):
     #: Whether the order of the rows matters. If so, jobs number them before any join.
     keeps_order: bool
 
+    def check(self, rows: DataFrame) -> None:
+        """Raise now, before any costly work, if a load of these rows is bound to be refused. Runs no job."""
+
     def encode(self, rows: DataFrame) -> DataFrame:
-        """The rows with the names and values that would be delivered. Raises if they cannot be."""
+        """The rows with the names and values that would be delivered."""
 
     def load(self, rows: DataFrame) -> LoadResult:
         """Encode and deliver all rows."""

@@ -1,5 +1,7 @@
 """Sinks that write a folder of UTF-8 part files, all tasks in parallel, through Spark's commit protocol."""
 
+import abc
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,13 +27,13 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# How the names in a folder that Spark wrote begin: part files, markers and checksums.
-_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS", ".spark-staging")
+# The names in a folder that one of these sinks wrote: part files, Spark's markers, and their checksums.
+_OUTPUT_NAME = re.compile(r"\.?(part-.+\.(json|csv|txt)|_SUCCESS|_temporary|spark-staging-.+)(\.crc)?")
 
 
 @dataclass(frozen=True)
-class JsonLinesSink:
-    """One JSON object per row and line, null keys kept. A load replaces earlier ones unless ``append`` is set."""
+class FolderSink(abc.ABC):
+    """A load replaces the folder's earlier ones unless ``append`` is set."""
 
     path: str
     append: bool = False
@@ -41,46 +43,62 @@ class JsonLinesSink:
     def __post_init__(self):
         require_text(target_output_path=self.path)
 
+    def check(self, rows: DataFrame) -> None:
+        self.encode(rows)
+        self._check_folder(rows.sparkSession)
+
+    @abc.abstractmethod
+    def encode(self, rows: DataFrame) -> DataFrame: ...
+
+    def _check_folder(self, spark: SparkSession) -> None:
+        """Only an earlier output may be replaced, so that a mistyped path cannot cost anyone their files."""
+        if self.append:
+            return
+        for name in list_folder(spark, self.path):
+            if not _OUTPUT_NAME.fullmatch(name):
+                raise SettingsError(f"{self.path} is not an earlier output and won't be replaced: it holds {name}")
+
+    def _write(self, rows: DataFrame, file_format: str, options: dict[str, str]) -> LoadResult:
+        """Write the rows and count them on the way."""
+        self._check_folder(rows.sparkSession)
+        observation = Observation()
+        counted = rows.observe(observation, F.count("*").alias("n_rows"))
+        counted.write.save(self.path, file_format, "append" if self.append else "overwrite", **options)
+        written = observation.get["n_rows"]
+        return LoadResult("file", written, written, path=self.path)
+
+
+class JsonLinesSink(FolderSink):
+    """One JSON object per row and line, null keys kept."""
+
     def encode(self, rows: DataFrame) -> DataFrame:
         return json_safe(rows.drop(ROW_NO))
 
     def load(self, rows: DataFrame) -> LoadResult:
-        written = _write(self.encode(rows), "json", self.path, self.append, KEEP_NULLS)
-        return LoadResult("file", written, written, path=self.path)
+        return self._write(self.encode(rows), "json", KEEP_NULLS)
 
     def load_lines(self, lines: DataFrame) -> LoadResult:
         """Deliver a single column of finished lines as they are."""
         line = F.col("line")
         # Readers drop a byte order mark at the start of a file, so a line that begins with one must not come first.
         protected = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
-        written = _write(lines.toDF("line").select(protected), "text", self.path, self.append, {})
-        return LoadResult("file", written, written, path=self.path)
+        return self._write(lines.toDF("line").select(protected), "text", {})
 
     def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
         """What the folder holds now."""
         return read_json_lines(spark, self.path, schema)
 
 
-@dataclass(frozen=True)
-class CsvSink:
+class CsvSink(FolderSink):
     """CSV with a header in every file. Lists and structures become JSON text."""
 
-    path: str
-    append: bool = False
-
-    keeps_order = False
-
-    def __post_init__(self):
-        require_text(target_output_path=self.path)
-
     def encode(self, rows: DataFrame) -> DataFrame:
         safe = json_safe(rows.drop(ROW_NO), CSV)
         nested = [field.name for field in safe.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
         return safe.withColumns({name: json_text(named(name)) for name in nested})
 
     def load(self, rows: DataFrame) -> LoadResult:
-        written = _write(self.encode(rows), "csv", self.path, self.append, _CSV_DIALECT)
-        return LoadResult("file", written, written, path=self.path)
+        return self._write(self.encode(rows), "csv", _CSV_DIALECT)
 
     def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
         """What the folder holds now. A header that doesn't match the schema is an error."""
@@ -98,31 +116,18 @@ class DryRunSink:
 
     keeps_order = False
 
+    def check(self, rows: DataFrame) -> None:
+        if self.path:
+            JsonLinesSink(self.path).check(self.encode(rows))
+
     def encode(self, rows: DataFrame) -> DataFrame:
         return json_safe(rows.drop(ROW_NO), PREVIEW)
 
     def load(self, rows: DataFrame) -> LoadResult:
-        total = _write(self.encode(rows), "json", self.path, False, KEEP_NULLS) if self.path else rows.count()
+        total = JsonLinesSink(self.path).load(self.encode(rows)).total_records if self.path else rows.count()
         return LoadResult("dry_run", total, loaded_records=0, path=self.path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read back a JSON-lines folder, subfolders included. A line that doesn't fit the schema is an error."""
     return spark.read.json(path, schema, mode="FAILFAST", recursiveFileLookup=True)
-
-
-def _write(rows: DataFrame, file_format: str, path: str, append: bool, options: dict[str, str]) -> int:
-    """Write the rows and count them on the way."""
-    if not append:
-        _require_replaceable(rows.sparkSession, path)
-    observation = Observation()
-    counted = rows.observe(observation, F.count("*").alias("n_rows"))
-    counted.write.save(path, file_format, "append" if append else "overwrite", **options)
-    return observation.get["n_rows"]
-
-
-def _require_replaceable(spark: SparkSession, path: str) -> None:
-    """Only an earlier output may be replaced, so that a mistyped path cannot cost anyone their files."""
-    foreign = [name for name in list_folder(spark, path) if not name.startswith(_OUTPUT_PREFIXES) or ".parquet" in name]
-    if foreign:
-        raise SettingsError(f"{path} is not an earlier output and won't be replaced: it holds {foreign[0]}")

@@ -69,6 +69,15 @@ def test_columns_and_types_are_checked_before_any_call_or_write(spark, purchases
     assert not calls.all() and not (tmp_path / "out").exists()
 
 
+def test_a_folder_that_cannot_be_replaced_is_noticed_before_any_call_or_post(purchases, calls, tmp_path):
+    (tmp_path / "thesis.txt").touch()
+    for sink in (JsonLinesSink(str(tmp_path)), ApiSink(calls.sender(), dead_letter_path=str(tmp_path))):
+        for job in (deliver_categorized, run_record_etl):
+            with pytest.raises(SettingsError, match="won't be replaced"):
+                job(Extract(purchases), sink, calls.categorizer())
+    assert not calls.all()
+
+
 def test_a_table_s_delivered_and_ordering_columns_must_exist(spark, odd_dir):
     with pytest.raises(MissingColumnsError, match="table agencies has no column founded, town"):
         Extract.from_table(ParquetSource(spark, odd_dir), "agencies", ["agency", "town"], order_by=["founded"])
