@@ -8,8 +8,8 @@ Live calls and audits of the call log both go through ``read_reply``, so they ca
 """
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple, Protocol
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 from labelmill.functions.labels import MAX_LABEL_WORDS
 
@@ -26,12 +26,8 @@ class BatchRequest(NamedTuple):
     correction: bool = False
 
 
-class Categorizer(Protocol):
-    """Answers a request with a reply text, or raises. It is pickled and sent to the executors."""
-
-    model_name: str
-
-    def __call__(self, request: BatchRequest) -> str: ...
+#: Answers a request with a reply text, or raises. It is pickled and sent to the executors.
+Categorizer = Callable[[BatchRequest], str]
 
 
 class ValueLabels(NamedTuple):
@@ -50,6 +46,11 @@ class Reply(NamedTuple):
     mappings: list[ValueLabels] | None = None
 
 
+def model_name_of(categorizer: Categorizer) -> str:
+    """What records and mappings name as their model: the categorizer's ``model_name`` if it has one, else its name."""
+    return getattr(categorizer, "model_name", None) or getattr(categorizer, "__name__", type(categorizer).__name__)
+
+
 def format_reply(column_description: str, mappings: Iterable[tuple[str, Sequence[str]]]) -> str:
     """The reply text for pairs of a value and its labels."""
     items = [{"raw_value": raw_value, "labels": labels} for raw_value, labels in mappings]

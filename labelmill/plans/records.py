@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.categorizers.protocol import Categorizer
+from labelmill.categorizers.protocol import Categorizer, model_name_of
 from labelmill.functions.encoding import LOAD
 from labelmill.functions.times import iso_text
 from labelmill.operators.batching import BatchPolicy
@@ -60,7 +60,7 @@ def run_record_etl(
     counts = records.groupBy(F.lit(target.name).alias("column_name"), "raw_value").count()
     values, totals = materialize_with_totals(counts, records=F.zeroifnull(F.sum("count")))
     categorization = categorize_values(values, [target], categorizer, policy, on_failure)
-    mappings = categorization.mappings().withColumn("model_name", F.lit(categorizer.model_name))
+    mappings = categorization.mappings().withColumn("model_name", F.lit(model_name_of(categorizer)))
     categorized = label_records(records, mappings, categorized_at)
     if sink.keeps_order:
         categorized = sort_rows(categorized, "source_id", "raw_value")

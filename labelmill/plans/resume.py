@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.categorizers.protocol import OK, Categorizer
+from labelmill.categorizers.protocol import OK, Categorizer, model_name_of
 from labelmill.errors import SettingsError, require_at_least
 from labelmill.functions.times import in_utc, instant_literal
 from labelmill.operators.batching import BatchPolicy
@@ -113,7 +113,7 @@ def categorize_new_values(
     categorization = categorize_values(values, targets, categorizer, policy, on_failure)
     if categorization.total_batches > categorization.failed_batches:
         stamp = {
-            "model_name": F.lit(categorizer.model_name),
+            "model_name": F.lit(model_name_of(categorizer)),
             "categorized_at": in_utc(instant_literal(categorized_at)),
             "mapping_id": F.lit(None).cast("bigint"),
         }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.categorizers.chat import ChatCategorizer
-from labelmill.categorizers.protocol import Categorizer
+from labelmill.categorizers.protocol import Categorizer, model_name_of
 from labelmill.categorizers.rules import RuleCategorizer
 from labelmill.functions.labels import labels_by_rule
 from labelmill.operators.batching import BatchPolicy
@@ -122,7 +122,7 @@ def chat_model_categorize(spark: SparkSession, data_dir: str, model: Categorizer
     model = model or ChatCategorizer(OfflineChatEndpoint(), "offline-chat")
     target = TargetColumn("raw_value", "What a public buyer purchased")
     values = categorize_columns(read_table(spark, data_dir, EVENTS), [target], model, TABLE_POLICY).values()
-    columns = "raw_value", "batch_index", "status", "labels", F.lit(model.model_name).alias("model_name")
+    columns = "raw_value", "batch_index", "status", "labels", F.lit(model_name_of(model)).alias("model_name")
     return lists_as_text(values.select(*columns), "labels")
 
 

@@ -61,15 +61,16 @@ def source_query_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
             SELECT source_event_id, max(struct(ingested_at, raw_value, package_id)) AS e, count(*) AS versions
             FROM event_raw_staging WHERE source_event_id IS NOT NULL GROUP BY source_event_id
         ),
-        -- The busiest packages, "no package" among them, are each joined in 64 parts.
+        -- The 100 busiest packages, "no package" among them, are each joined in 64 parts. All others are in one.
         busiest AS (
             SELECT package_id, 64 AS parts FROM event_raw_staging
             GROUP BY package_id ORDER BY count(*) DESC, package_id LIMIT 100
         ), events AS (
-            SELECT source_event_id, e, versions, pmod(hash(source_event_id), coalesce(parts, 1)) AS part
+            SELECT /*+ BROADCAST(b) */
+                   source_event_id, e, versions, pmod(hash(source_event_id), coalesce(parts, 1)) AS part
             FROM latest LEFT JOIN busiest b ON b.package_id <=> e.package_id
         ), titles AS (
-            SELECT id, title, explode(sequence(0, coalesce(parts, 1) - 1)) AS part
+            SELECT /*+ BROADCAST(busiest) */ id, title, explode(sequence(0, coalesce(parts, 1) - 1)) AS part
             FROM original_data LEFT JOIN busiest ON package_id = id
         )
         SELECT source_event_id, e.raw_value, e.package_id, e.ingested_at, versions, title

@@ -32,7 +32,6 @@ class WordyCategorizer:
     """Gives each value itself as its label, and shortens labels only when corrected, those of huge values never."""
 
     max_length: int = 2000
-    model_name: str = "wordy-v1"
 
     def __call__(self, request: BatchRequest) -> str:
         def label(value: str) -> str:

@@ -6,6 +6,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A speculative copy of a task would repeat its model calls and API posts.
     "spark.speculation": "false",
+    # A write's totals arrive as a listener event, which a burst of task events must not push out of the queue.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Stream state grows with the posts seen, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -117,7 +117,6 @@ def test_dead_letters_of_a_record_run_can_be_replayed(spark, purchases, calls, t
     def choosy(request):
         return "" if "kertas panjang" in request.raw_values else RuleCategorizer()(request)
 
-    choosy.model_name = "choosy"
     run = run_record_etl(Extract(purchases), sink, choosy, BatchPolicy(1), datetime(2026, 1, 1, 7, 0, 0, 500))
     totals = run.to_dict()
     assert (totals["total_input_rows"], totals["total_distinct_values"]) == (3, 3)
