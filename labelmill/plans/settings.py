@@ -86,6 +86,8 @@ class Settings:
         for name, choices in _CHOICES.items():
             if getattr(self, name) not in choices:
                 raise SettingsError(f"{name} must be one of {', '.join(choices)}, not {getattr(self, name)!r}")
+        if self.order_by and not self.table_name:
+            raise SettingsError("order_by needs a table_name; a source query states its own order")
         require_at_least(
             1,
             source_row_limit=self.source_row_limit,

@@ -46,6 +46,7 @@ def test_settings_are_read_from_texts_and_later_layers_win():
         ("PREVIEW_ROW_LIMIT", "many"),
         ("LOAD_MAX_RETRIES", "-1"),
         ("DRY_RUN", "perhaps"),
+        ("ORDER_BY", "id"),
     ],
 )
 def test_a_faulty_setting_is_refused_by_name(name, text):

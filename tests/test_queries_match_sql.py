@@ -15,6 +15,7 @@ DATASETS = {
     "odd_dir": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"},
     "empty_dir": {},
 }
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def queries_with_sql():
@@ -35,7 +36,7 @@ def runs(request, spark):
 
     def run(query):
         result = query(session, folder)
-        return result.columns, result.collect()
+        return result.columns, result.collect(), result._jdf.queryExecution().executedPlan().toString()
 
     tests = [item.callspec.params for item in request.session.items if item.module is request.module]
     selected = [test["query"] for test in tests if test["runs"] == request.param]
@@ -48,6 +49,7 @@ def runs(request, spark):
 def test_query_matches_sql(runs, query, sql):
     folder, results = runs
     expected_columns, expected_rows = run_sql(folder, sql)
-    columns, rows = results[query].result()
+    columns, rows, plan = results[query].result()
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]

@@ -82,7 +82,7 @@ def test_the_catalog_offers_the_session_s_views(spark):
 @pytest.mark.parametrize("split_column", [None, "id", "amount", "signed_on"])
 def test_a_database_table_is_read_whole_with_its_types(spark, database_url, split_column):
     rows = DatabaseSource(spark, database_url, split_column=split_column, connections=3).table("shop.packages")
-    assert rows.rdd.getNumPartitions() == (3 if split_column else 1)
+    assert rows.rdd.getNumPartitions() == 3
     assert_same_rows(rows.collect(), PACKAGES)
 
 
@@ -93,6 +93,11 @@ def test_a_database_runs_the_query_and_lists_its_own_tables(spark, database_url)
     assert source.table_names() == ["public.agencies", "shop.packages"]
 
 
+def test_a_query_without_a_split_column_keeps_its_order(spark, database_url):
+    rows = DatabaseSource(spark, database_url).query('SELECT * FROM "shop"."packages" ORDER BY "amount" DESC')
+    assert tuples(rows) == PACKAGES[::-1]
+
+
 def test_a_database_error_is_a_message_and_changes_nothing(spark, database_url):
     source = DatabaseSource(spark, database_url)
     with pytest.raises(SettingsError, match="Syntax error"):
