@@ -14,7 +14,7 @@ ROW_KEY = ("_key", "_check")
 #: The row itself, as a struct, on its first item only.
 WHOLE_ROW = "_row"
 
-# Spark puts up to 4 MiB of files into one task, which suits a scan. Costly work per row is worth a task much sooner.
+# Spark reads up to 4 MiB of a file in one task, which suits a scan. Costly work per row is worth a task much sooner.
 _SCAN_TASK_BYTES = 4 << 20
 _COSTLY_TASK_BYTES = 96 << 10
 
@@ -41,7 +41,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to more cores before costly work per row. One that fills them all is left as it is."""
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _COSTLY_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else rows
+    is_in_few_tasks = size < cores * _SCAN_TASK_BYTES and max(1, len(rows.inputFiles())) < tasks
+    return rows.repartition(tasks) if is_in_few_tasks else rows
 
 
 def take_apart(rows: DataFrame, items: Column, lookahead: int = 0) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from labelmill.operators.frames import put_together, take_apart
+from labelmill.operators.frames import put_together, spread, take_apart
 from labelmill.operators.joins import lookup, narrowed
 from tests.helpers import assert_same_rows, largest_share, physical_plan, tuples
 
@@ -56,6 +56,12 @@ def test_a_large_table_is_narrowed_to_a_few_keys_without_a_shuffle(spark):
     assert "Exchange" not in table_side and "5000000" not in key_side
 
 
+@pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (4, False)])
+def test_a_small_input_is_spread_only_if_it_leaves_cores_idle(spark, tmp_path, files, is_shuffled):
+    spark.range(100_000, numPartitions=files).select(F.xxhash64("id").alias("n")).write.parquet(str(tmp_path / "rows"))
+    assert ("Exchange" in physical_plan(spread(spark.read.parquet(str(tmp_path / "rows"))))) == is_shuffled
+
+
 def test_rows_come_back_whole_after_being_taken_apart(spark):
     rows = spark.createDataFrame([("a", [1, 2, 3]), ("b", []), (None, None)], "name string, numbers array<int>")
     together = put_together(take_apart(rows, F.col("numbers")).repartition(3), F.sum("item"))
