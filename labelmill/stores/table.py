@@ -60,9 +60,9 @@ class IncrementalTable:
         """The number of increments written so far."""
         return max((folder.version for folder in self._live_folders()), default=0)
 
-    def last_tag(self) -> str | None:
-        """The tag of the latest increment. A stream compares it with its own to recognize a replay."""
-        return next((folder.tag for folder in self._live_folders()), None)
+    def has_tag(self, tag: str) -> bool:
+        """Whether an increment with this tag has been written in full. That is how a stream recognizes a replay."""
+        return any(folder.tag == tag and self._is_complete(folder) for folder in self._folders())
 
     def add(self, rows: DataFrame, tag: str = "") -> int:
         """Write an increment and return its version."""

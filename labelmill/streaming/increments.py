@@ -61,7 +61,7 @@ def stream_into_table(
     """Start a stream that adds what ``prepare`` makes of each increment and its tag to the table, exactly once."""
 
     def add_once(rows: DataFrame, tag: str) -> None:
-        if table.last_tag() != tag:
+        if not table.has_tag(tag):
             table.add(prepare(rows, tag), tag)
         else:
             # The table has these rows, but stateful operators save their state only when all rows are read.

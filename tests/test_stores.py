@@ -35,7 +35,7 @@ def test_a_table_reads_the_same_before_and_after_compaction(spark, tmp_path):
     for number in (1, 2, 3):
         table.add(spark.sql(f"SELECT 'a' AS key, {number} AS n"), tag=f"tag-{number}")
         assert tuples(table.read()) == [("a", sum(range(number + 1)), number)]
-        assert table.last_tag() == f"tag-{number}"
+        assert [table.has_tag(f"tag-{other}") for other in (1, 2, 3)] == [other <= number for other in (1, 2, 3)]
 
     assert table.unmerged().count() == 2
     assert [Path(folder).name.split(".")[2] for folder in table.superseded_folders()] == ["tag-1", "tag-2"]
@@ -49,7 +49,7 @@ def test_a_write_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
     table.add(spark.sql("SELECT 'a' AS key, 50 AS n"), tag="unmarked")
     next(tmp_path.glob("*.unmarked.*/_SUCCESS")).unlink()
 
-    assert tuples(table.read()) == [("a", 1, 1)]
+    assert tuples(table.read()) == [("a", 1, 1)] and not table.has_tag("unmarked")
     assert table.add(spark.sql("SELECT 'a' AS key, 2 AS n")) == 2
     assert tuples(table.read()) == [("a", 3, 2)]
 
