@@ -8,8 +8,8 @@ every pass, the graph shrinks by a constant factor each time, long chains includ
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.operators.joins import lookup
-from labelmill.workspace import materialize, materialize_with_count
+from labelmill.operators.joins import Measured, lookup, save_measured
+from labelmill.workspace import materialize_with_count
 
 # On a single bigint this hash is one-to-one: it reorders the ids and never makes two of them equal.
 _shuffled = F.xxhash64
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     passes = []
     while n_links:
-        passes.append(materialize(_lowest_within_two_steps(links)))
+        passes.append(save_measured(_lowest_within_two_steps(links)))
         links, n_links = _save_links(_merge_ends(links, passes[-1]))
 
     # Going backwards joins each pass with a smaller one. An id that was finished early is shuffled as often as the
@@ -33,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components, finished = passes.pop(), F.col("component")
     for merged in reversed(passes):
         finished = _shuffled(finished)
-        joined = lookup(merged, components.toDF("component", "later"), ["component"])
-        components = materialize(joined.select("node", F.coalesce("later", finished).alias("component")))
-    return components
+        joined = lookup(merged.rows, components.renamed("component", "later"), ["component"])
+        components = save_measured(joined.select("node", F.coalesce("later", finished).alias("component")))
+    return components.rows
 
 
 def _save_links(links: DataFrame) -> tuple[DataFrame, int]:
@@ -47,7 +47,7 @@ def _lowest_within_two_steps(links: DataFrame) -> DataFrame:
     return lookup(links, one_step, ["neighbour"], "inner").groupBy("node").agg(F.min("lowest").alias("component"))
 
 
-def _merge_ends(links: DataFrame, merged: DataFrame) -> DataFrame:
+def _merge_ends(links: DataFrame, merged: Measured) -> DataFrame:
     one_end = lookup(links, merged, ["node"], "inner")
-    both_ends = lookup(one_end, merged.toDF("neighbour", "other"), ["neighbour"], "inner", key_source=links)
+    both_ends = lookup(one_end, merged.renamed("neighbour", "other"), ["neighbour"], "inner", key_source=links)
     return both_ends.select(F.col("component").alias("node"), F.col("other").alias("neighbour"))

@@ -1,43 +1,70 @@
 """Joins that hold up when one key fills a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-from labelmill.operators.frames import input_bytes
+from labelmill.functions.names import named
 from labelmill.workspace import materialize_with_totals
 
 #: A key with at least this share of the rows is spread over several tasks. There are at most 1 / share such keys.
 HOT_KEY_SHARE = 0.002
-#: Spark's broadcast threshold is meant for compressed files. Rows measured as text may take this many times as much.
-TEXT_BYTES_PER_FILE_BYTE = 8
+#: Spark's broadcast threshold is meant for compressed files. Rows measured in memory may take this many times as much.
+ROW_BYTES_PER_FILE_BYTE = 8
 
+_SLOT_BYTES = 8
 _SALT = "_labelmill_salt"
 _ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
+@dataclass(frozen=True)
+class Measured:
+    """A saved table with upper bounds on its rows and their bytes, good for any number of lookups."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        limit = self.rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return self.n_bytes <= limit * ROW_BYTES_PER_FILE_BYTE
+
+    def part(self, narrow: Callable[[DataFrame], DataFrame]) -> "Measured":
+        """Some of the rows or columns, perhaps renamed. ``narrow`` must add nothing, so that the bounds still hold."""
+        return replace(self, rows=narrow(self.rows))
+
+    def renamed(self, *names: str) -> "Measured":
+        """The same table under other column names."""
+        return self.part(lambda rows: rows.toDF(*names))
+
+
+def save_measured(table: DataFrame) -> Measured:
+    """Save a table and measure its rows in the same pass. File sizes prove nothing, as any ratio compresses away."""
+    row_bytes = sum(_bytes_of(named(field.name), field.dataType) for field in table.schema)
+    saved, totals = materialize_with_totals(table, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
+    return Measured(saved, totals["n_rows"], totals["n_bytes"] or 0)
+
+
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     keys: Sequence[str],
     how: str = "left",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``table`` with few rows per key: 'left', 'inner', 'semi' or 'anti'.
 
-    The table is broadcast if all the files that it comes from are within ``autoBroadcastJoinThreshold``. If they
-    aren't, it is saved and measured, as it may be a small part of them. A table that is still too large goes into a
-    ``salted_join``.
+    The table is saved and measured, unless it already is. It is broadcast if its rows are within the bound that
+    ``autoBroadcastJoinThreshold`` sets, and else goes into a ``salted_join``.
     """
-    limit = _broadcast_limit(table)
-    fits = input_bytes(table) <= limit
-    if not fits and limit > 0:
-        table, totals = materialize_with_totals(table, text_bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-        fits = (totals["text_bytes"] or 0) <= limit * TEXT_BYTES_PER_FILE_BYTE
-    if fits:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how, key_source)
+    measured = table if isinstance(table, Measured) else save_measured(table)
+    if measured.fits_broadcast:
+        return rows.join(F.broadcast(measured.rows), list(keys), how)
+    return salted_join(rows, measured.rows, keys, how, key_source)
 
 
 def salted_join(
@@ -60,11 +87,20 @@ def salted_join(
 
 
 def narrowed(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
-    """A table with at least the rows for these keys. If the keys are few, a large table is scanned but not shuffled."""
-    if input_bytes(table) <= _broadcast_limit(table):
-        return table
+    """The table's rows for these keys. If the keys are few, a large table is scanned but not shuffled."""
     return lookup(table, wanted_keys.distinct(), wanted_keys.columns, "semi")
 
 
-def _broadcast_limit(table: DataFrame) -> int:
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in one of Spark's rows: a slot, and the content of a type that varies in length."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, MapType | VariantType):
+        content = F.octet_length(value.cast("string"))
+    else:
+        content = F.lit(0)
+    return F.zeroifnull(content).cast("long") + _SLOT_BYTES

@@ -43,10 +43,20 @@ def test_a_small_part_of_a_large_table_is_broadcast_once_it_is_measured(spark, s
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, few, ["key"]))
 
 
-def test_a_table_that_only_compresses_well_is_not_broadcast(spark, set_conf, skewed):
+@pytest.mark.parametrize("bulk", ["text", "array(text)", "struct(array(text))", "map(1, text)", "binary(text)"])
+def test_a_small_file_of_huge_rows_is_not_broadcast(spark, set_conf, skewed, tmp_path, bulk):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "50000")
-    bulky = spark.range(10_000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 100).alias("text"))
-    assert "Broadcast" not in physical_plan(lookup(skewed, bulky, ["key"]))
+    texts = spark.range(100).coalesce(1).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 10_000).alias("text"))
+    texts.select("key", F.expr(bulk).alias("bulk")).write.parquet(str(tmp_path / "bulky"))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 50_000
+    bulky = spark.read.parquet(str(tmp_path / "bulky"))
+    assert "Broadcast" not in physical_plan(lookup(skewed.limit(9), bulky, ["key"]))
+
+
+def test_a_small_table_that_explodes_is_not_broadcast(spark, set_conf, skewed):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "50000")
+    exploded = spark.range(1).select(F.explode(F.sequence("id", F.lit(100_000))).alias("key"))
+    assert "Broadcast" not in physical_plan(lookup(skewed, exploded, ["key"]))
 
 
 def test_a_large_table_is_narrowed_to_a_few_keys_without_a_shuffle(spark):
