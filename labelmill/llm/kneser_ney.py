@@ -10,46 +10,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from labelmill.errors import require_at_least
-from labelmill.llm.ngram_counts import CONTEXT_BITS, OrderCounts, count_ngrams, ngram_keys, ngram_parts
-from labelmill.llm.words import Words
+from labelmill.llm.ngram_counts import WORD_BITS, NgramCounter, OrderCounts, ngram_keys
+from labelmill.llm.words import Words, chain, hash_texts
 
 #: The discounts for counts of 1, 2 and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Id 0 stands before the start of a text. The vocabulary's words follow this one, the most frequent first.
+_UNKNOWN = 1
+
+#: Sorted keys, and a value for each.
+HashArray = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Per order from 1 up, sorted ``keys`` and their ``values``: an n-gram's own probability, a context's backoff."""
+    """The words' ids, and per order from 1 up each n-gram's own probability and each context's backoff weight."""
 
-    keys: list[np.ndarray]
-    values: list[np.ndarray]
-    #: The distinct words of all languages, and one more for any unseen word.
-    vocabulary_size: int
+    vocabulary: HashArray
+    orders: list[HashArray]
+    #: How many words share the probability of the unknown word: the corpus's rare ones, and one never seen.
+    n_unknown: int
 
     def probabilities(self, words: Words, languages: pa.Array) -> np.ndarray:
         """The probability of each word after those before it in its text."""
-        parts = ngram_parts(words, languages, len(self.keys))
-        probabilities = np.full(len(words.hashes), 1 / self.vocabulary_size)
-        for width, (keys, values) in enumerate(zip(self.keys, self.values), start=1):
-            wanted = ngram_keys(parts[: width + 1])
-            # A binary search for keys in ascending order stays in the cache.
-            by_key = np.argsort(wanted)
-            wanted = wanted[by_key]
-            backoff = _find(keys, values, wanted & CONTEXT_BITS, missing=1)
-            probabilities[by_key] = _find(keys, values, wanted, missing=0) + backoff * probabilities[by_key]
-        return probabilities
+        parts = _ngram_parts(words, languages, self.vocabulary, len(self.orders))
+        probabilities = np.full(parts.shape[1], 1 / (len(self.vocabulary[0]) + 1))
+        for width, order in enumerate(self.orders, start=1):
+            keys = ngram_keys(parts[: width + 1])
+            by_key = np.argsort(keys)
+            backoff = _find(order, keys[by_key] & ~WORD_BITS, missing=1)
+            probabilities[by_key] = _find(order, keys[by_key], missing=0) + backoff * probabilities[by_key]
+        return np.where(parts[0] == _UNKNOWN, probabilities / self.n_unknown, probabilities)
 
 
 def fit_kneser_ney(texts: DataFrame, order: int = 2, min_share: float = 2.5e-7, min_count: int = 2) -> KneserNey:
-    """Count every word of rows with a ``text`` and a ``lang``, neither null.
+    """Count every word of rows with a ``text`` and a ``lang``, neither null: first the words, then their n-grams.
 
-    N-grams below ``min_count``, or below ``min_share`` of their order's total, are pruned: all their probability goes
-    to their context's backoff, so each distribution still sums to 1. That bounds the model by 24 / ``min_share`` bytes
-    an order at any corpus size, and keeps it from learning a text by heart.
+    Words below ``min_count``, or below ``min_share`` of the total, are counted as the unknown word. N-grams that rare
+    are pruned: all their probability goes to their context's backoff, so none is lost. That bounds the model by
+    24 / ``min_share`` bytes an order at any corpus size, and keeps it from learning a text by heart.
     """
     require_at_least(1, order=order, min_count=min_count)
-    orders = count_ngrams(texts, order, min_share, min_count)
-    return KneserNey([counts.keys for counts in orders], list(map(_smooth, orders)), orders[0].n_grams + 1)
+    require_at_least(2 / int(WORD_BITS), min_share=min_share)
+    counter = NgramCounter(texts, min_share, min_count)
+    (spellings,) = counter.count(
+        lambda batch: _spelling_parts(Words(batch["text"]), batch["lang"]), order=1, with_totals=False
+    )
+    ranks = np.argsort(np.argsort(-spellings.counts, kind="stable"))
+    vocabulary = spellings.keys, (ranks + _UNKNOWN + 1).astype(np.uint32)
+
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    orders = counter.count(lambda batch: _ngram_parts(Words(batch["text"]), batch["lang"], shared.value, order), order)
+    return KneserNey(vocabulary, list(map(_smooth, orders)), spellings.n_grams - len(ranks) + 1)
 
 
 def discounts(counts_of_counts: tuple[int, ...]) -> tuple[float, ...]:
@@ -61,16 +74,32 @@ def discounts(counts_of_counts: tuple[int, ...]) -> tuple[float, ...]:
     return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
 
 
-def _smooth(order: OrderCounts) -> np.ndarray:
+def _spelling_parts(words: Words, languages: pa.Array) -> np.ndarray:
+    """56 bits of a hash of each word and its language, in the form of a unigram."""
+    hashes = chain(hash_texts(languages)[words.text_no], words.hashes)
+    return np.stack([np.maximum(hashes & WORD_BITS, 1), hashes >> 32]).astype(np.uint32)
+
+
+def _ngram_parts(words: Words, languages: pa.Array, vocabulary: HashArray, order: int) -> np.ndarray:
+    keys = ngram_keys(_spelling_parts(words, languages))
+    by_key, ids = np.argsort(keys), np.empty(len(keys), np.uint32)
+    ids[by_key] = _find(vocabulary, keys[by_key], missing=_UNKNOWN)
+    language = hash_texts(languages).astype(np.uint32)[words.text_no]
+    return np.stack([ids, language, *(words.earlier(ids, distance) for distance in range(1, order))])
+
+
+def _smooth(order: OrderCounts) -> HashArray:
     # A context's total is at least the count of each of its n-grams, so it is never pruned before them.
-    context = np.searchsorted(order.keys, order.keys & CONTEXT_BITS)
+    context = np.searchsorted(order.keys, order.keys & ~WORD_BITS)
     is_context = context == np.arange(len(context))
     discounted = order.counts - np.array(discounts(order.counts_of_counts))[np.minimum(order.counts, 3) - 1]
     own = np.where(is_context, 0, discounted / order.counts[context])
-    return np.where(is_context, 1 - np.bincount(context, own, len(own)), own).astype(np.float32)
+    return order.keys, np.where(is_context, 1 - np.bincount(context, own, len(own)), own).astype(np.float32)
 
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+def _find(array: HashArray, wanted: np.ndarray, missing: float) -> np.ndarray:
+    """The values of some keys. Asking in ascending order keeps the binary search in the CPU's caches."""
+    keys, values = array
     if not len(keys):
         return np.full(len(wanted), missing)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)

@@ -1,16 +1,17 @@
-"""Count the word n-grams of a whole corpus the way Kneser-Ney smoothing needs them.
+"""Count the words and word n-grams of a whole corpus the way Kneser-Ney smoothing needs them.
 
-The highest order counts occurrences. Each lower order counts the distinct n-grams of the order above that end in it.
-An n-gram's key is a 32-bit hash of its language and context, followed by a 32-bit hash of its word; the key with word
-0 holds the total of that context. Tasks sum their keys first and send them on as compressed blocks, about five bytes
-an entry. Blocks go to shards by a hash of the whole key, so no word, context or language is ever a hot key.
+An n-gram is a column of unsigned 32-bit parts: its word's id, its language's hash, then the ids of the words before it,
+the nearest first. Its key is a hash of all but the first part, followed by the word's id. The entry with word 0 holds
+the total of its context.
+
+Tasks sum their entries first and send them on as compressed blocks, about five bytes an entry. Blocks go to shards by a
+hash of the whole key, so no word, context or language is ever a hot key.
 """
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.llm.batches import map_batches, run_starts, slices
-from labelmill.llm.words import Words, chain, hash_texts, scramble
+from labelmill.llm.words import chain, scramble
 from labelmill.workspace import materialize_with_totals
 
 #: A task sums this many words before it sends them on.
 WORDS_PER_FLUSH = 1_500_000
 #: Each so many bytes of text add a shard, which bounds what one task merges at a time.
-TEXT_BYTES_PER_SHARD = 8 << 20
-#: The bits of a key that hold the context.
-CONTEXT_BITS = np.uint64(0xFFFFFFFF << 32)
+TEXT_BYTES_PER_SHARD = 16 << 20
+#: The low bits of a key, which hold the word.
+WORD_BITS = np.uint64((1 << 24) - 1)
 
-_HALF = np.uint64(32)
 # A row is a block for the order below, or a frequent key with its count, or how many n-grams have a count.
 _SHARD_SCHEMA = "shard long, block binary, key long, count long, n_grams long"
 
@@ -45,47 +45,102 @@ class OrderCounts:
     counts_of_counts: tuple[int, ...]
 
 
-def count_ngrams(texts: DataFrame, order: int, min_share: float, min_count: int) -> list[OrderCounts]:
-    """The counts of each order from 1 up, over every word of rows with a ``text`` and a ``lang``, neither null.
+class NgramCounter:
+    """Counts over every word of rows with a ``text`` that is never null.
 
     An order returns the keys that reach ``min_count`` and ``min_share`` of its total. So there are at most
     1 / ``min_share`` n-grams and as many contexts, whatever the corpus. Rarer ones still count in all statistics.
     """
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    n_shards = max(
-        math.ceil(n_bytes / TEXT_BYTES_PER_SHARD), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    )
-    blocks = map_batches(texts, partial(_count_partition, order=order, n_shards=n_shards), "shard long, block binary")
-    # A word takes at least two bytes with its separator, which bounds the total of the highest order.
-    orders, total = [], n_bytes // 2
-    for width in range(order, 0, -1):
-        counts, blocks = _sum_shards(blocks, width, n_shards, max(min_count, math.ceil(total * min_share)))
-        orders.insert(0, counts)
-        total = counts.n_grams
-    return orders
-
-
-def ngram_parts(words: Words, languages: pa.Array, order: int) -> np.ndarray:
-    """A column for each word: its own hash, never 0, then those of its contexts from no words to ``order`` - 1."""
-    contexts = [hash_texts(languages)[words.text_no]]
-    for distance in range(1, order):
-        contexts.append(chain(contexts[-1], words.earlier(words.hashes, distance)))
-    parts = (np.stack([words.hashes, *contexts]) >> _HALF).astype(np.uint32)
-    np.maximum(parts[0], 1, out=parts[0])
-    return parts
+
+    def __init__(self, texts: DataFrame, min_share: float, min_count: int):
+        self._texts, self._min_share, self._min_count = texts, min_share, min_count
+        n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+        # A word takes at least two bytes with its separator.
+        self._most_words = n_bytes // 2
+        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._n_shards = max(partitions, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD))
+
+    def count(
+        self, to_parts: Callable[[pa.RecordBatch], np.ndarray], order: int, with_totals: bool = True
+    ) -> list[OrderCounts]:
+        """The counts of each order from 1 up.
+
+        The highest counts occurrences. Each lower one counts the distinct n-grams of the order above that end in it.
+        """
+        shards = _Shards(self._n_shards, with_totals)
+        blocks = map_batches(
+            self._texts, lambda batches: shards.count(map(to_parts, slices(batches))), "shard long, block binary"
+        )
+        orders, total = [], self._most_words
+        for width in range(order, 0, -1):
+            cutoff = max(self._min_count, math.ceil(total * self._min_share))
+            counts, blocks = _merge_shards(blocks, shards, width, cutoff)
+            orders.insert(0, counts)
+            total = counts.n_grams
+        return orders
 
 
 def ngram_keys(parts: np.ndarray) -> np.ndarray:
-    """The keys for the longest context among some leading rows of ``ngram_parts``."""
-    return parts[-1].astype(np.uint64) << _HALF | parts[0]
+    """The key of each column."""
+    context = scramble(parts[1].astype(np.uint64))
+    for earlier in parts[2:]:
+        context = chain(context + np.uint64(1), earlier)
+    return context & ~WORD_BITS | parts[0]
 
 
-def _sum_shards(blocks: DataFrame, width: int, n_shards: int, cutoff: int) -> tuple[OrderCounts, DataFrame]:
-    summed = blocks.groupBy("shard").applyInArrow(
-        lambda shard: _sum_shard(shard["block"], width, n_shards, cutoff), _SHARD_SCHEMA
-    )
+@dataclass(frozen=True)
+class _Shards:
+    """The work of the tasks on both sides of the shuffle."""
+
+    n_shards: int
+    with_totals: bool
+
+    def count(self, all_parts: Iterator[np.ndarray]) -> Iterator[dict]:
+        waiting = []
+        for parts in all_parts:
+            waiting.append(parts)
+            if sum(some.shape[1] for some in waiting) >= WORDS_PER_FLUSH:
+                parts, waiting = np.hstack(waiting), []
+                yield self._to_blocks(parts)
+        if waiting:
+            yield self._to_blocks(np.hstack(waiting))
+
+    def merge(self, blocks: pa.ChunkedArray, width: int, cutoff: int) -> pa.Table:
+        decompress = zstandard.ZstdDecompressor().decompress
+        entries = np.hstack([_unpack(decompress(block.as_py()), width + 2) for block in blocks])
+        parts, keys, counts = _sum_equal(entries[:-1], entries[-1])
+        is_ngram, is_frequent = parts[0] != 0, counts >= cutoff
+        values, n_grams = np.unique(counts[is_ngram], return_counts=True)
+        lower = self._to_blocks(parts[:-1, is_ngram]) if width > 1 else {"shard": [], "block": []}
+        tables = [
+            pa.table(lower, pa.schema({"shard": pa.int64(), "block": pa.binary()})),
+            pa.table({"key": keys[is_frequent].view(np.int64), "count": counts[is_frequent]}),
+            pa.table({"count": values, "n_grams": n_grams}),
+        ]
+        return pa.concat_tables(tables, promote_options="default")
+
+    def _to_blocks(self, parts: np.ndarray) -> dict:
+        parts, keys, counts = _sum_equal(parts, np.ones(parts.shape[1], np.uint32))
+        entries = np.vstack([parts, counts.astype(np.uint32)])
+        if self.with_totals:
+            firsts = run_starts(keys & ~WORD_BITS)
+            totals = entries.take(firsts, axis=1)
+            totals[0], totals[-1] = 0, np.add.reduceat(counts, firsts)
+            entries, keys = np.hstack([entries, totals]), np.concatenate([keys, keys[firsts] & ~WORD_BITS])
+        shards = (scramble(keys) % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
+        by_shard = np.argsort(shards, kind="stable")
+        starts = run_starts(shards[by_shard])
+        compress = zstandard.ZstdCompressor(level=1).compress
+        groups = (by_shard[start:stop] for start, stop in itertools.pairwise([*starts, len(shards)]))
+        blocks = [compress(_pack(entries.take(group, axis=1))) for group in groups]
+        return {"shard": shards[by_shard[starts]], "block": blocks}
+
+
+def _merge_shards(blocks: DataFrame, shards: _Shards, width: int, cutoff: int) -> tuple[OrderCounts, DataFrame]:
+    by_shard = blocks.groupBy("shard")
+    merged = by_shard.applyInArrow(lambda shard: shards.merge(shard["block"], width, cutoff), _SHARD_SCHEMA)
     with_count = F.array(*(F.zeroifnull(F.sum(F.when(F.col("count") == n, F.col("n_grams")))) for n in range(1, 5)))
-    saved, totals = materialize_with_totals(summed, n_grams=F.sum("n_grams"), counts_of_counts=with_count)
+    saved, totals = materialize_with_totals(merged, n_grams=F.sum("n_grams"), counts_of_counts=with_count)
     frequent = saved.where(F.col("key").isNotNull()).select("key", "count").toArrow()
     keys = frequent["key"].to_numpy().view(np.uint64)
     by_key = np.argsort(keys)
@@ -95,64 +150,20 @@ def _sum_shards(blocks: DataFrame, width: int, n_shards: int, cutoff: int) -> tu
     return counts, saved.where(F.col("block").isNotNull()).select("shard", "block")
 
 
-def _count_partition(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[dict]:
-    waiting = []
-    for batch in slices(batches):
-        waiting.append(ngram_parts(Words(batch["text"]), batch["lang"], order))
-        if sum(parts.shape[1] for parts in waiting) >= WORDS_PER_FLUSH:
-            parts, waiting = np.hstack(waiting), []
-            yield _to_blocks(parts, n_shards)
-    if waiting:
-        yield _to_blocks(np.hstack(waiting), n_shards)
-
-
-def _to_blocks(parts: np.ndarray, n_shards: int) -> dict:
-    """Count equal columns, add the totals of their contexts, and deal both out to the shards."""
-    parts, counts = _sum_equal(parts, np.ones(parts.shape[1], np.uint32))
-    firsts = run_starts(parts[-1])
-    totals = np.vstack([parts[:, firsts], np.add.reduceat(counts, firsts).astype(np.uint32)])
-    totals[0] = 0
-    entries = np.hstack([np.vstack([parts, counts.astype(np.uint32)]), totals])
-    shards = (scramble(ngram_keys(entries[:-1])) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    by_shard = np.argsort(shards, kind="stable")
-    starts = run_starts(shards[by_shard])
-    compress = zstandard.ZstdCompressor(level=1).compress
-    groups = (by_shard[start:stop] for start, stop in itertools.pairwise([*starts, len(shards)]))
-    return {"shard": shards[by_shard[starts]], "block": [compress(_pack(entries[:, group])) for group in groups]}
-
-
-def _sum_shard(blocks: pa.ChunkedArray, width: int, n_shards: int, cutoff: int) -> pa.Table:
-    decompress = zstandard.ZstdDecompressor().decompress
-    entries = np.hstack([_unpack(decompress(block.as_py()), width + 2) for block in blocks])
-    parts, counts = _sum_equal(entries[:-1], entries[-1])
-    del entries
-    is_ngram, is_frequent = parts[0] != 0, counts >= cutoff
-    values, n_grams = np.unique(counts[is_ngram], return_counts=True)
-    lower = _to_blocks(parts[:-1, is_ngram], n_shards) if width > 1 else {"shard": [], "block": []}
-    tables = [
-        pa.table(lower, pa.schema({"shard": pa.int64(), "block": pa.binary()})),
-        pa.table({"key": ngram_keys(parts[:, is_frequent]).view(np.int64), "count": counts[is_frequent]}),
-        pa.table({"count": values, "n_grams": n_grams}),
-    ]
-    return pa.concat_tables(tables, promote_options="default")
-
-
-def _sum_equal(parts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct columns in the order of their keys, with the sum of each one's counts."""
+def _sum_equal(parts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct columns in the order of their keys, those keys, and the sum of each one's counts."""
     keys = ngram_keys(parts)
     by_key = np.argsort(keys)
     firsts = run_starts(keys[by_key])
-    return parts[:, by_key[firsts]], np.add.reduceat(counts[by_key], firsts, dtype=np.int64)
+    chosen = by_key[firsts]
+    return parts.take(chosen, axis=1), keys[chosen], np.add.reduceat(counts[by_key], firsts, dtype=np.int64)
 
 
 def _pack(entries: np.ndarray) -> bytes:
-    """The sorted contexts become differences, and bytes of equal weight go together, so that both compress."""
-    entries[-2] = np.diff(entries[-2], prepend=np.uint32(0))
-    return np.ascontiguousarray(entries, "<u4").view(np.uint8).reshape(len(entries), -1, 4).transpose(0, 2, 1).tobytes()
+    """Bytes of equal weight go together, so that the high ones of small numbers compress away."""
+    return np.ascontiguousarray(entries, "<u4").view(np.uint8).reshape(len(entries), -1, 4).transpose(2, 0, 1).tobytes()
 
 
 def _unpack(packed: bytes, n_rows: int) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(n_rows, 4, -1)
-    entries = planes.transpose(0, 2, 1).copy().view("<u4").reshape(n_rows, -1)
-    entries[-2] = np.cumsum(entries[-2], dtype=np.uint32)
-    return entries
+    planes = np.frombuffer(packed, np.uint8).reshape(4, n_rows, -1)
+    return planes.transpose(1, 2, 0).copy().view("<u4").reshape(n_rows, -1)
