@@ -44,12 +44,15 @@ def with_computed(docs: DataFrame, inputs: list[Column], function: BatchFunction
     return with_fields(docs, F.arrow_udf(compute, schema).asNondeterministic()(F.struct(*inputs)))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``SLICE_BYTES`` of a column without nulls."""
+def slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``size`` bytes of a column without nulls."""
     for batch in batches:
         # Counting a byte per row also bounds a slice of empty texts.
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy() + 1)
-        for start, stop in itertools.pairwise([*run_starts(ends // SLICE_BYTES), len(batch)]):
+        lengths = pc.binary_length(batch[column]).to_numpy() + 1
+        before = np.cumsum(lengths) - lengths
+        for start, stop in itertools.pairwise([*run_starts(before // size), len(batch)]):
             yield batch.slice(start, stop - start)
 
 

@@ -1,7 +1,6 @@
 """Encode texts with a byte-level BPE vocabulary in tiktoken's rank format, and decode them again. Neither shuffles."""
 
 import base64
-import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +15,7 @@ from labelmill.errors import SettingsError
 from labelmill.llm.backtracking import BacktrackingEncoder, Merges
 from labelmill.llm.batches import binary_array, flat_bytes, slices, with_computed
 from labelmill.llm.documents import or_empty
-from labelmill.llm.token_ids import ID_TYPE, WordwiseEncoder, read_file
+from labelmill.llm.token_ids import ENCODER_SLICE_BYTES, ID_TYPE, WordwiseEncoder, as_binary, read_file
 
 #: GPT-2's way of cutting a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,21 +56,21 @@ class ByteBpe:
 def _encode(batches: Iterator[pa.RecordBatch], merges: Broadcast, pattern: str) -> Iterator[dict]:
     encode_piece, split = BacktrackingEncoder(Merges(**merges.value)).encode, regex.compile(pattern).findall
 
-    def encode_text(text: str) -> bytes:
-        ids = [rank for piece in split(text) for rank in encode_piece(piece.encode())]
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def encode_each(texts: list[str]) -> pa.Array:
+        ids = ([rank for piece in split(text) for rank in encode_piece(piece.encode())] for text in texts)
+        return pa.array(list(map(as_binary, ids)), pa.large_binary())
 
-    by_word = WordwiseEncoder(lambda words: list(map(encode_text, words)))
-    for batch in slices(batches):
+    by_word = WordwiseEncoder(encode_each)
+    for batch in slices(batches, ENCODER_SLICE_BYTES):
         texts = batch["text"]
         # Another pattern's pieces may reach across the end of a word.
-        yield {"token_ids": by_word(texts) if pattern == SPLIT_PATTERN else list(map(encode_text, texts.to_pylist()))}
+        yield {"token_ids": by_word(texts) if pattern == SPLIT_PATTERN else encode_each(texts.to_pylist())}
 
 
 def _decode(batches: Iterator[pa.RecordBatch], merges: Broadcast) -> Iterator[dict]:
     by_rank = {rank: token.encode("latin-1") for token, rank in merges.value["ranks"].items()}
     vocabulary = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
-    for batch in slices(batches, "token_ids"):
+    for batch in slices(batches, column="token_ids"):
         ids, offsets = flat_bytes(batch["token_ids"])
         tokens = vocabulary.take(ids.view(ID_TYPE))
         if tokens.null_count:

@@ -4,9 +4,7 @@ A document is cut only where it must be: into full sequences and one remainder.
 own partition as they come, so nothing is shuffled and no ids wait in memory.
 """
 
-import json
-import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,12 +12,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from labelmill.errors import require_at_least
 from labelmill.llm.batches import map_batches, slices
 from labelmill.llm.documents import or_empty
-from labelmill.llm.token_ids import ID_TYPE, WordwiseEncoder, read_file
+from labelmill.llm.json_tokenizer import JsonTokenizer
+from labelmill.llm.token_ids import ENCODER_SLICE_BYTES, ID_TYPE, as_binary, read_file
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
@@ -75,7 +73,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int =
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(read_file(spark, tokenizer_path).decode())
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text"), F.spark_partition_id().alias("partition"))
-    pack = partial(_pack, tokenizer=tokenizer, capacity=sequence_length, end=_as_binary([end_id]))
+    pack = partial(_pack, tokenizer=tokenizer, capacity=sequence_length, end=as_binary([end_id]))
     return map_batches(texts.sortWithinPartitions("doc_id", "text"), pack, PIECE_SCHEMA)
 
 
@@ -86,17 +84,17 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: i
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return grouped.select(
         "sequence_id",
-        F.rpad(ids, sequence_length * ID_TYPE.itemsize, F.lit(_as_binary([pad_id]))).alias("token_ids"),
+        F.rpad(ids, sequence_length * ID_TYPE.itemsize, F.lit(as_binary([pad_id]))).alias("token_ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
     )
 
 
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, capacity: int, end: bytes) -> Iterator[dict]:
-    encode, packer = _load_encoder(tokenizer.value), SumOfSquaresPacker(capacity)
-    for batch in slices(batches):
+    encode, packer = JsonTokenizer(tokenizer.value).encode, SumOfSquaresPacker(capacity)
+    for batch in slices(batches, ENCODER_SLICE_BYTES):
         first_sequence, pieces = batch["partition"][0].as_py() << _SEQUENCE_BITS, []
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]).to_pylist()):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
             ids += end
             n_tokens = len(ids) // ID_TYPE.itemsize
             for start in range(0, n_tokens, capacity):
@@ -105,31 +103,3 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, capacity: int
                 own = ids[start * ID_TYPE.itemsize : (start + length) * ID_TYPE.itemsize]
                 pieces.append((doc_id, start, length, n_tokens, first_sequence + window, offset, own))
         yield dict(zip(_PIECE_FIELDS, zip(*pieces)))
-
-
-def _load_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_each(texts: list[str]) -> list[bytes]:
-        return [_as_binary(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
-
-    if _splits_at_word_ends(json.loads(definition)):
-        return WordwiseEncoder(encode_each)
-    return lambda texts: pa.array(encode_each(texts.to_pylist()))
-
-
-def _splits_at_word_ends(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(added["rstrip"] or {" ", "\n"} & set(added["content"]) for added in definition["added_tokens"])
-    )
-
-
-def _as_binary(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)

@@ -1,6 +1,7 @@
 """What the tokenizing operators share. Token ids travel as binary: little-endian unsigned 32-bit integers."""
 
 import os
+import struct
 from collections.abc import Callable
 
 import numpy as np
@@ -8,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from labelmill.errors import require_text
-from labelmill.llm.batches import binary_array, flat_bytes, sorted_set
+from labelmill.llm.batches import binary_array, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-#: A task remembers the ids of this many words, each of at most ``MAX_REMEMBERED_BYTES``, and then starts afresh.
-MAX_REMEMBERED_WORDS = 400_000
-MAX_REMEMBERED_BYTES = 48
+#: Texts are encoded in slices of this size, since each slice has to look through the remembered words.
+ENCODER_SLICE_BYTES = 4 << 20
+#: A task remembers about this many bytes of words, with their ids.
+MAX_REMEMBERED_BYTES = 8 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,40 +36,42 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 class WordwiseEncoder:
     """Encodes each distinct word of many texts once, then assembles the texts' ids without a Python loop.
 
-    A word here includes the white space before it. This is exact for tokenizers whose pieces never reach from other
-    characters into the white space that follows them. ``encode_words`` turns a list of words into their binary ids.
+    A word here includes the white space before it, and ends only where a piece of GPT-2's split pattern must end too.
+    So for tokenizers that split like that, the result is exact. ``encode_words`` gives each word's binary ids.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        # The frequent words were met early, so it is the later half that is forgotten.
+        while self._words.nbytes > MAX_REMEMBERED_BYTES:
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         data, offsets = flat_bytes(texts)
-        cuts = sorted_set(np.concatenate([offsets, _word_ends(data)]))
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct_ids = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, id_offsets = flat_bytes(distinct_ids.take(words.indices))
+        cuts, n_known = _word_bounds(data, offsets), len(self._words)
+        numbered = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
+        new = [word.decode(errors="replace") for word in numbered.dictionary[n_known:].to_numpy(zero_copy_only=False)]
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, self._encode_words(new)])
+        ids, id_offsets = flat_bytes(self._ids.take(numbered.indices[n_known:]))
         return binary_array(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
-    def _ids_of(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        for at, ids in zip(new, self._encode_words([word.decode(errors="replace") for word in words[new]])):
-            found[at] = ids
-            if len(word := words[at]) <= MAX_REMEMBERED_BYTES:
-                self._known[word] = ids
-        return found
 
+def as_binary(ids: list[int]) -> bytes:
+    """Token ids in the form that they travel in."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow a character which is certainly no white space.
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts meet, where ASCII letters give way to other ASCII, and the spaces after what is no white space.
 
     Beyond ASCII, all white space has two bytes starting with C2, or three starting with E1 to E3.
     """
-    at = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) + 3
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_bound[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    at = np.flatnonzero((data[3:] == ord(" ")) & ~is_bound[3:-1]) + 3
     last, third_last = data[at - 1], data[at - 3]
     may_be_space = (last >= 0x80) & ((data[at - 2] == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3)))
-    return at[(last > ord(" ")) & ~may_be_space]
+    is_bound[at[(last > ord(" ")) & ~may_be_space]] = is_bound[offsets] = True
+    return np.flatnonzero(is_bound)
