@@ -1,11 +1,14 @@
 """Pack tokenized documents into training sequences by the sum-of-squares rule (Csirik and others, 2006).
 
-A document is cut only where it must be: into full sequences and one remainder. Each task packs the remainders of its
-own partition as they come, so nothing is shuffled and no ids wait in memory.
+A document that fits a sequence is never cut; a longer one becomes full sequences and a remainder. Each task packs its
+own partition as it comes, so nothing is shuffled. The rule leaves some windows open at the end, so a task holds a few
+full sequences back and cuts those up to fill them.
 """
 
+import bisect
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,10 @@ from labelmill.llm.json_tokenizer import JsonTokenizer
 from labelmill.llm.token_ids import ENCODER_SLICE_BYTES, ID_TYPE, as_binary, read_file
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
+#: A task holds back at most this many tokens, and leaves a gap as padding if it is smaller than ``MIN_FILLED_GAP``.
+RESERVE_TOKENS = 1 << 20
+MIN_FILLED_GAP = 32
 
-_PIECE_FIELDS = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
 # A sequence id holds the sequence's number in its partition in these low bits, and the partition above.
 _SEQUENCE_BITS = 32
 
@@ -43,15 +48,27 @@ class SumOfSquaresPacker:
         """The number of the window that takes an item, and the item's offset there. Ties go to the fullest window."""
         highest = self._capacity - size
         level = highest - int((self._leaving[: highest + 1] + self._entering[size:])[::-1].argmin())
+        return self._put(size, level), level
+
+    def open_gaps(self, min_size: int) -> list[int]:
+        """The room in each open window that has at least ``min_size``, the largest last."""
+        levels = range(self._capacity - min_size, 0, -1)
+        return [self._capacity - level for level in levels for _ in self._at_level[level]]
+
+    def fill(self, size: int, gap: int) -> tuple[int, int]:
+        """Like ``place``, but in a window with exactly this much room."""
+        return self._put(size, self._capacity - gap), self._capacity - gap
+
+    def _put(self, size: int, level: int) -> int:
         if level:
             window = self._at_level[level].pop()
             self._recount(level)
         else:
             window, self._n_windows = self._n_windows, self._n_windows + 1
-        if level < highest:
+        if level + size < self._capacity:
             self._at_level[level + size].append(window)
             self._recount(level + size)
-        return window, level
+        return window
 
     def _recount(self, level: int) -> None:
         count = len(self._at_level[level])
@@ -66,15 +83,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int =
     unsigned 32-bit integers, and lies at ``offset`` in the sequence ``sequence_id``. Sequences have no gaps.
 
     A null or empty text is the end id alone. Null ids and repeated rows are packed like any others, and other columns
-    are ignored. Each partition is sorted first, so a repeated task packs it the same way. Its last windows stay partly
-    empty, so larger partitions waste less.
+    are ignored. Each partition is sorted first, so a repeated task packs it the same way.
     """
     require_at_least(1, sequence_length=sequence_length)
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(read_file(spark, tokenizer_path).decode())
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text"), F.spark_partition_id().alias("partition"))
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text")).sortWithinPartitions("doc_id", "text")
     pack = partial(_pack, tokenizer=tokenizer, capacity=sequence_length, end=as_binary([end_id]))
-    return map_batches(texts.sortWithinPartitions("doc_id", "text"), pack, PIECE_SCHEMA)
+    return map_batches(texts.withColumn("partition", F.spark_partition_id()), pack, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -90,16 +106,54 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: i
     )
 
 
+class _Piece(NamedTuple):
+    doc_id: int | None
+    start: int
+    length: int
+    doc_tokens: int
+    token_ids: bytes
+
+    def part(self, skipped: int, most: int) -> "_Piece":
+        length = min(most, self.length - skipped)
+        ids = self.token_ids[skipped * ID_TYPE.itemsize : (skipped + length) * ID_TYPE.itemsize]
+        return self._replace(start=self.start + skipped, length=length, token_ids=ids)
+
+
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, capacity: int, end: bytes) -> Iterator[dict]:
-    encode, packer = JsonTokenizer(tokenizer.value).encode, SumOfSquaresPacker(capacity)
+    encode, packer, reserve = JsonTokenizer(tokenizer.value).encode, SumOfSquaresPacker(capacity), []
     for batch in slices(batches, ENCODER_SLICE_BYTES):
-        first_sequence, pieces = batch["partition"][0].as_py() << _SEQUENCE_BITS, []
+        partition, placed = batch["partition"][0].as_py(), []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
-            ids += end
-            n_tokens = len(ids) // ID_TYPE.itemsize
+            n_tokens = len(ids) // ID_TYPE.itemsize + 1
+            whole = _Piece(doc_id, 0, n_tokens, n_tokens, ids + end)
             for start in range(0, n_tokens, capacity):
-                length = min(capacity, n_tokens - start)
-                window, offset = packer.place(length)
-                own = ids[start * ID_TYPE.itemsize : (start + length) * ID_TYPE.itemsize]
-                pieces.append((doc_id, start, length, n_tokens, first_sequence + window, offset, own))
-        yield dict(zip(_PIECE_FIELDS, zip(*pieces)))
+                piece = whole.part(start, capacity)
+                if piece.length == capacity < n_tokens and len(reserve) < RESERVE_TOKENS // capacity:
+                    reserve.append(piece)
+                else:
+                    placed.append((piece, *packer.place(piece.length)))
+        yield _as_columns(placed, partition)
+    if reserve:
+        yield _as_columns(list(_fill_gaps(packer, reserve)), partition)
+
+
+def _fill_gaps(packer: SumOfSquaresPacker, reserve: list[_Piece]) -> Iterator[tuple[_Piece, int, int]]:
+    """Cut full pieces into the widest gaps, for as long as that saves a whole window."""
+    gaps = packer.open_gaps(MIN_FILLED_GAP)
+    for piece in reserve:
+        if sum(gaps) < piece.length:
+            yield piece, *packer.place(piece.length)
+            continue
+        done = 0
+        while done < piece.length:
+            part = piece.part(done, gap := gaps.pop())
+            yield part, *packer.fill(part.length, gap)
+            done += part.length
+            if gap - part.length >= MIN_FILLED_GAP:
+                bisect.insort(gaps, gap - part.length)
+
+
+def _as_columns(placed: list[tuple[_Piece, int, int]], partition: int) -> dict:
+    pieces, windows, offsets = zip(*placed)
+    sequences = np.array(windows) + (partition << _SEQUENCE_BITS)
+    return dict(zip(_Piece._fields, zip(*pieces))) | {"sequence_id": sequences, "offset": offsets}
