@@ -1,5 +1,7 @@
 """The language model against the textbook formulas, the measures against plain Python, and the verdicts."""
 
+import functools
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -20,7 +22,8 @@ class TextbookKneserNey:
         self.order = order
         self.counts = {order: Counter(gram for language, text in corpus for gram in self.grams(language, text))}
         for width in range(order - 1, 0, -1):
-            self.counts[width] = Counter((language, before[1:], word) for language, before, word in self.counts[width + 1])
+            longer = self.counts[width + 1]
+            self.counts[width] = Counter((language, before[1:], word) for language, before, word in longer)
 
     def grams(self, language, text):
         padded = [None] * (self.order - 1) + words_of(text)
@@ -115,8 +118,25 @@ def test_each_language_has_its_own_upper_and_lower_band(spark):
     assert judged[6].perplexity < judged[6].min_perplexity and not any(row.base_failed for row in judged.values())
 
 
-def test_the_bands_agree_with_the_quality_labels(spark, generated_dir):
-    verdicts = quality_verdicts(spark, generated_dir).where("NOT base_failed")
-    labelled = verdicts.join(spark.read.parquet(f"{generated_dir}/labels.parquet"), "doc_id")
-    outcomes = Counter((row.quality, row.kept) for row in labelled.collect())
-    assert outcomes[1, False] <= 0.02 * outcomes[1, True] and outcomes[0, True] <= 0.2 * outcomes[0, False]
+@functools.cache
+def labelled_outcomes(spark, scale):
+    """How many documents that pass the fixed rules have each pair of quality label and verdict."""
+    folder = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    verdicts = quality_verdicts(spark, folder).where("NOT base_failed")
+    labelled = verdicts.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    return Counter((row.quality, row.kept) for row in labelled.collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_bands_keep_good_documents(spark, scale):
+    outcomes = labelled_outcomes(spark, scale)
+    assert outcomes[1, False] <= 0.02 * outcomes[1, True]
+
+
+TOO_SMALL = pytest.mark.xfail(strict=True, reason="a model of 1000 documents lets a quarter of the junk through")
+
+
+@pytest.mark.parametrize("scale", [pytest.param("sf0.01", marks=TOO_SMALL), "sf0.1"])
+def test_the_bands_reject_junk(spark, scale):
+    outcomes = labelled_outcomes(spark, scale)
+    assert outcomes[0, True] <= 0.2 * outcomes[0, False]
