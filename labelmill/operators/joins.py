@@ -76,7 +76,8 @@ def salted_join(
     cheaper to scan. A row's salt is the partition that it comes from: that spreads even exact copies, and a retried
     task gives the same.
     """
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    fields = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(fields[key].dataType) for key in keys))
     hashes = (rows if key_source is None else key_source).select(key_hash.alias("hash"))
     is_hot = key_hash.isin(hashes.freqItems(["hash"], HOT_KEY_SHARE).first()[0])
     settings = rows.sparkSession.conf

@@ -25,6 +25,11 @@ def test_a_salted_lookup_equals_a_plain_join(as_if_large, skewed, table, how):
     assert_same_rows(lookup(skewed, table, ["key"], how).collect(), skewed.join(table, "key", how).collect())
 
 
+def test_a_key_may_be_a_struct_with_a_field_that_is_never_null(as_if_large, skewed, table):
+    rows, found = (side.withColumn("key", F.struct(F.hash(F.col("key").cast("long")))) for side in (skewed, table))
+    assert_same_rows(lookup(rows, found, ["key"]).collect(), rows.join(found, "key", "left").collect())
+
+
 def test_hot_keys_are_spread_over_the_tasks(as_if_large, set_conf, skewed, table):
     set_conf("spark.sql.shuffle.partitions", "32")
     assert largest_share(skewed.join(table, "key", "left")) > 0.59
