@@ -5,14 +5,19 @@ Lines are split at line feeds and compared by a 64-bit hash, without the ASCII w
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.errors import require_at_least
 from labelmill.functions.binding import evaluated_once
+from labelmill.llm.batches import ranges, with_computed
 from labelmill.llm.documents import or_empty, recount_chars, row_key, unused_name, with_fields
-from labelmill.operators.joins import lookup, save_measured
+from labelmill.operators.joins import Measured, lookup, salted_join, save_measured
 from labelmill.workspace import materialize
 
 #: An estimate within this many standard errors of the threshold is replaced by an exact count.
@@ -32,23 +37,23 @@ def remove_boilerplate(
     and repeated rows add no spread and get the same result. ``n_chars``, if present, is brought up to date.
     """
     occurrences = materialize(line_occurrences(docs, site))
-    widespread = widespread_lines(occurrences, min_sites, sketch_bits).select("line_hash", "first_doc_id")
-    unwanted = lookup(occurrences, widespread, ["line_hash"], "inner")
-    if keep_first:
-        unwanted = unwanted.where(F.coalesce(F.col("row.doc_id") != F.col("first_doc_id"), F.lit(True)))
-
-    key, places = unused_name(docs, "_row"), unused_name(docs, "_places")
-    removals = unwanted.groupBy(F.col("row").alias(key)).agg(F.collect_set("place").alias(places))
-    marked = lookup(docs.withColumn(key, row_key()), removals, [key])
+    widespread = save_measured(widespread_lines(occurrences, min_sites, sketch_bits).drop("n_sites", "is_exact"))
+    if not keep_first:
+        widespread = widespread.part(lambda lines: lines.withColumn("first_doc_id", F.lit(None).cast("long")))
+    places = unused_name(docs, "_places")
+    if widespread.fits_broadcast:
+        marked = _mark_in_place(docs, widespread, places)
+    else:
+        marked = _mark_by_join(docs, occurrences, widespread, places)
     cleaned = with_fields(marked, _without(F.coalesce(places, F.array().cast("array<int>"))))
-    return recount_chars(cleaned.drop(key, places))
+    return recount_chars(cleaned.drop(places))
 
 
 def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
     """Each line that isn't blank, as the key of its ``row``, a ``site_hash``, its ``place`` and its ``line_hash``."""
     keyed = docs.select(row_key().alias("row"), F.xxhash64(site).alias("site_hash"), "text")
     lines = keyed.select("row", "site_hash", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    content = F.btrim("line", F.lit(_WHITE_SPACE))
+    content = _content(F.col("line"))
     return lines.where(content != "").select("row", "site_hash", "place", F.xxhash64(content).alias("line_hash"))
 
 
@@ -79,6 +84,39 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
     )
 
 
+def _mark_in_place(docs: DataFrame, widespread: Measured, places: str) -> DataFrame:
+    """Add the places of the lines to remove, from a sorted copy of their hashes in each task. No text is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(widespread.rows.toArrow().sort_by("line_hash").combine_chunks())
+    hashes = F.transform(F.split(or_empty("text"), "\n"), lambda line: F.xxhash64(_content(line)))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        known, first_ids = shared.value["line_hash"].to_numpy(), shared.value["first_doc_id"]
+        for batch in batches:
+            own, counts = batch["hashes"].flatten().to_numpy(), batch["hashes"].value_lengths().to_numpy()
+            rows, at = np.repeat(np.arange(len(batch)), counts), np.searchsorted(known, own)
+            found = np.flatnonzero(np.searchsorted(known, own, "right") > at)
+            is_first = pc.equal(first_ids.take(at[found]), batch["doc_id"].take(rows[found])).fill_null(False)
+            found = found[~np.asarray(is_first, bool)]
+            offsets = np.searchsorted(rows[found], np.arange(len(batch) + 1))
+            yield {places: pa.ListArray.from_arrays(offsets, ranges(np.zeros_like(counts), counts)[found])}
+
+    inputs = [F.col("doc_id").cast("long").alias("doc_id"), hashes.alias("hashes")]
+    return with_computed(docs, inputs, find, f"{places} array<int>")
+
+
+def _mark_by_join(docs: DataFrame, occurrences: DataFrame, widespread: Measured, places: str) -> DataFrame:
+    """The same for any number of lines, at the price of shuffling the texts once."""
+    key = unused_name(docs, "_row")
+    found = lookup(occurrences, widespread, ["line_hash"], "inner")
+    unwanted = found.where(F.coalesce(F.col("row.doc_id") != F.col("first_doc_id"), F.lit(True)))
+    removals = unwanted.groupBy(F.col("row").alias(key)).agg(F.collect_set("place").alias(places))
+    return salted_join(docs.withColumn(key, row_key()), removals, [key], "left").drop(key)
+
+
+def _content(line: Column) -> Column:
+    return F.btrim(line, F.lit(_WHITE_SPACE))
+
+
 def _without(places: Column) -> Column:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)

@@ -38,7 +38,9 @@ def test_only_lines_of_enough_sites_are_removed(spark, set_conf, threshold):
     assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed_lines").collect(), expected)
 
 
-def test_the_first_document_may_keep_its_lines_and_lengths_follow(spark):
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_the_first_document_may_keep_its_lines_and_lengths_follow(spark, set_conf, threshold):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
     docs = documents(spark, ROWS).withColumn("n_chars", F.lit(-1))
     cleaned = by_id(remove_boilerplate(docs, min_sites=3, keep_first=True))
     assert (cleaned[1].text, cleaned[1].n_chars) == ("Menu\nfirst\n\nMenu", 16)
