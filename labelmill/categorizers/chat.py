@@ -44,7 +44,7 @@ class ChatCategorizer:
 
     def __call__(self, request: BatchRequest) -> str:
         body = {"model": self.model_name, "temperature": 0, "messages": self._messages(request)}
-        response = self.endpoint.post(json.dumps(body))
+        response = self.endpoint.post(json.dumps(body)).unless_rate_limited()
         if not response.accepted:
             raise ConnectionError(f"the chat service answered {response.status_code}: {response.text}")
         return json.loads(response.text)["choices"][0]["message"]["content"]

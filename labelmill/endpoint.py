@@ -1,9 +1,13 @@
 """The HTTP client behind the API sink and the chat categorizer."""
 
+import base64
 import http.client
+import time
+import urllib.request
 from collections.abc import Mapping
+from email.utils import mktime_tz, parsedate_tz
 from typing import NamedTuple, Protocol
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from labelmill.errors import SettingsError, require_at_least, require_text
 
@@ -15,11 +19,27 @@ class Response(NamedTuple):
 
     status_code: int | None
     text: str = ""
+    #: The seconds that the service asks the caller to wait, if it says.
+    retry_after: float | None = None
 
     @property
     def accepted(self) -> bool:
         return self.status_code is not None and 200 <= self.status_code <= 299
 
+    def unless_rate_limited(self) -> "Response":
+        """This response, or ``RateLimited`` raised if it only asks the caller to come back later."""
+        if self.status_code == 429 or (self.status_code == 503 and self.retry_after is not None):
+            raise RateLimited(self)
+        return self
+
+
+class RateLimited(ConnectionError):
+    """A service turned a request away for now. Jobs wait and repeat it without counting an attempt."""
+
+    def __init__(self, response: Response):
+        super().__init__(f"the service answered {response.status_code}: {response.text}")
+        self.response = response
+
 
 class Endpoint(Protocol):
     """Something that JSON can be posted to."""
@@ -30,7 +50,8 @@ class Endpoint(Protocol):
 class HttpEndpoint:
     """Posts JSON to one URL. Each task gets its own copy, which keeps one connection open for all its batches.
 
-    Redirects are answers like any other and aren't followed, so the token never goes to another host.
+    Redirects are answers like any other and aren't followed, so the token never goes to another host. The executor's
+    ``http_proxy``, ``https_proxy`` and ``no_proxy`` are followed.
     """
 
     def __init__(
@@ -54,14 +75,41 @@ class HttpEndpoint:
     def post(self, body: str, headers: Mapping[str, str] | None = None) -> Response:
         """Send the body and return whatever the service answers. Connection trouble is raised."""
         if self._connection is None:
-            connect = http.client.HTTPSConnection if self._parts.scheme == "https" else http.client.HTTPConnection
-            self._connection = connect(self._parts.hostname, self._parts.port, timeout=self.timeout_seconds)
-        resource = self._parts._replace(scheme="", netloc="").geturl()
+            self._connect()
         try:
-            self._connection.request("POST", resource, body.encode(), {**self._headers, **(headers or {})})
+            self._connection.request("POST", self._resource, body.encode(), {**self._sent_headers, **(headers or {})})
             answer = self._connection.getresponse()
-            return Response(answer.status, answer.read().decode(errors="replace"))
+            text = answer.read().decode(errors="replace")
         except (OSError, http.client.HTTPException):
             self._connection.close()
             self._connection = None
             raise
+        response = Response(answer.status, text)
+        return response if response.accepted else response._replace(retry_after=_wait(answer.getheader("Retry-After")))
+
+    def _connect(self) -> None:
+        target, is_secure = self._parts, self._parts.scheme == "https"
+        connect = http.client.HTTPSConnection if is_secure else http.client.HTTPConnection
+        self._resource, self._sent_headers = target._replace(scheme="", netloc="").geturl(), self._headers
+        proxy_url = urllib.request.getproxies().get(target.scheme)
+        if not proxy_url or urllib.request.proxy_bypass(target.netloc):
+            self._connection = connect(target.hostname, target.port, timeout=self.timeout_seconds)
+            return
+
+        proxy, for_proxy = urlsplit(proxy_url if "://" in proxy_url else f"http://{proxy_url}"), {}
+        if proxy.username:
+            login = unquote(f"{proxy.username}:{proxy.password or ''}")
+            for_proxy["Proxy-Authorization"] = f"Basic {base64.b64encode(login.encode()).decode()}"
+        self._connection = connect(proxy.hostname, proxy.port or http.client.HTTP_PORT, timeout=self.timeout_seconds)
+        if is_secure:
+            self._connection.set_tunnel(target.hostname, target.port, for_proxy)
+        else:
+            self._resource, self._sent_headers = self.url, self._headers | for_proxy
+
+
+def _wait(retry_after: str | None) -> float | None:
+    """The seconds that a Retry-After header stands for: it holds either their number or a date."""
+    if retry_after and retry_after.strip().isdecimal():
+        return float(retry_after)
+    moment = parsedate_tz(retry_after)
+    return max(0.0, mktime_tz(moment) - time.time()) if moment else None

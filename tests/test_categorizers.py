@@ -70,6 +70,30 @@ def test_without_a_token_there_is_no_authorization_header(https):
     assert https.return_value.request.call_args.args[3] == {"Content-Type": "application/json"}
 
 
+def test_a_secure_post_is_tunnelled_through_the_proxy_unless_its_host_is_exempt(https, monkeypatch):
+    monkeypatch.setenv("https_proxy", "http://made:up@proxy.example:3128")
+    monkeypatch.setenv("no_proxy", "near.example")
+    for host in ("api.example", "near.example"):
+        HttpEndpoint(f"https://{host}", "rows").post("{}")
+    assert [call.args for call in https.call_args_list] == [("proxy.example", 3128), ("near.example", None)]
+    login = {"Proxy-Authorization": "Basic bWFkZTp1cA=="}
+    https.return_value.set_tunnel.assert_called_once_with("api.example", None, login)
+
+
+def test_a_plain_post_names_its_whole_url_to_the_proxy(https, monkeypatch):
+    monkeypatch.setenv("http_proxy", "proxy.example")
+    monkeypatch.setattr("http.client.HTTPConnection", https)
+    HttpEndpoint("http://api.example", "rows").post("{}")
+    assert https.call_args.args == ("proxy.example", 80)
+    assert https.return_value.request.call_args.args[1] == "http://api.example/rows"
+
+
+@pytest.mark.parametrize(("header", "seconds"), [("7", 7), ("Wed, 21 Oct 2015 07:28:00 GMT", 0), (None, None)])
+def test_a_refusal_tells_how_long_to_wait(https, header, seconds):
+    https.return_value.getresponse.return_value.configure_mock(status=429, getheader=lambda _: header)
+    assert HttpEndpoint("https://api.example", "rows").post("{}").retry_after == seconds
+
+
 def test_a_broken_connection_is_replaced(https):
     https.return_value.request.side_effect = [TimeoutError(), None]
     endpoint = HttpEndpoint("https://api.example", "rows")
