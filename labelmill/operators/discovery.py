@@ -6,9 +6,9 @@ details. The counts of words and word pairs over the whole column show this stru
 * an opener is a word that often stands first, and that no particular word follows;
 * the words of a name stick together far more than chance would have it, and a unit sticks to its number.
 
-So a value's head is the run of words that stick together from its first word that is no opener. Heads that many
+So a value's head is the run of words that stick together from its first word that is no opener. Heads that several
 values share become the categories. A ``PhraseModel`` trained on those values then places the rest, which are mostly
-misspelled.
+misspelled. Each of the things that a value joins counts as a value of its own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labelmill.functions.binding import evaluated_once
 from labelmill.functions.labels import MAX_LABEL_WORDS, OTHER_LABEL
-from labelmill.functions.text import JOINER, lower_words
+from labelmill.functions.text import JOINER, lower_words, pieces
 from labelmill.operators.frames import put_together, spread, take_apart
 from labelmill.operators.joins import lookup
 from labelmill.operators.learning import PhraseModel
@@ -28,39 +28,53 @@ OPENER_SHARE = 0.4
 STICKY_SHARE = 0.15
 #: A head must make up this share of its rarest word's occurrences. Below it, it is the stump of a misspelled name.
 WHOLE_NAME_SHARE = 0.08
-#: The confidence that a left-over value needs to join a category.
+#: The confidence that a left-over value needs to join a category. It must also hold a word of the category's name.
 MIN_CONFIDENCE = 0.2
 
 
-def discover_categories(values: DataFrame, min_values: int = 3, min_share: float = 0.0003) -> DataFrame:
-    """For ``column_values``: each value's ``category``, what it was ``placed_by``, and the category's size.
+def discover_categories(values: DataFrame, min_values: int = 3) -> DataFrame:
+    """For ``column_values``: the ``categories`` of the things that each value joins, in order.
 
-    A value is placed by its 'head', by 'similar' phrases, or by 'nothing', which puts it under ``OTHER_LABEL``. To
-    found a category takes ``min_values`` values, and ``min_share`` of all.
+    ``category`` is the first of them, ``category_values`` the number of values that have it first, and ``placed_by``
+    tells how it was found: by the 'head', by 'similar' phrases, or by 'nothing', which gives ``OTHER_LABEL``. To found
+    a category takes ``min_values`` distinct things, however many others the column has.
     """
-    values, total = materialize_with_count(values)
-    headed = materialize(_with_heads(values, total, min_values))
-    needed = F.greatest(F.lit(max(min_values, min_share * total)), WHOLE_NAME_SHARE * F.col("rarest_word"))
+    things_of_value = F.transform(pieces("raw_value"), lambda piece: F.lower(piece))
+    parts = materialize(take_apart(values, things_of_value).withColumnRenamed("item", "thing"))
+    placed = _place_things(parts.select(F.col("thing").alias("raw_value")).dropna().distinct(), min_values)
+    found = lookup(parts, placed.withColumnRenamed("raw_value", "thing"), ["thing"])
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "category", "placed_by")))
+    whole = put_together(found.fillna({"category": OTHER_LABEL, "placed_by": "nothing"}), in_order.alias("things"))
+    first = F.col("things")[0]
+    listed = materialize(
+        whole.select("raw_value", "n_rows", first.category, first.placed_by, "things.category").toDF(
+            "raw_value", "n_rows", "category", "placed_by", "categories"
+        )
+    )
+    sizes = listed.groupBy("category").agg(F.count("*").alias("category_values"))
+    return lookup(listed, sizes, ["category"], "inner").select(*listed.columns, "category_values")
+
+
+def _place_things(things: DataFrame, min_values: int) -> DataFrame:
+    """Those single things, each a ``raw_value``, that have a ``category``, and what they were ``placed_by``."""
+    things, total = materialize_with_count(things)
+    headed = materialize(_with_heads(things, total, min_values))
     names = (
         headed.groupBy("head")
         .agg(F.count("*").alias("n_values"), F.min("rarest_word").alias("rarest_word"))
-        .where(F.col("n_values") >= needed)
+        .where(F.col("n_values") >= F.greatest(F.lit(min_values), WHOLE_NAME_SHARE * F.col("rarest_word")))
         .select("head", _as_name(F.col("head")).alias("category"))
     )
-    named = lookup(headed, names, ["head"]).select("raw_value", "n_rows", "category")
+    named = lookup(headed, names, ["head"]).select("raw_value", "category")
     founders, others = named.where(F.col("category").isNotNull()), named.where(F.col("category").isNull())
 
     model = PhraseModel.train(founders.withColumn("labels", F.array("category")))
-    is_sure = F.col("confidence_score") >= MIN_CONFIDENCE
-    latecomers = model.predict(others.drop("category")).select(
-        "raw_value",
-        "n_rows",
-        F.when(is_sure, F.col("predicted_label")).otherwise(OTHER_LABEL).alias("category"),
-        F.when(is_sure, "similar").otherwise("nothing").alias("placed_by"),
+    name_words = F.filter(lower_words("predicted_label"), lambda word: word.rlike(r"^\p{L}"))
+    is_sure = (F.col("confidence_score") >= MIN_CONFIDENCE) & F.arrays_overlap(lower_words("raw_value"), name_words)
+    latecomers = model.predict(others.drop("category")).where(is_sure)
+    return founders.withColumn("placed_by", F.lit("head")).union(
+        latecomers.select("raw_value", "predicted_label", F.lit("similar"))
     )
-    placed = materialize(founders.withColumn("placed_by", F.lit("head")).unionByName(latecomers))
-    sizes = placed.groupBy("category").agg(F.count("*").alias("category_values"))
-    return lookup(placed, sizes, ["category"], "inner").select(*placed.columns, "category_values")
 
 
 def _as_name(head: Column) -> Column:

@@ -45,11 +45,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if is_in_few_tasks else rows
 
 
-def take_apart(rows: DataFrame, items: Column, lookahead: int = 0) -> DataFrame:
+def take_apart(rows: DataFrame, items: Column, *beside: str) -> DataFrame:
     """Explode an array of each distinct row into ``item`` and its ``offset``, with ``ROW_KEY`` and ``WHOLE_ROW``.
 
-    ``ahead`` holds the next ``lookahead`` items, this one first. A plain explode would instead repeat a whole text
-    beside each of its words, which costs the square of its length.
+    Only the columns named ``beside`` are repeated with every item. A plain explode would instead repeat a whole text
+    with each of its words, which costs the square of its length.
     """
     whole = F.struct(rows.columns)
     key, check = F.xxhash64(F.to_json(whole)), F.hash(F.to_json(whole))
@@ -59,7 +59,7 @@ def take_apart(rows: DataFrame, items: Column, lookahead: int = 0) -> DataFrame:
         F.when(F.zeroifnull("offset") == 0, F.col(WHOLE_ROW)).alias(WHOLE_ROW),
         "offset",
         "item",
-        F.slice("items", F.col("offset") + 1, lookahead).alias("ahead"),
+        *(F.col(WHOLE_ROW)[name].alias(name) for name in beside),
     )
 
 

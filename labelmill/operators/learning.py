@@ -48,7 +48,7 @@ class PhraseModel:
         best = latest_per_key(counts, ["phrase"], ["hits", "label"], F.sum("n_values").alias("phrase_values"))
         reliability = F.col("hits") / (F.col("phrase_values") + DOUBT)
         confidence = F.when(F.col("phrase") == _FALLBACK, 0.0).otherwise(reliability)
-        rules = best.select("phrase", "label", confidence.alias("confidence_score"))
+        rules = best.select("phrase", "label", "hits", "phrase_values", confidence.alias("confidence_score"))
         return cls(materialize(rules))
 
     def predict(self, values: DataFrame) -> DataFrame:
@@ -56,8 +56,20 @@ class PhraseModel:
 
         A value without any known phrase gets the commonest label, with a confidence of 0.
         """
-        phrases = take_apart(spread(values), _phrases("raw_value")).withColumnRenamed("item", "phrase")
-        best = F.max(F.struct("confidence_score", "label"))
+        return self._apply(values, F.col("confidence_score"))
+
+    def predict_left_out(self, examples: DataFrame, was_trained_on: Column) -> DataFrame:
+        """Like ``predict`` for rows with ``labels``, but one that ``was_trained_on`` is no evidence for itself."""
+        counted = examples.withColumn("_own", F.when(was_trained_on, F.col("labels")))
+        own = F.col("_own")
+        hits = F.col("hits") - F.zeroifnull(F.array_contains(own, F.col("label")).cast("int"))
+        reliability = hits / (F.col("phrase_values") - own.isNotNull().cast("int") + DOUBT)
+        confidence = F.when(F.col("phrase") == _FALLBACK, 0.0).otherwise(reliability)
+        return self._apply(counted, confidence, "_own").drop("_own")
+
+    def _apply(self, values: DataFrame, confidence: Column, *beside: str) -> DataFrame:
+        phrases = take_apart(spread(values), _phrases("raw_value"), *beside).withColumnRenamed("item", "phrase")
+        best = F.max(F.struct(confidence.alias("confidence_score"), "label"))
         return put_together(
             lookup(phrases, self.rules, ["phrase"]),
             best.label.alias("predicted_label"),

@@ -2,13 +2,14 @@
 
 Labels that differ only in case or spacing are the same outright. Beyond that, labels mean the same if they are given
 to the same kind of text. A ``PhraseModel`` tells which label is usual for each value; a label is a synonym of a
-commoner one if that is the usual label for most of its values. Two guards keep different things apart:
+commoner one if that is the usual label for most of its values. Three guards keep different things apart:
 
+* a value that has the label's first word, and not the other's, is rightly labelled and has no say;
 * both labels must state the same specification, that is, the same numbers with the same units;
 * a label that a model has put beside the other for one single thing is a broader term, and no synonym.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.functions.labels import usable_labels
@@ -19,12 +20,16 @@ from labelmill.operators.ordering import latest_per_key
 from labelmill.operators.spelling import cluster_forms, commonest, distinct_forms
 from labelmill.workspace import materialize
 
+#: A value tells its usual label only if other values than itself make the model this sure.
+MIN_VOTE_CONFIDENCE = 0.5
 
-def discover_synonyms(history: DataFrame, min_share: float = 0.6, min_values: int = 2) -> DataFrame:
+
+def discover_synonyms(history: DataFrame, min_share: float = 0.6, min_values: int = 3) -> DataFrame:
     """One row per non-blank ``label``: its uses, its group's commonest label, and the ``evidence`` for merging them.
 
     That is 'spelling', 'usage', or null for a label that stays as it is. For 'usage', another label must be the usual
-    one for ``min_share`` of the label's values, and for at least ``min_values`` of them.
+    one for ``min_share`` of the label's values, and for at least ``min_values`` of them. A label that holds the
+    other's whole name needs one value less.
     """
     labels = materialize(
         history.select(F.explode(F.array_distinct("labels")).alias("label"))
@@ -50,23 +55,43 @@ def discover_synonyms(history: DataFrame, min_share: float = 0.6, min_values: in
 
 def _usage_links(history: DataFrame, min_share: float, min_values: int) -> DataFrame:
     """Pairs of a label's ``form`` and the ``usual`` form for most of the single things that it was given to."""
-    answers = materialize(
-        history.select("raw_value", "labels")
-        .distinct()
-        .where(F.array_size(pieces("raw_value")) == 1)
-        .withColumns({"raw_value": text_form("raw_value"), "labels": usable_labels(F.transform("labels", text_form))})
-        .distinct()
-    )
-    judged = PhraseModel.train(answers.where(F.array_size("labels") == 1)).predict(answers)
-    usual = F.col("predicted_label")
+    answers = materialize(_single_things(history.select("raw_value", "labels").distinct()).distinct())
+    has_one_label = F.array_size("labels") == 1
+    judged = PhraseModel.train(answers.where(has_one_label)).predict_left_out(answers, has_one_label)
+    usual = F.when(F.col("confidence_score") >= MIN_VOTE_CONFIDENCE, F.col("predicted_label"))
+
+    def is_named(label: str) -> Column:
+        return F.array_contains(F.split("raw_value", " "), F.substring_index(label, " ", 1))
+
     votes = (
         judged.withColumn("form", F.explode("labels"))
+        .where(~is_named("form") | is_named("predicted_label"))
         .groupBy("form", usual.alias("usual"))
         .agg(F.count("*").alias("votes"), F.bool_or(F.array_contains("labels", usual)).alias("seen_together"))
     )
     favourites = latest_per_key(votes, ["form"], ["votes", "usual"], F.sum("votes").alias("all_votes"))
+    holds_name = F.array_size(F.array_except(F.split("usual", " "), F.split("form", " "))) == 0
     return favourites.where(
-        (F.col("votes") >= F.greatest(F.lit(min_values), min_share * F.col("all_votes")))
+        (F.col("votes") >= F.greatest(min_values - holds_name.cast("int"), min_share * F.col("all_votes")))
         & ~F.col("seen_together")
         & (specification("form") == specification("usual"))
     ).select("form", "usual")
+
+
+def _single_things(answers: DataFrame) -> DataFrame:
+    """The form of each thing that a value joins, with the forms of its labels.
+
+    Models answer in the order of the things. Where they gave more or fewer labels, the value stays whole.
+    """
+
+    def answer(thing: Column, own: Column) -> Column:
+        return F.struct(thing.alias("thing"), own.alias("own"))
+
+    things, labels = F.col("things"), F.col("labels")
+    paired = F.zip_with(things, labels, lambda thing, label: answer(thing, F.array(label)))
+    whole = F.array(answer(F.col("raw_value"), labels))
+    return (
+        answers.withColumn("things", pieces("raw_value"))
+        .select(F.inline(F.when(F.array_size(things) == F.array_size(labels), paired).otherwise(whole)))
+        .select(text_form("thing").alias("raw_value"), usable_labels(F.transform("own", text_form)).alias("labels"))
+    )

@@ -1,11 +1,10 @@
 """Work with a hand-kept category tree, whose links may hold loops and unknown numbers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.functions.labels import label_set
 from labelmill.functions.text import has_text, lower_words, strip
-from labelmill.operators.frames import ROW_KEY, WHOLE_ROW, take_apart
 from labelmill.operators.joins import lookup
 from labelmill.workspace import materialize_with_totals
 
@@ -42,27 +41,32 @@ def match_terms(values: DataFrame, taxonomy: DataFrame) -> DataFrame:
         .select("label", lower_words("term").alias("term"))
         .withColumn("word", F.get("term", 0))
     )
-    longest = terms.agg(F.max(F.array_size("term"))).first()[0] or 1
-    places = take_apart(values.select("raw_value"), lower_words("raw_value"), lookahead=longest)
-    is_match = F.slice("ahead", 1, F.array_size("term")) == F.col("term")
-    span = F.struct((F.col("offset") + F.array_size("term")).alias("end"), (-F.col("offset")).alias("earliness"))
-    matches = (
-        lookup(places.withColumnRenamed("item", "word"), terms, ["word"])
-        .where(is_match | F.col(WHOLE_ROW).isNotNull())
-        .select(*ROW_KEY, WHOLE_ROW, "offset", "label", F.when(is_match, span).alias("span"))
-    )
-    # Among the matches that start no later, a match stays only if none ends later, or as late but starts earlier.
-    value = Window.partitionBy(*ROW_KEY)
-    is_outermost = F.col("span") == F.max("span").over(value.orderBy("offset"))
+    words = values.select("raw_value", lower_words("raw_value").alias("words"))
+    places = words.select("*", F.posexplode_outer("words").alias("offset", "word"))
+    length = F.array_size("term")
+    # Sorted by start, the longer first, a match is inside another exactly if an earlier one reaches as far.
+    match = F.struct("offset", (-length).alias("shortness"), (F.col("offset") + length).alias("end"), "label")
+    # While the terms can be broadcast, both groupings reuse the partitioning that made the values distinct.
     return (
-        matches.withColumn("label", F.when(is_outermost, F.col("label")))
-        .groupBy(*ROW_KEY, "label")
-        .agg((F.min("offset") + 1).alias("first_word"), F.max(f"{WHOLE_ROW}.raw_value").alias("raw_value"))
-        .select(F.max("raw_value").over(value).alias("raw_value"), "label", "first_word")
-        .where(F.col("label").isNotNull())
+        lookup(places, terms, ["word"], "inner")
+        .where(F.slice("words", F.col("offset") + 1, length) == F.col("term"))
+        .groupBy("raw_value")
+        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
+        .select("raw_value", F.inline(_outermost(F.col("matches"))))
+        .groupBy("raw_value", "label")
+        .agg((F.min("offset") + 1).alias("first_word"))
     )
 
 
+def _outermost(matches: Column) -> Column:
+    def add_unless_inside(kept: Column, match: Column) -> Column:
+        last = F.element_at(kept, -1)
+        is_twin = (match["offset"] == last["offset"]) & (match["end"] == last["end"])
+        return F.when(is_twin | (match["end"] > last["end"]), F.array_append(kept, match)).otherwise(kept)
+
+    return F.aggregate(F.slice(matches, 2, F.array_size(matches)), F.slice(matches, 1, 1), add_unless_inside)
+
+
 def resolve_labels(mappings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """One row per non-blank label of each mapping, with the category now in use for it and the ``hops`` to there.
 

@@ -51,7 +51,8 @@ def categorize_cheapest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the events' values into categories found in the values themselves, each named by up to five words."""
-    return discover_categories(column_values(read_table(spark, data_dir, EVENTS), "raw_value"))
+    values = column_values(read_table(spark, data_dir, EVENTS), "raw_value")
+    return lists_as_text(discover_categories(values), "categories")
 
 
 def synonym_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

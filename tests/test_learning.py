@@ -72,6 +72,8 @@ def test_every_unmapped_value_gets_a_training_label_and_a_confidence(spark, requ
     assert all(row.predicted_label in labels and 0 <= row.confidence_score <= 1 for row in rows)
     by_case = {(row.raw_value.lower(), row.predicted_label) for row in rows}
     assert len(by_case) == len(dict(by_case))
+    if len(trained) >= 1000:
+        assert sum(row.predicted_label.lower().split()[0] in row.raw_value.lower() for row in rows) >= len(rows) / 2
 
 
 def test_a_higher_confidence_means_fewer_values_and_more_hits(spark, generated_dir):
@@ -120,6 +122,18 @@ def test_categories_are_the_things_between_opener_and_details(spark):
     assert {row.raw_value: row.category.lower() for row in discover_categories(values).collect()} == expected
 
 
+@pytest.mark.parametrize("n_others", [2_000, 40_000])
+def test_a_small_category_survives_any_number_of_others_and_each_joined_thing_gets_one(spark, n_others):
+    things = ["lemari arsip", "meja rapat", "kursi lipat", "kasa steril", "pipa air"]
+    small = [f"{verb} genset diesel {place}" for verb, place in zip(VERBS[:8], PLACES)]
+    others = [f"{VERBS[n % 12]} {things[n % 5]} kode{n}" for n in range(n_others)]
+    joined, unrelated = "Sewa kasa steril dan lemari arsip DAN genset diesel", "sewa tenda"
+    values = texts(spark, *small, *others, joined, unrelated).selectExpr("text AS raw_value", "1L AS n_rows")
+    found = {row.raw_value: row.categories for row in discover_categories(values).collect()}
+    assert [found[value] for value in small] == [["Genset Diesel"]] * 8
+    assert (found[joined], found[unrelated]) == (["Kasa Steril", "Lemari Arsip", "Genset Diesel"], ["Lainnya"])
+
+
 @pytest.mark.parametrize(("dataset", "min_purity"), [("generated_dir", 0.9), ("odd_dir", 0.9), ("empty_dir", 0)])
 def test_discovered_categories_cover_all_values_and_agree_with_the_taxonomy(spark, request, dataset, min_purity):
     folder = request.getfixturevalue(dataset)
@@ -162,11 +176,11 @@ def test_synonyms_merge_but_specifications_and_broader_terms_stay_apart(spark):
     ]
 
 
-def test_discovered_synonyms_are_mostly_those_that_the_taxonomy_has_retired(spark, generated_dir):
+def test_discovered_synonyms_are_those_that_the_taxonomy_has_retired(spark, generated_dir):
     in_use = dict(run_sql(generated_dir, f"SELECT DISTINCT label, canonical_label FROM ({CANONICAL_LABELS_SQL})")[1])
     merged = [row for row in learned.synonym_discovery(spark, generated_dir).collect() if row.evidence == "usage"]
     right = [row for row in merged if in_use[row.label] and in_use[row.label] == in_use[row.canonical_label]]
-    assert len(right) >= max(10, 0.8 * len(merged))
+    assert len(right) == len(merged) >= 10
 
 
 @pytest.mark.parametrize("dataset", ["odd_dir", "empty_dir"])
