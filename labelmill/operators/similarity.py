@@ -1,16 +1,19 @@
 """Finding, for each new value, the known value with the most similar set of words, without comparing all pairs.
 
 Similarity is the share of the two values' distinct lower-cased words that both have. It must reach 4/5, and both
-values must hold the same numbers. The search is exact. A value can lose at most a fifth of its words to a match, and
-two methods build on that:
+values must hold the same numbers. A value can lose at most a fifth of its words to a match, and two methods build on
+that:
 
 * Short values list every subset of their words that might be the shared part. Known values are reduced to the best
   one per subset before the join, so a subset that thousands of values share still yields one candidate.
 * Long values have too many subsets, but also rare words. Two similar ones must share one of their rarest words
-  (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Values that are alike from that word on are compared as one,
-  so thousands that fill in the same template don't meet each other.
+  (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). In a small vocabulary no word is rare, so they must also
+  share a MinHash band. Values that are alike from that word on are compared as one, so thousands that fill in the same
+  template don't meet each other. Every reported similarity is exact.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ MIN_SIMILARITY = 0.8
 _MAX_SHORT_WORDS = 14
 # The fewest words that a match of a longer value can have.
 _MIN_LONG_WORDS = 12
+# Two values at the least similarity share none of these bands with a probability below 1 in 100,000.
+_BANDS, _BAND_ROWS = 64, 8
 
 
 def borrow_labels(values: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -103,25 +108,42 @@ def _match_by_subsets(sets: DataFrame) -> DataFrame:
 
 def _match_by_rare_words(sets: DataFrame) -> DataFrame:
     """Pairs of ``id`` and ``known_id``: for each tail of a new value, the known value whose tail is closest to it."""
-    tails = materialize(_tails(sets))
-    tail_key = ["numbers", "size", "words"]
+    tails = materialize(_tails(sets).withColumn("tail", F.xxhash64("numbers", "size", "words")))
     new = tails.where(~F.col("is_known"))
     known = (
         tails.where("is_known")
-        .groupBy("numbers", F.col("size").alias("known_size"), F.col("words").alias("known_words"))
+        .groupBy(*(F.col(name).alias(f"known_{name}") for name in ("tail", "size", "words")))
         .agg(F.min_by("id", "rank").alias("known_id"), F.min("rank").alias("rank"))
-        .withColumn("word", F.get("known_words", 0))
     )
+    pairs = materialize(_tails_to_compare(tails))
+    with_new = lookup(pairs, new.select("tail", "size", "words").distinct(), ["tail"], "inner")
     closeness = F.struct(_similarity(F.col("size"), F.col("known_size")), "rank")
     closest = (
-        new.select(*tail_key, F.get("words", 0).alias("word"))
-        .distinct()
-        .join(known.hint("merge"), ["numbers", "word"])
+        lookup(with_new, known, ["known_tail"], "inner", key_source=pairs)
         .where(closeness.similarity >= MIN_SIMILARITY)
-        .groupBy(tail_key)
+        .groupBy("tail")
         .agg(F.max_by("known_id", closeness).alias("known_id"))
     )
-    return lookup(new, closest, tail_key, "inner").select("id", "known_id")
+    return lookup(new, closest, ["tail"], "inner").select("id", "known_id")
+
+
+def _tails_to_compare(tails: DataFrame) -> DataFrame:
+    """Each new ``tail`` and ``known_tail`` that share their numbers, their first word and a band of their values."""
+    buckets = F.transform("bands", lambda band: F.xxhash64("numbers", F.get("words", 0), band))
+    entries = materialize(tails.select("is_known", "tail", F.explode(buckets).alias("bucket")).distinct())
+    known = entries.where("is_known").select("bucket", F.col("tail").alias("known_tail"))
+    met = salted_join(entries.where(~F.col("is_known")), known, ["bucket"], "inner")
+    return met.select("tail", "known_tail").distinct()
+
+
+def _bands(hash_lists: pa.Array) -> pa.Array:
+    """A hash of each band of the MinHash signature of each list, none empty. Spark would interpret every product."""
+    hashes, sizes = hash_lists.flatten().to_numpy(), hash_lists.value_lengths().to_numpy()
+    starts, bands = np.cumsum(sizes) - sizes, np.zeros((len(sizes), _BANDS), np.int64)
+    odd_factors = np.random.default_rng(0).integers(2**63, size=(_BANDS, _BAND_ROWS)) | 1
+    for (band, _), factor in np.ndenumerate(odd_factors):
+        bands[:, band] += np.minimum.reduceat(hashes * factor, starts)
+    return pa.ListArray.from_arrays(np.arange(len(sizes) + 1) * _BANDS, bands.ravel())
 
 
 def _tails(sets: DataFrame) -> DataFrame:
@@ -143,6 +165,7 @@ def _tails(sets: DataFrame) -> DataFrame:
         .groupBy(value_columns)
         .agg(F.sort_array(F.collect_list(F.struct("pairings", "word"))).word.alias("words"))
         .where(n_words >= shortest_tail)
+        .withColumn("bands", F.arrow_udf(_bands, "array<bigint>")(F.transform("words", lambda word: F.xxhash64(word))))
         .withColumn("length", F.explode(F.sequence(shortest_tail, n_words)))
-        .select(*value_columns, F.slice("words", -F.col("length"), F.col("length")).alias("words"))
+        .select(*value_columns, "bands", F.slice("words", -F.col("length"), F.col("length")).alias("words"))
     )

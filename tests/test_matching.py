@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from labelmill.operators import similarity as similarity_module
 from labelmill.operators.components import connected_components
 from labelmill.operators.similarity import borrow_labels
 from labelmill.operators.spelling import distinct_forms, one_edit_pairs
@@ -105,6 +106,26 @@ def test_values_that_fill_in_one_template_are_not_compared_pairwise(spark):
     assert sum(row.raw_value.lower() == row.matched_value for row in found.collect()) == 20_000
 
 
+@pytest.mark.parametrize("n_values", [2000, 8000])
+def test_long_values_of_a_small_vocabulary_meet_few_others(spark, monkeypatch, n_values):
+    chance, compared, find_pairs = random.Random(5), [], similarity_module._tails_to_compare
+    vocabulary = ["".join(letters) for letters in itertools.product("abcdefgh", repeat=2)]
+    known = [chance.sample(vocabulary, 15) for _ in range(n_values)]
+    close = [" ".join([*words[1:], "baru"]) for words in known[:200]]
+    values = [*close, *(" ".join(chance.sample(vocabulary, 15)) for _ in range(n_values - 200))]
+
+    def counting(tails):
+        compared.append((pairs := find_pairs(tails)).count())
+        return pairs
+
+    monkeypatch.setattr(similarity_module, "_tails_to_compare", counting)
+    found = borrow_labels(
+        spark.createDataFrame([(value,) for value in values], "raw_value string"),
+        spark.createDataFrame([(" ".join(words), ["x"]) for words in known], "raw_value string, labels array<string>"),
+    )
+    assert {row.raw_value for row in found.collect()} >= set(close) and compared[0] < 10 * n_values
+
+
 @pytest.mark.parametrize("dataset", ["generated_dir", "odd_dir", "empty_dir"])
 def test_nearest_mapped_values_of_the_events(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
