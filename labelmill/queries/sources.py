@@ -61,20 +61,20 @@ def source_query_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
             SELECT source_event_id, max(struct(ingested_at, raw_value, package_id)) AS e, count(*) AS versions
             FROM event_raw_staging WHERE source_event_id IS NOT NULL GROUP BY source_event_id
         ),
-        -- The 100 busiest packages, "no package" among them, are each joined in 64 parts. All others are in one.
-        busiest AS (
-            SELECT package_id, 64 AS parts FROM event_raw_staging
-            GROUP BY package_id ORDER BY count(*) DESC, package_id LIMIT 100
-        ), events AS (
-            SELECT /*+ BROADCAST(b) */
-                   source_event_id, e, versions, pmod(hash(source_event_id), coalesce(parts, 1)) AS part
-            FROM latest LEFT JOIN busiest b ON b.package_id <=> e.package_id
-        ), titles AS (
-            SELECT /*+ BROADCAST(busiest) */ id, title, explode(sequence(0, coalesce(parts, 1) - 1)) AS part
-            FROM original_data LEFT JOIN busiest ON package_id = id
+        busiest AS (SELECT e.package_id FROM latest GROUP BY ALL ORDER BY sum(versions) DESC, package_id LIMIT 1000),
+        -- Those packages get their titles by broadcast. In the shuffle join their events take a key that only scatters
+        -- them, so no key there has more than a thousandth of the events.
+        busy_titles AS (
+            SELECT /*+ BROADCAST(busiest) */ id, title FROM original_data JOIN busiest ON package_id = id
+        ), busy AS (
+            SELECT /*+ BROADCAST(busy_titles) */ package_id, title, true AS is_busy
+            FROM busiest LEFT JOIN busy_titles ON package_id = id
         )
-        SELECT source_event_id, e.raw_value, e.package_id, e.ingested_at, versions, title
-        FROM events LEFT JOIN titles ON id = e.package_id AND titles.part = events.part""")
+        SELECT /*+ BROADCAST(busy) */
+               source_event_id, e.raw_value, e.package_id, e.ingested_at, versions,
+               if(is_busy, busy.title, p.title) AS title
+        FROM latest LEFT JOIN busy ON busy.package_id <=> e.package_id
+        LEFT JOIN original_data p ON p.id = if(is_busy, xxhash64(source_event_id), e.package_id)""")
 
 
 SOURCE_QUERY_LATEST_EVENTS_SQL = """
