@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def locate(context: SparkContext, location: str) -> tuple:
@@ -28,3 +28,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, path = locate(spark.sparkContext, folder)
     file_system.mkdirs(path)
+
+
+def write_complete(writer: DataFrameWriter, folder: str) -> None:
+    """Write Parquet to a new folder, which ``is_complete`` only if the whole write succeeds."""
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has marked a folder as written in full."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
+def task_uri(spark: SparkSession, location: str) -> str:
+    """A location in the form that PyArrow's file systems take inside a task."""
+    file_system, path = locate(spark.sparkContext, location)
+    return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)

@@ -24,11 +24,6 @@ def in_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
-def as_instant(utc_time: Column) -> Column:
-    """The ``timestamp`` at which a clock in UTC shows this ``timestamp_ntz``."""
-    return F.concat(utc_time.cast("string"), F.lit("Z")).cast("timestamp")
-
-
 def instant_literal(moment: datetime | None = None) -> Column:
     """One ``timestamp`` for a whole run: ``moment``, read as UTC if it has no zone, or else the present."""
     moment = moment or datetime.now(UTC)

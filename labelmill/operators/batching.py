@@ -2,17 +2,23 @@
 
 import math
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmill.endpoint import RateLimited
 from labelmill.errors import require_at_least
 from labelmill.operators.ordering import ROW_NO
 
-#: Batches that one task sends at most, unless ``max_tasks`` says otherwise. A lost task repeats no more than these.
+#: Batches that one task sends, at most on average. A lost task repeats no more than its own.
 BATCHES_PER_TASK = 5000
+#: The first and the longest pause after a rate limit that names no time; it doubles in between.
+BACKOFF_SECONDS = (0.5, 60.0)
+
+Answer = TypeVar("Answer")
 
 
 @dataclass(frozen=True)
@@ -24,10 +30,12 @@ class BatchPolicy:
     pause_seconds: float = 0.0
     #: The most calls in flight at once, for a service with a rate limit. None uses the whole cluster.
     max_tasks: int | None = None
+    #: How long one attempt may wait for a rate limit to pass before it counts as failed.
+    max_wait_seconds: float = 300.0
 
     def __post_init__(self):
         require_at_least(1, batch_size=self.batch_size, max_attempts=self.max_attempts, max_tasks=self.max_tasks)
-        require_at_least(0, pause_seconds=self.pause_seconds)
+        require_at_least(0, pause_seconds=self.pause_seconds, max_wait_seconds=self.max_wait_seconds)
 
     def attempts(self) -> Iterator[int]:
         """The attempt numbers from 1, pausing before each retry."""
@@ -36,6 +44,23 @@ class BatchPolicy:
                 time.sleep(self.pause_seconds)
             yield attempt
 
+    def patiently(self, call: Callable[[], Answer]) -> Answer:
+        """Make a call, and again after each ``RateLimited`` for as long as ``max_wait_seconds`` allows."""
+        waited, (backoff, longest) = 0.0, BACKOFF_SECONDS
+        while True:
+            try:
+                return call()
+            except RateLimited as refusal:
+                pause = refusal.response.retry_after or backoff
+                waited, backoff = waited + pause, min(2 * backoff, longest)
+                if waited > self.max_wait_seconds:
+                    raise
+                time.sleep(pause)
+
+    def wave_size(self, spark: SparkSession) -> int:
+        """The batches that can be in work at once. A longer run with a rate limit goes in waves of this many."""
+        return (self.max_tasks or spark.sparkContext.defaultParallelism) * BATCHES_PER_TASK
+
     def task_count(self, spark: SparkSession, items: int) -> int:
         """The tasks that share the calls for this many items. Calls are slow, so it goes by their number, not bytes."""
         batches = math.ceil(items / self.batch_size)
@@ -64,3 +89,15 @@ def collect_batches(rows: DataFrame, keys: Sequence[str], order: str, tasks: int
     dealt = rows.repartition(tasks, *keys) if tasks else rows
     gathered = dealt.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(order, *others))).alias("_items"))
     return gathered.select(*keys, *(F.col("_items")[name].alias(name) for name in (order, *others)))
+
+
+def collect_ascending(rows: DataFrame, keys: Sequence[str], order: str, tasks: int) -> DataFrame:
+    """Like ``collect_batches``, but the tasks that start first take turns on the lowest ``batch_index``.
+
+    So the whole job works upwards, and an early failure is met before much else has been sent.
+    """
+    side_by_side = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    first_task = (batches_needed("batch_index", side_by_side * BATCHES_PER_TASK) - 1) * side_by_side
+    assigned = rows.withColumn("_task", (first_task + (F.col("batch_index") - 1) % side_by_side).cast("int"))
+    dealt = assigned.repartitionById(math.ceil(tasks / side_by_side) * side_by_side, "_task")
+    return collect_batches(dealt, ["_task", *keys], order).drop("_task")

@@ -6,7 +6,7 @@ a row and not as an exception, since a failed task would be retried together wit
 
 import enum
 import functools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from labelmill.categorizers.protocol import LONG_LABEL, OK, BatchRequest, Categorizer, Reply, read_reply
-from labelmill.errors import CategorizationAborted
-from labelmill.operators.batching import BatchPolicy, collect_batches, with_batch_index
+from labelmill.errors import CategorizationAborted, SettingsError
+from labelmill.operators.batching import BatchPolicy, collect_ascending, with_batch_index
 from labelmill.operators.columns import TargetColumn, target_columns
 from labelmill.operators.frames import small_frame
 from labelmill.operators.ordering import ROW_NO, latest_per_key, number_rows, rows_numbered
+from labelmill.operators.sending import Sending, StopSignal, new_stop_signal
 from labelmill.operators.values import VALUE_KEY, text_values
-from labelmill.workspace import materialize_with_totals
+from labelmill.stores.run_state import RunState
 
 ERROR = "error"
 SKIPPED = "skipped"
@@ -127,11 +128,12 @@ def categorize_columns(
     on_failure: OnFailure = OnFailure.RECORD,
     any_type: bool = False,
     source_name: str = "the source",
+    state: RunState | None = None,
 ) -> Categorization:
     """Send each distinct value of the target columns to the categorizer once. The rows are scanned once for all."""
     targets = target_columns(targets)
     values = text_values(rows, [target.name for target in targets], any_type, source_name).distinct()
-    return categorize_values(values, targets, categorizer, policy, on_failure)
+    return categorize_values(values, targets, categorizer, policy, on_failure, state)
 
 
 def categorize_values(
@@ -140,17 +142,33 @@ def categorize_values(
     categorizer: Categorizer,
     policy: BatchPolicy = BatchPolicy(),
     on_failure: OnFailure = OnFailure.RECORD,
+    state: RunState | None = None,
 ) -> Categorization:
-    """Categorize distinct pairs of ``column_name`` and ``raw_value`` now, and save the outcomes."""
+    """Categorize distinct pairs of ``column_name`` and ``raw_value`` now, and save the outcomes.
+
+    With a ``state``, the batches and outcomes are kept there, and a later run sends only those that haven't succeeded.
+    """
+    if state and on_failure == OnFailure.SPLIT:
+        raise SettingsError("batches that may be split cannot be resumed")
     failed = F.col("status") == ERROR
-    outcomes, totals = materialize_with_totals(
-        call_categorizer(plan_requests(values, targets, policy), categorizer, policy, on_failure),
-        total_values=F.zeroifnull(F.sum(F.array_size("raw_values"))),
-        total_batches=F.count("*"),
-        failed_batches=F.count_if(failed),
-        unrequested_values=F.zeroifnull(F.sum(F.array_size("unrequested"))),
-        first_failure=F.min(F.when(failed, F.struct(*BATCH_KEY, "attempts", "error_message"))),
+    totals = {
+        "total_values": F.zeroifnull(F.sum(F.array_size("raw_values"))),
+        "total_batches": F.count("*"),
+        "failed_batches": F.count_if(failed),
+        "unrequested_values": F.zeroifnull(F.sum(F.array_size("unrequested"))),
+        "first_failure": F.min(F.when(failed, F.struct(*BATCH_KEY, "attempts", "error_message"))),
+    }
+    stop = new_stop_signal(values.sparkSession) if on_failure == OnFailure.ABORT else None
+    call = functools.partial(
+        call_categorizer, categorizer=categorizer, policy=policy, may_split=on_failure == OnFailure.SPLIT, stop=stop
     )
+    # The values are part of the key because the parts of a split batch share its number.
+    sending = Sending((*BATCH_KEY, "raw_values"), call, F.col("status") == OK, policy, totals)
+    if state:
+        outcomes, totals = sending.resume(state, lambda: plan_requests(values, targets, policy))
+    else:
+        numbered = _number_values(values)
+        outcomes, totals = sending.run(_cut_requests(numbered, targets, policy), rows_numbered(numbered))
     categorization = Categorization(outcomes, targets, **totals)
     if on_failure == OnFailure.ABORT:
         categorization.require_success()
@@ -162,21 +180,19 @@ def plan_requests(values: DataFrame, targets: Sequence[TargetColumn], policy: Ba
 
     Sorting puts similar values into one call and makes the batches the same in every run.
     """
-    numbered = number_rows(values.select(*VALUE_KEY).orderBy(*VALUE_KEY), restart_at="column_name")
-    tasks = policy.task_count(values.sparkSession, rows_numbered(numbered))
-    batches = collect_batches(with_batch_index(numbered, policy.batch_size), BATCH_KEY, ROW_NO, tasks)
-    hints = F.create_map([F.lit(part).cast("string") for target in targets for part in (target.name, target.hint)])
-    return batches.select(
-        *BATCH_KEY, hints[F.col("column_name")].alias("column_hint"), F.col("raw_value").alias("raw_values")
-    )
+    return _cut_requests(_number_values(values), targets, policy)
 
 
 def call_categorizer(
-    requests: DataFrame, categorizer: Categorizer, policy: BatchPolicy, on_failure: OnFailure
+    requests: DataFrame,
+    categorizer: Categorizer,
+    policy: BatchPolicy,
+    may_split: bool = False,
+    stop: StopSignal | None = None,
 ) -> DataFrame:
     """The outcomes of planned requests. Every evaluation makes the calls, so save the result before using it."""
-    task = functools.partial(_categorize_partition, categorizer=categorizer, policy=policy, on_failure=on_failure)
-    # Each task works upwards, so even if tasks stop at a failure, the lowest failing batch is among those tried.
+    settle = functools.partial(_settle, categorizer, policy=policy, may_split=may_split)
+    task = functools.partial(_categorize_partition, settle=settle, stop=stop)
     return requests.sortWithinPartitions(*BATCH_KEY).mapInArrow(task, OUTCOME_SCHEMA)
 
 
@@ -192,19 +208,32 @@ def requested_values(outcomes: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def _number_values(values: DataFrame) -> DataFrame:
+    return number_rows(values.select(*VALUE_KEY).orderBy(*VALUE_KEY), restart_at="column_name")
+
+
+def _cut_requests(numbered: DataFrame, targets: Sequence[TargetColumn], policy: BatchPolicy) -> DataFrame:
+    tasks = policy.task_count(numbered.sparkSession, rows_numbered(numbered))
+    batches = collect_ascending(with_batch_index(numbered, policy.batch_size), BATCH_KEY, ROW_NO, tasks)
+    hints = F.create_map([F.lit(part).cast("string") for target in targets for part in (target.name, target.hint)])
+    return batches.select(
+        *BATCH_KEY, hints[F.col("column_name")].alias("column_hint"), F.col("raw_value").alias("raw_values")
+    )
+
+
 def _categorize_partition(
-    chunks: Iterator[pa.RecordBatch], categorizer: Categorizer, policy: BatchPolicy, on_failure: OnFailure
+    chunks: Iterator[pa.RecordBatch], settle: Callable[[BatchRequest], Iterator[dict]], stop: StopSignal | None
 ) -> Iterator[pa.RecordBatch]:
-    stopped = False
     for chunk in chunks:
         outcomes = []
         for row in chunk.to_pylist():
-            if stopped:
+            if stop and stop.stops(row["batch_index"], row["column_name"]):
                 outcomes.append(row | {"status": SKIPPED})
                 continue
             request = BatchRequest(row["column_name"], row["column_hint"], row["raw_values"])
-            outcomes += [row | part for part in _settle(categorizer, request, policy, on_failure == OnFailure.SPLIT)]
-            stopped = on_failure == OnFailure.ABORT and outcomes[-1]["status"] == ERROR
+            outcomes += [row | part for part in settle(request)]
+            if stop and outcomes[-1]["status"] == ERROR:
+                stop.report(row["batch_index"], row["column_name"])
         yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
 
 
@@ -214,10 +243,10 @@ def _settle(
     """The outcome of one batch, or those of its parts if it fails and may be split."""
     values, calls = request.raw_values, 0
     for attempt in policy.attempts():
-        reply = _ask(categorizer, request)
+        reply = _ask(categorizer, request, policy)
         calls += 1
         if reply.verdict == LONG_LABEL:
-            reply = _ask(categorizer, request._replace(correction=True))
+            reply = _ask(categorizer, request._replace(correction=True), policy)
             calls += 1
         if reply.verdict == OK:
             break
@@ -239,8 +268,8 @@ def _settle(
         yield outcome | {"status": ERROR, "error_type": reply.verdict, "error_message": reply.message}
 
 
-def _ask(categorizer: Categorizer, request: BatchRequest) -> Reply:
+def _ask(categorizer: Categorizer, request: BatchRequest, policy: BatchPolicy) -> Reply:
     try:
-        return read_reply(categorizer(request), request.raw_values)
+        return read_reply(policy.patiently(lambda: categorizer(request)), request.raw_values)
     except Exception as error:
         return Reply(type(error).__name__, str(error))

@@ -87,9 +87,12 @@ def salted_join(
     return salted.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
-def narrowed(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
-    """The table's rows for these keys. If the keys are few, a large table is scanned but not shuffled."""
-    return lookup(table, wanted_keys.distinct(), wanted_keys.columns, "semi")
+def narrowed(table: Measured, wanted_keys: DataFrame) -> Measured:
+    """A table with at least the rows for these keys. If the keys are few, a large table is scanned but not shuffled."""
+    if table.fits_broadcast:
+        return table
+    found = lookup(table.rows, wanted_keys.distinct(), wanted_keys.columns, "semi")
+    return save_measured(found.select(table.rows.columns))
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from labelmill.functions.labels import NONE_LABEL, labels_or_none
 from labelmill.functions.text import has_text, strip
-from labelmill.operators.joins import lookup
+from labelmill.operators.joins import Measured, lookup, narrowed, save_measured
+from labelmill.workspace import materialize
 
 
-def per_label(rows: DataFrame, mappings: DataFrame) -> DataFrame:
-    """One row per row and distinct usable ``label`` of its ``raw_value``."""
-    usable = mappings.where(F.col("raw_value") != "").select("raw_value", labels_or_none("labels").alias("labels"))
+def label_lists(mappings: DataFrame) -> Measured:
+    """The labels that each ``raw_value`` counts under, saved once for any number of counts."""
+    usable = mappings.where(F.col("raw_value") != "")
+    return save_measured(usable.select("raw_value", labels_or_none("labels").alias("labels")))
+
+
+def per_label(rows: DataFrame, lists: Measured) -> DataFrame:
+    """One row per row and ``label`` in the ``label_lists`` for its ``raw_value``."""
     labels = F.coalesce("labels", F.array(F.lit(NONE_LABEL)))
-    return lookup(rows, usable, ["raw_value"]).withColumn("label", F.explode(labels)).drop("labels")
+    return lookup(rows, lists, ["raw_value"]).withColumn("label", F.explode(labels)).drop("labels")
 
 
 def spend_by_label(packages: DataFrame, agencies: DataFrame, title_mappings: DataFrame) -> DataFrame:
@@ -21,14 +27,19 @@ def spend_by_label(packages: DataFrame, agencies: DataFrame, title_mappings: Dat
     quarter = F.date_format("signed_on", "yyyy-'Q'Q").alias("signed_quarter")
     facts = located.select(strip("title").alias("raw_value"), "province", quarter, "amount")
     return (
-        per_label(facts.fillna(NONE_LABEL, ["province", "signed_quarter"]), title_mappings)
+        per_label(facts.fillna(NONE_LABEL, ["province", "signed_quarter"]), label_lists(title_mappings))
         .groupBy("label", "province", "signed_quarter")
         .agg(F.count("*").alias("packages"), F.zeroifnull(F.sum("amount")).cast("decimal(38,2)").alias("total_amount"))
     )
 
 
-def daily_label_counts(events: DataFrame, mappings: DataFrame) -> DataFrame:
+def daily_label_counts(events: DataFrame, lists: Measured) -> DataFrame:
     """The number of events per day on which they happened and label. Those without a time or a value are left out."""
     dated = events.where(F.col("event_time").isNotNull() & has_text("raw_value"))
     facts = dated.select(F.col("event_time").cast("date").alias("event_day"), strip("raw_value").alias("raw_value"))
-    return per_label(facts, mappings).groupBy("event_day", "label").agg(F.count("*").alias("n_rows"))
+    # Counting before the join leaves a hot value one row a day.
+    counts = facts.groupBy("event_day", "raw_value").count()
+    if not lists.fits_broadcast:
+        counts = materialize(counts)
+    labelled = per_label(counts, narrowed(lists, counts.select("raw_value")))
+    return labelled.groupBy("event_day", "label").agg(F.sum("count").alias("n_rows"))

@@ -12,15 +12,17 @@ from labelmill.functions.names import named
 from labelmill.functions.text import strip
 from labelmill.functions.times import instant_literal
 from labelmill.operators.columns import is_text, require_columns
-from labelmill.operators.joins import lookup
-from labelmill.operators.ordering import latest_per_key
+from labelmill.operators.joins import Measured, lookup, save_measured
+from labelmill.operators.ordering import ROW_NO, latest_per_key
 from labelmill.operators.values import VALUE_KEY
+from labelmill.workspace import materialize
 
 #: Of two mappings for one value, the one that is greater in these columns is the newer.
 RECENCY = ("categorized_at", "mapping_id")
 RECORD_COLUMNS = ("source_event_id", "raw_value", "labels", "confidence_score", "model_name", "categorized_at")
 LABELS_SUFFIX = "_categorized"
 
+_ROW = "_labelmill_row"
 _VALUE = "_labelmill_value"
 _LABELS = "_labelmill_labels"
 
@@ -42,31 +44,32 @@ def merge_run_mappings(history: DataFrame) -> DataFrame:
     return latest_per_key(history.select(*keys, *order, "labels"), keys, order, (F.count("*") - 1).alias("overridden"))
 
 
-def label_rows(rows: DataFrame, mappings: DataFrame, columns: Sequence[str]) -> DataFrame:
+def label_texts(mappings: DataFrame, columns: Sequence[str]) -> Measured:
+    """The mappings of some columns, with their labels as JSON text, saved once for any number of ``label_rows``."""
+    own = mappings.where(F.col("column_name").isin(*columns) & (F.col("raw_value") != ""))
+    return save_measured(own.select(*VALUE_KEY, json_text("labels").alias(_LABELS)))
+
+
+def label_rows(rows: DataFrame, mappings: DataFrame | Measured, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_categorized`` for each column: the labels of its stripped value, as JSON text.
 
-    ``mappings`` has one row per column and value, so no row is lost or multiplied. Null, blank, unmapped and non-text
-    values get '[]'.
+    ``mappings``, or their ``label_texts``, have one row per column and value, so no row is lost or multiplied. Null,
+    blank, unmapped and non-text values get '[]'. The rows are shuffled at most once, however many columns there are.
     """
     require_columns(rows, columns)
-    texts = mappings.where(F.col("raw_value") != "").select("column_name", "raw_value", json_text("labels"))
-    labelled = rows
-    for name in columns:
-        if not is_text(rows.schema[name]):
-            labelled = labelled.withColumn(name + LABELS_SUFFIX, F.lit("[]"))
-            continue
-        own = texts.where(F.col("column_name") == name).drop("column_name").toDF(_VALUE, _LABELS)
-        value = strip(named(name)).alias(_VALUE)
-        labelled = (
-            lookup(labelled.select("*", value), own, [_VALUE], key_source=rows.select(value))
-            .withColumn(name + LABELS_SUFFIX, F.coalesce(_LABELS, F.lit("[]")))
-            .drop(_VALUE, _LABELS)
-        )
-    return labelled
+    texts = mappings if isinstance(mappings, Measured) else label_texts(mappings, columns)
+    slots = {name: f"{_LABELS}{place}" for place, name in enumerate(columns) if is_text(rows.schema[name])}
+    join = _join_each_column if texts.fits_broadcast or len(slots) < 2 else _join_all_cells
+    labels = {name: F.coalesce(slots[name], F.lit("[]")) if name in slots else F.lit("[]") for name in columns}
+    labelled = join(rows, texts, slots).withColumns({name + LABELS_SUFFIX: text for name, text in labels.items()})
+    return labelled.drop(*slots.values())
 
 
 def label_records(
-    records: DataFrame, mappings: DataFrame, categorized_at: datetime | None = None, confidence_score: float = 0.0
+    records: DataFrame,
+    mappings: DataFrame | Measured,
+    categorized_at: datetime | None = None,
+    confidence_score: float = 0.0,
 ) -> DataFrame:
     """Turn raw records into categorized ones, dropping those whose value has no mapping.
 
@@ -75,8 +78,28 @@ def label_records(
     """
     if not 0 <= confidence_score <= 1:
         raise SettingsError(f"confidence_score must lie from 0 to 1, not {confidence_score}")
-    joined = lookup(records, mappings.select("raw_value", "labels", "model_name"), ["raw_value"], "inner")
+    table = mappings if isinstance(mappings, Measured) else mappings.select("raw_value", "labels", "model_name")
+    joined = lookup(records, table, ["raw_value"], "inner")
     stamped = joined.withColumns(
         {"confidence_score": F.lit(float(confidence_score)), "categorized_at": instant_literal(categorized_at)}
     )
     return stamped.select(*dict.fromkeys([*RECORD_COLUMNS, *records.columns]))
+
+
+def _join_each_column(rows: DataFrame, texts: Measured, slots: dict[str, str]) -> DataFrame:
+    for name, slot in slots.items():
+        own = texts.part(lambda table: table.where(F.col("column_name") == name).drop("column_name"))
+        rows = lookup(rows.withColumn(_VALUE, strip(named(name))), own.renamed(_VALUE, slot), [_VALUE]).drop(_VALUE)
+    return rows
+
+
+def _join_all_cells(rows: DataFrame, texts: Measured, slots: dict[str, str]) -> DataFrame:
+    """Look up the cells of all columns together, with only their row's number, and join the labels back once."""
+    if ROW_NO in rows.columns:
+        numbered = rows.withColumn(_ROW, F.col(ROW_NO))
+    else:
+        numbered = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+    cells = F.array(*(F.struct(F.lit(name), strip(named(name))) for name in slots))
+    found = lookup(numbered.select(_ROW, F.inline(cells).alias(*VALUE_KEY)), texts, VALUE_KEY, "inner")
+    per_column = (F.max(F.when(F.col("column_name") == name, F.col(_LABELS))).alias(slots[name]) for name in slots)
+    return numbered.join(found.groupBy(_ROW).agg(*per_column).hint("merge"), _ROW, "left").drop(_ROW)

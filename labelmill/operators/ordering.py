@@ -3,7 +3,7 @@
 import bisect
 import itertools
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from labelmill.workspace import materialize
 #: A row's place in its source's order, from 1. It survives joins; sinks follow it and never deliver it.
 ROW_NO = "_labelmill_row_no"
 
-#: Spark applies a limit in one task, so larger limits go by row number instead.
-LARGEST_PLAIN_LIMIT = 100_000
+#: Spark's own limit stops a scan early and spares a full sort, but ends in one task. Larger limits go by row number.
+LARGEST_PLAIN_LIMIT = 10_000
 
 # ``monotonically_increasing_id`` holds a row's place in its partition in these low bits, and the partition above.
 _PLACE_BITS = 33
@@ -38,10 +38,13 @@ class Snapshot:
 
     Each row is saved with its place in its partition, so a lost executor cannot renumber it; only the partitions'
     sizes are collected. ``restart_at`` names the leading sort column if each of its few values is numbered from 1.
+    ``save`` makes the copy, by default in the scratch space.
     """
 
-    def __init__(self, rows: DataFrame, restart_at: str | None = None):
-        self._saved = materialize(rows.withColumn(ROW_NO, F.monotonically_increasing_id()))
+    def __init__(
+        self, rows: DataFrame, restart_at: str | None = None, save: Callable[[DataFrame], DataFrame] = materialize
+    ):
+        self._saved = save(rows.withColumn(ROW_NO, F.monotonically_increasing_id()))
         partition = F.shiftright(ROW_NO, _PLACE_BITS).cast("int")
         group = F.col(restart_at) if restart_at else F.lit("")
         runs = self._saved.groupBy(partition.alias("partition"), group.alias("group")).agg(
@@ -92,7 +95,8 @@ def first_rows(rows: DataFrame, limit: int | None) -> DataFrame:
         return rows
     if limit <= LARGEST_PLAIN_LIMIT:
         return rows.limit(limit)
-    return Snapshot(rows).head(limit).orderBy(ROW_NO).drop(ROW_NO)
+    early_in_partition = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1) < limit
+    return Snapshot(rows.where(early_in_partition)).head(limit).orderBy(ROW_NO).drop(ROW_NO)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]) -> DataFrame:

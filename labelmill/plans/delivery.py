@@ -2,6 +2,7 @@
 
 import dataclasses
 import json
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -12,23 +13,32 @@ from pyspark.sql import functions as F
 from labelmill.categorizers.protocol import Categorizer
 from labelmill.errors import SettingsError, require_at_least
 from labelmill.functions.json_text import KEEP_NULLS
+from labelmill.functions.names import named
 from labelmill.operators.batching import BatchPolicy
 from labelmill.operators.categorize import Categorization, OnFailure, categorize_columns
 from labelmill.operators.columns import TargetColumn, require_columns, select_columns, target_columns
 from labelmill.operators.joins import narrowed
-from labelmill.operators.mappings import label_rows
+from labelmill.operators.mappings import label_rows, label_texts
 from labelmill.operators.ordering import ROW_NO, Snapshot, first_rows, rows_numbered, sort_rows
 from labelmill.operators.profiling import ID_NAMES, VALUE_NAMES, guess_id_column, guess_value_column
 from labelmill.operators.values import text_values
 from labelmill.plans.resume import categorize_new_values
+from labelmill.sinks.api import ApiSink
 from labelmill.sinks.base import LoadResult, Sink
 from labelmill.sinks.files import DryRunSink, JsonLinesSink
 from labelmill.sources.base import Source
 from labelmill.stores.mappings import MappingStore
+from labelmill.stores.run_state import RunState
+from labelmill.workspace import materialize
 
 RAW_FLOW = "raw_to_api"
 CATEGORIZE_FLOW = "categorize_to_api"
 TABLE_PREVIEW_ROWS = 3
+#: The subfolders of a run's state.
+CATEGORIZE_STEP = "categorize"
+LOAD_STEP = "load"
+
+_RELIES_ON_ORDER = re.compile(r"\b(order\s+by|limit|offset|fetch)\b", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -56,19 +66,25 @@ class Extract:
             raise SettingsError("name at least one column to deliver")
 
     @classmethod
-    def from_query(cls, source: Source, sql: str, **options) -> Self:
-        """The result of one SQL query."""
-        return cls(source.query(sql), "the source query", sql, **options)
+    def from_query(cls, source: Source, sql: str, order_by: Sequence[str] = (), **options) -> Self:
+        """The result of one SQL query, sorted by Spark if there is an ``order_by``, as for a table.
+
+        A source that reads in parts loses the query's own order, so it needs one for any ordered or limited query.
+        """
+        if not (source.keeps_order or order_by) and (options.get("row_limit") or _RELIES_ON_ORDER.search(sql)):
+            raise SettingsError("an ordered or limited query that is read in parts needs its order in order_by too")
+        name = "the source query"
+        return cls(_ordered(source.query(sql), order_by, name), name, sql, **options)
 
     @classmethod
     def from_table(
         cls, source: Source, table: str, columns: Sequence[str] | None = None, order_by: Sequence[str] = (), **options
     ) -> Self:
-        """A table, ordered ascending with nulls last by columns that needn't be delivered."""
+        """A table, ordered with nulls last by columns that needn't be delivered. 'NAME desc' sorts descending."""
         rows, name = source.table(table), f"table {table}"
-        require_columns(rows, [*(columns or ()), *order_by], name)
+        require_columns(rows, [*(columns or ()), *(column for column, _ in _sort_keys(rows, order_by))], name)
         options.setdefault("preview_limit", TABLE_PREVIEW_ROWS)
-        return cls(sort_rows(rows, *order_by) if order_by else rows, name, columns=columns, **options)
+        return cls(_ordered(rows, order_by, name), name, columns=columns, **options)
 
     @property
     def can_read_twice(self) -> bool:
@@ -117,14 +133,12 @@ class RunSummary:
         return vars(self) | {"load_result": self.load_result and self.load_result.to_dict()}
 
 
-def deliver_raw(extract: Extract, sink: Sink) -> RunSummary:
-    """Deliver the rows as they are."""
+def deliver_raw(extract: Extract, sink: Sink, state: RunState | None = None) -> RunSummary:
+    """Deliver the rows as they are. With a ``state``, running it again after an abort finishes the load."""
     rows = extract.chosen()
     sink.check(rows)
-    if not sink.keeps_order:
-        return _deliver(extract, sink, rows, head=rows)
-    snapshot = Snapshot(rows)
-    return _deliver(extract, sink, snapshot.rows(), snapshot.head(extract.preview_limit).orderBy(ROW_NO))
+    rows, head = _read_once(extract, rows, sink, state)
+    return _deliver(extract, resumable(sink, state), rows, head)
 
 
 def deliver_categorized(
@@ -134,35 +148,36 @@ def deliver_categorized(
     targets: Iterable[TargetColumn | str] | None = None,
     policy: BatchPolicy = BatchPolicy(),
     store: MappingStore | None = None,
+    state: RunState | None = None,
 ) -> RunSummary:
     """Deliver the rows with ``<column>_categorized`` added for each target, or for a guessed one.
 
     Columns and types are checked before the first call. If a batch of values fails all its attempts, the job raises
     ``CategorizationAborted`` without having touched the sink. With a ``store``, only the values that it lacks are sent,
-    and their labels are kept even then, so that the next run pays for the failed batches alone.
+    and their labels are kept even then, so that the next run pays for the failed batches alone. With a ``state``,
+    running the job again finishes it from the rows that it first read, repeating no successful call or accepted post.
     """
     targets = [extract.guess_target()] if targets is None else target_columns(targets)
     names = [target.name for target in targets]
     rows = extract.chosen(names)
     sink.check(rows)
-    if extract.can_read_twice and not sink.keeps_order:
-        head = rows.limit(extract.preview_limit).withColumn(ROW_NO, F.monotonically_increasing_id())
-    else:
-        snapshot = Snapshot(rows)
-        rows, head = snapshot.rows(), snapshot.head(extract.preview_limit)
+    rows, head = _read_once(extract, rows, sink, state)
 
     if store is None:
-        categorization = categorize_columns(rows, targets, categorizer, policy, OnFailure.ABORT)
+        calls = state and state.step(CATEGORIZE_STEP)
+        categorization = categorize_columns(rows, targets, categorizer, policy, OnFailure.ABORT, state=calls)
         mappings = categorization.mappings()
     else:
         categorization = categorize_new_values(rows, targets, store, categorizer, policy)
         categorization.require_success()
         mappings = store.read()
 
-    rows = label_rows(rows, mappings, names)
-    head = label_rows(head, narrowed(mappings, text_values(head, names)), names)
+    texts = label_texts(mappings, names)
+    if not texts.fits_broadcast:
+        head = materialize(head)
+    head = label_rows(head, narrowed(texts, text_values(head, names)), names)
     return dataclasses.replace(
-        _deliver(extract, sink, rows, head.orderBy(ROW_NO)),
+        _deliver(extract, resumable(sink, state), label_rows(rows, texts, names), head),
         flow=CATEGORIZE_FLOW,
         applied_categorization=True,
         categorized_columns=tuple(names),
@@ -178,25 +193,62 @@ def categorize_only(
     any_type: bool = False,
     on_failure: OnFailure = OnFailure.RECORD,
     output_path: str | None = None,
+    state: RunState | None = None,
 ) -> Categorization:
     """Build the mappings of the target columns and deliver no rows. Failed batches are recorded, not fatal.
 
     With an ``output_path``, the mappings, batches, errors and report go to subfolders of those names as JSON lines.
+    With a ``state``, running the job again sends only the batches that failed.
     """
     targets = target_columns(targets)
     require_columns(extract.rows, [target.name for target in targets], extract.name)
-    result = categorize_columns(extract.limited(), targets, categorizer, policy, on_failure, any_type, extract.name)
-    if output_path:
-        JsonLinesSink(f"{output_path}/mappings").load(result.mappings())
-        JsonLinesSink(f"{output_path}/batches").load(result.batches())
-        JsonLinesSink(f"{output_path}/errors").load(result.errors())
-        JsonLinesSink(f"{output_path}/report").load(result.report())
+    tables = ("mappings", "batches", "errors", "report") if output_path else ()
+    sinks = {table: JsonLinesSink(f"{output_path}/{table}") for table in tables}
+    for sink in sinks.values():
+        sink.check_folder(extract.rows.sparkSession)
+    rows, calls = extract.limited(), state and state.step(CATEGORIZE_STEP)
+    result = categorize_columns(rows, targets, categorizer, policy, on_failure, any_type, extract.name, calls)
+    for table, sink in sinks.items():
+        sink.load(getattr(result, table)())
     return result
 
 
+def resumable(sink: Sink, state: RunState | None) -> Sink:
+    """The sink, keeping its posts in the run's state if it is an API. Files are written whole or not at all."""
+    return dataclasses.replace(sink, state=state.step(LOAD_STEP)) if state and isinstance(sink, ApiSink) else sink
+
+
+def _sort_keys(rows: DataFrame, order_by: Sequence[str]) -> list[tuple[str, bool]]:
+    """Each item's column, and whether it descends."""
+    keys = []
+    for item in order_by:
+        column, _, direction = item.rpartition(" ")
+        has_direction = item not in rows.columns and direction.lower() in ("asc", "desc")
+        keys.append((column.strip(), direction.lower() == "desc") if has_direction else (item, False))
+    return keys
+
+
+def _ordered(rows: DataFrame, order_by: Sequence[str], source_name: str) -> DataFrame:
+    keys = _sort_keys(rows, order_by)
+    require_columns(rows, [column for column, _ in keys], source_name)
+    order = [named(column).desc_nulls_last() if descends else column for column, descends in keys]
+    return sort_rows(select_columns(rows), *order) if order else rows
+
+
+def _read_once(extract: Extract, rows: DataFrame, sink: Sink, state: RunState | None) -> tuple[DataFrame, DataFrame]:
+    """The rows in a form that every read gives alike, and the first of them with their ``ROW_NO``."""
+    if extract.can_read_twice and not (sink.keeps_order or state):
+        return rows, rows.limit(extract.preview_limit).withColumn(ROW_NO, F.monotonically_increasing_id())
+    snapshot = Snapshot(rows, save=lambda placed: state.keep("rows", lambda: placed)) if state else Snapshot(rows)
+    if snapshot.rows().columns != [*rows.columns, ROW_NO]:
+        raise SettingsError(f"{state.folder} holds the state of another job, whose rows have other columns")
+    return snapshot.rows(), snapshot.head(extract.preview_limit)
+
+
 def _deliver(extract: Extract, sink: Sink, rows: DataFrame, head: DataFrame) -> RunSummary:
-    """Load ``rows`` and summarize the run; ``head`` starts with the same rows, in order."""
-    sample = sink.encode(head.limit(extract.preview_limit)).select(F.to_json(F.struct("*"), KEEP_NULLS)).collect()
+    """Load ``rows`` and summarize the run; ``head`` holds the first of them."""
+    first = head.orderBy(ROW_NO).limit(extract.preview_limit)
+    sample = sink.encode(first).select(F.to_json(F.struct("*"), KEEP_NULLS)).collect()
     result = sink.load(rows)
     dry_run = isinstance(sink, DryRunSink)
     return RunSummary(

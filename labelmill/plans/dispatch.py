@@ -24,6 +24,7 @@ from labelmill.sources.base import Source
 from labelmill.sources.database import DatabaseSource
 from labelmill.sources.tables import CatalogSource, ParquetSource
 from labelmill.stores.mappings import MappingStore
+from labelmill.stores.run_state import RunState
 from labelmill.workspace import shared_folder
 
 
@@ -34,23 +35,24 @@ def run_job(
 
     A ``categorizer`` or ``sender`` takes the place of the one that the settings would give.
     """
+    state = RunState(spark, settings.state_path) if settings.state_path else None
     if settings.flow == "categorize_only":
-        return _write_mappings(spark, settings, categorizer or build_categorizer(settings))
+        return _write_mappings(spark, settings, categorizer or build_categorizer(settings), state)
 
     sink = build_sink(spark, settings, sender)
     if settings.flow == "record_etl":
         categorizer = categorizer or build_categorizer(settings)
-        run = run_record_etl(build_extract(spark, settings), sink, categorizer, _model_policy(settings))
+        run = run_record_etl(build_extract(spark, settings), sink, categorizer, _model_policy(settings), state=state)
         return {"flow": settings.flow, "dry_run": settings.dry_run} | run.to_dict()
 
     if settings.flow == CATEGORIZE_FLOW and settings.do_categorize:
         categorizer, targets = categorizer or build_categorizer(settings), _targets(settings)
         store = MappingStore(spark, settings.mapping_store_path) if settings.mapping_store_path else None
         summary = deliver_categorized(
-            build_extract(spark, settings), sink, categorizer, targets, _model_policy(settings), store
+            build_extract(spark, settings), sink, categorizer, targets, _model_policy(settings), store, state
         )
     else:
-        summary = deliver_raw(build_extract(spark, settings), sink)
+        summary = deliver_raw(build_extract(spark, settings), sink, state)
     return dataclasses.replace(summary, flow=settings.flow).to_dict()
 
 
@@ -78,7 +80,7 @@ def build_extract(spark: SparkSession, settings: Settings) -> Extract:
         return Extract.from_table(source, settings.table_name, order_by=settings.order_by, **options)
     if not settings.source_query:
         raise SettingsError("missing setting: source_query or table_name")
-    return Extract.from_query(source, settings.source_query, **options)
+    return Extract.from_query(source, settings.source_query, settings.order_by, **options)
 
 
 def build_categorizer(settings: Settings) -> Categorizer:
@@ -96,6 +98,7 @@ def build_sink(spark: SparkSession, settings: Settings, sender: Sender | None =
             max_attempts=settings.load_max_retries + 1,
             pause_seconds=settings.load_retry_delay_seconds,
             max_tasks=settings.max_parallel_calls,
+            max_wait_seconds=settings.rate_limit_wait_seconds,
         )
         sink = ApiSink(sender or _http_sender(settings), policy, settings.dead_letter_path, settings.load_key)
     else:
@@ -104,12 +107,13 @@ def build_sink(spark: SparkSession, settings: Settings, sender: Sender | None =
     return DryRunSink(_dry_run_path(spark, settings)) if settings.dry_run else sink
 
 
-def _write_mappings(spark: SparkSession, settings: Settings, categorizer: Categorizer) -> dict:
+def _write_mappings(spark: SparkSession, settings: Settings, categorizer: Categorizer, state: RunState | None) -> dict:
     folder = _dry_run_path(spark, settings) if settings.dry_run else settings.target_output_path
     require_text(target_output_path=folder)
     targets = target_columns(_targets(settings) or ())
     extract, any_type = build_extract(spark, settings), settings.table_name is not None
-    result = categorize_only(extract, targets, categorizer, _model_policy(settings), any_type, output_path=folder)
+    policy = _model_policy(settings)
+    result = categorize_only(extract, targets, categorizer, policy, any_type, output_path=folder, state=state)
     report = [column.asDict() for column in result.report().orderBy("column_name").collect()]
     return {"flow": settings.flow, "dry_run": settings.dry_run, "output_path": folder, "columns": report}
 
@@ -121,8 +125,13 @@ def _targets(settings: Settings) -> list[TargetColumn] | None:
 
 
 def _model_policy(settings: Settings) -> BatchPolicy:
-    attempts = settings.categorize_max_retries + 1
-    return BatchPolicy(settings.batch_process, attempts, max_tasks=settings.max_parallel_calls)
+    return BatchPolicy(
+        batch_size=settings.batch_process,
+        max_attempts=settings.categorize_max_retries + 1,
+        pause_seconds=settings.categorize_retry_delay_seconds,
+        max_tasks=settings.max_parallel_calls,
+        max_wait_seconds=settings.rate_limit_wait_seconds,
+    )
 
 
 def _http_sender(settings: Settings) -> Sender:

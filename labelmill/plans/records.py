@@ -10,14 +10,16 @@ from labelmill.categorizers.protocol import Categorizer, model_name_of
 from labelmill.functions.encoding import LOAD
 from labelmill.functions.times import iso_text
 from labelmill.operators.batching import BatchPolicy
-from labelmill.operators.categorize import TABLE_POLICY, Categorization, OnFailure, categorize_values
+from labelmill.operators.categorize import BATCH_KEY, TABLE_POLICY, Categorization, OnFailure, categorize_values
 from labelmill.operators.columns import TargetColumn
 from labelmill.operators.mappings import RECORD_COLUMNS, label_records
 from labelmill.operators.ordering import latest_per_key, sort_rows
 from labelmill.operators.values import raw_records
-from labelmill.plans.delivery import Extract
+from labelmill.plans.delivery import CATEGORIZE_STEP, LOAD_STEP, Extract, resumable
+from labelmill.sinks.api import FAILURES_SHOWN
 from labelmill.sinks.base import LoadResult, Sink
 from labelmill.sources.record_files import quarantine_bad_lines
+from labelmill.stores.run_state import RunState
 from labelmill.workspace import materialize, materialize_with_totals
 
 
@@ -31,11 +33,14 @@ class RecordRun:
 
     def to_dict(self) -> dict:
         """The totals as plain data, ready for JSON. Errors are failed batches, of either kind."""
+        model = self.categorization
+        model_errors = model.errors().orderBy(*BATCH_KEY).take(FAILURES_SHOWN) if model.failed_batches else []
         return {
             "total_input_rows": self.total_input_rows,
             "total_distinct_values": self.categorization.total_values,
             "total_categorized_records": self.load_result.total_records,
             "total_errors": self.categorization.failed_batches + self.load_result.failed_batches,
+            "model_errors": [error.asDict() for error in model_errors],
             "load_result": self.load_result.to_dict(),
         }
 
@@ -47,24 +52,33 @@ def run_record_etl(
     policy: BatchPolicy = TABLE_POLICY,
     categorized_at: datetime | None = None,
     on_failure: OnFailure = OnFailure.RECORD,
+    state: RunState | None = None,
 ) -> RecordRun:
     """Categorize the rows that have an id and a value, and deliver one six-field record for each.
 
-    Records whose value was in a failed batch are left out. An API gets the records in the order of id and value.
+    Records whose value was in a failed batch are left out, but if no batch succeeds, the job raises
+    ``CategorizationAborted`` and leaves the sink alone. An API gets the records in the order of id and value. With a
+    ``state``, running the job again finishes it; failed batches are asked again only until the posts are planned.
     """
     target = TargetColumn(extract.value_column)
     records = raw_records(extract.limited(), extract.id_column, target.name, extract.name)
     sink.check(records.drop("source_id"))
-    if not extract.can_read_twice:
+    if state:
+        records = state.keep("records", lambda: records)
+    elif not extract.can_read_twice:
         records = materialize(records)
     counts = records.groupBy(F.lit(target.name).alias("column_name"), "raw_value").count()
     values, totals = materialize_with_totals(counts, records=F.zeroifnull(F.sum("count")))
-    categorization = categorize_values(values, [target], categorizer, policy, on_failure)
+    calls = state and state.step(CATEGORIZE_STEP, is_closed=state.step(LOAD_STEP).has("batches"))
+    categorization = categorize_values(values, [target], categorizer, policy, on_failure, calls)
+    if categorization.failed_batches == categorization.total_batches:
+        categorization.require_success()
     mappings = categorization.mappings().withColumn("model_name", F.lit(model_name_of(categorizer)))
     categorized = label_records(records, mappings, categorized_at)
     if sink.keeps_order:
         categorized = sort_rows(categorized, "source_id", "raw_value")
-    return RecordRun(totals["records"], categorization, sink.load(categorized.select(*RECORD_COLUMNS)))
+    result = resumable(sink, state).load(categorized.select(*RECORD_COLUMNS))
+    return RecordRun(totals["records"], categorization, result)
 
 
 def replay_dead_letters(lines: DataFrame, sink: Sink, quarantine_path: str) -> LoadResult:

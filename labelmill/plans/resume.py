@@ -24,8 +24,9 @@ from labelmill.operators.categorize import (
 )
 from labelmill.operators.columns import TargetColumn, target_columns
 from labelmill.operators.load_log import LOAD_BATCH_KEY, planned_batches, unaccepted_records
+from labelmill.operators.sending import waves
 from labelmill.operators.values import VALUE_KEY, text_values
-from labelmill.sinks.api import DEFAULT_LOAD_POLICY, body_columns, post_bodies, save_posts
+from labelmill.sinks.api import DEFAULT_LOAD_POLICY, body_columns, load_result, posting
 from labelmill.sinks.base import LoadResult
 from labelmill.sinks.senders import Sender
 from labelmill.stores.mappings import MappingStore
@@ -67,15 +68,11 @@ class SavedCategorization:
         pending = self._requests.read().drop(VERSION).join(self._finished().select(*BATCH_KEY), list(BATCH_KEY), "anti")
         if last_batch is not None:
             pending = pending.where(F.col("batch_index") <= last_batch)
-        waves = pending.groupBy(F.expr(f"(batch_index - 1) div {self.wave_size}")).agg(
-            F.min("batch_index").alias("first"), F.max("batch_index").alias("last"), F.count("*").alias("batches")
-        )
-        waves = sorted(waves.collect())
-        for wave in waves:
-            tasks = self.policy.task_count(self.spark, wave.batches * self.policy.batch_size)
-            requests = pending.where(F.col("batch_index").between(wave.first, wave.last)).repartition(tasks, *BATCH_KEY)
-            self._outcomes.add(call_categorizer(requests, categorizer, self.policy, OnFailure.RECORD))
-        return sum(wave.batches for wave in waves)
+        sent = 0
+        for requests, n_batches in waves(pending, BATCH_KEY, self.policy, self.wave_size):
+            self._outcomes.add(call_categorizer(requests, categorizer, self.policy))
+            sent += n_batches
+        return sent
 
     def waves_saved(self) -> int:
         """How many waves have been saved so far."""
@@ -139,7 +136,7 @@ def resume_loads(
     pending, total = materialize_with_count(unaccepted_records(manifest, known))
     batches = planned_batches(pending, policy.task_count(manifest.sparkSession, total))
     bodies = batches.select(*LOAD_BATCH_KEY, F.col("entry_id").alias("entry_ids"), *body_columns(F.col("load_id")))
-    result = save_posts(post_bodies(bodies, sender, policy, stop_at_failure=False))
+    result = load_result(*posting(sender, policy).run(bodies, total))
     if total:
         journal.add(result.post_log)
     return result

@@ -38,6 +38,7 @@ class Settings:
     mode: str = _setting("raw_to_api", f"the job: {', '.join(FLOWS)}")
     dry_run: bool = _setting(False, "save the output for inspection and load nothing")
     dry_run_output_path: str | None = _setting(None, "folder for a dry run; by default a new one in the shared folder")
+    state_path: str | None = _setting(None, "folder for this run's batches and logs; run it again to finish an abort")
 
     source_path: str | None = _setting(None, "folder of NAME.parquet tables; without it or DB_URL, Spark's catalog")
     db_url: str | None = _setting(None, "PostgreSQL URL to read from", secret=True)
@@ -45,7 +46,7 @@ class Settings:
     db_connections: int = _setting(8, "connections of a parallel database read")
     source_query: str | None = _setting(None, "the SQL query to read")
     table_name: str | None = _setting(None, "the table to read, instead of a query")
-    order_by: tuple[str, ...] = _setting((), "columns by which to order that table")
+    order_by: tuple[str, ...] = _setting((), "columns that order the rows, each as NAME or 'NAME desc'")
     raw_columns: tuple[str, ...] = _setting((), "columns to deliver; by default all")
     raw_id_column: str = _setting("source_event_id", "the id column")
     raw_value_column: str = _setting("raw_value", "the value column")
@@ -62,8 +63,10 @@ class Settings:
     llm_api_key: str | None = _setting(None, "key for the chat service", secret=True)
     batch_process: int = _setting(10, "values per model call, and rows per post unless set below")
     categorize_max_retries: int = _setting(3, "retries of a failed model batch")
+    categorize_retry_delay_seconds: float = _setting(1.0, "pause before such a retry")
     mapping_store_path: str | None = _setting(None, "folder in which categorize_to_api keeps labels between runs")
     max_parallel_calls: int | None = _setting(None, "most model calls or posts in flight; by default one per core")
+    rate_limit_wait_seconds: float = _setting(300.0, "how long one call or post may wait for a rate limit to pass")
 
     target_type: str = _setting("json", "json, csv or api")
     target_output_path: str | None = _setting(None, "folder of a json or csv target")
@@ -86,8 +89,8 @@ class Settings:
         for name, choices in _CHOICES.items():
             if getattr(self, name) not in choices:
                 raise SettingsError(f"{name} must be one of {', '.join(choices)}, not {getattr(self, name)!r}")
-        if self.order_by and not self.table_name:
-            raise SettingsError("order_by needs a table_name; a source query states its own order")
+        if self.order_by and not (self.table_name or self.source_query):
+            raise SettingsError("order_by needs a table_name or a source_query")
         require_at_least(
             1,
             source_row_limit=self.source_row_limit,
@@ -100,6 +103,8 @@ class Settings:
         require_at_least(
             0,
             categorize_max_retries=self.categorize_max_retries,
+            categorize_retry_delay_seconds=self.categorize_retry_delay_seconds,
+            rate_limit_wait_seconds=self.rate_limit_wait_seconds,
             load_max_retries=self.load_max_retries,
             load_retry_delay_seconds=self.load_retry_delay_seconds,
         )

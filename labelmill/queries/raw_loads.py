@@ -9,9 +9,10 @@ from labelmill.operators.frames import small_frame
 from labelmill.plans.delivery import Extract, deliver_raw
 from labelmill.queries import sql_terms as sql
 from labelmill.queries.tables import EVENTS, PACKAGES, lists_as_text
-from labelmill.rehearsal import EchoSender, holds_long_text, received_rows
+from labelmill.rehearsal import EchoSender, OfflineDatabase, holds_long_text, received_rows
 from labelmill.sinks.api import LOADED, ApiSink
 from labelmill.sinks.files import DryRunSink, JsonLinesSink, read_json_lines
+from labelmill.sources.database import DatabaseSource
 from labelmill.sources.tables import ParquetSource
 from labelmill.workspace import scratch_path
 
@@ -24,6 +25,7 @@ def raw_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
         ParquetSource(spark, data_dir),
         "SELECT p.*, a.* FROM original_data p LEFT JOIN agencies a ON a.agency_no = p.agency_no",
         columns=["id", "title", "agency_no", "agency", "amount", "signed_on", "updated_at"],
+        repeatable=True,
     )
     sink = JsonLinesSink(scratch_path(spark, "packages"))
     deliver_raw(extract, sink)
@@ -58,6 +60,26 @@ FROM original_data
 """
 
 
+def split_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read an ordered query in eight parts, as from a database, and post its rows in the query's order."""
+    query = """
+        SELECT p.id, p.quantity, p.amount, p.agency_no, a.agency_no, a.agency
+        FROM original_data p LEFT JOIN agencies a ON a.agency_no = p.agency_no
+        ORDER BY p.amount DESC NULLS LAST, p.id"""
+    source = DatabaseSource(spark, OfflineDatabase(ParquetSource(spark, data_dir)), "quantity", connections=8)
+    summary = deliver_raw(Extract.from_query(source, query, order_by=["amount desc", "id"]), ApiSink(EchoSender()))
+    schema = "id bigint, quantity int, amount double, agency_no bigint, agency string"
+    return received_rows(summary.load_result.post_log, schema, "batch_index")
+
+
+SPLIT_DATABASE_LOAD_SQL = f"""
+SELECT id, quantity, {sql.nearest_double("amount")} AS amount, a.agency_no, agency, place // 10 + 1 AS batch_index,
+       (place % 10 + 1)::INT AS row_index
+FROM (SELECT *, row_number() OVER (ORDER BY amount DESC NULLS LAST, id) - 1 AS place FROM original_data) p
+LEFT JOIN agencies a ON a.agency_no = p.agency_no
+"""
+
+
 def raw_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a raw load of all packages and return the saved output, in which amounts are exact strings."""
     query = "SELECT id, title, amount, urgent, signed_on, updated_at FROM original_data ORDER BY id"

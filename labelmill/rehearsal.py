@@ -1,7 +1,7 @@
-"""Offline stand-ins for the model and the API, to rehearse a job and its failure handling without any network."""
+"""Offline stand-ins for the model, the API and the database, to rehearse a job and its failures without a network."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,10 @@ from labelmill.categorizers.protocol import BatchRequest, Categorizer, format_re
 from labelmill.categorizers.rules import RuleCategorizer
 from labelmill.endpoint import Response
 from labelmill.functions.labels import MAX_LABEL_WORDS
+from labelmill.operators.frames import union_all
 from labelmill.sinks.api import LOADED
 from labelmill.sinks.senders import Post
+from labelmill.sources.base import Source
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,33 @@ class WordyCategorizer:
         return format_reply(request.column_name, ((value, [label(value)]) for value in request.raw_values))
 
 
+@dataclass(frozen=True)
+class FirstWordCategorizer:
+    """Labels each value with its first word, and fails any call that holds the value ``fails_on``."""
+
+    fails_on: str | None = None
+
+    def __call__(self, request: BatchRequest) -> str:
+        if self.fails_on in request.raw_values:
+            raise TimeoutError("the model gave no answer")
+        return format_reply(request.column_name, ((value, value.split()[:1]) for value in request.raw_values))
+
+
+@dataclass(frozen=True)
+class OfflineDatabase:
+    """A database reader that answers from another source. Like a real one, it keeps no order within a part."""
+
+    tables: Source
+
+    def column_names(self, sql: str) -> list[str]:
+        return self.tables.query(sql).columns
+
+    def read(self, sql: str, parts: Sequence[str] = ()) -> DataFrame:
+        rows = self.tables.query(sql)
+        scrambled = (rows.where(part).sortWithinPartitions(F.hash(*rows.columns)) for part in parts)
+        return union_all(scrambled) if parts else rows
+
+
 @dataclass(frozen=True)
 class OfflineChatEndpoint:
     """Answers chat completion requests in the service's own format, with a categorizer in place of the model."""

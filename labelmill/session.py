@@ -8,11 +8,6 @@ SESSION_SETTINGS = {
     "spark.speculation": "false",
     # A write's totals arrive as a listener event, which a burst of task events must not push out of the queue.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
-    # Stream state grows with the posts seen, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # As in PostgreSQL, "name" in a source query is a column and 'name' is a text.

@@ -16,23 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from labelmill.endpoint import Response
+from labelmill.endpoint import RateLimited, Response
 from labelmill.errors import LoadAborted
 from labelmill.functions.encoding import json_safe
 from labelmill.functions.json_text import json_text
-from labelmill.operators.batching import BatchPolicy, collect_batches, with_batch_index
+from labelmill.operators.batching import BatchPolicy, collect_ascending, with_batch_index
 from labelmill.operators.columns import normalize_names, shadowed_names
 from labelmill.operators.ordering import ROW_NO, number_rows, rows_numbered
+from labelmill.operators.sending import Sending, StopSignal, new_stop_signal
 from labelmill.sinks.base import LoadFailure, LoadResult
 from labelmill.sinks.files import JsonLinesSink
 from labelmill.sinks.senders import Post, Sender
-from labelmill.workspace import materialize_with_totals
+from labelmill.stores.run_state import RunState
 
 LOADED = "loaded"
 FAILED = "failed"
 SKIPPED = "skipped"
 FAILURES_SHOWN = 5
 DEFAULT_LOAD_POLICY = BatchPolicy(batch_size=10, max_attempts=4, pause_seconds=2)
+POST_LOG_SCHEMA = """batch_index bigint, batch_key string, n_rows bigint, outcome string, attempts int, status_code int,
+    response string, refused_body string"""
 
 _log = logging.getLogger(__name__)
 
@@ -60,6 +63,8 @@ class ApiSink:
     dead_letter_path: str | None = None
     #: How the batch keys start. By default every load gets a new one.
     load_key: str | None = None
+    #: Where the bodies and the post log are kept. Loading again then posts only those bodies that weren't accepted.
+    state: RunState | None = None
 
     keeps_order = True
 
@@ -75,20 +80,12 @@ class ApiSink:
         self.check(rows)
         if dropped := shadowed_names(rows.columns):
             _log.warning("not delivered, as a later column has the same API key: %s", ", ".join(dropped))
-        return self._send(self._bodies(rows))
-
-    def _bodies(self, rows: DataFrame) -> DataFrame:
-        """One row per batch, dealt out to the tasks that will send them: its index, key, size and body."""
-        encoded = json_safe(normalize_names(rows, keep=[ROW_NO]))
-        numbered = encoded if ROW_NO in encoded.columns else number_rows(encoded)
-        entries = numbered.select(ROW_NO, F.struct(numbered.drop(ROW_NO).columns).alias("rows"))
-        tasks = self.policy.task_count(rows.sparkSession, rows_numbered(numbered))
-        batches = collect_batches(with_batch_index(entries, self.policy.batch_size), ["batch_index"], ROW_NO, tasks)
-        return batches.select("batch_index", *body_columns(F.lit(self.load_key or uuid.uuid4().hex)))
-
-    def _send(self, bodies: DataFrame) -> LoadResult:
         goes_on = bool(self.dead_letter_path)
-        result = save_posts(post_bodies(bodies, self.sender, self.policy, stop_at_failure=not goes_on))
+        sending = posting(self.sender, self.policy, None if goes_on else new_stop_signal(rows.sparkSession))
+        if self.state:
+            result = load_result(*sending.resume(self.state, lambda: self._bodies(rows)[0]))
+        else:
+            result = load_result(*sending.run(*self._bodies(rows)))
         if goes_on:
             refused = F.from_json("refused_body", "rows array<string>")["rows"]
             letters = result.post_log.where(F.col("outcome") == FAILED).select(F.explode(refused))
@@ -97,6 +94,16 @@ class ApiSink:
             raise LoadAborted(*result.failures[0], result)
         return result
 
+    def _bodies(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Each batch's index, key, size and body, dealt out to the tasks that will send it; and the number of rows."""
+        encoded = json_safe(normalize_names(rows, keep=[ROW_NO]))
+        numbered = encoded if ROW_NO in encoded.columns else number_rows(encoded)
+        entries = numbered.select(ROW_NO, F.struct(numbered.drop(ROW_NO).columns).alias("rows"))
+        total = rows_numbered(numbered)
+        tasks = self.policy.task_count(rows.sparkSession, total)
+        batches = collect_ascending(with_batch_index(entries, self.policy.batch_size), ["batch_index"], ROW_NO, tasks)
+        return batches.select("batch_index", *body_columns(F.lit(self.load_key or uuid.uuid4().hex))), total
+
 
 def body_columns(load_key: Column) -> Sequence[Column]:
     """``batch_key``, ``n_rows`` and ``body`` for a batch that has a ``batch_index`` and its ``rows`` as structs."""
@@ -107,24 +114,27 @@ def body_columns(load_key: Column) -> Sequence[Column]:
     ]
 
 
-def post_bodies(bodies: DataFrame, sender: Sender, policy: BatchPolicy, stop_at_failure: bool) -> DataFrame:
-    """The post log: ``bodies`` with each ``body`` replaced by its outcome. Every evaluation sends them all."""
-    task = functools.partial(_post_partition, sender=sender, policy=policy, stop_at_failure=stop_at_failure)
-    schema = StructType([*bodies.drop("body").schema, *from_arrow_schema(_OUTCOME)])
-    # Each task works upwards, so even if tasks stop at a failure, every batch below the lowest failure is sent.
-    return bodies.sortWithinPartitions("batch_index").mapInArrow(task, schema)
+def posting(sender: Sender, policy: BatchPolicy, stop: StopSignal | None = None) -> Sending:
+    """How bodies are sent. Their post log is the same rows, with each ``body`` replaced by its outcome."""
+    task = functools.partial(_post_partition, sender=sender, policy=policy, stop=stop)
+
+    def post(bodies: DataFrame) -> DataFrame:
+        schema = StructType([*bodies.drop("body").schema, *from_arrow_schema(_OUTCOME)])
+        return bodies.sortWithinPartitions("batch_index").mapInArrow(task, schema)
+
+    loaded, failed = F.col("outcome") == LOADED, F.col("outcome") == FAILED
+    totals = {
+        "total_records": F.zeroifnull(F.sum("n_rows")),
+        "loaded_records": F.zeroifnull(F.sum(F.when(loaded, F.col("n_rows")))),
+        "failed_records": F.zeroifnull(F.sum(F.when(failed, F.col("n_rows")))),
+        "failed_batches": F.count_if(failed),
+    }
+    return Sending(["batch_key"], post, loaded, policy, totals)
 
 
-def save_posts(posts: DataFrame) -> LoadResult:
-    """Evaluate ``post_bodies`` once, keeping its log in the scratch space, and total it."""
+def load_result(post_log: DataFrame, totals: dict) -> LoadResult:
+    """The result of a ``posting``, with its first failures."""
     failed = F.col("outcome") == FAILED
-    post_log, totals = materialize_with_totals(
-        posts,
-        total_records=F.zeroifnull(F.sum("n_rows")),
-        loaded_records=F.zeroifnull(F.sum(F.when(F.col("outcome") == LOADED, F.col("n_rows")))),
-        failed_records=F.zeroifnull(F.sum(F.when(failed, F.col("n_rows")))),
-        failed_batches=F.count_if(failed),
-    )
     failures = []
     if totals["failed_batches"]:
         reason = F.concat_ws(" ", F.col("status_code").cast("string"), "response")
@@ -134,22 +144,26 @@ def save_posts(posts: DataFrame) -> LoadResult:
 
 
 def _post_partition(
-    chunks: Iterator[pa.RecordBatch], sender: Sender, policy: BatchPolicy, stop_at_failure: bool
+    chunks: Iterator[pa.RecordBatch], sender: Sender, policy: BatchPolicy, stop: StopSignal | None
 ) -> Iterator[pa.RecordBatch]:
-    stopped = False
     for chunk in chunks:
         outcomes = []
         for batch in chunk.select(["batch_key", "batch_index", "body"]).to_pylist():
-            outcomes.append({"outcome": SKIPPED, "attempts": 0} if stopped else _deliver(sender, batch, policy))
-            stopped = stop_at_failure and outcomes[-1]["outcome"] != LOADED
+            is_skipped = stop and stop.stops(batch["batch_index"])
+            outcomes.append({"outcome": SKIPPED, "attempts": 0} if is_skipped else _deliver(sender, batch, policy))
+            if stop and outcomes[-1]["outcome"] == FAILED:
+                stop.report(batch["batch_index"])
         kept, added = chunk.drop_columns("body"), pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
         yield pa.RecordBatch.from_arrays(kept.columns + added.columns, kept.column_names + added.column_names)
 
 
 def _deliver(sender: Sender, batch: dict, policy: BatchPolicy) -> dict:
     for attempt in policy.attempts():
+        post = Post(attempt=attempt, **batch)
         try:
-            response = sender(Post(attempt=attempt, **batch))
+            response = policy.patiently(lambda: sender(post).unless_rate_limited())
+        except RateLimited as refusal:
+            response = refusal.response
         except Exception as error:
             response = Response(None, f"{type(error).__name__}: {error}")
         if response.accepted:

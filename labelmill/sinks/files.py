@@ -15,6 +15,7 @@ from labelmill.functions.json_text import KEEP_NULLS, json_text
 from labelmill.functions.names import named
 from labelmill.operators.ordering import ROW_NO
 from labelmill.sinks.base import LoadResult
+from labelmill.workspace import materialize
 
 # Quotes are doubled, and with a fixed line separator the line breaks inside a field are kept as they are.
 _CSV_DIALECT = {
@@ -33,7 +34,11 @@ _OUTPUT_NAME = re.compile(r"\.?(part-.+\.(json|csv|txt)|_SUCCESS|_temporary|spar
 
 @dataclass(frozen=True)
 class FolderSink(abc.ABC):
-    """A load replaces the folder's earlier ones unless ``append`` is set."""
+    """A load replaces the folder's earlier ones unless ``append`` is set.
+
+    An earlier output is touched only once all new rows are saved in the scratch space, so a source that fails midway
+    leaves it whole.
+    """
 
     path: str
     append: bool = False
@@ -45,12 +50,12 @@ class FolderSink(abc.ABC):
 
     def check(self, rows: DataFrame) -> None:
         self.encode(rows)
-        self._check_folder(rows.sparkSession)
+        self.check_folder(rows.sparkSession)
 
     @abc.abstractmethod
     def encode(self, rows: DataFrame) -> DataFrame: ...
 
-    def _check_folder(self, spark: SparkSession) -> None:
+    def check_folder(self, spark: SparkSession) -> None:
         """Only an earlier output may be replaced, so that a mistyped path cannot cost anyone their files."""
         if self.append:
             return
@@ -60,7 +65,9 @@ class FolderSink(abc.ABC):
 
     def _write(self, rows: DataFrame, file_format: str, options: dict[str, str]) -> LoadResult:
         """Write the rows and count them on the way."""
-        self._check_folder(rows.sparkSession)
+        self.check_folder(rows.sparkSession)
+        if not self.append and list_folder(rows.sparkSession, self.path):
+            rows = materialize(rows)
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("n_rows"))
         counted.write.save(self.path, file_format, "append" if self.append else "overwrite", **options)

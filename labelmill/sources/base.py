@@ -15,6 +15,8 @@ class Source(Protocol):
     """A set of named tables that can be read whole or through one SQL query, but never written."""
 
     spark: SparkSession
+    #: Whether a query's rows come in the order that it states.
+    keeps_order: bool
 
     def table_names(self) -> list[str]:
         """The tables that queries can use, in code-point order."""
@@ -33,12 +35,17 @@ def describe_tables(source: Source) -> DataFrame:
     return small_frame(source.spark, rows, "table_name string, table_no int, column_names string")
 
 
-def as_subquery(sql: str | None) -> str:
-    """The statement in parentheses, where SQL allows only a query: one that writes then fails to parse."""
+def bare_statement(sql: str | None) -> str:
+    """The statement without padding or a final semicolon."""
     statement = (sql or "").rstrip(WHITE_SPACE + ";").strip()
     if not statement:
         raise SettingsError("the source query is blank")
-    return f"(\n{statement}\n)"
+    return statement
+
+
+def as_subquery(sql: str | None) -> str:
+    """The statement in parentheses, where SQL allows only a query: one that writes then fails to parse."""
+    return f"(\n{bare_statement(sql)}\n)"
 
 
 def analyze_query(source: Source, build: Callable[[], DataFrame]) -> DataFrame:

@@ -23,6 +23,8 @@ class ParquetSource:
     folder: str
     only: Collection[str] | None = None
 
+    keeps_order = True
+
     def table_names(self) -> list[str]:
         found = (name.removesuffix(_SUFFIX) for name in list_folder(self.spark, self.folder) if name.endswith(_SUFFIX))
         return sorted(filter(self._offers, found))
@@ -53,6 +55,8 @@ class CatalogSource:
 
     spark: SparkSession
 
+    keeps_order = True
+
     def table_names(self) -> list[str]:
         return sorted(table.name for table in self.spark.catalog.listTables())
 

@@ -28,8 +28,8 @@ class MappingStore:
     def upsert_with_report(self, mappings: DataFrame) -> DataFrame:
         """Upsert, and return the whole table with each key's ``merge_action``.
 
-        That is 'inserted' for a new key, and 'kept' if nothing newer was offered for it. Otherwise it is 'confirmed' if
-        the key has the same label list as before, else 'updated'.
+        That is 'inserted' for a new key, and 'kept' if nothing was offered for it. Otherwise it is 'confirmed' if the
+        newest offer has the label list that was stored, else 'updated', whichever of the two wins.
         """
         before = self.table.unmerged()
         version = self.upsert(mappings)
@@ -43,8 +43,8 @@ class MappingStore:
         )
         action = (
             F.when(F.col("stored").isNull(), "inserted")
-            .when(F.col("winner") == F.col("stored"), "kept")
-            .when(F.col("winner.labels") == F.col("stored.labels"), "confirmed")
+            .when(F.col("offered").isNull(), "kept")
+            .when(F.col("offered.labels") == F.col("stored.labels"), "confirmed")
             .otherwise("updated")
         )
         return compared.select(*VALUE_KEY, "winner.*", action.alias("merge_action"))

@@ -1,8 +1,10 @@
 """A Parquet table that grows by whole increments, for state that must survive a stop at any moment."""
 
+import itertools
+import math
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,20 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from labelmill.errors import SettingsError
-from labelmill.folders import list_folder, path_exists
+from labelmill.errors import SettingsError, require_at_least
+from labelmill.folders import is_complete, list_folder, write_complete
 
 #: The number of the increment that brought a row, from 1.
 VERSION = "version"
 
 _TAG = r"[\w-]*"
-_FOLDER_NAME = re.compile(rf"(\d{{12}})\.(increment|snapshot)\.({_TAG})\.[0-9a-f]{{32}}")
+_FOLDER_NAME = re.compile(rf"(\d{{12}})\.(increment|merged(\d+)|snapshot)\.({_TAG})\.[0-9a-f]{{32}}")
+# Folders are filed under the first version of their range of each of these sizes, so that no listing gets long.
+_SHELF_SIZES = (100_000, 2_000, 40)
+_SHELF_NAME = re.compile(r"from(\d{12})")
 
 
 class _Folder(NamedTuple):
-    name: str
+    path: str
+    #: The folder holds the increments from ``first`` to ``version``.
+    first: int
     version: int
-    kind: str
     tag: str
 
 
@@ -33,8 +39,8 @@ class IncrementalTable:
 
     So a failed write leaves the table as it was, and a write costs as much as its own rows, not the table's. ``merge``
     reduces the rows of several increments to the table's rows, for example to the newest per key. It runs on every
-    read, and every ``compact_every`` writes its result is saved as a snapshot, so merging in steps must give the same
-    as merging at once. One job at a time may write.
+    read. It also combines every ``compact_every`` increments into one folder, as many of those into one, and so on,
+    so merging in steps must give the same as merging at once. One job at a time may write.
     """
 
     spark: SparkSession
@@ -43,6 +49,9 @@ class IncrementalTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = 16
 
+    def __post_init__(self):
+        require_at_least(2, compact_every=self.compact_every)
+
     def read(self) -> DataFrame:
         """The table as it is now, with ``VERSION``. Later writes don't change the frame."""
         return self.merge(self.unmerged()) if self.merge else self.unmerged()
@@ -53,52 +62,59 @@ class IncrementalTable:
 
     def increment(self, version: int) -> DataFrame:
         """The rows that one write brought."""
-        own = [folder for folder in self._folders() if (folder.version, folder.kind) == (version, "increment")]
-        return self._read(filter(self._is_complete, own))
+        own = itertools.takewhile(lambda folder: folder.version == version, self._folders(lambda: version))
+        return self._read(folder for folder in own if folder.first == version and is_complete(self.spark, folder.path))
 
     def version(self) -> int:
         """The number of increments written so far."""
-        return max((folder.version for folder in self._live_folders()), default=0)
+        return next((folder.version for folder in self._live_folders()), 0)
+
+    def has_tag(self, tag: str, since: str | None = None) -> bool:
+        """Whether an increment with this tag has been written in full, looking back no further than the tag ``since``.
 
-    def has_tag(self, tag: str) -> bool:
-        """Whether an increment with this tag has been written in full. That is how a stream recognizes a replay."""
-        return any(folder.tag == tag and self._is_complete(folder) for folder in self._folders())
+        That is how a stream recognizes a replay.
+        """
+        recent = itertools.takewhile(lambda folder: folder.tag != since, self._folders())
+        return any(folder.tag == tag and is_complete(self.spark, folder.path) for folder in recent)
 
     def add(self, rows: DataFrame, tag: str = "") -> int:
         """Write an increment and return its version."""
         if not re.fullmatch(_TAG, tag):
             raise SettingsError(f"a tag may hold only letters, digits, '_' and '-', not {tag!r}")
-        version = self.version() + 1
+        version, span = self.version() + 1, 1
         self._write(rows.withColumn(VERSION, F.lit(version)), version, "increment", tag)
-        if self.merge and version % self.compact_every == 0:
-            self._write(self.read(), version, "snapshot", tag)
+        while self.merge and version % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span > 1:
+            recent = list(itertools.takewhile(lambda folder: folder.version > version - span, self._live_folders()))
+            self._write(self.merge(self._read(recent)), version, f"merged{recent[-1].first}", tag)
         return version
 
     def superseded_folders(self) -> list[str]:
-        """The subfolders that the latest snapshot replaces. Housekeeping may remove them once no older read runs."""
-        oldest_live = min((folder.name for folder in self._live_folders()), default="")
-        return [f"{self.path}/{folder.name}" for folder in self._folders() if folder.name < oldest_live]
-
-    def _folders(self) -> list[_Folder]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, list_folder(self.spark, self.path)))
-        return [_Folder(match[0], int(match[1]), match[2], match[3]) for match in matches]
-
-    def _live_folders(self) -> list[_Folder]:
-        """The complete folders from the newest back to the latest snapshot."""
-        live = []
-        for folder in reversed(self._folders()):
-            if self._is_complete(folder):
-                live.append(folder)
-                if folder.kind == "snapshot":
-                    break
-        return live
-
-    def _is_complete(self, folder: _Folder) -> bool:
-        return path_exists(self.spark, f"{self.path}/{folder.name}/_SUCCESS")
+        """The subfolders that merged ones replace. Housekeeping may remove them once no older read runs."""
+        live = set(self._live_folders())
+        newest = max((folder.version for folder in live), default=0)
+        return sorted(folder.path for folder in self._folders(lambda: newest) if folder not in live)
+
+    def _folders(self, up_to: Callable[[], float] = lambda: math.inf, shelf: str = "") -> Iterator[_Folder]:
+        """The folders from the newest back, skipping the versions above ``up_to()`` without listing their shelves."""
+        for name in reversed(list_folder(self.spark, self.path + shelf)):
+            if (match := _SHELF_NAME.fullmatch(name)) and max(1, int(match[1])) <= up_to():
+                yield from self._folders(up_to, f"{shelf}/{name}")
+            elif (match := _FOLDER_NAME.fullmatch(name)) and (version := int(match[1])) <= up_to():
+                first = version if match[2] == "increment" else int(match[3] or 1)
+                yield _Folder(f"{self.path}{shelf}/{name}", first, version, match[4])
+
+    def _live_folders(self) -> Iterator[_Folder]:
+        """The complete folders that together hold each increment once, from the newest back."""
+        wanted = math.inf
+        for folder in self._folders(lambda: wanted):
+            if is_complete(self.spark, folder.path):
+                wanted = folder.first - 1
+                yield folder
 
     def _read(self, folders: Iterable[_Folder]) -> DataFrame:
-        paths = [f"{self.path}/{folder.name}" for folder in folders]
-        return self.spark.read.schema(self._stored_schema()).parquet(*paths)
+        return self.spark.read.schema(self._stored_schema()).parquet(*(folder.path for folder in folders))
 
     def _stored_schema(self) -> StructType:
         fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
@@ -106,5 +122,5 @@ class IncrementalTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str, tag: str) -> None:
         stored = rows.select([F.col(field.name).cast(field.dataType) for field in self._stored_schema()])
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:012d}.{kind}.{tag}.{uuid.uuid4().hex}")
+        shelves = "/".join(f"from{version - version % size:012d}" for size in _SHELF_SIZES)
+        write_complete(stored.write, f"{self.path}/{shelves}/{version:012d}.{kind}.{tag}.{uuid.uuid4().hex}")

@@ -9,18 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labelmill.folders import make_folder
 from labelmill.functions.json_text import KEEP_NULLS
-from labelmill.operators.joins import lookup, narrowed
+from labelmill.operators.joins import lookup, narrowed, save_measured
 from labelmill.operators.mappings import label_records
 from labelmill.operators.ordering import latest_per_key, sort_rows
 from labelmill.operators.values import raw_records
-from labelmill.sinks.api import ApiSink
+from labelmill.sinks.api import POST_LOG_SCHEMA, ApiSink
 from labelmill.sinks.files import JsonLinesSink
 from labelmill.stores.table import VERSION, IncrementalTable
 from labelmill.streaming.increments import Progress, for_each_increment, stream_into_table
-from labelmill.workspace import materialize
-
-_POST_LOG_SCHEMA = """batch_key string, n_rows bigint, outcome string, attempts int, status_code int, response string,
-    refused_body string"""
 
 
 def stream_records(
@@ -35,14 +31,14 @@ def stream_records(
 
     Each increment has a subfolder of its own in both places, which a replay writes again.
     """
-    mappings = materialize(mappings)
+    table = save_measured(mappings.select("raw_value", "labels", "model_name"))
     for folder in (output_path, unmapped_path):
         make_folder(events.sparkSession, folder)
 
     def write(rows: DataFrame, tag: str) -> None:
         records = raw_records(rows, "source_event_id", "raw_value").drop("source_id")
-        needed = narrowed(mappings, records.select("raw_value"))
-        unmapped = lookup(records, needed.select("raw_value"), ["raw_value"], "anti").select(records.columns)
+        needed = narrowed(table, records.select("raw_value"))
+        unmapped = lookup(records, needed, ["raw_value"], "anti").select(records.columns)
         JsonLinesSink(f"{output_path}/{tag}").load(label_records(records, needed, categorized_at))
         JsonLinesSink(f"{unmapped_path}/{tag}").load(unmapped)
 
@@ -51,7 +47,7 @@ def stream_records(
 
 def post_log_table(spark: SparkSession, path: str) -> IncrementalTable:
     """The outcome of every batch that ``stream_to_api`` has posted, one row per batch key."""
-    return IncrementalTable(spark, path, _POST_LOG_SCHEMA, lambda log: latest_per_key(log, ["batch_key"], [VERSION]))
+    return IncrementalTable(spark, path, POST_LOG_SCHEMA, lambda log: latest_per_key(log, ["batch_key"], [VERSION]))
 
 
 def stream_to_api(rows: DataFrame, progress: Progress, sink: ApiSink, post_log: IncrementalTable) -> StreamingQuery:

@@ -39,7 +39,7 @@ def read_arrivals(
 def for_each_increment(
     stream: DataFrame, progress: Progress, handle: Callable[[DataFrame, str], object]
 ) -> StreamingQuery:
-    """Start a stream that calls ``handle`` with each increment's new or changed rows and its tag."""
+    """Start a stream that calls ``handle`` with each increment's rows and its tag."""
 
     def handle_tagged(rows: DataFrame, number: int) -> None:
         # The id lives in the checkpoint, so a stream that starts afresh isn't mistaken for a replay of an older one.
@@ -48,7 +48,7 @@ def for_each_increment(
             handle(rows, f"{stream_id}-{number}")
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress.checkpoint_path)
+    writer = stream.writeStream.option("checkpointLocation", progress.checkpoint_path)
     return writer.trigger(**trigger).foreachBatch(handle_tagged).start()
 
 
@@ -61,11 +61,9 @@ def stream_into_table(
     """Start a stream that adds what ``prepare`` makes of each increment and its tag to the table, exactly once."""
 
     def add_once(rows: DataFrame, tag: str) -> None:
-        if not table.has_tag(tag):
+        stream_id, _, number = tag.rpartition("-")
+        if not table.has_tag(tag, since=f"{stream_id}-{int(number) - 1}"):
             table.add(prepare(rows, tag), tag)
-        else:
-            # The table has these rows, but stateful operators save their state only when all rows are read.
-            rows.write.format("noop").mode("append").save()
 
     return for_each_increment(stream, progress, add_once)
 

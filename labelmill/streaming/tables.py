@@ -6,19 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labelmill.categorizers.protocol import Categorizer
 from labelmill.functions.text import has_text, strip
-from labelmill.functions.times import as_instant, in_utc
 from labelmill.operators.batching import BatchPolicy
-from labelmill.operators.categorize import TABLE_POLICY, OnFailure, categorize_values
+from labelmill.operators.categorize import BATCH_KEY, TABLE_POLICY, call_categorizer, plan_requests, requested_values
 from labelmill.operators.columns import TargetColumn
-from labelmill.operators.joins import narrowed
-from labelmill.operators.label_counts import daily_label_counts
+from labelmill.operators.joins import lookup, save_measured
+from labelmill.operators.label_counts import daily_label_counts, label_lists
 from labelmill.operators.load_log import is_accepted
 from labelmill.operators.mappings import current_mappings
 from labelmill.operators.ordering import latest_per_key
+from labelmill.operators.sending import waves
 from labelmill.stores.mappings import MappingStore
 from labelmill.stores.table import VERSION, IncrementalTable
 from labelmill.streaming.increments import Progress, stream_into_table
-from labelmill.workspace import materialize
+from labelmill.workspace import materialize_with_totals
 
 
 def stream_mappings(mappings: DataFrame, progress: Progress, store: MappingStore) -> StreamingQuery:
@@ -43,27 +43,29 @@ def stream_values(
     table: IncrementalTable,
     categorizer: Categorizer,
     policy: BatchPolicy = TABLE_POLICY,
-    on_failure: OnFailure = OnFailure.SPLIT,
 ) -> StreamingQuery:
     """Categorize each ``raw_value`` when it first appears, and count its events.
 
-    Labels and counts are saved in one write. A value that the model fails on keeps null labels and is asked for again
-    when it next appears, so it cannot block the stream.
+    The calls' results go straight into the table, before the counts do, so a stop in between repeats no call. A value
+    that the model fails on keeps null labels and is asked for again when it next appears, so it blocks nothing.
     """
 
-    def sightings_and_labels(rows: DataFrame, _tag: str) -> DataFrame:
-        sightings = materialize(
+    def label_and_count(rows: DataFrame, _tag: str) -> DataFrame:
+        sightings = save_measured(
             rows.where(has_text("raw_value"))
             .groupBy(strip("raw_value").alias("raw_value"))
             .agg(F.min("ingested_at").alias("first_ingested_at"), F.count("*").alias("n_rows"))
         )
         labelled_before = table.unmerged().where(F.col("labels").isNotNull()).select("raw_value")
-        unseen = sightings.join(narrowed(labelled_before, sightings.select("raw_value")), "raw_value", "anti")
+        unseen = sightings.rows.join(lookup(labelled_before, sightings, ["raw_value"], "semi"), "raw_value", "anti")
         values = unseen.withColumn("column_name", F.lit("raw_value"))
-        labelled = categorize_values(values, [TargetColumn("raw_value")], categorizer, policy, on_failure).values()
-        return sightings.unionByName(labelled.select("raw_value", "labels"), allowMissingColumns=True)
+        requests = plan_requests(values, [TargetColumn("raw_value")], policy)
+        for wave, _ in waves(requests, BATCH_KEY, policy, policy.wave_size(rows.sparkSession)):
+            labels = requested_values(call_categorizer(wave, categorizer, policy, may_split=True))
+            table.add(labels.withColumns({"first_ingested_at": F.lit(None), "n_rows": F.lit(0)}))
+        return sightings.rows.withColumn("labels", F.lit(None))
 
-    return stream_into_table(events, progress, table, sightings_and_labels)
+    return stream_into_table(events, progress, table, label_and_count)
 
 
 def label_counts_table(spark: SparkSession, path: str) -> IncrementalTable:
@@ -79,12 +81,8 @@ def stream_label_counts(
     events: DataFrame, progress: Progress, table: IncrementalTable, mappings: DataFrame
 ) -> StreamingQuery:
     """Count arriving events per day and label. Each increment's counts are added up, so late events need no state."""
-    mappings = materialize(mappings)
-
-    def counts(rows: DataFrame, _tag: str) -> DataFrame:
-        return daily_label_counts(rows, narrowed(mappings, rows.select(strip("raw_value").alias("raw_value"))))
-
-    return stream_into_table(events, progress, table, counts)
+    lists = label_lists(mappings)
+    return stream_into_table(events, progress, table, lambda rows, _tag: daily_label_counts(rows, lists))
 
 
 def load_health_table(spark: SparkSession, path: str) -> IncrementalTable:
@@ -95,26 +93,33 @@ def load_health_table(spark: SparkSession, path: str) -> IncrementalTable:
     return IncrementalTable(spark, path, schema, lambda rows: latest_per_key(rows, keys, [VERSION]))
 
 
-def stream_health(
-    attempts: DataFrame, progress: Progress, table: IncrementalTable, max_lateness: str | None = None
-) -> StreamingQuery:
+def stream_health(attempts: DataFrame, progress: Progress, table: IncrementalTable) -> StreamingQuery:
     """Count the posts, failures, retries and accepted rows of each load per minute, each post once.
 
-    Spark's state store remembers the posts seen. By default it does so for ever, which is exact. With a
-    ``max_lateness`` such as '7 days', it forgets older posts and ignores rows that come later than that.
+    The stream holds no state. Arriving posts are appended to the table's subfolder ``posts`` by the day on which they
+    were sent, and just the minutes that they touch are counted again from there. So no post is ever too late.
     """
-    posts = attempts.withColumn("sent_at", as_instant(F.col("sent_at")))
-    if max_lateness:
-        posts = posts.withWatermark("sent_at", max_lateness)
-    minutes = (
-        posts.dropDuplicates(["post_id", "sent_at"])
-        .groupBy("load_id", F.window("sent_at", "1 minute"))
-        .agg(
-            F.count("*").alias("posts"),
-            F.count_if(~is_accepted()).alias("failed_posts"),
-            F.count_if(F.col("attempt") > 1).alias("retry_posts"),
-            F.sum(F.when(is_accepted(), F.col("n_rows")).otherwise(0)).alias("accepted_rows"),
-            F.max("duration_ms").alias("slowest_ms"),
+    seen_path, keys = f"{table.path}/posts", ["load_id", "minute_start"]
+    minute = F.col("sent_at") - F.make_dt_interval(secs=F.extract(F.lit("second"), "sent_at"))
+    columns = ["post_id", "attempt", "n_rows", "status_code", "duration_ms", "load_id", minute.alias("minute_start")]
+
+    def recount(rows: DataFrame, _tag: str) -> DataFrame:
+        day = F.col("minute_start").cast("date").cast("string")
+        posts, totals = materialize_with_totals(rows.select(columns).distinct(), days=F.collect_set(day))
+        posts.withColumn("day", day).hint("rebalance", "day").write.parquet(seen_path, "append", partitionBy="day")
+        touched = [f"{seen_path}/day={name}" for name in totals["days"]]
+        seen = rows.sparkSession.read.schema(posts.schema).parquet(*touched)
+        return (
+            lookup(seen, posts.select(keys).distinct(), keys, "semi")
+            .distinct()
+            .groupBy(keys)
+            .agg(
+                F.count("*").alias("posts"),
+                F.count_if(~is_accepted()).alias("failed_posts"),
+                F.count_if(F.col("attempt") > 1).alias("retry_posts"),
+                F.sum(F.when(is_accepted(), F.col("n_rows")).otherwise(0)).alias("accepted_rows"),
+                F.max("duration_ms").alias("slowest_ms"),
+            )
         )
-    )
-    return stream_into_table(minutes.withColumn("minute_start", in_utc(F.col("window.start"))), progress, table)
+
+    return stream_into_table(attempts, progress, table, recount)

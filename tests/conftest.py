@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from labelmill.session import build_session
 from tests import odd_tables
@@ -47,6 +48,19 @@ def as_if_large(set_conf):
         set_conf(name, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every Parquet write, which is where a job does the work that its result only reads back."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.fixture
 def calls(tmp_path):
     """A log of the calls that tasks make."""

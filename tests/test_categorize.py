@@ -1,6 +1,7 @@
 """Sending distinct values to a categorizer, and joining the labels back."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from labelmill.categorizers.protocol import format_reply
 from labelmill.categorizers.rules import RuleCategorizer
@@ -10,7 +11,7 @@ from labelmill.operators.categorize import OnFailure, categorize_columns
 from labelmill.operators.columns import TargetColumn
 from labelmill.operators.mappings import label_rows
 from labelmill.rehearsal import LimitedCategorizer, WordyCategorizer
-from tests.helpers import assert_same_rows, texts, tuples
+from tests.helpers import assert_same_rows, physical_plan, texts, tuples
 
 PAIRS = BatchPolicy(batch_size=2)
 
@@ -96,6 +97,16 @@ def test_splitting_rescues_the_good_values_and_never_resends_a_success(spark, ca
     assert ["".join(call["raw_values"]) for call in calls.all()] == ["abccde", "abcc", "ab", "cc", "de"]
 
 
+def test_large_mappings_are_saved_once_and_the_rows_are_joined_once(spark, as_if_large, written_plans):
+    rows = spark.range(100).select("id", *(F.when(F.col("id") % n > 0, " hot").alias(f"by{n}") for n in (2, 3, 5)))
+    names = rows.columns[1:]
+    mappings = spark.createDataFrame([(name, "hot", [name]) for name in names], ["column_name", "raw_value", "labels"])
+    labelled = label_rows(rows, mappings, names)
+    assert sum("raw_value" in plan for plan in written_plans) == 1 and physical_plan(labelled).count("Join") == 2
+    expected = [(*row, *(f'["{name}"]' if row[name] else "[]" for name in names)) for row in rows.collect()]
+    assert_same_rows(labelled.collect(), expected)
+
+
 def test_labelling_keeps_every_row_and_overwrites_an_earlier_label_column_in_place(spark):
     rows = spark.createDataFrame(
         [("old", " a ", 1), ("old", " a ", 1), ("old", "b", 2), ("old", " ", 3), ("old", None, None)],

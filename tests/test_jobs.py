@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from labelmill.categorizers.rules import RuleCategorizer
 from labelmill.errors import CategorizationAborted, MissingColumnsError, SettingsError
 from labelmill.operators.batching import BatchPolicy
-from labelmill.plans.delivery import Extract, deliver_categorized, deliver_raw
+from labelmill.plans.delivery import Extract, categorize_only, deliver_categorized, deliver_raw
 from labelmill.plans.records import replay_dead_letters, run_record_etl
 from labelmill.queries.raw_loads import load_abort_on_failure
 from labelmill.rehearsal import EchoSender, LimitedCategorizer
@@ -58,6 +58,41 @@ def test_a_source_that_changes_between_reads_is_still_labelled_throughout(spark,
     ]
 
 
+def test_the_sample_of_a_changing_source_shows_delivered_rows(spark, tmp_path):
+    extract = Extract(spark.range(20).withColumn("text", F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))))
+    sample = deliver_raw(extract, JsonLinesSink(str(tmp_path))).sample_rows
+    assert sample == sorted(file_objects(tmp_path), key=lambda row: row["id"])[:10]
+
+
+@pytest.mark.parametrize("repeatable", [False, True])
+def test_a_source_that_fails_midway_leaves_the_earlier_files(spark, tmp_path, repeatable):
+    sink = JsonLinesSink(str(tmp_path))
+    deliver_raw(Extract(spark.range(100)), sink)
+    before = {path: path.read_bytes() for path in tmp_path.iterdir()}
+    failing = spark.sql("SELECT if(id < 999, id, raise_error('bad row')) AS id FROM range(1000)")
+    with pytest.raises(Exception, match="bad row"):
+        deliver_raw(Extract(failing, repeatable=repeatable), sink)
+    assert {path: path.read_bytes() for path in tmp_path.iterdir()} == before
+
+
+@pytest.mark.parametrize("table", ["mappings", "batches", "errors", "report"])
+def test_categorize_only_checks_its_folders_before_any_call(purchases, calls, tmp_path, table):
+    (tmp_path / table).mkdir()
+    (tmp_path / table / "thesis.txt").touch()
+    with pytest.raises(SettingsError, match="won't be replaced"):
+        categorize_only(Extract(purchases), ["raw_value"], calls.categorizer(), output_path=str(tmp_path))
+    assert not calls.all()
+
+
+def test_a_record_run_reports_failed_batches_and_replaces_nothing_if_all_fail(purchases, tmp_path):
+    sink = JsonLinesSink(str(tmp_path))
+    run = run_record_etl(Extract(purchases), sink, LimitedCategorizer(max_length=6), BatchPolicy(1))
+    assert [error["error_message"] for error in run.to_dict()["model_errors"]] == ["the request is too long"] * 2
+    with pytest.raises(CategorizationAborted, match="too long"):
+        run_record_etl(Extract(purchases), sink, LimitedCategorizer(max_length=1))
+    assert [record["raw_value"] for record in file_objects(tmp_path)] == ["tinta"]
+
+
 def test_columns_and_types_are_checked_before_any_call_or_write(spark, purchases, calls, tmp_path):
     sink = JsonLinesSink(str(tmp_path / "out"))
     with pytest.raises(MissingColumnsError, match="no column gone, lost"):
@@ -92,11 +127,13 @@ def test_limits_below_one_are_refused(purchases, option):
 def test_a_failed_categorization_posts_nothing_and_keeps_the_earlier_output(purchases, calls, tmp_path):
     folder = JsonLinesSink(str(tmp_path / "out"))
     deliver_raw(Extract(purchases), folder)
+    earlier = file_objects(folder.path)
     for sink in (folder, ApiSink(calls.sender())):
         with pytest.raises(CategorizationAborted):
             deliver_categorized(Extract(purchases), sink, LimitedCategorizer(max_length=6))
     assert not calls.all()
-    assert file_objects(folder.path) == [row.asDict() for row in purchases.collect()]
+    assert file_objects(folder.path) == earlier
+    assert sorted(earlier, key=str) == sorted((row.asDict() for row in purchases.collect()), key=str)
 
 
 def test_with_a_store_the_run_after_an_abort_pays_only_for_what_failed(spark, purchases, calls, tmp_path):

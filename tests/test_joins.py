@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelmill.operators.frames import put_together, spread, take_apart
-from labelmill.operators.joins import lookup, narrowed
+from labelmill.operators.joins import lookup, narrowed, save_measured
 from tests.helpers import assert_same_rows, largest_share, physical_plan, tuples
 
 
@@ -64,11 +64,11 @@ def test_a_small_table_that_explodes_is_not_broadcast(spark, set_conf, skewed):
     assert "Broadcast" not in physical_plan(lookup(skewed, exploded, ["key"]))
 
 
-def test_a_large_table_is_narrowed_to_a_few_keys_without_a_shuffle(spark):
-    few = narrowed(spark.range(5_000_000), spark.range(3).union(spark.range(2)))
-    assert sorted(tuples(few)) == [(0,), (1,), (2,)]
-    table_side, key_side = physical_plan(few).split("BroadcastExchange")
-    assert "Exchange" not in table_side and "5000000" not in key_side
+def test_a_large_table_is_narrowed_to_a_few_keys_without_a_shuffle(spark, set_conf, written_plans):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "1000")
+    few = narrowed(save_measured(spark.range(500_000)), spark.range(3).union(spark.range(2)))
+    assert sorted(tuples(few.rows)) == [(0,), (1,), (2,)] and few.fits_broadcast
+    assert "BroadcastHashJoin" in written_plans[-1] and "Exchange hashpartitioning" not in written_plans[-1]
 
 
 @pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (4, False)])

@@ -50,6 +50,11 @@ def test_a_large_limit_keeps_the_order_and_uses_several_tasks(spark):
     assert largest_share(first) < 0.5
 
 
+def test_a_large_limit_does_not_copy_the_whole_source(spark):
+    first = ordering.first_rows(spark.range(3_000_000, numPartitions=2), 100_001)
+    assert first.count() == 100_001 and spark.read.parquet(*first.inputFiles()).count() == 200_002
+
+
 def test_previous_rows_match_a_window_even_across_blocks(spark):
     rows = spark.range(13_000).select(F.when(F.col("id") % 5 > 0, 0).otherwise(F.col("id") % 7).alias("key"), "id")
     expected = rows.withColumn("previous", F.lag("id").over(Window.partitionBy("key").orderBy("id")))

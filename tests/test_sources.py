@@ -7,7 +7,9 @@ from decimal import Decimal
 import pytest
 
 from labelmill.errors import SettingsError
-from labelmill.sources.database import DatabaseSource
+from labelmill.plans.delivery import Extract
+from labelmill.rehearsal import OfflineDatabase
+from labelmill.sources.database import DatabaseSource, JdbcReader
 from labelmill.sources.record_files import quarantine_bad_lines
 from labelmill.sources.tables import CatalogSource, ParquetSource
 from tests.helpers import assert_same_rows, file_lines, physical_plan, tuples
@@ -17,7 +19,7 @@ PACKAGES = [(n if n % 7 else None, f"paket {n}", Decimal(f"{n}.50"), date(2025,
 
 
 @pytest.fixture(scope="module")
-def database_url(spark, tmp_path_factory):
+def database(spark, tmp_path_factory):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     packages = spark.createDataFrame(PACKAGES, "id bigint, title string, amount decimal(9,2), signed_on date")
@@ -25,7 +27,7 @@ def database_url(spark, tmp_path_factory):
     listed = [("shop", "packages"), ("pg_catalog", "pg_class"), ("public", "agencies")]
     writer = spark.createDataFrame(listed, ["TABLE_SCHEMA", "TABLE_NAME"]).coalesce(1).write
     writer.option("createTableColumnTypes", "TABLE_SCHEMA VARCHAR(30)").jdbc(url, "information_schema.tables")
-    return url
+    return JdbcReader(spark, url)
 
 
 def test_a_query_may_hold_braces_comments_named_subqueries_and_a_semicolon(spark, odd_dir):
@@ -80,26 +82,44 @@ def test_the_catalog_offers_the_session_s_views(spark):
 
 
 @pytest.mark.parametrize("split_column", [None, "id", "amount", "signed_on"])
-def test_a_database_table_is_read_whole_with_its_types(spark, database_url, split_column):
-    rows = DatabaseSource(spark, database_url, split_column=split_column, connections=3).table("shop.packages")
+def test_a_database_table_is_read_whole_with_its_types(spark, database, split_column):
+    rows = DatabaseSource(spark, database, split_column=split_column, connections=3).table("shop.packages")
     assert rows.rdd.getNumPartitions() == 3
     assert_same_rows(rows.collect(), PACKAGES)
 
 
-def test_a_database_runs_the_query_and_lists_its_own_tables(spark, database_url):
-    source = DatabaseSource(spark, database_url, split_column="id")
+def test_a_database_runs_the_query_and_lists_its_own_tables(spark, database):
+    source = DatabaseSource(spark, database, split_column="id")
     assert tuples(source.query('SELECT "id" FROM "shop"."packages" WHERE "id" > 28;')) == [(29,)]
     assert source.query('SELECT "id" FROM "shop"."packages" WHERE "id" > 99').count() == 0
     assert source.table_names() == ["public.agencies", "shop.packages"]
 
 
-def test_a_query_without_a_split_column_keeps_its_order(spark, database_url):
-    rows = DatabaseSource(spark, database_url).query('SELECT * FROM "shop"."packages" ORDER BY "amount" DESC')
+def test_a_query_without_a_split_column_keeps_its_order(spark, database):
+    rows = DatabaseSource(spark, database).query('SELECT * FROM "shop"."packages" ORDER BY "amount" DESC')
     assert tuples(rows) == PACKAGES[::-1]
 
 
-def test_a_database_error_is_a_message_and_changes_nothing(spark, database_url):
-    source = DatabaseSource(spark, database_url)
+def test_of_repeated_names_in_a_database_query_the_last_wins(spark, database):
+    source = DatabaseSource(spark, database, split_column="id", connections=3)
+    query = 'SELECT "title" AS "id", "amount", "id" FROM "shop"."packages"'
+    rows = Extract.from_query(source, query, order_by=["amount desc"], row_limit=3).chosen()
+    assert tuples(rows) == [(number, amount) for number, _, amount, _ in PACKAGES[:-4:-1]]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_an_ordered_split_read_gives_the_first_rows_or_is_refused(spark, odd_dir, parts):
+    tables, query = ParquetSource(spark, odd_dir), "SELECT id, quantity FROM original_data"
+    source = DatabaseSource(spark, OfflineDatabase(tables), "quantity", parts)
+    first = Extract.from_query(source, f"{query} ORDER BY id DESC", ["id DESC"], row_limit=20).chosen()
+    assert first.collect() == tables.query(f"{query} ORDER BY id DESC").take(20)
+    for sql, limit in ((f"{query} order\nby id", None), (f"{query} LIMIT 5", None), (query, 5)):
+        with pytest.raises(SettingsError, match="needs its order"):
+            Extract.from_query(source, sql, row_limit=limit)
+
+
+def test_a_database_error_is_a_message_and_changes_nothing(spark, database):
+    source = DatabaseSource(spark, database)
     with pytest.raises(SettingsError, match="Syntax error"):
         source.query('DELETE FROM "shop"."packages"')
     assert source.table("shop.packages").count() == len(PACKAGES)
@@ -107,8 +127,9 @@ def test_a_database_error_is_a_message_and_changes_nothing(spark, database_url):
 
 def test_postgres_sessions_are_read_only_and_keep_credentials_out_of_the_url(spark):
     source = DatabaseSource.postgres(spark, "postgres://reader:made%40up@db.example:6543/shop?sslmode=require")
-    assert source.url == "jdbc:postgresql://db.example:6543/shop?sslmode=require"
-    assert source.properties == {"readOnly": "true", "readOnlyMode": "always", "user": "reader", "password": "made@up"}
+    assert source.reader.url == "jdbc:postgresql://db.example:6543/shop?sslmode=require"
+    expected = {"readOnly": "true", "readOnlyMode": "always", "user": "reader", "password": "made@up"}
+    assert source.reader.properties == expected
     assert "made@up" not in repr(source)
     with pytest.raises(SettingsError):
         DatabaseSource.postgres(spark, "mysql://db.example/shop")

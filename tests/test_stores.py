@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelmill.errors import SettingsError
+from labelmill.folders import list_folder
+from labelmill.stores import table as table_module
 from labelmill.stores.mappings import MappingStore
 from labelmill.stores.table import VERSION, IncrementalTable
 from labelmill.workspace import materialize, shared_folder, short_lived_scratch
@@ -41,13 +43,29 @@ def test_a_table_reads_the_same_before_and_after_compaction(spark, tmp_path):
     assert [Path(folder).name.split(".")[2] for folder in table.superseded_folders()] == ["tag-1", "tag-2"]
 
 
+def test_an_old_table_is_neither_listed_nor_rewritten_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "_SHELF_SIZES", (4, 2))
+    table, listed = summing_table(spark, tmp_path, compact_every=2), []
+    for number in range(1, 11):
+        table.add(spark.sql(f"SELECT '{number}' AS key, 1 AS n"), tag=f"tag-{number}")
+    assert spark.read.parquet(str(next(tmp_path.rglob("*10.merged*")))).count() == 2
+
+    def noting(*arguments):
+        listed.extend(names := list_folder(*arguments))
+        return names
+
+    monkeypatch.setattr(table_module, "list_folder", noting)
+    assert not table.has_tag("tag-11", since="tag-10") and table.read().count() == table.version() == 10
+    assert {int(name[:12]) for name in listed if "." in name} == {8, 9, 10}
+
+
 def test_a_write_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
     table = summing_table(spark, tmp_path)
     table.add(spark.sql("SELECT 'a' AS key, 1 AS n"))
     with pytest.raises(Exception, match="lost"):
         table.add(spark.sql("SELECT 'a' AS key, if(id < 99, id, raise_error('lost')) AS n FROM range(100)"))
     table.add(spark.sql("SELECT 'a' AS key, 50 AS n"), tag="unmarked")
-    next(tmp_path.glob("*.unmarked.*/_SUCCESS")).unlink()
+    next(tmp_path.rglob("*.unmarked.*/_SUCCESS")).unlink()
 
     assert tuples(table.read()) == [("a", 1, 1)] and not table.has_tag("unmarked")
     assert table.add(spark.sql("SELECT 'a' AS key, 2 AS n")) == 2
@@ -61,7 +79,7 @@ def test_the_newest_mapping_wins_whatever_the_order_of_arrival(spark, tmp_path):
         spark, ("inserted", ["C"], 1), ("confirmed", ["A", "B"], 6), ("updated", ["B", "A"], 6), ("late", ["Old"], 4)
     )
     actions = {row.raw_value: row.merge_action for row in store.upsert_with_report(offered).collect()}
-    assert actions == {action: action for action in ("kept", "confirmed", "updated", "inserted")} | {"late": "kept"}
+    assert actions == {action: action for action in ("kept", "confirmed", "updated", "inserted")} | {"late": "updated"}
 
     winners = sorted(tuples(store.read().select("raw_value", "mapping_id")))
     assert winners == [("confirmed", 6), ("inserted", 1), ("kept", 5), ("late", 5), ("updated", 6)]

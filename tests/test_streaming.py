@@ -96,6 +96,21 @@ def test_values_are_categorized_once_and_counted_once(spark, feed, stopped, call
     assert sorted(tuples(table.read().drop(VERSION))) == [("a", ["a"], MAY, 3), ("b", ["b"], JUNE, 1)]
 
 
+def test_a_stop_between_the_calls_and_the_counts_repeats_no_call(spark, feed, calls, tmp_path, monkeypatch):
+    table, add = tables.seen_values_table(spark, str(tmp_path / "values")), IncrementalTable.add
+
+    def stop_after_the_calls(*arguments):
+        if calls.all():
+            raise RuntimeError("power cut")
+        return add(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(IncrementalTable, "add", stop_after_the_calls)
+        feed(tables.stream_values, EVENT, [(1, "a", None, MAY)], table, calls.categorizer())
+    feed(tables.stream_values, EVENT, [], table, calls.categorizer())
+    assert calls.values() == ["a"] and tuples(table.read().drop(VERSION)) == [("a", ["a"], MAY, 1)]
+
+
 def test_a_value_that_the_model_fails_on_is_tried_again_when_it_next_appears(spark, feed, tmp_path):
     table = tables.seen_values_table(spark, str(tmp_path / "values"))
     rows = [(1, "a", None, MAY), (2, "long", None, MAY)]
@@ -119,17 +134,17 @@ def test_a_late_event_corrects_its_own_day(spark, feed, stopped, mappings, tmp_p
     assert sorted(tuples(table.read().drop(VERSION))) == counts
 
 
-@pytest.mark.parametrize(("max_lateness", "may"), [(None, (2, 1, 1, 10, 30)), ("7 days", (1, 0, 0, 10, 20))])
-def test_posts_count_once_and_late_ones_count_unless_a_limit_is_set(spark, feed, stopped, tmp_path, max_lateness, may):
+def test_posts_count_once_however_late_and_without_stream_state(spark, feed, stopped, tmp_path):
     table = tables.load_health_table(spark, str(tmp_path / "health"))
     first = (1, 5, 1, 10, 200, MAY, 20)
 
     def arrive(*rows):
-        feed(tables.stream_health, POST, rows, table, max_lateness)
+        feed(tables.stream_health, POST, rows, table)
 
     stopped(IncrementalTable, "add", lambda: arrive(first, (2, 5, 1, 10, 500, JUNE, None)))
-    arrive(first)
+    stopped(IncrementalTable, "add", lambda: arrive(first), before=True)
     arrive((3, 5, 2, 10, None, MAY.replace(second=59), 30))
 
     minutes = table.read().select("minute_start", "posts", "failed_posts", "retry_posts", "accepted_rows", "slowest_ms")
-    assert sorted(tuples(minutes)) == [(MAY, *may), (JUNE, 1, 1, 0, 0, None)]
+    assert sorted(tuples(minutes)) == [(MAY, 2, 1, 1, 10, 30), (JUNE, 1, 1, 0, 0, None)]
+    assert table.increment(table.version()).count() == 1 and not (tmp_path / "progress" / "state").exists()
