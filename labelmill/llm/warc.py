@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.errors import SettingsError
-from labelmill.folders import list_folder, locate, make_folder
+from labelmill.folders import list_folder, make_folder, task_uri
 from labelmill.llm.batches import map_batches
 from labelmill.llm.documents import or_empty
 from labelmill.llm.warc_records import RESPONSE, REVISIT, decode_record, encode_record
@@ -96,8 +96,7 @@ class WarcCollection:
         return self.read_records(entries.where(is_response)).unionByName(filled)
 
     def _archives_uri(self) -> str:
-        file_system, path = locate(self.spark.sparkContext, f"{self.folder}/archives")
-        return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+        return task_uri(self.spark, f"{self.folder}/archives")
 
 
 def coalesce_ranges(entries: Iterable[dict]) -> Iterator[list[dict]]:

@@ -45,7 +45,7 @@ def test_an_insertion_leaves_the_other_sections_alone(spark):
 
 
 def test_likeness_is_the_share_of_code_points_in_common_leaves(spark):
-    cases = [("", "", 1), ("a", "", 0), ("a\nb", "a\nb", 1), ("one\ntwo\n", "one\nsix\n", 0.5), ("ab\nc", "ab\n", 6 / 7)]
+    cases = [("", "", 1), ("a", "", 0), ("a\nb", "a\nb", 1), ("a\nb\n", "a\nc\n", 0.5), ("ab\nc", "ab\n", 6 / 7)]
     pairs = small_frame(spark, [case[:2] for case in cases], "a string, b string")
     found = pairs.select(likeness(merkle_tree(F.col("a")), merkle_tree(F.col("b")))).collect()
     assert [row[0] for row in found] == pytest.approx([case[2] for case in cases])
