@@ -113,10 +113,9 @@ def _with_heads(values: DataFrame, total: int, min_values: int) -> DataFrame:
 def _pair_traits(tokens: DataFrame, total_values: int, min_values: int) -> DataFrame:
     """Per ``word`` and the word ``before`` it: whether it ``sticks`` to that, often ``opens`` a value; its count."""
     pairs = materialize(tokens.groupBy("before", "word").agg(F.count("*").alias("n_pair")))
-    counts = pairs.groupBy("word").agg(
-        F.sum("n_pair").alias("n_word"), F.sum(F.when(F.col("before") == "", F.col("n_pair"))).alias("n_first")
-    )
-    counts_before = counts.select(F.col("word").alias("before"), F.col("n_word").alias("n_before"))
+    n_first = F.sum(F.when(F.col("before") == "", F.col("n_pair"))).alias("n_first")
+    counts = save_measured(pairs.groupBy("word").agg(F.sum("n_pair").alias("n_word"), n_first))
+    counts_before = counts.part(lambda words: words.drop("n_first")).renamed("before", "n_before")
     # Chance explains a pair's first few sightings, or any two rare words would stick, and more for common words.
     by_chance = min_values - 1 + F.col("n_word") / max(total_values, 1) * F.col("n_before")
     is_usual_pair = F.col("n_pair") - by_chance >= STICKY_SHARE * F.least("n_word", "n_before")

@@ -16,9 +16,8 @@ from labelmill.functions.binding import evaluated_once
 from labelmill.functions.labels import MAX_LABEL_WORDS, usable_labels
 from labelmill.functions.text import text_form
 from labelmill.operators.frames import put_together, spread, take_apart
-from labelmill.operators.joins import lookup
+from labelmill.operators.joins import Measured, lookup, save_measured
 from labelmill.operators.ordering import latest_per_key
-from labelmill.workspace import materialize
 
 #: Reliability is ``hits / (values + DOUBT)``, so that a phrase seen once or twice doesn't outrank a proven one.
 DOUBT = 2
@@ -31,7 +30,7 @@ _FALLBACK = 0
 class PhraseModel:
     """``rules`` holds one ``label`` and its ``confidence_score`` per hashed ``phrase``. Write it out to keep it."""
 
-    rules: DataFrame
+    rules: Measured
 
     @classmethod
     def train(cls, examples: DataFrame) -> Self:
@@ -49,7 +48,7 @@ class PhraseModel:
         reliability = F.col("hits") / (F.col("phrase_values") + DOUBT)
         confidence = F.when(F.col("phrase") == _FALLBACK, 0.0).otherwise(reliability)
         rules = best.select("phrase", "label", "hits", "phrase_values", confidence.alias("confidence_score"))
-        return cls(materialize(rules))
+        return cls(save_measured(rules))
 
     def predict(self, values: DataFrame) -> DataFrame:
         """Add ``predicted_label`` and ``confidence_score`` to distinct rows with a ``raw_value``.

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from labelmill.functions.text import digit_runs, text_form
 from labelmill.operators.components import connected_components
 from labelmill.operators.frames import spread
-from labelmill.operators.joins import lookup
+from labelmill.operators.joins import lookup, save_measured
 from labelmill.workspace import materialize
 
 # Any odd number has an inverse modulo 2**64; this one is 2**64 divided by the golden ratio.
@@ -66,9 +66,9 @@ def one_edit_pairs(forms: DataFrame) -> DataFrame:
         form, place = F.col(f"form_{side}"), F.col(f"place_{side}")
         return F.when(place == 0, form).otherwise(F.overlay(form, F.lit(""), place, 1))
 
-    texts = forms.select("id", "form")
-    pairs = lookup(candidates, texts.toDF("id_a", "form_a"), ["id_a"], "inner")
-    pairs = lookup(pairs, texts.toDF("id_b", "form_b"), ["id_b"], "inner", key_source=candidates)
+    texts = save_measured(forms.select("id", "form"))
+    pairs = lookup(candidates, texts.renamed("id_a", "form_a"), ["id_a"], "inner")
+    pairs = lookup(pairs, texts.renamed("id_b", "form_b"), ["id_b"], "inner", key_source=candidates)
     verified = pairs.where((remainder("a") == remainder("b")) & (digit_runs("form_a") == digit_runs("form_b")))
     return verified.select("id_a", "id_b", "form_a", "form_b").distinct()
 
