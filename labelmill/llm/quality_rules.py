@@ -25,6 +25,7 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
+_FAMILY_WORDS = 3
 _MEASURES_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, perplexity double"
 )
@@ -42,12 +43,16 @@ class QualityRules:
 
     @classmethod
     def fit(cls, docs: DataFrame, **model_settings) -> "QualityRules":
-        """Count the model and take the medians, both over all documents. The settings are ``fit_kneser_ney``'s."""
+        """Count the model and take the medians, both over all documents. The settings are ``fit_kneser_ney``'s.
+
+        The model knows a much-copied text too well, so documents with the same MinHash enter a median as one.
+        """
         texts = docs.select(or_empty("text"), or_empty("lang"))
         model = docs.sparkSession.sparkContext.broadcast(vars(fit_kneser_ney(texts, **model_settings)))
-        scores = map_batches(texts, partial(_score, model=model), "lang string, perplexity double").dropna()
+        scores = map_batches(texts, partial(_score, model=model), "lang string, family long, perplexity double")
+        families = scores.dropna().groupBy("lang", "family").agg(F.max(F.log2("perplexity")).alias("bits"))
         # Counting by hundredths of a bit leaves each language a few thousand rows, however many documents it has.
-        histogram = scores.groupBy("lang", F.round(F.log2("perplexity"), 2).alias("bits")).count()
+        histogram = families.groupBy("lang", F.round("bits", 2).alias("bits")).count()
         return cls(model, save_measured(histogram.groupBy("lang").agg(F.percentile("bits", 0.5, F.col("count")))))
 
     def judge(self, docs: DataFrame, lower_power: float = 0.2, upper_power: float = 1.25) -> DataFrame:
@@ -56,8 +61,8 @@ class QualityRules:
         The measures are ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_dup_lines``, the lines with
         a word that equal an earlier line; ``n_repeat_words``; and ``perplexity``. ``base_failed`` marks too few or too
         many repeated words. Any other document is kept if it lies between ``min_perplexity`` and ``max_perplexity``,
-        which are the given powers of its language's median. The lower one is far out, so that a text isn't rejected
-        just for having many copies.
+        which are the given powers of its language's median. The lower one is far out: copies alone take a text
+        below it only when they make up several percent of their language.
 
         A null or empty text has no words, a null perplexity, and fails. A null ``lang`` is a language of its own, and
         one that ``fit`` never saw has no band. Ids aren't read, and repeated rows get the same verdict.
@@ -77,7 +82,9 @@ class QualityRules:
 
 def _score(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[dict]:
     for batch in slices(batches):
-        yield {"lang": batch["lang"], "perplexity": _perplexity(Words(batch["text"]), batch["lang"], model)}
+        words, families = Words(batch["text"]), np.full(len(batch), np.iinfo(np.int64).max)
+        np.minimum.at(families, words.text_no, words.ngrams(_FAMILY_WORDS).view(np.int64))
+        yield {"lang": batch["lang"], "family": families, "perplexity": _perplexity(words, batch["lang"], model)}
 
 
 def _measure(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[dict]:

@@ -118,6 +118,13 @@ def test_each_language_has_its_own_upper_and_lower_band(spark):
     assert judged[6].perplexity < judged[6].min_perplexity and not any(row.base_failed for row in judged.values())
 
 
+def test_a_language_that_is_mostly_near_copies_of_one_text_keeps_its_other_documents(spark):
+    prose = Prose()
+    copied, others = prose.text(200), [prose.text(200) for _ in range(200)]
+    docs = documents(spark, [*others, *(prose.edited(copied, n % 2) for n in range(600))])
+    assert all(row.kept for row in QualityRules.fit(docs).judge(docs.where("doc_id < 200")).collect())
+
+
 @functools.cache
 def labelled_outcomes(spark, scale):
     """How many documents that pass the fixed rules have each pair of quality label and verdict."""
