@@ -7,7 +7,8 @@ No step lists the pairs of a bucket, and none is capped:
    candidates meet in some circle, and a text travels once per circle instead of once per band.
 3. A task compares a circle's full sets and returns only enough links to connect them. A large circle is dealt into
    blocks of bounded size, each with the pivot.
-4. The members of a large circle that are still apart from its pivot are then compared with all its other blocks.
+4. The members of a large circle that are still apart from its pivot are then compared with all its other blocks,
+   unless they have too many shingles of their own to match any.
 """
 
 from collections.abc import Iterator
@@ -85,8 +86,8 @@ class NearDuplicates:
         links = materialize(copy_links.union(self._compare(seats, candidates)))
         groups = _smallest_reachable(links)
         if large.n_rows:
-            members = lookup(lookup(circles, large, ["pivot"], "inner"), groups, ["doc_id"], key_source=circles)
-            more_links, n_more = materialize_with_count(self._compare(self._stray_seats(members, groups), candidates))
+            members = self._within_reach(lookup(circles, large, ["pivot"], "semi"), groups, candidates)
+            more_links, n_more = materialize_with_count(self._compare(self._stray_seats(members), candidates))
             groups = _smallest_reachable(links.union(more_links)) if n_more else groups
 
         grouped = lookup(sketches.select("doc_id", "text_hash", "n_shingles"), groups, ["doc_id"])
@@ -98,21 +99,44 @@ class NearDuplicates:
         """An aggregate: how many blocks the rows that meet a condition fill."""
         return F.ceil(F.sum(F.when(counted, F.col("n_shingles") + _DOCUMENT_WEIGHT)) / self.block_shingles)
 
-    def _stray_seats(self, members: DataFrame, groups: Measured) -> DataFrame:
+    def _within_reach(self, circles: DataFrame, groups: Measured, candidates: Measured) -> DataFrame:
+        """The members that might still be linked across groups, with their ``group`` and whether it ``is_stray``.
+
+        Such a link can only rest on shingles that several groups have. Counting those rules out, at linear cost, the
+        many texts that merely share a template.
+        """
+        placed = lookup(lookup(circles, groups, ["doc_id"]), groups.renamed("pivot", "pivot_group"), ["pivot"])
+        group = F.coalesce("group", "doc_id")
+        is_stray = group != F.coalesce("pivot_group", "pivot")
+        members = materialize(placed.select(*circles.columns, group.alias("group"), is_stray.alias("is_stray")))
+        per_circle = members.groupBy("pivot").agg(F.min("n_shingles").alias("fewest"), F.max("is_stray").alias("open"))
+        members = lookup(members, per_circle.where("open").drop("open"), ["pivot"], "inner")
+
+        texts = lookup(members.select("doc_id", "group").distinct(), candidates, ["doc_id"], "inner")
+        listing = partial(_list_shingles, width=self.shingle_words)
+        shingles = materialize(map_batches(texts, listing, "doc_id long, group long, shingle long"))
+        owners = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("several"))
+        common = lookup(shingles, owners.where("several"), ["shingle"], "semi").groupBy("doc_id").count()
+        size, most_shared = F.col("n_shingles"), F.least("count", "n_shingles")
+        smallest_union = F.greatest(size, size + F.col("fewest") - most_shared)
+        counted = lookup(members, common, ["doc_id"], "inner")
+        return materialize(counted.where(100 * most_shared >= self.min_percent * smallest_union))
+
+    def _stray_seats(self, members: DataFrame) -> DataFrame:
         """Pair each block of members that are apart from their pivot with every other block of the circle."""
-        placed = lookup(members, groups.renamed("pivot", "pivot_group"), ["pivot"])
-        is_stray = F.coalesce("group", "doc_id") != F.coalesce("pivot_group", "pivot")
-        strays = placed.groupBy("pivot").agg(self._blocks_for(is_stray).alias("n_stray_blocks")).dropna()
-
+        is_stray, n_strays, n_others = F.col("is_stray"), F.col("n_stray_blocks"), F.col("n_other_blocks")
+        blocks = members.groupBy("pivot").agg(
+            self._blocks_for(is_stray).alias("n_stray_blocks"),
+            F.coalesce(self._blocks_for(~is_stray), F.lit(1)).alias("n_other_blocks"),
+        )
         # The strays' blocks are numbered first. A tile is a pair of blocks, of which the lower one holds strays.
-        n_strays, n_all = F.col("n_stray_blocks"), F.col("n_stray_blocks") + F.col("n_blocks")
-        own = F.when(is_stray, _block_among(n_strays)).otherwise(n_strays + _block_among(F.col("n_blocks")))
-        others = F.array_remove(F.sequence(F.lit(0), F.when(is_stray, n_all).otherwise(n_strays) - 1), own)
+        own = F.when(is_stray, _block_among(n_strays)).otherwise(n_strays + _block_among(n_others))
+        n_partners = F.when(is_stray, n_strays + n_others).otherwise(n_strays)
         return (
-            lookup(placed, strays, ["pivot"], "inner")
-            .withColumn("other", F.explode(others))
-            .withColumn("tile", F.least(own, "other") * n_all + F.greatest(own, "other"))
-            .withColumn("group", F.when(is_stray, F.coalesce("group", "doc_id")).otherwise(F.col("pivot")))
+            lookup(members, blocks.dropna(), ["pivot"], "inner")
+            .withColumn("other", F.explode(F.array_remove(F.sequence(F.lit(0), n_partners - 1), own)))
+            .withColumn("tile", F.least(own, "other") * (n_strays + n_others) + F.greatest(own, "other"))
+            .withColumn("group", F.when(is_stray, F.col("group")).otherwise(F.col("pivot")))
         )
 
     def _compare(self, seats: DataFrame, candidates: Measured) -> DataFrame:
@@ -137,6 +161,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, n_bands: int) -> Iter
         }
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[dict]:
+    for batch in slices(batches):
+        sets = shingle_sets(batch["text"], width)
+        owners = batch.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
+        yield {"doc_id": owners["doc_id"], "group": owners["group"], "shingle": np.concatenate(sets).view(np.int64)}
+
+
 def _link_tile(tile: pa.Table, width: int, min_percent: int) -> pa.Table:
     pivot_first = tile.take(np.lexsort([tile["doc_id"], pc.not_equal(tile["doc_id"], tile["pivot"])]))
     sets = [shingles for batch in slices(pivot_first.to_batches()) for shingles in shingle_sets(batch["text"], width)]

@@ -54,6 +54,21 @@ def test_components_equal_those_of_all_pairs_whatever_the_block_size(spark, set_
     assert_same_rows(finder.components(documents(spark, texts)).collect(), expected)
 
 
+def test_texts_that_only_share_a_template_are_not_compared_block_against_block(spark, monkeypatch):
+    prose, seated, compare = Prose(), [], NearDuplicates._compare
+    template = prose.text(100)
+    texts = [f"{template} {' '.join(f'own{n}x{at}' for at in range(12))}" for n in range(1500)]
+
+    def counting(finder, seats, candidates):
+        seated.append(seats.count())
+        return compare(finder, seats, candidates)
+
+    monkeypatch.setattr(NearDuplicates, "_compare", counting)
+    groups = NearDuplicates(3, 85, 20_000).components(documents(spark, [*texts, f"{texts[7]} twin"]))
+    assert [(row.doc_id, row.component_id) for row in groups.collect() if not row.kept] == [(1500, 7)]
+    assert seated[1] < 100
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "same"), (1, "same"), (1, "same"), (None, "same"), (4, None), (5, None), (6, "own"), (7, "SAME")]
     kept = NearDuplicates().drop(documents(spark, rows)).select("doc_id", "text")
