@@ -2,9 +2,11 @@
 
 import importlib
 import pkgutil
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from labelmill import queries
 from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql
@@ -34,13 +36,23 @@ def runs(request, spark):
     for name, value in DATASETS[request.param].items():
         session.conf.set(name, value)
 
+    own, write = threading.local(), DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments, **options):
+        if request.param == "odd_dir":
+            getattr(own, "plans", []).append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
     def run(query):
+        own.plans = []
         result = query(session, folder)
-        return result.columns, result.collect(), result._jdf.queryExecution().executedPlan().toString()
+        rows = result.collect()
+        return result.columns, rows, "".join(own.plans) + result._jdf.queryExecution().executedPlan().toString()
 
     tests = [item.callspec.params for item in request.session.items if item.module is request.module]
     selected = [test["query"] for test in tests if test["runs"] == request.param]
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+        patch.setattr(DataFrameWriter, "parquet", noting_the_plan)
         yield folder, {query: pool.submit(run, query) for query in selected}
         pool.shutdown(cancel_futures=True)
 
