@@ -58,7 +58,7 @@ def source_query_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetSource(spark, data_dir).query("""
         -- An aggregate, unlike a window, shrinks an id with very many versions before the shuffle.
         WITH latest AS (
-            SELECT source_event_id, max(struct(ingested_at, raw_value, package_id)) AS e, count(*) AS versions
+            SELECT source_event_id, count(*) AS versions, max(struct(ingested_at, raw_value, package_id)) AS e
             FROM event_raw_staging WHERE source_event_id IS NOT NULL GROUP BY source_event_id
         ),
         busiest AS (SELECT e.package_id FROM latest GROUP BY ALL ORDER BY sum(versions) DESC, package_id LIMIT 1000),
