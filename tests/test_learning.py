@@ -176,6 +176,13 @@ def test_synonyms_merge_but_specifications_and_broader_terms_stay_apart(spark):
     ]
 
 
+def test_a_label_seen_only_on_combined_values_is_merged_too(spark):
+    rows = [(f"{verb} {thing}", [thing.title()]) for verb in VERBS for thing in ("lemari arsip", "kursi")]
+    rows += [(f"kursi dan lemari arsip {place}", ["Kursi", "Almari Berkas"]) for place in PLACES[:3]]
+    found = discover_synonyms(spark.createDataFrame(rows, "raw_value string, labels array<string>"))
+    assert tuples(found.dropna()) == [("Almari Berkas", 3, "Lemari Arsip", "usage")]
+
+
 def test_discovered_synonyms_are_those_that_the_taxonomy_has_retired(spark, generated_dir):
     in_use = dict(run_sql(generated_dir, f"SELECT DISTINCT label, canonical_label FROM ({CANONICAL_LABELS_SQL})")[1])
     merged = [row for row in learned.synonym_discovery(spark, generated_dir).collect() if row.evidence == "usage"]
