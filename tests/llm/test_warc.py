@@ -2,15 +2,19 @@
 
 import gzip
 import hashlib
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from labelmill.errors import SettingsError
+from labelmill.llm import warc
 from labelmill.llm.warc import MAX_GAP_BYTES, MAX_READ_BYTES, WarcCollection, coalesce_ranges
+from labelmill.llm.warc_records import encode_record
 from labelmill.operators.frames import small_frame
 from tests.helpers import assert_same_rows
 
@@ -75,6 +79,19 @@ def test_a_selection_is_read_though_other_records_are_damaged(collection):
         collection.read_pages().collect()
 
 
+def test_a_lost_task_leaves_each_page_in_the_index_once(spark, tmp_path, monkeypatch):
+    def dies_once(page, **options):
+        if page["page_id"] == 30 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return encode_record(page, **options)
+
+    monkeypatch.setattr(warc, "encode_record", dies_once)
+    archives = WarcCollection(spark, str(tmp_path))
+    archives.write(spark.range(50).selectExpr("id AS page_id", "'https://a.example' AS url", "string(id) AS html"))
+    assert sorted(int(page.payload) for page in archives.read_pages().collect()) == list(range(50))
+    assert len(list(tmp_path.glob("archives/*.open"))) == 1
+
+
 def test_only_near_ranges_of_one_archive_are_coalesced():
     far = 20 + 2 * MAX_GAP_BYTES + 1
     places = [("a", 0, 10), ("a", 10 + MAX_GAP_BYTES, 10), ("a", far, 10), ("a", far + 10, MAX_READ_BYTES), ("b", 0, 1)]
