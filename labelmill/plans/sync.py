@@ -64,6 +64,7 @@ def _current_records(events: DataFrame) -> DataFrame:
 
 
 def _logged_deliveries(manifest: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The accepted manifest rows in the ledger's form; the sending order breaks ties as a version does there."""
     accepted = attempts.where(is_accepted()).groupBy(*LOAD_BATCH_KEY).agg(F.max("sent_at").alias("delivered_at"))
     return lookup(manifest, accepted, LOAD_BATCH_KEY, "inner").select(
         "source_event_id", strip("raw_value").alias("held_value"), "delivered_at", F.col("entry_id").alias(VERSION)
