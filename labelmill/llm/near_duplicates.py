@@ -27,7 +27,7 @@ from labelmill.llm.batches import map_batches, slices
 from labelmill.llm.documents import or_empty, row_key, unused_name
 from labelmill.llm.minhash import CirculantMinHash, bands_needed, shingle_sets, spanning_links
 from labelmill.operators.components import connected_components
-from labelmill.operators.joins import Measured, lookup, save_measured
+from labelmill.operators.joins import Measured, lookup, narrowed, save_measured
 from labelmill.workspace import materialize, materialize_with_count
 
 # Each document weighs this many shingles more than it has, which also bounds the number of short texts in a block.
@@ -76,8 +76,7 @@ class NearDuplicates:
         sketches = materialize(map_batches(texts, sketch, _SKETCH_SCHEMA))
         distinct, copy_links = _collapse_copies(sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)))
         circles = _circles(distinct)
-        wanted = circles.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
-        candidates = save_measured(lookup(texts.drop("text_hash"), wanted, ["doc_id"], "semi").distinct())
+        candidates = save_measured(lookup(texts.drop("text_hash"), _ids_in(circles), ["doc_id"], "semi").distinct())
 
         sizes = circles.groupBy("pivot").agg(self._blocks_for(F.lit(True)).alias("n_blocks"))
         large = save_measured(sizes.where(F.col("n_blocks") > 1))
@@ -86,7 +85,9 @@ class NearDuplicates:
         links = materialize(copy_links.union(self._compare(seats, candidates)))
         groups = _smallest_reachable(links)
         if large.n_rows:
-            members = self._within_reach(lookup(circles, large, ["pivot"], "semi"), groups, candidates)
+            circles = lookup(circles, large, ["pivot"], "semi")
+            candidates = narrowed(candidates, _ids_in(circles))
+            members = self._within_reach(circles, groups, candidates)
             more_links, n_more = materialize_with_count(self._compare(self._stray_seats(members), candidates))
             groups = _smallest_reachable(links.union(more_links)) if n_more else groups
 
@@ -199,6 +200,10 @@ def _circles(sketches: DataFrame) -> DataFrame:
     return materialize(paired.select("pivot", "doc_id", "n_shingles").distinct())
 
 
+def _ids_in(circles: DataFrame) -> DataFrame:
+    return circles.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
+
+
 def _block_among(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), n_blocks)
 
