@@ -31,7 +31,7 @@ TEXT_BYTES_PER_SHARD = 16 << 20
 WORD_BITS = np.uint64((1 << 24) - 1)
 
 # A row is a block for the order below, or a frequent key with its count, or how many n-grams have a count.
-_SHARD_SCHEMA = "shard long, block binary, key long, count long, n_grams long"
+_SHARD_SCHEMA = "shard int, block binary, key long, count long, n_grams long"
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class NgramCounter:
         """
         shards = _Shards(self._n_shards, with_totals)
         blocks = map_batches(
-            self._texts, lambda batches: shards.count(map(to_parts, slices(batches))), "shard long, block binary"
+            self._texts, lambda batches: shards.count(map(to_parts, slices(batches))), "shard int, block binary"
         )
         orders, total = [], self._most_words
         for width in range(order, 0, -1):
@@ -113,7 +113,7 @@ class _Shards:
         values, n_grams = np.unique(counts[is_ngram], return_counts=True)
         lower = self._to_blocks(parts[:-1, is_ngram]) if width > 1 else {"shard": [], "block": []}
         tables = [
-            pa.table(lower, pa.schema({"shard": pa.int64(), "block": pa.binary()})),
+            pa.table(lower, pa.schema({"shard": pa.int32(), "block": pa.binary()})),
             pa.table({"key": keys[is_frequent].view(np.int64), "count": counts[is_frequent]}),
             pa.table({"count": values, "n_grams": n_grams}),
         ]
@@ -137,7 +137,7 @@ class _Shards:
 
 
 def _merge_shards(blocks: DataFrame, shards: _Shards, width: int, cutoff: int) -> tuple[OrderCounts, DataFrame]:
-    by_shard = blocks.groupBy("shard")
+    by_shard = blocks.repartitionById(shards.n_shards, "shard").groupBy("shard")
     merged = by_shard.applyInArrow(lambda shard: shards.merge(shard["block"], width, cutoff), _SHARD_SCHEMA)
     with_count = F.array(*(F.zeroifnull(F.sum(F.when(F.col("count") == n, F.col("n_grams")))) for n in range(1, 5)))
     saved, totals = materialize_with_totals(merged, n_grams=F.sum("n_grams"), counts_of_counts=with_count)
