@@ -28,7 +28,7 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFr
     """The rows that ``function`` makes of each partition."""
     _limit_transfers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (pa.record_batch(made, arrow_schema) for made in function(batches)), schema)
+    return rows.mapInArrow(lambda batches: _run(function, batches, arrow_schema), schema)
 
 
 def with_computed(docs: DataFrame, inputs: list[Column], function: BatchFunction, schema: str) -> DataFrame:
@@ -37,8 +37,8 @@ def with_computed(docs: DataFrame, inputs: list[Column], function: BatchFunction
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for made in function(map(pa.RecordBatch.from_struct_array, structs)):
-            yield pa.record_batch(made, arrow_schema).to_struct_array()
+        for made in _run(function, map(pa.RecordBatch.from_struct_array, structs), arrow_schema):
+            yield made.to_struct_array()
 
     # Spark would run a deterministic function a second time inside any filter on its result.
     return with_fields(docs, F.arrow_udf(compute, schema).asNondeterministic()(F.struct(*inputs)))
@@ -88,6 +88,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def _run(function: BatchFunction, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    yield from (pa.record_batch(made, schema) for made in function(batches))
+    # Spark keeps idle Python workers alive, and they would hold on to the most memory that any task needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _limit_transfers(spark: SparkSession) -> None:
     if spark.conf.get(_TRANSFER_SETTING, None) is None:
         spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
