@@ -1,68 +1,81 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), stored in sorted hash arrays.
 
-The language is part of every context, so each language has its own distributions; the discounts are shared.
+The language is part of every context, so each language has its own distributions; the discounts are shared. A word's
+cost in bits is a plain sum: that of a uniform guess, plus per order the cost of backing off from its context, less
+what its own n-gram gains over backing off. So each term can be looked up in another task.
 """
 
+import contextlib
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labelmill.errors import require_at_least
-from labelmill.llm.ngram_counts import WORD_BITS, NgramCounter, OrderCounts, ngram_keys
+from labelmill.llm.hash_arrays import HashArray, ShardedWeights, find, split_by_uses
+from labelmill.llm.ngram_counts import NgramCounter, OrderCounts, blanked
 from labelmill.llm.words import Words, chain, hash_texts
+from labelmill.operators.frames import union_all
+from labelmill.operators.joins import lookup, save_measured
+from labelmill.workspace import scratch_path, short_lived_scratch
 
 #: The discounts for counts of 1, 2 and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+#: Costs are stored as whole numbers of such small parts of a bit.
+UNITS_PER_BIT = 1 << 16
 
-# Id 0 stands before the start of a text. The vocabulary's words follow this one, the most frequent first.
-_UNKNOWN = 1
-
-#: Sorted keys, and a value for each.
-HashArray = tuple[np.ndarray, np.ndarray]
+# Set in every hash of a word, which keeps it apart from all ranks and from 0.
+_HASHED = np.uint64(1 << 63)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The words' ids, and per order from 1 up each n-gram's own probability and each context's backoff weight."""
-
-    vocabulary: HashArray
-    orders: list[HashArray]
-    #: How many words share the probability of the unknown word: the corpus's rare ones, and one never seen.
-    n_unknown: int
-
-    def probabilities(self, words: Words, languages: pa.Array) -> np.ndarray:
-        """The probability of each word after those before it in its text."""
-        parts = _ngram_parts(words, languages, self.vocabulary, len(self.orders))
-        probabilities = np.full(parts.shape[1], 1 / (len(self.vocabulary[0]) + 1))
-        for width, order in enumerate(self.orders, start=1):
-            keys = ngram_keys(parts[: width + 1])
-            by_key = np.argsort(keys)
-            backoff = _find(order, keys[by_key] & ~WORD_BITS, missing=1)
-            probabilities[by_key] = _find(order, keys[by_key], missing=0) + backoff * probabilities[by_key]
-        return np.where(parts[0] == _UNKNOWN, probabilities / self.n_unknown, probabilities)
-
-
-def fit_kneser_ney(texts: DataFrame, order: int = 2, min_share: float = 2.5e-7, min_count: int = 2) -> KneserNey:
+    """A model of any size. The ``ranks`` of the most frequent words serve as their ids, only to shorten shuffles."""
+
+    order: int
+    ranks: Broadcast
+    weights: ShardedWeights
+    #: The corpus's distinct words, and one for all that it doesn't have.
+    n_words: int
+
+    def bits(self, texts: DataFrame, foreign: bytes = b"") -> DataFrame:
+        """From ``text_key``, ``text`` and ``lang``, none null: each distinct key with the ``bits`` of its whole text.
+
+        A word with one of the ``foreign`` signs costs as much as one never seen, however often the corpus has it.
+        """
+        guess = round(math.log2(self.n_words) * UNITS_PER_BIT)
+        terms = partial(_terms, ranks=self.ranks, order=self.order, guess=guess, foreign=foreign)
+        sums = self.weights.sums(texts, terms)
+        return sums.select("text_key", (F.col("weight") / UNITS_PER_BIT).alias("bits"))
+
+
+def fit_kneser_ney(
+    texts: DataFrame, order: int = 2, min_count: int = 2, max_broadcast_keys: int = 4_000_000
+) -> KneserNey:
     """Count every word of rows with a ``text`` and a ``lang``, neither null: first the words, then their n-grams.
 
-    Words below ``min_count``, or below ``min_share`` of the total, are counted as the unknown word. N-grams that rare
-    are pruned: all their probability goes to their context's backoff, so none is lost. That bounds the model by
-    24 / ``min_share`` bytes an order at any corpus size, and keeps it from learning a text by heart.
+    The model has every n-gram that occurs ``min_count`` times, so it grows with the corpus. All the probability of the
+    others goes to their context's backoff, which keeps the model from learning a single text by heart. Tasks get at
+    most ``max_broadcast_keys`` words and as many weights, at 12 bytes each; that limit never changes a result.
     """
     require_at_least(1, order=order, min_count=min_count)
-    require_at_least(2 / int(WORD_BITS), min_share=min_share)
-    counter = NgramCounter(texts, min_share, min_count)
-    (spellings,) = counter.count(
-        lambda batch: _spelling_parts(Words(batch["text"]), batch["lang"]), order=1, with_totals=False
-    )
-    ranks = np.argsort(np.argsort(-spellings.counts, kind="stable"))
-    vocabulary = spellings.keys, (ranks + _UNKNOWN + 1).astype(np.uint32)
-
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    orders = counter.count(lambda batch: _ngram_parts(Words(batch["text"]), batch["lang"], shared.value, order), order)
-    return KneserNey(vocabulary, list(map(_smooth, orders)), spellings.n_grams - len(ranks) + 1)
+    require_at_least(0, max_broadcast_keys=max_broadcast_keys)
+    spark = texts.sparkSession
+    folder = scratch_path(spark, "language-model")
+    with short_lived_scratch(spark), _dropping_finished_shuffles(spark):
+        counter = NgramCounter(texts.select("text", "lang"), min_count)
+        ranks = spark.sparkContext.broadcast(_rank_words(counter, max_broadcast_keys))
+        orders = counter.count(lambda batch: _ngram_parts(Words(batch["text"]), batch["lang"], ranks, order), order)
+        split = split_by_uses(union_all(counts.entries for counts in orders), max_broadcast_keys)
+        weights = ShardedWeights.save(union_all(_smooth(orders)), folder, *split)
+    return KneserNey(order, ranks, weights, orders[0].n_grams + 1)
 
 
 def discounts(counts_of_counts: tuple[int, ...]) -> tuple[float, ...]:
@@ -74,33 +87,80 @@ def discounts(counts_of_counts: tuple[int, ...]) -> tuple[float, ...]:
     return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
 
 
-def _spelling_parts(words: Words, languages: pa.Array) -> np.ndarray:
-    """56 bits of a hash of each word and its language, in the form of a unigram."""
-    hashes = chain(hash_texts(languages)[words.text_no], words.hashes)
-    return np.stack([np.maximum(hashes & WORD_BITS, 1), hashes >> 32]).astype(np.uint32)
-
-
-def _ngram_parts(words: Words, languages: pa.Array, vocabulary: HashArray, order: int) -> np.ndarray:
-    keys = ngram_keys(_spelling_parts(words, languages))
-    by_key, ids = np.argsort(keys), np.empty(len(keys), np.uint32)
-    ids[by_key] = _find(vocabulary, keys[by_key], missing=_UNKNOWN)
-    language = hash_texts(languages).astype(np.uint32)[words.text_no]
-    return np.stack([ids, language, *(words.earlier(ids, distance) for distance in range(1, order))])
-
-
-def _smooth(order: OrderCounts) -> HashArray:
-    # A context's total is at least the count of each of its n-grams, so it is never pruned before them.
-    context = np.searchsorted(order.keys, order.keys & ~WORD_BITS)
-    is_context = context == np.arange(len(context))
-    discounted = order.counts - np.array(discounts(order.counts_of_counts))[np.minimum(order.counts, 3) - 1]
-    own = np.where(is_context, 0, discounted / order.counts[context])
-    return order.keys, np.where(is_context, 1 - np.bincount(context, own, len(own)), own).astype(np.float32)
-
-
-def _find(array: HashArray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    """The values of some keys. Asking in ascending order keeps the binary search in the CPU's caches."""
-    keys, values = array
-    if not len(keys):
-        return np.full(len(wanted), missing)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
+@contextlib.contextmanager
+def _dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Each step saves its result, so Spark needn't keep its shuffle files until the next garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _spellings(words: Words, languages: pa.Array) -> np.ndarray:
+    """A hash of each text's language, followed by one of each word with its language."""
+    of_language = hash_texts(languages)
+    return np.concatenate([of_language, chain(of_language[words.text_no], words.hashes)]) | _HASHED
+
+
+def _rank_words(counter: NgramCounter, limit: int) -> HashArray:
+    def as_unigrams(batch: pa.RecordBatch) -> np.ndarray:
+        hashes = _spellings(Words(batch["text"]), batch["lang"])
+        return np.stack([hashes, np.zeros_like(hashes)])
+
+    (counts,) = counter.count(as_unigrams, order=1, with_totals=False)
+    too_few, _ = split_by_uses(counts.entries, limit)
+    frequent = counts.entries.where(F.col("uses") > too_few).select("word", "uses").toArrow().sort_by("word")
+    ranks = np.argsort(np.argsort(-frequent["uses"].to_numpy(), kind="stable")) + 1
+    return frequent["word"].to_numpy().view(np.uint64), ranks.astype(np.uint32)
+
+
+def _ngram_parts(words: Words, languages: pa.Array, ranks: Broadcast, order: int) -> np.ndarray:
+    """The n-gram that ends at each word. The language's id also stands for the words before the start of a text."""
+    hashes = _spellings(words, languages)
+    rank, is_ranked = find(ranks.value, hashes)
+    of_language, ids = np.split(np.where(is_ranked, rank, hashes), [len(languages)])
+    language = of_language[words.text_no]
+    before = (np.where(words.place >= distance, np.roll(ids, distance), language) for distance in range(1, order))
+    return np.stack([ids, language, *before])
+
+
+def _terms(batch: pa.RecordBatch, ranks: Broadcast, order: int, guess: int, foreign: bytes) -> tuple[np.ndarray, list]:
+    words, terms = Words(batch["text"]), []
+    longest, is_known = _ngram_parts(words, batch["lang"], ranks, order), ~words.have_any(foreign)
+    for width in range(1, order + 1):
+        ngrams = blanked(longest, slice(width + 1, None))
+        terms += [(words.text_no, blanked(ngrams, 0)), (words.text_no[is_known], ngrams.compress(is_known, axis=1))]
+    return words.counts * float(guess), terms
+
+
+def _smooth(orders: list[OrderCounts]) -> Iterator[DataFrame]:
+    """The ``key``, ``weight`` and ``uses`` of the contexts and of the n-grams of each order."""
+    word, count, freed, total, lower = map(F.col, ("word", "count", "freed", "total", "lower"))
+    key, shorter = word.bitwiseXOR(F.col("context")).alias("key"), None
+    for order in orders:
+        once, twice, more = discounts(order.counts_of_counts)
+        kept = count - F.when(count == 1, once).when(count == 2, twice).otherwise(more)
+        # A context's own entry holds its total, which is at least the count and the uses of each of its n-grams.
+        per_context = order.entries.groupBy("context").agg(
+            F.max(count).alias("total"),
+            (F.max(count) - F.zeroifnull(F.sum(F.when(word != 0, kept.cast("decimal(24,9)"))))).alias("freed"),
+            F.max("uses").alias("uses"),
+        )
+        contexts = save_measured(per_context.withColumn("freed", freed.cast("double")))
+        yield contexts.rows.select(F.col("context").alias("key"), _cost(freed / total), "uses")
+
+        in_use = contexts.part(lambda rows: rows.where(freed < total).drop("uses"))
+        ngrams = lookup(order.entries.where(word != 0), in_use, ["context"], "inner")
+        if shorter is None:
+            ngrams = ngrams.withColumn("lower", F.lit(1 / (order.n_grams + 1)))
+        else:
+            ngrams = ngrams.withColumn("key", word.bitwiseXOR(F.col("shorter_context")))
+            ngrams = lookup(ngrams, shorter, ["key"], "inner")
+        yield ngrams.select(key, _cost(1 + kept / (freed * lower)), "uses")
+        shorter = ngrams.select(key, ((kept + freed * lower) / total).alias("lower"))
+
+
+def _cost(factor: Column) -> Column:
+    return F.rint(-F.log2(factor) * UNITS_PER_BIT).cast("long").alias("weight")

@@ -1,25 +1,24 @@
 """Count the words and word n-grams of a whole corpus the way Kneser-Ney smoothing needs them.
 
-An n-gram is a column of unsigned 32-bit parts: its word's id, its language's hash, then the ids of the words before it,
-the nearest first. Its key is a hash of all but the first part, followed by the word's id. The entry with word 0 holds
-the total of its context.
+An n-gram is a column of unsigned parts: its word's id, its language's id, then the ids of the words before it, the
+nearest first. A shorter n-gram has 0 for the words that it lacks, and one with word 0 stands for a whole context. The
+key is a hash of all but the first part, combined with the word's id.
 
-Tasks sum their entries first and send them on as compressed blocks, about five bytes an entry. Blocks go to shards by a
-hash of the whole key, so no word, context or language is ever a hot key.
+Tasks sum their entries first and send them on as compressed blocks. Blocks go to shards by a hash of the whole key, so
+no word, context or language is ever a hot key.
 """
 
-import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.llm.batches import map_batches, run_starts, slices
+from labelmill.llm.blocks import by_shard, pack, unpack
 from labelmill.llm.words import chain, scramble
 from labelmill.workspace import materialize_with_totals
 
@@ -27,19 +26,21 @@ from labelmill.workspace import materialize_with_totals
 WORDS_PER_FLUSH = 1_500_000
 #: Each so many bytes of text add a shard, which bounds what one task merges at a time.
 TEXT_BYTES_PER_SHARD = 16 << 20
-#: The low bits of a key, which hold the word.
-WORD_BITS = np.uint64((1 << 24) - 1)
 
-# A row is a block for the order below, or a frequent key with its count, or how many n-grams have a count.
-_SHARD_SCHEMA = "shard int, block binary, key long, count long, n_grams long"
+_ENTRY_COLUMNS = ("context", "shorter_context", "word", "count", "uses")
+# A row is a block for the order below, or an entry, or how many n-grams have a count.
+_SHARD_SCHEMA = ", ".join(["shard int, block binary", *(f"{name} long" for name in _ENTRY_COLUMNS), "n_grams long"])
 
 
 @dataclass(frozen=True)
 class OrderCounts:
-    """One order's frequent ``keys``, sorted, with their ``counts``, beside statistics of all its n-grams."""
+    """One order's saved ``entries``, beside statistics of all its n-grams.
 
-    keys: np.ndarray
-    counts: np.ndarray
+    An entry has its ``word``, the hashes of its ``context`` and of the ``shorter_context`` that it backs off to, its
+    ``count`` for smoothing and its ``uses`` in the corpus.
+    """
+
+    entries: DataFrame
     n_grams: int
     #: How many n-grams have the counts 1, 2, 3 and 4.
     counts_of_counts: tuple[int, ...]
@@ -48,15 +49,12 @@ class OrderCounts:
 class NgramCounter:
     """Counts over every word of rows with a ``text`` that is never null.
 
-    An order returns the keys that reach ``min_count`` and ``min_share`` of its total. So there are at most
-    1 / ``min_share`` n-grams and as many contexts, whatever the corpus. Rarer ones still count in all statistics.
+    The entries with at least ``min_uses`` are saved, however many they are. The others count in all statistics.
     """
 
-    def __init__(self, texts: DataFrame, min_share: float, min_count: int):
-        self._texts, self._min_share, self._min_count = texts, min_share, min_count
+    def __init__(self, texts: DataFrame, min_uses: int):
+        self._texts, self._min_uses = texts, min_uses
         n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-        # A word takes at least two bytes with its separator.
-        self._most_words = n_bytes // 2
         partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._n_shards = max(partitions, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD))
 
@@ -67,103 +65,94 @@ class NgramCounter:
 
         The highest counts occurrences. Each lower one counts the distinct n-grams of the order above that end in it.
         """
-        shards = _Shards(self._n_shards, with_totals)
+        shards = _Shards(self._n_shards, self._min_uses, with_totals)
         blocks = map_batches(
             self._texts, lambda batches: shards.count(map(to_parts, slices(batches))), "shard int, block binary"
         )
-        orders, total = [], self._most_words
+        orders = []
         for width in range(order, 0, -1):
-            cutoff = max(self._min_count, math.ceil(total * self._min_share))
-            counts, blocks = _merge_shards(blocks, shards, width, cutoff)
+            counts, blocks = _merge_shards(blocks, shards, width)
             orders.insert(0, counts)
-            total = counts.n_grams
         return orders
 
 
 def ngram_keys(parts: np.ndarray) -> np.ndarray:
-    """The key of each column."""
-    context = scramble(parts[1].astype(np.uint64))
+    """The key of each column. That of a context is its hash, and those of its frequent words sort close to it."""
+    context = scramble(parts[1])
     for earlier in parts[2:]:
         context = chain(context + np.uint64(1), earlier)
-    return context & ~WORD_BITS | parts[0]
+    return context ^ parts[0]
+
+
+def blanked(parts: np.ndarray, which: int | slice) -> np.ndarray:
+    """A copy with 0 for some parts: the first makes contexts, and the last ones make shorter n-grams."""
+    parts = parts.copy()
+    parts[which] = 0
+    return parts
 
 
 @dataclass(frozen=True)
 class _Shards:
-    """The work of the tasks on both sides of the shuffle."""
+    """The work of the tasks on both sides of the shuffle. ``sums`` are two rows: counts and uses."""
 
     n_shards: int
+    min_uses: int
     with_totals: bool
 
     def count(self, all_parts: Iterator[np.ndarray]) -> Iterator[dict]:
         waiting = []
+
+        def flush() -> dict:
+            parts = np.hstack(waiting)
+            waiting.clear()
+            return self._to_blocks(parts, np.ones((2, parts.shape[1]), np.uint8))
+
         for parts in all_parts:
             waiting.append(parts)
             if sum(some.shape[1] for some in waiting) >= WORDS_PER_FLUSH:
-                parts, waiting = np.hstack(waiting), []
-                yield self._to_blocks(parts)
+                yield flush()
         if waiting:
-            yield self._to_blocks(np.hstack(waiting))
-
-    def merge(self, blocks: pa.ChunkedArray, width: int, cutoff: int) -> pa.Table:
-        decompress = zstandard.ZstdDecompressor().decompress
-        entries = np.hstack([_unpack(decompress(block.as_py()), width + 2) for block in blocks])
-        parts, keys, counts = _sum_equal(entries[:-1], entries[-1])
-        is_ngram, is_frequent = parts[0] != 0, counts >= cutoff
-        values, n_grams = np.unique(counts[is_ngram], return_counts=True)
-        lower = self._to_blocks(parts[:-1, is_ngram]) if width > 1 else {"shard": [], "block": []}
-        tables = [
-            pa.table(lower, pa.schema({"shard": pa.int32(), "block": pa.binary()})),
-            pa.table({"key": keys[is_frequent].view(np.int64), "count": counts[is_frequent]}),
-            pa.table({"count": values, "n_grams": n_grams}),
-        ]
+            yield flush()
+
+    def merge(self, blocks: pa.ChunkedArray, width: int) -> pa.Table:
+        parts, sums = _sum_equal(*np.vsplit(np.hstack([unpack(block.as_py()) for block in blocks]), [-2]))
+        is_ngram, is_kept = parts[0] != 0, sums[1] >= self.min_uses
+        contexts = blanked(parts[:, is_kept], 0)
+        columns = ngram_keys(contexts), ngram_keys(blanked(contexts, width)), parts[0, is_kept], *sums[:, is_kept]
+        entries = pa.table([column.view(np.int64) for column in columns], _ENTRY_COLUMNS)
+
+        parts, sums = parts.compress(is_ngram, axis=1), sums.compress(is_ngram, axis=1)
+        histogram = pa.table(list(np.unique(sums[0].view(np.int64), return_counts=True)), ["count", "n_grams"])
+        parts[width], sums[0] = 0, 1
+        lower = self._to_blocks(parts, sums) if width > 1 else {"shard": [], "block": []}
+        tables = [pa.table(lower, pa.schema({"shard": pa.int32(), "block": pa.binary()})), entries, histogram]
         return pa.concat_tables(tables, promote_options="default")
 
-    def _to_blocks(self, parts: np.ndarray) -> dict:
-        parts, keys, counts = _sum_equal(parts, np.ones(parts.shape[1], np.uint32))
-        entries = np.vstack([parts, counts.astype(np.uint32)])
+    def _to_blocks(self, parts: np.ndarray, sums: np.ndarray) -> dict:
+        entries = np.vstack(_sum_equal(parts, sums))
         if self.with_totals:
-            firsts = run_starts(keys & ~WORD_BITS)
-            totals = entries.take(firsts, axis=1)
-            totals[0], totals[-1] = 0, np.add.reduceat(counts, firsts)
-            entries, keys = np.hstack([entries, totals]), np.concatenate([keys, keys[firsts] & ~WORD_BITS])
-        shards = (scramble(keys) % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
-        by_shard = np.argsort(shards, kind="stable")
-        starts = run_starts(shards[by_shard])
-        compress = zstandard.ZstdCompressor(level=1).compress
-        groups = (by_shard[start:stop] for start, stop in itertools.pairwise([*starts, len(shards)]))
-        blocks = [compress(_pack(entries.take(group, axis=1))) for group in groups]
-        return {"shard": shards[by_shard[starts]], "block": blocks}
-
-
-def _merge_shards(blocks: DataFrame, shards: _Shards, width: int, cutoff: int) -> tuple[OrderCounts, DataFrame]:
-    by_shard = blocks.repartitionById(shards.n_shards, "shard").groupBy("shard")
-    merged = by_shard.applyInArrow(lambda shard: shards.merge(shard["block"], width, cutoff), _SHARD_SCHEMA)
+            entries = np.hstack([entries, np.vstack(_sum_equal(blanked(entries[:-2], 0), entries[-2:]))])
+        # Runs of one language compress to almost nothing.
+        by_language = np.argsort(entries[1].astype(np.uint16), kind="stable")
+        groups = by_shard(ngram_keys(entries[:-2])[by_language], self.n_shards)
+        blocks = {shard: pack(entries.take(by_language[group], axis=1)) for shard, group in groups}
+        return {"shard": list(blocks), "block": list(blocks.values())}
+
+
+def _merge_shards(blocks: DataFrame, shards: _Shards, width: int) -> tuple[OrderCounts, DataFrame]:
+    gathered = blocks.repartitionById(shards.n_shards, "shard").groupBy("shard")
+    merged = gathered.applyInArrow(lambda shard: shards.merge(shard["block"], width), _SHARD_SCHEMA)
     with_count = F.array(*(F.zeroifnull(F.sum(F.when(F.col("count") == n, F.col("n_grams")))) for n in range(1, 5)))
     saved, totals = materialize_with_totals(merged, n_grams=F.sum("n_grams"), counts_of_counts=with_count)
-    frequent = saved.where(F.col("key").isNotNull()).select("key", "count").toArrow()
-    keys = frequent["key"].to_numpy().view(np.uint64)
-    by_key = np.argsort(keys)
-    counts = OrderCounts(
-        keys[by_key], frequent["count"].to_numpy()[by_key], totals["n_grams"] or 0, tuple(totals["counts_of_counts"])
-    )
+    entries = saved.where(F.col("uses").isNotNull()).select(*_ENTRY_COLUMNS)
+    counts = OrderCounts(entries, totals["n_grams"] or 0, tuple(totals["counts_of_counts"]))
     return counts, saved.where(F.col("block").isNotNull()).select("shard", "block")
 
 
-def _sum_equal(parts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct columns in the order of their keys, those keys, and the sum of each one's counts."""
+def _sum_equal(parts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns in the order of their keys, and the totals of each one's sums."""
     keys = ngram_keys(parts)
     by_key = np.argsort(keys)
     firsts = run_starts(keys[by_key])
-    chosen = by_key[firsts]
-    return parts.take(chosen, axis=1), keys[chosen], np.add.reduceat(counts[by_key], firsts, dtype=np.int64)
-
-
-def _pack(entries: np.ndarray) -> bytes:
-    """Bytes of equal weight go together, so that the high ones of small numbers compress away."""
-    return np.ascontiguousarray(entries, "<u4").view(np.uint8).reshape(len(entries), -1, 4).transpose(2, 0, 1).tobytes()
-
-
-def _unpack(packed: bytes, n_rows: int) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(4, n_rows, -1)
-    return planes.transpose(1, 2, 0).copy().view("<u4").reshape(n_rows, -1)
+    totals = np.add.reduceat(sums.take(by_key, axis=1), firsts, axis=1, dtype=np.uint64)
+    return parts.take(by_key[firsts], axis=1), totals

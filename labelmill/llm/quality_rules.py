@@ -5,16 +5,14 @@ Garbled text and word lists surprise the model far more than prose does; loops a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.llm.batches import map_batches, slices, with_computed
-from labelmill.llm.documents import or_empty, unused_name
+from labelmill.llm.batches import map_batches, slices
+from labelmill.llm.documents import or_empty, unused_name, with_fields
 from labelmill.llm.kneser_ney import KneserNey, fit_kneser_ney
 from labelmill.llm.words import Words, chain
 from labelmill.operators.joins import Measured, lookup, save_measured
@@ -26,8 +24,11 @@ REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
 _FAMILY_WORDS = 3
-_MEASURES_SCHEMA = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, perplexity double"
+_KEY = ("text_key", "text_check")
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "perplexity")
+_MEASURED_SCHEMA = (
+    "text_key long, text_check int, lang string, family long, n_real_words long, "
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 )
 # White space, and the bytes that continue a code point in UTF-8.
 _STARTS_NO_WORD_CHAR = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -36,10 +37,12 @@ _IS_WORDLIKE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(2
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A language model of a corpus, with the median log perplexity of each language's documents."""
+    """A language model of a ``corpus``, the ``scores`` of its texts, and each language's median log perplexity."""
 
-    model: Broadcast
+    model: KneserNey
     medians: Measured
+    corpus: DataFrame
+    scores: Measured
 
     @classmethod
     def fit(cls, docs: DataFrame, **model_settings) -> "QualityRules":
@@ -47,16 +50,16 @@ class QualityRules:
 
         The model knows a much-copied text too well, so documents with the same MinHash enter a median as one.
         """
-        texts = docs.select(or_empty("text"), or_empty("lang"))
-        model = docs.sparkSession.sparkContext.broadcast(vars(fit_kneser_ney(texts, **model_settings)))
-        scores = map_batches(texts, partial(_score, model=model), "lang string, family long, perplexity double")
-        families = scores.dropna().groupBy("lang", "family").agg(F.max(F.log2("perplexity")).alias("bits"))
+        model = fit_kneser_ney(docs.select(or_empty("text"), or_empty("lang")), **model_settings)
+        scores = _score(docs, model)
+        families = scores.rows.dropna().groupBy("lang", "family").agg(F.max(F.log2("perplexity")).alias("bits"))
         # Counting by hundredths of a bit leaves each language a few thousand rows, however many documents it has.
         histogram = families.groupBy("lang", F.round("bits", 2).alias("bits")).count()
-        return cls(model, save_measured(histogram.groupBy("lang").agg(F.percentile("bits", 0.5, F.col("count")))))
+        medians = save_measured(histogram.groupBy("lang").agg(F.percentile("bits", 0.5, F.col("count"))))
+        return cls(model, medians, docs, scores)
 
     def judge(self, docs: DataFrame, lower_power: float = 0.2, upper_power: float = 1.25) -> DataFrame:
-        """Add each document's measures, its language's band, ``base_failed`` and ``kept``, without a shuffle.
+        """Add each document's measures, its language's band, ``base_failed`` and ``kept``.
 
         The measures are ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_dup_lines``, the lines with
         a word that equal an earlier line; ``n_repeat_words``; and ``perplexity``. ``base_failed`` marks too few or too
@@ -65,49 +68,58 @@ class QualityRules:
         below it only when they make up several percent of their language.
 
         A null or empty text has no words, a null perplexity, and fails. A null ``lang`` is a language of its own, and
-        one that ``fit`` never saw has no band. Ids aren't read, and repeated rows get the same verdict.
+        one that ``fit`` never saw has no band. Ids aren't read, and repeated rows get the same verdict. The frame that
+        ``fit`` was given isn't scored a second time.
         """
-        inputs = [or_empty("text"), or_empty("lang")]
-        language, median = unused_name(docs, "_lang"), unused_name(docs, "_median")
-        banded = lookup(docs.withColumn(language, or_empty("lang")), self.medians.renamed(language, median), [language])
-        measured = with_computed(banded, inputs, partial(_measure, model=self.model), _MEASURES_SCHEMA)
+        scores = self.scores if docs is self.corpus else _score(docs, self.model)
+        key, found, language, median = (unused_name(docs, stem) for stem in ("_text", "_found", "_lang", "_median"))
+        per_text = scores.part(lambda rows: rows.select(F.struct(*_KEY).alias(key), F.struct(*_MEASURES).alias(found)))
+        keyed = docs.withColumns({key: F.struct(*_text_key()), language: or_empty("lang")})
+        banded = lookup(keyed, self.medians.renamed(language, median), [language])
+        measured = with_fields(lookup(banded, per_text, [key], key_source=keyed), F.col(found))
 
         lowest, highest = (F.pow(2, F.col(median) * power) for power in (lower_power, upper_power))
         too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
         failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
         kept = ~failed & F.coalesce(F.col("perplexity").between(lowest, highest), F.lit(True))
         verdict = {"min_perplexity": lowest, "max_perplexity": highest, "base_failed": failed, "kept": kept}
-        return measured.withColumns(verdict).drop(language, median)
+        return measured.withColumns(verdict).drop(key, found, language, median)
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[dict]:
-    for batch in slices(batches):
-        words, families = Words(batch["text"]), np.full(len(batch), np.iinfo(np.int64).max)
-        np.minimum.at(families, words.text_no, words.ngrams(_FAMILY_WORDS).view(np.int64))
-        yield {"lang": batch["lang"], "family": families, "perplexity": _perplexity(words, batch["lang"], model)}
+def _text_key() -> list[Column]:
+    """96 bits that tell a text in its language from all others."""
+    return [digest(or_empty("text"), or_empty("lang")).alias(name) for digest, name in zip((F.xxhash64, F.hash), _KEY)]
+
+
+def _score(docs: DataFrame, model: KneserNey) -> Measured:
+    """The measures of each distinct text.
 
+    Perplexity is per word that begins or ends with a letter or digit: loose bars and bullets cost bits, but dilute
+    nothing. The model is counted on junk too, so it is not trusted on words with ``SYMBOLS``.
+    """
+    texts = docs.select(*_text_key(), or_empty("text"), or_empty("lang"))
+    scored = map_batches(texts, _measure, _MEASURED_SCHEMA).distinct().join(model.bits(texts, SYMBOLS), "text_key")
+    perplexity = F.when(F.col("n_words") > 0, F.pow(2, F.col("bits") / F.greatest("n_real_words", F.lit(1))))
+    return save_measured(scored.withColumn("perplexity", perplexity).select(*_KEY, "lang", "family", *_MEASURES))
 
-def _measure(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[dict]:
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in slices(batches):
         words, texts = Words(batch["text"]), batch["text"].cast(pa.large_binary()).to_pylist()
-        yield {
+        is_real = _IS_WORDLIKE[words.data[words.starts]] | _IS_WORDLIKE[words.data[words.ends - 1]]
+        families = np.full(len(batch), np.iinfo(np.int64).max)
+        np.minimum.at(families, words.text_no, words.ngrams(_FAMILY_WORDS).view(np.int64))
+        yield {name: batch[name] for name in (*_KEY, "lang")} | {
+            "family": families,
+            "n_real_words": np.bincount(words.text_no[is_real], minlength=len(batch)),
             "n_words": words.counts,
             "word_chars": [len(text.translate(None, _STARTS_NO_WORD_CHAR)) for text in texts],
             "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
             "n_dup_lines": [_repeated_lines(text) for text in texts],
             "n_repeat_words": _repeated_words(words),
-            "perplexity": _perplexity(words, batch["lang"], model),
         }
 
 
-def _perplexity(words: Words, languages: pa.Array, model: Broadcast) -> pa.Array:
-    """Per word that begins or ends with a letter or digit: loose bars and bullets cost bits, but dilute nothing."""
-    bits = words.sum_per_text(-np.log2(KneserNey(**model.value).probabilities(words, languages)))
-    is_real = _IS_WORDLIKE[words.data[words.starts]] | _IS_WORDLIKE[words.data[words.ends - 1]]
-    with np.errstate(over="ignore"):
-        return pa.array(np.exp2(bits / np.maximum(words.sum_per_text(is_real), 1)), mask=words.counts == 0)
-
-
 def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

@@ -77,6 +77,9 @@ class Words:
             mixed = mixed * _STEP + self.earlier(values, distance)
         return scramble(mixed)
 
-    def sum_per_text(self, values: np.ndarray) -> np.ndarray:
-        """The sum of a value per word over each text, as floats."""
-        return np.bincount(self.text_no, values, len(self.counts))
+    def have_any(self, signs: bytes) -> np.ndarray:
+        """Which words hold one of these bytes, none of which may be white space."""
+        is_sign, found = np.zeros(256, bool), np.zeros(len(self.starts), bool)
+        is_sign[list(signs)] = True
+        found[np.searchsorted(self.ends, np.flatnonzero(is_sign[self.data]), "right")] = True
+        return found

@@ -5,13 +5,14 @@ import os
 import random
 from collections import Counter, defaultdict
 
-import pyarrow as pa
+import numpy as np
 import pytest
 
+from labelmill.llm import hash_arrays
+from labelmill.llm.blocks import pack, unpack
 from labelmill.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, fit_kneser_ney
 from labelmill.llm.quality_rules import QualityRules
 from labelmill.llm.queries import quality_verdicts
-from labelmill.llm.words import Words
 from tests.llm.corpus import Prose, by_id, documents, words_of
 
 
@@ -45,8 +46,15 @@ class TextbookKneserNey:
         return results
 
 
-def probabilities(model, texts, language="en"):
-    return model.probabilities(Words(pa.array(texts)), pa.array([language] * len(texts)))
+def bits(spark, model, texts, language="en"):
+    rows = documents(spark, [(at, text, language) for at, text in enumerate(texts)])
+    return np.array([row.bits for row in sorted(model.bits(rows.withColumnRenamed("doc_id", "text_key")).collect())])
+
+
+def probabilities(spark, model, text, language):
+    """Of each word, from what it adds to the bits of the words before it."""
+    words = words_of(text)
+    return 2 ** -np.diff(bits(spark, model, [" ".join(words[:n]) for n in range(len(words) + 1)], language))
 
 
 def measures(text):
@@ -67,18 +75,44 @@ def test_an_unpruned_model_equals_the_textbook(spark, order):
     model, expected = fit_kneser_ney(texts, order, min_count=1), TextbookKneserNey(corpus, order)
     for language, text in corpus[:2]:
         both_ways = f"{text} {' '.join(reversed(text.split()))}"
-        found = probabilities(model, [both_ways], language)
+        found = probabilities(spark, model, both_ways, language)
         assert found == pytest.approx(expected.probabilities(language, both_ways), rel=1e-4)
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
+def test_a_pruned_model_has_a_bounded_broadcast_and_still_sums_to_one(spark):
     prose = Prose()
     texts = [prose.text(150) for _ in range(200)]
-    model = fit_kneser_ney(documents(spark, texts), min_share=2e-4)
-    assert 0 < len(model.orders[1][0]) < 1000 < model.n_unknown
+    model = fit_kneser_ney(documents(spark, texts), max_broadcast_keys=1000)
+    assert all(0 < len(keys) <= 1000 for keys, _ in (model.ranks.value, model.weights.head.value))
     words = sorted({"unseen", *words_of(" ".join(texts))})
     for before in (prose.vocabulary[0], prose.vocabulary[99], "unseen"):
-        assert probabilities(model, [f"{before} {word}" for word in words])[1::2].sum() == pytest.approx(1, rel=1e-4)
+        alone, *followed = bits(spark, model, [before, *(f"{before} {word}" for word in words)])
+        assert np.exp2(alone - followed).sum() == pytest.approx(1, rel=1e-4)
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, 500])
+def test_the_verdicts_are_the_same_wherever_the_weights_lie(spark, as_if_large, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(hash_arrays, "KEYS_PER_SHARD", 1000)
+    prose = Prose()
+    texts = [prose.text(150) for _ in range(100)]
+    docs = documents(spark, [*texts, *texts[:3] * 4, None, "", "alone"])
+    whole, sharded = QualityRules.fit(docs), QualityRules.fit(docs, max_broadcast_keys=max_broadcast_keys)
+    assert whole.model.weights.n_shards == 0 and sharded.model.weights.n_shards > 2
+    assert by_id(sharded.judge(docs)) == by_id(whole.judge(docs))
+
+
+def test_a_small_language_keeps_its_ngrams_beside_a_large_one(spark):
+    prose, rare = Prose(), [f"word{n}" for n in range(30)]
+    corpus = [(0, prose.text(500), "large") for _ in range(200)] + [(0, " ".join(rare), "small")] * 2
+    model = fit_kneser_ney(documents(spark, corpus), max_broadcast_keys=100)
+    known, shuffled = bits(spark, model, [" ".join(rare), " ".join(reversed(rare))], "small")
+    assert known < shuffled / 3
+
+
+@pytest.mark.parametrize("values", [[], [0, 1, 255, 256, 2**16 - 1, 2**16, 2**24 - 1, 2**24, 2**64 - 1]])
+def test_blocks_give_back_values_of_every_width(values):
+    table = np.array([values, values[::-1]], np.uint64)
+    assert np.array_equal(unpack(pack(table)), table)
 
 
 def test_discounts_fall_back_where_they_cannot_be_estimated():
@@ -118,6 +152,13 @@ def test_each_language_has_its_own_upper_and_lower_band(spark):
     assert judged[6].perplexity < judged[6].min_perplexity and not any(row.base_failed for row in judged.values())
 
 
+def test_markup_is_rejected_even_if_the_model_has_learned_it_from_copies(spark):
+    prose = Prose()
+    markup, priced = "### ".join(prose.words(200)), f"{prose.text(200)} for $5 & 10% off"
+    docs = documents(spark, [markup, markup, priced, *(prose.text(200) for _ in range(100))])
+    assert {row.doc_id for row in QualityRules.fit(docs).judge(docs).where("NOT kept").collect()} == {0, 1}
+
+
 def test_a_language_that_is_mostly_near_copies_of_one_text_keeps_its_other_documents(spark):
     prose = Prose()
     copied, others = prose.text(200), [prose.text(200) for _ in range(200)]
@@ -140,10 +181,7 @@ def test_the_bands_keep_good_documents(spark, scale):
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
 
 
-TOO_SMALL = pytest.mark.xfail(strict=True, reason="a model of 1000 documents lets a quarter of the junk through")
-
-
-@pytest.mark.parametrize("scale", [pytest.param("sf0.01", marks=TOO_SMALL), "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_bands_reject_junk(spark, scale):
     outcomes = labelled_outcomes(spark, scale)
     assert outcomes[0, True] <= 0.2 * outcomes[0, False]
