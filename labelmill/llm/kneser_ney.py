@@ -22,13 +22,15 @@ from labelmill.llm.hash_arrays import HashArray, ShardedWeights, find, split_by_
 from labelmill.llm.ngram_counts import NgramCounter, OrderCounts, blanked
 from labelmill.llm.words import Words, chain, hash_texts
 from labelmill.operators.frames import union_all
-from labelmill.operators.joins import lookup, save_measured
+from labelmill.operators.joins import Measured, save_measured
 from labelmill.workspace import scratch_path, short_lived_scratch
 
 #: The discounts for counts of 1, 2 and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 #: Costs are stored as whole numbers of such small parts of a bit.
 UNITS_PER_BIT = 1 << 16
+#: While the counts are smoothed, a join broadcasts at most this many rows of three numbers.
+BROADCAST_ROWS = 250_000
 
 # Set in every hash of a word, which keeps it apart from all ranks and from 0.
 _HASHED = np.uint64(1 << 63)
@@ -69,7 +71,7 @@ def fit_kneser_ney(
     require_at_least(0, max_broadcast_keys=max_broadcast_keys)
     spark = texts.sparkSession
     folder = scratch_path(spark, "language-model")
-    with short_lived_scratch(spark), _dropping_finished_shuffles(spark):
+    with short_lived_scratch(spark), dropping_finished_shuffles(spark):
         counter = NgramCounter(texts.select("text", "lang"), min_count)
         ranks = spark.sparkContext.broadcast(_rank_words(counter, max_broadcast_keys))
         orders = counter.count(lambda batch: _ngram_parts(Words(batch["text"]), batch["lang"], ranks, order), order)
@@ -88,8 +90,8 @@ def discounts(counts_of_counts: tuple[int, ...]) -> tuple[float, ...]:
 
 
 @contextlib.contextmanager
-def _dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Each step saves its result, so Spark needn't keep its shuffle files until the next garbage collection."""
+def dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For steps that save their results: Spark needn't keep their shuffle files until a garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -151,15 +153,23 @@ def _smooth(orders: list[OrderCounts]) -> Iterator[DataFrame]:
         contexts = save_measured(per_context.withColumn("freed", freed.cast("double")))
         yield contexts.rows.select(F.col("context").alias("key"), _cost(freed / total), "uses")
 
-        in_use = contexts.part(lambda rows: rows.where(freed < total).drop("uses"))
-        ngrams = lookup(order.entries.where(word != 0), in_use, ["context"], "inner")
+        ngrams = _join_by_uses(order.entries.where(word != 0), contexts, "context")
         if shorter is None:
             ngrams = ngrams.withColumn("lower", F.lit(1 / (order.n_grams + 1)))
         else:
             ngrams = ngrams.withColumn("key", word.bitwiseXOR(F.col("shorter_context")))
-            ngrams = lookup(ngrams, shorter, ["key"], "inner")
+            ngrams = _join_by_uses(ngrams, save_measured(shorter), "key")
         yield ngrams.select(key, _cost(1 + kept / (freed * lower)), "uses")
-        shorter = ngrams.select(key, ((kept + freed * lower) / total).alias("lower"))
+        shorter = ngrams.select(key, ((kept + freed * lower) / total).alias("lower"), "uses")
+
+
+def _join_by_uses(ngrams: DataFrame, table: Measured, key: str) -> DataFrame:
+    """Most n-grams find their row among the most used, which are broadcast. The others shuffle, on no hot key."""
+    if table.n_rows <= BROADCAST_ROWS:
+        return ngrams.join(F.broadcast(table.rows.drop("uses")), key)
+    is_hot = F.col("uses") > split_by_uses(table.rows, BROADCAST_ROWS)[0]
+    hot, cold = F.broadcast(table.rows.where(is_hot).drop("uses")), table.rows.where(~is_hot).drop("uses")
+    return ngrams.join(hot, key).unionByName(ngrams.join(hot, key, "anti").join(cold.hint("merge"), key))
 
 
 def _cost(factor: Column) -> Column:

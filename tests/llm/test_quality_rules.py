@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from labelmill.llm import hash_arrays
+from labelmill.llm import hash_arrays, kneser_ney
 from labelmill.llm.blocks import pack, unpack
 from labelmill.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, fit_kneser_ney
 from labelmill.llm.quality_rules import QualityRules
@@ -96,7 +96,9 @@ def test_the_verdicts_are_the_same_wherever_the_weights_lie(spark, as_if_large,
     prose = Prose()
     texts = [prose.text(150) for _ in range(100)]
     docs = documents(spark, [*texts, *texts[:3] * 4, None, "", "alone"])
-    whole, sharded = QualityRules.fit(docs), QualityRules.fit(docs, max_broadcast_keys=max_broadcast_keys)
+    whole = QualityRules.fit(docs)
+    monkeypatch.setattr(kneser_ney, "BROADCAST_ROWS", max_broadcast_keys)
+    sharded = QualityRules.fit(docs, max_broadcast_keys=max_broadcast_keys)
     assert whole.model.weights.n_shards == 0 and sharded.model.weights.n_shards > 2
     assert by_id(sharded.judge(docs)) == by_id(whole.judge(docs))
 
