@@ -93,7 +93,7 @@ def blanked(parts: np.ndarray, which: int | slice) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Shards:
-    """The work of the tasks on both sides of the shuffle. ``sums`` are two rows: counts and uses."""
+    """The work of the tasks on both sides of the shuffle. ``sums`` are two rows: counts, and uses beyond those."""
 
     n_shards: int
     min_uses: int
@@ -105,7 +105,7 @@ class _Shards:
         def flush() -> dict:
             parts = np.hstack(waiting)
             waiting.clear()
-            return self._to_blocks(parts, np.ones((2, parts.shape[1]), np.uint8))
+            return self._to_blocks(parts, np.repeat(np.uint8([[1], [0]]), parts.shape[1], axis=1))
 
         for parts in all_parts:
             waiting.append(parts)
@@ -116,6 +116,7 @@ class _Shards:
 
     def merge(self, blocks: pa.ChunkedArray, width: int) -> pa.Table:
         parts, sums = _sum_equal(*np.vsplit(np.hstack([unpack(block.as_py()) for block in blocks]), [-2]))
+        sums[1] += sums[0]
         is_ngram, is_kept = parts[0] != 0, sums[1] >= self.min_uses
         contexts = blanked(parts[:, is_kept], 0)
         columns = ngram_keys(contexts), ngram_keys(blanked(contexts, width)), parts[0, is_kept], *sums[:, is_kept]
@@ -123,7 +124,7 @@ class _Shards:
 
         parts, sums = parts.compress(is_ngram, axis=1), sums.compress(is_ngram, axis=1)
         histogram = pa.table(list(np.unique(sums[0].view(np.int64), return_counts=True)), ["count", "n_grams"])
-        parts[width], sums[0] = 0, 1
+        parts[width], sums[0], sums[1] = 0, 1, sums[1] - 1
         lower = self._to_blocks(parts, sums) if width > 1 else {"shard": [], "block": []}
         tables = [pa.table(lower, pa.schema({"shard": pa.int32(), "block": pa.binary()})), entries, histogram]
         return pa.concat_tables(tables, promote_options="default")
