@@ -42,10 +42,10 @@ def find(array: HashArray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys, values = array
     if not len(keys):
         return np.zeros(len(wanted), values.dtype), np.zeros(len(wanted), bool)
-    by_key, at = np.argsort(wanted), np.empty(len(wanted), np.intp)
-    at[by_key] = np.minimum(np.searchsorted(keys, wanted[by_key]), len(keys) - 1)
-    found = keys[at] == wanted
-    return values[at] * found, found
+    distinct, places = np.unique(wanted, return_inverse=True)
+    at = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
+    found = keys[at] == distinct
+    return (values[at] * found)[places], found[places]
 
 
 def split_by_uses(entries: DataFrame, max_head_keys: int) -> tuple[int, int]:
