@@ -34,7 +34,10 @@ BROADCAST_ROWS = 250_000
 
 # Set in every hash of a word, which keeps it apart from all ranks and from 0.
 _HASHED = np.uint64(1 << 63)
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DISK_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 @dataclass(frozen=True)
@@ -71,9 +74,10 @@ def fit_kneser_ney(
     require_at_least(0, max_broadcast_keys=max_broadcast_keys)
     spark = texts.sparkSession
     folder = scratch_path(spark, "language-model")
-    with short_lived_scratch(spark), dropping_finished_shuffles(spark):
+    with short_lived_scratch(spark), sparing_disk(spark):
         counter = NgramCounter(texts.select("text", "lang"), min_count)
-        ranks = spark.sparkContext.broadcast(_rank_words(counter, max_broadcast_keys))
+        with short_lived_scratch(spark):
+            ranks = spark.sparkContext.broadcast(_rank_words(counter, max_broadcast_keys))
         orders = counter.count(lambda batch: _ngram_parts(Words(batch["text"]), batch["lang"], ranks, order), order)
         split = split_by_uses(union_all(counts.entries for counts in orders), max_broadcast_keys)
         weights = ShardedWeights.save(union_all(_smooth(orders)), folder, *split)
@@ -90,14 +94,13 @@ def discounts(counts_of_counts: tuple[int, ...]) -> tuple[float, ...]:
 
 
 @contextlib.contextmanager
-def dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
-    """For steps that save their results: Spark needn't keep their shuffle files until a garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+def sparing_disk(spark: SparkSession) -> Iterator[None]:
+    """For steps that save their results: compress those harder, and let Spark drop each step's shuffle files."""
+    with contextlib.ExitStack() as restoring:
+        for name, value in _DISK_SETTINGS.items():
+            restoring.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _spellings(words: Words, languages: pa.Array) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from labelmill.llm.batches import map_batches, slices
 from labelmill.llm.documents import or_empty, unused_name, with_fields
-from labelmill.llm.kneser_ney import KneserNey, dropping_finished_shuffles, fit_kneser_ney
+from labelmill.llm.kneser_ney import KneserNey, fit_kneser_ney, sparing_disk
 from labelmill.llm.words import Words, chain
 from labelmill.operators.joins import Measured, lookup, save_measured
 
@@ -100,7 +100,7 @@ def _score(docs: DataFrame, model: KneserNey) -> Measured:
     texts = docs.select(*_text_key(), or_empty("text"), or_empty("lang"))
     scored = map_batches(texts, _measure, _MEASURED_SCHEMA).distinct().join(model.bits(texts, SYMBOLS), "text_key")
     perplexity = F.when(F.col("n_words") > 0, F.pow(2, F.col("bits") / F.greatest("n_real_words", F.lit(1))))
-    with dropping_finished_shuffles(docs.sparkSession):
+    with sparing_disk(docs.sparkSession):
         return save_measured(scored.withColumn("perplexity", perplexity).select(*_KEY, "lang", "family", *_MEASURES))
 
 
