@@ -37,6 +37,11 @@ def unpack(block: bytes) -> np.ndarray:
     return values.reshape(n_rows, -1)
 
 
+def steps(values: np.ndarray) -> np.ndarray:
+    """Each unsigned value less the one before it, which packs well if they mostly ascend. ``np.cumsum`` undoes it."""
+    return np.diff(values, prepend=np.uint64(0))
+
+
 def by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that some of the keys hash to, with the places of those keys in ascending order."""
     shards = (scramble(keys) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))

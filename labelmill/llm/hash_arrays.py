@@ -3,8 +3,12 @@
 The most used keys form the head, a bounded array that every task holds. All others lie in shards in the shared folder,
 and texts send the n-grams that the head lacks there, so no key of the corpus is hot. Weights are whole numbers, which
 makes a sum exactly the same wherever its keys lie.
+
+Texts ask in bundles: a bundle sends a shard one block and gets one back, in which texts are named by their place in the
+bundle. A lookup so costs a few bytes however many shards there are, and a text becomes a row only with its whole sum.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -17,19 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.llm.batches import map_batches, run_starts, slices
-from labelmill.llm.blocks import by_shard, pack, unpack
+from labelmill.llm.blocks import by_shard, pack, steps, unpack
 from labelmill.llm.ngram_counts import ngram_keys
 
 #: A shard has at most about this many keys, and keys with this many uses in all.
 KEYS_PER_SHARD = 1_000_000
 USES_PER_SHARD = 16_000_000
+#: A bundle is sent on once it has this many texts and lookups together.
+BUNDLE_SIZE = 500_000
 
 _HEAD = -1
 # Added to a weight before it is packed, so that a negative one stays short.
 _WEIGHT_OFFSET = 1 << 23
-# A row is a ``block`` of the shard, or ``ngrams`` with their ``owners``, or a text's sum over the head.
-_MESSAGE_SCHEMA = "shard int, owners binary, ngrams binary, text_key long, weight double"
-_SUM_SCHEMA = "text_key long, n_rows long, weight double"
+# A row is a bundle's ``request`` to a shard or that shard's ``answer``, or its ``texts`` with their sums over the head.
+_REQUEST_SCHEMA = "shard int, bundle long, texts binary, request binary"
+_ANSWER_SCHEMA = "bundle long, texts binary, answer binary"
+_SUM_SCHEMA = "text_key long, weight double"
 
 #: Sorted keys, and a value for each.
 HashArray = tuple[np.ndarray, np.ndarray]
@@ -81,14 +88,20 @@ class ShardedWeights:
 
     def sums(self, texts: DataFrame, list_ngrams: NgramLister) -> DataFrame:
         """Each distinct ``text_key`` with the ``weight`` of its text. Rows with the same key must be equal."""
-        ask = partial(_ask, list_ngrams=list_ngrams, head=self.head, n_shards=self.n_shards)
-        messages = map_batches(texts.withColumn("partition", F.spark_partition_id()), ask, _MESSAGE_SCHEMA)
+        search = partial(_search_head, list_ngrams=list_ngrams, head=self.head)
         if self.n_shards:
-            dealt = messages.unionByName(self.tail, allowMissingColumns=True).repartitionById(self.n_shards, "shard")
-            partial_sums = map_batches(dealt.sortWithinPartitions(F.col("block").isNull()), _answer, _SUM_SCHEMA)
+            sums = self._sums_with_tail(texts, search)
         else:
-            partial_sums = messages.withColumn("n_rows", F.lit(1))
-        return partial_sums.groupBy("text_key").agg((F.sum("weight") / F.sum("n_rows")).alias("weight"))
+            sums = map_batches(texts, partial(_head_sums, search=search), _SUM_SCHEMA)
+        return sums.groupBy("text_key").agg(F.max("weight").alias("weight"))
+
+    def _sums_with_tail(self, texts: DataFrame, search: Callable) -> DataFrame:
+        # Sorting makes a repeated task form the same bundles, which the answers to its first attempt still fit.
+        placed = texts.sortWithinPartitions("text_key").withColumn("partition", F.spark_partition_id())
+        requests = map_batches(placed, partial(_ask, search=search, n_shards=self.n_shards), _REQUEST_SCHEMA)
+        dealt = requests.unionByName(self.tail, allowMissingColumns=True).repartitionById(self.n_shards, "shard")
+        answers = map_batches(dealt.sortWithinPartitions(F.col("block").isNull()), _answer, _ANSWER_SCHEMA)
+        return answers.groupBy("bundle").applyInArrow(_add_answers, _SUM_SCHEMA)
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[dict]:
@@ -98,49 +111,62 @@ def _to_blocks(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[dic
         in_head = np.asarray(batch["in_head"])[by_key]
         head, tail = by_key[in_head], by_key[~in_head]
         groups = {_HEAD: head} | {shard: tail[group] for shard, group in by_shard(keys[tail], n_shards)}
-        steps = (np.diff(keys[group], prepend=np.uint64(0)) for group in groups.values())
-        blocks = [pack(np.stack([step, weights[group].view(np.uint64)])) for step, group in zip(steps, groups.values())]
+        blocks = [pack(np.stack([steps(keys[group]), weights[group].view(np.uint64)])) for group in groups.values()]
         yield {"shard": list(groups), "block": blocks}
 
 
 def _to_array(blocks: list[bytes]) -> HashArray:
     keys, weights = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
-    for steps, shifted in map(unpack, blocks):
-        keys.append(np.cumsum(steps))
+    for key_steps, shifted in map(unpack, blocks):
+        keys.append(np.cumsum(key_steps))
         weights.append(shifted.astype(np.int32) - _WEIGHT_OFFSET)
     keys, weights = np.concatenate(keys), np.concatenate(weights)
     by_key = np.argsort(keys)
     return keys[by_key], weights[by_key]
 
 
-def _ask(batches: Iterator[pa.RecordBatch], list_ngrams: NgramLister, head: Broadcast, n_shards: int) -> Iterator[dict]:
-    for batch in slices(batches):
-        sums, listed = list_ngrams(batch)
-        lacking, owners = [], []
-        for text_no, ngrams in listed:
-            weights, found = find(head.value, ngram_keys(ngrams))
-            sums = sums + np.bincount(text_no, weights, len(batch))
-            lacking.append(ngrams.compress(~found, axis=1))
-            owners.append(text_no[~found])
-        yield _messages(batch["partition"], text_key=batch["text_key"], weight=sums)
-        if n_shards:
-            yield _requests(np.hstack(lacking), batch["text_key"].to_numpy(), np.concatenate(owners), n_shards)
-
-
-def _requests(ngrams: np.ndarray, text_keys: np.ndarray, text_no: np.ndarray, n_shards: int) -> dict:
-    """Per shard, its ``ngrams`` text by text, and as their ``owners`` each text's key and number of n-grams."""
-    by_text, shards, owners, blocks = np.argsort(text_no, kind="stable"), [], [], []
-    for shard, group in by_shard(ngram_keys(ngrams)[by_text], n_shards):
-        chosen = by_text[group]
-        starts = run_starts(text_no[chosen])
-        shards.append(shard)
-        owners.append(pack(np.stack([text_keys[text_no[chosen[starts]]], np.diff(starts, append=len(chosen))])))
-        blocks.append(pack(ngrams.take(chosen, axis=1)))
-    return _messages(shards, owners=owners, ngrams=blocks)
+def _search_head(batch: pa.RecordBatch, list_ngrams: NgramLister, head: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's sum over the head, and the n-grams that the head lacks below a first row of their text numbers."""
+    sums, listed = list_ngrams(batch)
+    lacking = []
+    for text_no, ngrams in listed:
+        weights, found = find(head.value, ngram_keys(ngrams))
+        sums = sums + np.bincount(text_no, weights, len(batch))
+        missed = np.flatnonzero(~found)
+        lacking.append(np.vstack([text_no[missed].view(np.uint64), ngrams.take(missed, axis=1)]))
+    return sums, np.hstack(lacking)
+
 
+def _head_sums(batches: Iterator[pa.RecordBatch], search: Callable) -> Iterator[dict]:
+    return ({"text_key": batch["text_key"], "weight": search(batch)[0]} for batch in slices(batches))
 
-def _messages(shards, **columns) -> dict:
-    return {"shard": shards} | dict.fromkeys(["owners", "ngrams", "text_key", "weight"], [None] * len(shards)) | columns
+
+def _ask(batches: Iterator[pa.RecordBatch], search: Callable, n_shards: int) -> Iterator[dict]:
+    texts, lookups, bundles = [], [], None
+    for batch in slices(batches):
+        bundles = bundles or itertools.count(batch["partition"][0].as_py() << 32)
+        sums, lacking = search(batch)
+        lacking[0] += sum(some.shape[1] for some in texts)
+        texts.append(np.stack([batch["text_key"].to_numpy(), sums.astype(np.int64)]))
+        lookups.append(lacking.take(np.argsort(lacking[0], kind="stable"), axis=1))
+        if sum(some.shape[1] for some in texts + lookups) >= BUNDLE_SIZE:
+            yield _requests(next(bundles), texts, lookups, n_shards)
+            texts, lookups = [], []
+    if texts:
+        yield _requests(next(bundles), texts, lookups, n_shards)
+
+
+def _requests(bundle: int, texts: list[np.ndarray], lookups: list[np.ndarray], n_shards: int) -> dict:
+    """Per shard, its n-grams below the steps between their text numbers. The texts' row passes through any shard."""
+    keys, lookups = np.concatenate([ngram_keys(some[1:]) for some in lookups]), np.hstack(lookups)
+    shards, requests = [int(texts[0][0, 0] % n_shards)], [None]
+    for shard, group in by_shard(keys, n_shards):
+        chosen = lookups.take(group, axis=1)
+        chosen[0] = steps(chosen[0])
+        shards.append(shard)
+        requests.append(pack(chosen))
+    own = [pack(np.hstack(texts))] + [None] * (len(shards) - 1)
+    return {"shard": shards, "bundle": [bundle] * len(shards), "texts": own, "request": requests}
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -148,14 +174,26 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     blocks, array = [], None
     for batch in batches:
         blocks += batch["block"].drop_null().to_pylist()
-        text_keys, weights = batch["text_key"].drop_null(), batch["weight"].drop_null()
-        yield {"text_key": text_keys, "n_rows": np.ones(len(weights), int), "weight": weights}
-        if batch["ngrams"].null_count < len(batch):
+        if asked := batch.filter(batch["block"].is_null()):
             array = array or _to_array(blocks)
-            (text_keys, lengths), ngrams = _unpack_all(batch["owners"]).view(np.int64), _unpack_all(batch["ngrams"])
-            weights = np.add.reduceat(find(array, ngram_keys(ngrams))[0], np.cumsum(lengths) - lengths, dtype=float)
-            yield {"text_key": text_keys, "n_rows": np.zeros(len(weights), int), "weight": weights}
-
-
-def _unpack_all(blocks: pa.Array) -> np.ndarray:
-    return np.hstack(list(map(unpack, blocks.drop_null().to_pylist())))
+            answers = [request and _look_up(array, request) for request in asked["request"].to_pylist()]
+            yield {"bundle": asked["bundle"], "texts": asked["texts"], "answer": answers}
+
+
+def _look_up(array: HashArray, request: bytes) -> bytes:
+    """For the texts with n-grams in the array: the steps between their numbers, and the sign and size of each sum."""
+    lookups = unpack(request)
+    weights, found = find(array, ngram_keys(lookups[1:]))
+    text_no = np.cumsum(lookups[0])[found]
+    starts = run_starts(text_no)
+    sums = np.add.reduceat(weights[found], starts, dtype=np.int64)
+    return pack(np.stack([steps(text_no[starts]), sums < 0, np.abs(sums).view(np.uint64)]))
+
+
+def _add_answers(bundle: pa.Table) -> pa.Table:
+    (texts,) = bundle["texts"].drop_null().to_pylist()
+    text_keys, sums = unpack(texts).view(np.int64)
+    for answer in bundle["answer"].drop_null().to_pylist():
+        text_steps, is_negative, sizes = unpack(answer).view(np.int64)
+        sums[np.cumsum(text_steps)] += np.where(is_negative, -sizes, sizes)
+    return pa.table({"text_key": text_keys, "weight": sums.astype(float)})

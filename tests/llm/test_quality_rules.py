@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from labelmill.llm import hash_arrays, kneser_ney
+from labelmill.llm.batches import map_batches
 from labelmill.llm.blocks import pack, unpack
 from labelmill.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, fit_kneser_ney
 from labelmill.llm.quality_rules import QualityRules
@@ -103,6 +104,37 @@ def test_the_verdicts_are_the_same_wherever_the_weights_lie(spark, as_if_large,
     assert by_id(sharded.judge(docs)) == by_id(whole.judge(docs))
 
 
+def test_scoring_makes_no_row_per_text_and_shard(spark, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "KEYS_PER_SHARD", 500)
+    prose = Prose()
+    texts = [prose.text(150) for _ in range(400)]
+    model = fit_kneser_ney(documents(spark, texts), max_broadcast_keys=0)
+    n_rows = spark.sparkContext.accumulator(0)
+
+    def counting(rows, function, schema):
+        def counted(batches):
+            for made in function(batches):
+                n_rows.add(len(next(iter(made.values()))))
+                yield made
+
+        return map_batches(rows, counted, schema)
+
+    monkeypatch.setattr(hash_arrays, "map_batches", counting)
+    assert len(bits(spark, model, texts)) == len(texts) and model.weights.n_shards > 8
+    assert 0 < n_rows.value < 3 * len(texts)
+
+
+def test_texts_get_their_own_sums_from_many_bundles(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    monkeypatch.setattr(hash_arrays, "KEYS_PER_SHARD", 300)
+    monkeypatch.setattr(hash_arrays, "BUNDLE_SIZE", 300)
+    prose = Prose()
+    texts = [prose.text(30) for _ in range(100)] + ["", "alone", "alone"]
+    whole, sharded = (fit_kneser_ney(documents(spark, texts), max_broadcast_keys=limit) for limit in (100_000, 50))
+    assert whole.weights.n_shards == 0 and sharded.weights.n_shards > 1
+    assert np.array_equal(bits(spark, sharded, texts), bits(spark, whole, texts))
+
+
 def test_a_small_language_keeps_its_ngrams_beside_a_large_one(spark):
     prose, rare = Prose(), [f"word{n}" for n in range(30)]
     corpus = [(0, prose.text(500), "large") for _ in range(200)] + [(0, " ".join(rare), "small")] * 2
