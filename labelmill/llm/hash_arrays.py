@@ -10,9 +10,10 @@ bundle. A lookup so costs a few bytes however many shards there are, and a text
 
 import itertools
 import math
+from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,36 +24,65 @@ from pyspark.sql import functions as F
 from labelmill.llm.batches import map_batches, run_starts, slices
 from labelmill.llm.blocks import by_shard, pack, steps, unpack
 from labelmill.llm.ngram_counts import ngram_keys
+from labelmill.operators.frames import union_all
+from labelmill.workspace import materialize
 
 #: A shard has at most about this many keys, and keys with this many uses in all.
 KEYS_PER_SHARD = 1_000_000
 USES_PER_SHARD = 16_000_000
 #: A bundle is sent on once it has this many texts and lookups together.
 BUNDLE_SIZE = 500_000
+#: The texts ask the shards in this many turns, so that only a part of all lookups needs to be on disk at once.
+TURNS = 3
 
 _HEAD = -1
 # Added to a weight before it is packed, so that a negative one stays short.
 _WEIGHT_OFFSET = 1 << 23
+# Multiplying by this odd number is one to one, and scatters the keys of one context over the whole range.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+_BLOCK_SCHEMA = "shard int, block binary"
 # A row is a bundle's ``request`` to a shard or that shard's ``answer``, or its ``texts`` with their sums over the head.
 _REQUEST_SCHEMA = "shard int, bundle long, texts binary, request binary"
 _ANSWER_SCHEMA = "bundle long, texts binary, answer binary"
 _SUM_SCHEMA = "text_key long, weight double"
 
-#: Sorted keys, and a value for each.
-HashArray = tuple[np.ndarray, np.ndarray]
 #: From a batch of texts: a weight to start each text's sum with, and arrays of text numbers beside their n-grams.
 NgramLister = Callable[[pa.RecordBatch], tuple[np.ndarray, Iterable[tuple[np.ndarray, np.ndarray]]]]
 
 
+class HashArray(namedtuple("HashArray", ["keys", "values"])):
+    """Scattered keys in ascending order, and a value for each."""
+
+    @cached_property
+    def directory(self) -> tuple[int, np.ndarray]:
+        """A shift that leaves a key's leading bits, and where the few keys with each such beginning start."""
+        bits = len(self.keys).bit_length()
+        starts = np.zeros((1 << bits) + 1, np.uint32)
+        for some in np.array_split(self.keys, 16):
+            np.add.at(starts[1:], (some >> 64 - bits).view(np.int64), np.uint32(1))
+        return 64 - bits, np.cumsum(starts, dtype=np.uint32, out=starts)
+
+
 def find(array: HashArray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of some keys, 0 for missing ones, and which were found. Searching in order suits the CPU's caches."""
+    """The values of some keys, 0 for missing ones, and which were found."""
     keys, values = array
     if not len(keys):
         return np.zeros(len(wanted), values.dtype), np.zeros(len(wanted), bool)
-    distinct, places = np.unique(wanted, return_inverse=True)
-    at = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
-    found = keys[at] == distinct
-    return (values[at] * found)[places], found[places]
+    (shift, starts), wanted = array.directory, wanted * _SCATTER
+    goals = np.minimum(wanted, keys[-1])
+    at = starts.take((goals >> shift).view(np.int64)).astype(np.int64)
+    behind = np.flatnonzero(keys.take(at) < goals)
+    while len(behind):
+        at[behind] = further = at.take(behind) + 1
+        behind = behind.compress(keys.take(further) < goals.take(behind))
+    found = keys.take(at) == wanted
+    return values.take(at) * found, found
+
+
+def collect_array(entries: DataFrame) -> HashArray:
+    """A bounded number of rows with a distinct ``key`` and a 32-bit ``weight``, fetched as compressed blocks."""
+    blocks = map_batches(entries.withColumn("in_head", F.lit(True)), partial(_to_blocks, n_shards=0), _BLOCK_SCHEMA)
+    return _fetch_head(blocks)
 
 
 def split_by_uses(entries: DataFrame, max_head_keys: int) -> tuple[int, int]:
@@ -80,17 +110,17 @@ class ShardedWeights:
         """Write rows of ``key``, ``weight`` and ``uses`` to a new folder, divided as ``split_by_uses`` says."""
         spark = entries.sparkSession
         marked = entries.select("key", "weight", (F.col("uses") > most_tail_uses).alias("in_head"))
-        blocks = map_batches(marked, partial(_to_blocks, n_shards=n_shards), "shard int, block binary")
+        blocks = map_batches(marked, partial(_to_blocks, n_shards=n_shards), _BLOCK_SCHEMA)
         blocks.write.parquet(folder)
         saved = spark.read.schema(blocks.schema).parquet(folder)
-        head = _to_array(saved.where(F.col("shard") == _HEAD).toArrow()["block"].to_pylist())
-        return cls(spark.sparkContext.broadcast(head), saved.where(F.col("shard") != _HEAD), n_shards)
+        return cls(spark.sparkContext.broadcast(_fetch_head(saved)), saved.where(F.col("shard") != _HEAD), n_shards)
 
     def sums(self, texts: DataFrame, list_ngrams: NgramLister) -> DataFrame:
         """Each distinct ``text_key`` with the ``weight`` of its text. Rows with the same key must be equal."""
         search = partial(_search_head, list_ngrams=list_ngrams, head=self.head)
         if self.n_shards:
-            sums = self._sums_with_tail(texts, search)
+            turns = (texts.where(F.pmod("text_key", F.lit(TURNS)) == turn) for turn in range(TURNS))
+            sums = union_all(materialize(self._sums_with_tail(some, search)) for some in turns)
         else:
             sums = map_batches(texts, partial(_head_sums, search=search), _SUM_SCHEMA)
         return sums.groupBy("text_key").agg(F.max("weight").alias("weight"))
@@ -115,14 +145,20 @@ def _to_blocks(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[dic
         yield {"shard": list(groups), "block": blocks}
 
 
-def _to_array(blocks: list[bytes]) -> HashArray:
-    keys, weights = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
+def _fetch_head(blocks: DataFrame) -> HashArray:
+    return _to_array(row.block for row in blocks.where(F.col("shard") == _HEAD).toLocalIterator())
+
+
+def _to_array(blocks: Iterable[bytes]) -> HashArray:
+    """The array grows and is sorted in place, so building it takes about twice its own memory."""
+    keys, weights = bytearray(), bytearray()
     for key_steps, shifted in map(unpack, blocks):
-        keys.append(np.cumsum(key_steps))
-        weights.append(shifted.astype(np.int32) - _WEIGHT_OFFSET)
-    keys, weights = np.concatenate(keys), np.concatenate(weights)
-    by_key = np.argsort(keys)
-    return keys[by_key], weights[by_key]
+        keys += (np.cumsum(key_steps) * _SCATTER).data
+        weights += (shifted.astype(np.int32) - _WEIGHT_OFFSET).data
+    keys = np.frombuffer(keys, np.uint64)
+    weights = np.frombuffer(weights, np.int32)[np.argsort(keys)]
+    keys.sort()
+    return HashArray(keys, weights)
 
 
 def _search_head(batch: pa.RecordBatch, list_ngrams: NgramLister, head: Broadcast) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +195,7 @@ def _ask(batches: Iterator[pa.RecordBatch], search: Callable, n_shards: int) ->
 def _requests(bundle: int, texts: list[np.ndarray], lookups: list[np.ndarray], n_shards: int) -> dict:
     """Per shard, its n-grams below the steps between their text numbers. The texts' row passes through any shard."""
     keys, lookups = np.concatenate([ngram_keys(some[1:]) for some in lookups]), np.hstack(lookups)
-    shards, requests = [int(texts[0][0, 0] % n_shards)], [None]
+    shards, requests = [int(texts[0][0, 0] // TURNS % n_shards)], [None]
     for shard, group in by_shard(keys, n_shards):
         chosen = lookups.take(group, axis=1)
         chosen[0] = steps(chosen[0])

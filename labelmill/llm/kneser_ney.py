@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.errors import require_at_least
-from labelmill.llm.hash_arrays import HashArray, ShardedWeights, find, split_by_uses
+from labelmill.llm.hash_arrays import HashArray, ShardedWeights, collect_array, find, split_by_uses
 from labelmill.llm.ngram_counts import NgramCounter, OrderCounts, blanked
 from labelmill.llm.words import Words, chain, hash_texts
 from labelmill.operators.frames import union_all
@@ -116,9 +116,11 @@ def _rank_words(counter: NgramCounter, limit: int) -> HashArray:
 
     (counts,) = counter.count(as_unigrams, order=1, with_totals=False)
     too_few, _ = split_by_uses(counts.entries, limit)
-    frequent = counts.entries.where(F.col("uses") > too_few).select("word", "uses").toArrow().sort_by("word")
-    ranks = np.argsort(np.argsort(-frequent["uses"].to_numpy(), kind="stable")) + 1
-    return frequent["word"].to_numpy().view(np.uint64), ranks.astype(np.uint32)
+    rarity = -F.least("uses", F.lit(np.iinfo(np.int32).max))
+    frequent = counts.entries.where(F.col("uses") > too_few).select("word", rarity).toDF("key", "weight")
+    words, ranks = collect_array(frequent)
+    ranks[np.argsort(ranks)] = np.arange(1, len(ranks) + 1, dtype=np.int32)
+    return HashArray(words, ranks.view(np.uint32))
 
 
 def _ngram_parts(words: Words, languages: pa.Array, ranks: Broadcast, order: int) -> np.ndarray:

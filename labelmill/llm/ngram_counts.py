@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.llm.batches import map_batches, run_starts, slices
-from labelmill.llm.blocks import by_shard, pack, unpack
+from labelmill.llm.blocks import by_shard, pack, steps, unpack
 from labelmill.llm.words import chain, scramble
 from labelmill.workspace import materialize_with_totals
 
@@ -115,7 +115,7 @@ class _Shards:
             yield flush()
 
     def merge(self, blocks: pa.ChunkedArray, width: int) -> pa.Table:
-        parts, sums = _sum_equal(*np.vsplit(np.hstack([unpack(block.as_py()) for block in blocks]), [-2]))
+        parts, sums = _sum_equal(*np.vsplit(np.hstack([_unpack_entries(block.as_py()) for block in blocks]), [-2]))
         sums[1] += sums[0]
         is_ngram, is_kept = parts[0] != 0, sums[1] >= self.min_uses
         contexts = blanked(parts[:, is_kept], 0)
@@ -133,10 +133,9 @@ class _Shards:
         entries = np.vstack(_sum_equal(parts, sums))
         if self.with_totals:
             entries = np.hstack([entries, np.vstack(_sum_equal(blanked(entries[:-2], 0), entries[-2:]))])
-        # Runs of one language compress to almost nothing.
-        by_language = np.argsort(entries[1].astype(np.uint16), kind="stable")
-        groups = by_shard(ngram_keys(entries[:-2])[by_language], self.n_shards)
-        blocks = {shard: pack(entries.take(by_language[group], axis=1)) for shard, group in groups}
+        by_context = _context_order(entries)
+        groups = by_shard(ngram_keys(entries[:-2])[by_context], self.n_shards)
+        blocks = {shard: _pack_entries(entries.take(by_context[group], axis=1)) for shard, group in groups}
         return {"shard": list(blocks), "block": list(blocks.values())}
 
 
@@ -150,6 +149,24 @@ def _merge_shards(blocks: DataFrame, shards: _Shards, width: int) -> tuple[Order
     return counts, saved.where(F.col("block").isNotNull()).select("shard", "block")
 
 
+def _context_order(entries: np.ndarray) -> np.ndarray:
+    """Roughly by language, then by the word before. Runs of one and steps of the other compress to almost nothing."""
+    places = np.arange(entries.shape[1], dtype=np.uint64)
+    places |= entries[1] << 56 | np.minimum(entries[2], (1 << 24) - 1) << 32
+    places.sort()
+    return (places & (1 << 32) - 1).view(np.int64)
+
+
+def _pack_entries(entries: np.ndarray) -> bytes:
+    return pack(np.vstack([entries[:2], steps(entries[2]), entries[3:]]))
+
+
+def _unpack_entries(block: bytes) -> np.ndarray:
+    entries = unpack(block)
+    entries[2] = np.cumsum(entries[2])
+    return entries
+
+
 def _sum_equal(parts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns in the order of their keys, and the totals of each one's sums."""
     keys = ngram_keys(parts)

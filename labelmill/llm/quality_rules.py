@@ -98,9 +98,10 @@ def _score(docs: DataFrame, model: KneserNey) -> Measured:
     nothing. The model is counted on junk too, so it is not trusted on words with ``SYMBOLS``.
     """
     texts = docs.select(*_text_key(), or_empty("text"), or_empty("lang"))
-    scored = map_batches(texts, _measure, _MEASURED_SCHEMA).distinct().join(model.bits(texts, SYMBOLS), "text_key")
+    measured = map_batches(texts, _measure, _MEASURED_SCHEMA).distinct()
     perplexity = F.when(F.col("n_words") > 0, F.pow(2, F.col("bits") / F.greatest("n_real_words", F.lit(1))))
     with sparing_disk(docs.sparkSession):
+        scored = measured.join(model.bits(texts, SYMBOLS), "text_key")
         return save_measured(scored.withColumn("perplexity", perplexity).select(*_KEY, "lang", "family", *_MEASURES))
 
 

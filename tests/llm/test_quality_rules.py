@@ -3,6 +3,7 @@
 import functools
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -135,6 +136,29 @@ def test_texts_get_their_own_sums_from_many_bundles(spark, set_conf, monkeypatch
     assert np.array_equal(bits(spark, sharded, texts), bits(spark, whole, texts))
 
 
+def test_the_head_is_built_in_little_more_than_twice_its_own_memory(spark, tmp_path):
+    n_keys = 1_000_000
+    entries = spark.range(n_keys).selectExpr("xxhash64(id) AS key", "id % 1000 - 500 AS weight", "2 AS uses")
+    tracemalloc.start()
+    try:
+        weights = hash_arrays.ShardedWeights.save(entries, str(tmp_path / "weights"), most_tail_uses=0, n_shards=0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    keys, values = weights.head.value
+    assert len(keys) == n_keys and peak < 2.4 * (keys.nbytes + values.nbytes)
+
+
+@pytest.mark.parametrize("keys", [[], [0], [-1], [-(2**63), 2**63 - 1, *range(-500, 500, 3)]])
+def test_a_hash_array_finds_exactly_its_keys(spark, keys):
+    stored = {key: at - 100 for at, key in enumerate(keys)}
+    array = hash_arrays.collect_array(spark.createDataFrame(list(stored.items()), "key long, weight long"))
+    wanted = [*keys, *range(-2000, 2000)]
+    values, found = hash_arrays.find(array, np.array(wanted).view(np.uint64))
+    assert values.tolist() == [stored.get(key, 0) for key in wanted]
+    assert found.tolist() == [key in stored for key in wanted]
+
+
 def test_a_small_language_keeps_its_ngrams_beside_a_large_one(spark):
     prose, rare = Prose(), [f"word{n}" for n in range(30)]
     corpus = [(0, prose.text(500), "large") for _ in range(200)] + [(0, " ".join(rare), "small")] * 2
