@@ -29,6 +29,8 @@ SKIPPED = "skipped"
 BATCH_KEY = ("column_name", "batch_index")
 #: Jobs over whole tables ask for more values per call than the default policy does.
 TABLE_POLICY = BatchPolicy(batch_size=100)
+#: A task holds this much of its requests as Python objects, or one larger batch, before it hands their outcomes on.
+CHUNK_BYTES = 256 << 10
 
 _LABELS = pa.list_(pa.string())
 _OUTCOME = pa.schema(
@@ -224,7 +226,7 @@ def _cut_requests(numbered: DataFrame, targets: Sequence[TargetColumn], policy:
 def _categorize_partition(
     chunks: Iterator[pa.RecordBatch], settle: Callable[[BatchRequest], Iterator[dict]], stop: StopSignal | None
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks:
+    for chunk in _small_chunks(chunks):
         outcomes = []
         for row in chunk.to_pylist():
             if stop and stop.stops(row["batch_index"], row["column_name"]):
@@ -237,6 +239,15 @@ def _categorize_partition(
         yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
 
 
+def _small_chunks(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        if len(chunk) > 1 and chunk.nbytes > CHUNK_BYTES:
+            middle = len(chunk) // 2
+            yield from _small_chunks([chunk[:middle], chunk[middle:]])
+        else:
+            yield chunk
+
+
 def _settle(
     categorizer: Categorizer, request: BatchRequest, policy: BatchPolicy, may_split: bool, splits: int = 0
 ) -> Iterator[dict]:

@@ -1,5 +1,8 @@
 """Sending distinct values to a categorizer, and joining the labels back."""
 
+import sys
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +36,21 @@ def test_each_distinct_value_is_sent_once_however_often_the_result_is_read(spark
     ]
 
 
+def test_a_task_does_not_hold_all_its_values_and_labels_at_once(spark):
+    def notes_live_objects(request):
+        # Arrow imports pandas with its first conversion, which must come before the first count.
+        pa.array([""])
+        return format_reply(str(sys.getallocatedblocks()), ((value, [value]) for value in request.raw_values))
+
+    n_values = 100_000
+    rows = spark.range(n_values).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    result = categorize_columns(rows, ["text"], notes_live_objects, BatchPolicy(batch_size=100, max_tasks=1))
+    live_objects = [int(count) for (count,) in tuples(result.outcomes.select("column_description"))]
+
+    assert result.mappings().where("labels = array(raw_value)").count() == n_values
+    assert max(live_objects) - min(live_objects) < n_values
+
+
 def test_an_unknown_target_is_refused_before_any_call(spark, calls):
     with pytest.raises(MissingColumnsError, match="table t has no column note"):
         categorize_columns(texts(spark, "a"), ["text", "note"], calls.categorizer(), source_name="table t")
